@@ -1,16 +1,33 @@
 """Grouping client addresses by how they behave."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.logic import look_up
 from watchfloor.operators.requests import is_http_error
 from watchfloor.sources.workspace import materialize
 
 FEATURES = ("error_share", "post_share", "path_variety")
+GRID_STEPS = 24
+MAX_PASSES = 100
 
-Centre = tuple[float, ...]
+Point = tuple[float, ...]
+
+
+@dataclass(frozen=True)
+class _Cluster:
+    """The rows nearest to one centre. ``cost`` and ``scatter`` sum their squared distances from it and from the mean."""
+
+    centre_index: int
+    mean: Point
+    cost: float
+    scatter: float
+    varied: bool
+    farthest: Point
 
 
 def client_behaviour(requests: DataFrame) -> DataFrame:
@@ -30,62 +47,81 @@ def client_behaviour(requests: DataFrame) -> DataFrame:
 
 
 def cluster_clients(
-    behaviour: DataFrame, features: Sequence[str] = FEATURES, clusters: int = 4, tolerance: float = 0.005
+    behaviour: DataFrame, features: Sequence[str] = FEATURES, count: int = 4, tolerance: float = 0.01
 ) -> DataFrame:
     """Add each row's k-means ``cluster`` and its ``distance`` from that cluster's mean.
 
-    MLlib seeds its clusters per partition, so its result depends on how the input is split. This one does not: each new
-    centre is the point farthest out in the most spread cluster, and means are summed in decimals. Passes stop once
-    reassigning all rows would lower the squared distances by less than ``tolerance``. There are fewer clusters only if
-    there are fewer distinct points.
+    The features are shares from 0 to 1. MLlib draws its seeds per partition, so its result would depend on how the
+    input is split; these seeds depend on the rows alone. Passes stop once moving all rows to their nearest mean would
+    lower the squared distances by less than ``tolerance``. While a cluster is missing, the most scattered one gives up
+    its farthest point, so there are fewer than ``count`` only if there are fewer distinct points.
     """
     points = materialize(behaviour)
-    centres: list[Centre] = [(0.0,) * len(features)]
-    summary = _summarise(points, features, centres)
-    while summary:
-        means = [tuple(cluster.mean) for cluster in summary]
-        spread = [cluster for cluster in summary if cluster.varied]
-        if len(summary) < clusters and spread:
-            widest = max(spread, key=lambda cluster: cluster.scatter)
-            centres = [*means, tuple(widest.farthest)]
-            summary = _summarise(points, features, centres)
-            continue
-        reassigned = _summarise(points, features, means)
-        scatter = sum(cluster.scatter for cluster in spread)
-        if sum(cluster.cost for cluster in reassigned) >= (1 - tolerance) * scatter:
+    centres = _seeds(points, features, count)
+    clusters = _clusters_around(points, features, centres)
+    for _ in range(MAX_PASSES):
+        divisible = [cluster for cluster in clusters if cluster.varied]
+        if not divisible:
+            break
+        moved = [cluster.mean for cluster in clusters]
+        if len(clusters) < count:
+            moved.append(max(divisible, key=lambda cluster: round(cluster.scatter, 6)).farthest)
+        regrouped = _clusters_around(points, features, moved)
+        before, after = sum(cluster.scatter for cluster in clusters), sum(cluster.cost for cluster in regrouped)
+        if len(clusters) == count and after >= (1 - tolerance) * before:
             break
-        centres, summary = means, reassigned
+        centres, clusters = moved, regrouped
+
+    # A centre that attracted no row would leave a hole in the numbering.
+    numbers = {cluster.centre_index: number for number, cluster in enumerate(clusters)}
+    to_means = _squared_distances(features, [cluster.mean for cluster in clusters] or centres)
+    numbered = points.withColumn("cluster", look_up(_nearest(features, centres), numbers).cast("int"))
+    return numbered.withColumn("distance", F.sqrt(to_means[F.col("cluster")]))
+
+
+def _seeds(points: DataFrame, features: Sequence[str], count: int) -> list[Point]:
+    """Centres fitted to a coarse histogram of the points. Its size is fixed, and it saves most passes over them."""
+    corners = [F.round(F.col(name) * GRID_STEPS) / GRID_STEPS for name in features]
+    histogram = np.array(sorted(points.groupBy(*corners).count().collect()) or [(0.0,) * len(features) + (1,)])
+    cells, weights = histogram[:, :-1], histogram[:, -1]
 
-    # A centre that attracted no row leaves a hole in the numbering, which is closed here.
-    number = F.array_position(F.lit([cluster.number for cluster in summary] or [0]), F.col("nearest.number")) - 1
-    distances = ", ".join(_squared_distance(features, cluster.mean) for cluster in summary) or "0D"
-    numbered = _assigned(points, features, centres).withColumn("cluster", number.cast("int"))
-    return numbered.withColumn("distance", F.expr(f"sqrt(array({distances})[cluster])")).drop("nearest")
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
+    centres = cells[[weights.argmax()]]
+    while len(centres) < min(count, len(cells)):
+        centres = np.vstack([centres, cells[distances(centres).min(axis=1).argmax()]])
+    for _ in range(MAX_PASSES):
+        nearest = distances(centres).argmin(axis=1)
+        centres = np.array([np.average(cells, 0, weights * (nearest == index)) for index in np.unique(nearest)])
+    return [tuple(centre) for centre in centres.tolist()]
 
-def _squared_distance(features: Sequence[str], centre: Centre) -> str:
-    return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre, strict=True))
 
+def _squared_distances(features: Sequence[str], centres: Sequence[Point]) -> Column:
+    def distance(centre: Point) -> str:
+        return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre, strict=True))
 
-def _assigned(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:
-    options = (f"struct({_squared_distance(features, at)} AS cost, {n} AS number)" for n, at in enumerate(centres))
-    return points.withColumn("nearest", F.expr(f"array_min(array({', '.join(options)}))"))
+    return F.expr(f"array({', '.join(map(distance, centres))})")
 
 
-def _summarise(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> list[Row]:
-    """One row per non-empty cluster, with its ``cost`` around its centre and its ``scatter`` around its ``mean``."""
+def _nearest(features: Sequence[str], centres: Sequence[Point]) -> Column:
+    distances = _squared_distances(features, centres)
+    return F.array_position(distances, F.array_min(distances)) - 1
 
-    def exact_sum(value: str) -> str:
-        return f"double(sum(cast({value} AS decimal(28, 24))))"
 
-    point = f"array({', '.join(features)})"
-    mean = f"array({', '.join(f'{exact_sum(name)} / count(*)' for name in features)})"
-    scatter = " + ".join(f"{exact_sum(f'{x} * {x}')} - pow({exact_sum(x)}, 2) / count(*)" for x in features)
-    measures = (
-        f"min({point}) <> max({point}) AS varied",
-        f"if(min({point}) = max({point}), min({point}), {mean}) AS mean",
-        f"max(struct(nearest.cost, {point} AS point)).point AS farthest",
-        f"{exact_sum('nearest.cost')} AS cost",
-        f"{scatter} AS scatter",
+def _clusters_around(points: DataFrame, features: Sequence[str], centres: Sequence[Point]) -> list[_Cluster]:
+    """One pass over the points, which returns a row per centre that attracts any."""
+    costed = points.withColumn("cost", F.array_min(_squared_distances(features, centres)))
+    summaries = costed.groupBy(_nearest(features, centres)).agg(
+        F.array(*map(F.avg, features)),
+        F.sum("cost"),
+        sum(map(F.var_pop, features)) * F.count("*"),
+        F.array(*map(F.min, features)) != F.array(*map(F.max, features)),
+        F.max(F.struct("cost", *features)),
     )
-    return sorted(_assigned(points, features, centres).groupBy("nearest.number").agg(*map(F.expr, measures)).collect())
+    clusters = []
+    for index, mean, cost, scatter, varied, (_, *farthest) in sorted(summaries.collect()):
+        # The last digits of a mean depend on the order of summing, and must not decide a tie.
+        centre = [round(value, 12) for value in mean] if varied else farthest
+        clusters.append(_Cluster(index, tuple(centre), cost, scatter, varied, tuple(farthest)))
+    return clusters

@@ -16,6 +16,8 @@ from watchfloor.settings import DATABASE_RULES, DatabaseRules
 from watchfloor.sources.workspace import materialize
 
 HASHED_FEATURES = 1 << 13
+# A label with fewer examples than this, perhaps a mere typo, weighs less than the others.
+FULL_WEIGHT_EXAMPLES = 30
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,11 @@ class ScenarioModel:
     def train(cls, statements: DataFrame, rules: DatabaseRules = DATABASE_RULES) -> "ScenarioModel | None":
         """Fit on the statements that have a ``scenario``; None if there is none.
 
-        Statements with equal terms are counted first, so the optimiser's passes run over kinds of statement, not over
+        Statements that look alike are counted first, so the optimiser's passes run over kinds of statement, not over
         the history. Each label gets the same total weight, or rare attacks would be ignored.
         """
-        labelled = _with_terms(statements.dropna(subset="scenario"), rules.administrators)
-        examples = materialize(labelled.groupBy("terms", "scenario").count())
+        labelled = _described(statements.dropna(subset="scenario"), rules.administrators)
+        examples = materialize(labelled.groupBy("shape", "facts", "scenario").count())
         sizes = dict(sorted(examples.groupBy("scenario").agg(F.sum("count")).collect()))
         if not sizes:
             return None
@@ -42,13 +44,13 @@ class ScenarioModel:
         weighted = examples.withColumns(
             {
                 "label": look_up(scenario, {name: float(number) for number, name in enumerate(sizes)}),
-                "weight": F.col("count") / look_up(scenario, sizes),
+                "weight": F.col("count") / F.greatest(look_up(scenario, sizes), F.lit(FULL_WEIGHT_EXAMPLES)),
             }
         )
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=0.003, standardization=False, maxIter=40, tol=1e-3
         )
-        return cls(learner.fit(_hashed(weighted)), tuple(sizes), rules.administrators)
+        return cls(learner.fit(_with_features(weighted)), tuple(sizes), rules.administrators)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder that does not hold one yet."""
@@ -66,7 +68,7 @@ class ScenarioModel:
 
     def predict(self, statements: DataFrame) -> DataFrame:
         """Add the ``predicted`` label and the model's ``confidence`` in it."""
-        scored = self.regression.transform(_hashed(_with_terms(statements, self.administrators)))
+        scored = self.regression.transform(_with_features(_described(statements, self.administrators)))
         return scored.select(
             *statements.columns,
             F.lit(list(self.labels))[F.col("prediction").cast("int")].alias("predicted"),
@@ -83,29 +85,24 @@ def recall_per_label(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(statements: DataFrame, administrators: tuple[str, ...]) -> DataFrame:
-    """Add the ``terms`` that describe each statement. Attacks borrow ordinary accounts, so names are left out."""
-
-    def tagged(tag: str, value: Column) -> Column:
-        return F.concat_ws(":", F.lit(tag), value)
+def _described(statements: DataFrame, administrators: tuple[str, ...]) -> DataFrame:
+    """Add each statement's ``shape`` and a few coarse ``facts``. Attacks borrow ordinary accounts, so none is named."""
 
     def magnitude(column: str) -> Column:
-        return tagged(column, F.ceil(F.log(4.0, F.col(column) + 1.0)))
-
-    shape = F.col("shape")
-    tokens = F.regexp_extract_all(shape, F.lit(f"[{WORD}]+|[^ ]"), 0)
-    word_pairs = F.regexp_extract_all(shape, F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))"), 1)
-    facts = F.array(
-        tagged("shape", F.xxhash64(shape)),
-        tagged("administrator", F.col("user_db").isin(*administrators)),
-        magnitude("rows_returned"),
-        magnitude("duration_ms"),
-    )
-    shaped = with_computed(statements, shape=fingerprint(F.lower("query_text")))
-    return shaped.withColumn("terms", F.array_distinct(F.concat(tokens, word_pairs, facts)))
+        return _tagged(column, F.ceil(F.log(4.0, F.col(column) + 1.0)))
 
+    by_administrator = _tagged("administrator", F.col("user_db").isin(*administrators))
+    facts = F.array(by_administrator, magnitude("rows_returned"), magnitude("duration_ms"))
+    return with_computed(statements, shape=fingerprint(F.lower("query_text")), facts=facts)
 
-def _hashed(described: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(
-        described
-    )
+
+def _with_features(described: DataFrame) -> DataFrame:
+    tokens = F.regexp_extract_all("shape", F.lit(f"[{WORD}]+|[^ ]"), 0)
+    word_pairs = F.regexp_extract_all("shape", F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))"), 1)
+    terms = F.concat(tokens, word_pairs, "facts", F.array(_tagged("shape", F.col("shape"))))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return hashing.transform(described.withColumn("terms", terms))
+
+
+def _tagged(tag: str, value: Column) -> Column:
+    return F.concat_ws(":", F.lit(tag), value)

@@ -24,11 +24,6 @@ EVIDENCE_FIELDS = ("event_time", "source_type", "severity", "rule", "description
 _OPTIONAL_FIELDS = ("ip_source", "user_name", "host")
 
 
-def source_types(rules: Rules) -> set[str]:
-    """The kinds of event that the rules look at."""
-    return {condition.source_type for rule in rules for condition in rule.conditions}
-
-
 def relevant_events(events: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
     """Only the events and columns that the rules can use. On a stored table the filter reaches the scan."""
     relevant = any_of(_matches(rule, condition) for _, rule, condition in _numbered(rules))

@@ -4,7 +4,8 @@ Each mapping is written once, as an expression over a struct, and serves both de
 event, absent text is empty rather than null.
 """
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +24,14 @@ STORED, SKIPPED, FAILED = "stored", "skipped", "failed"
 # The host name given to database events, and the severity of a host alert from each level upwards.
 DATABASE_HOST = "postgres-lab"
 HOST_SEVERITIES = {4: "MEDIUM", 7: "HIGH", 10: "CRITICAL"}
+UNKNOWN_RULE, HTTP_RULE_PREFIX, HOST_RULE_PREFIX = "UNKNOWN", "HTTP_", "WAZUH_"
 
 
 def _fields(severity, rule, description, tags: list[str], more_tags=None, ip=None, user=None, host=None) -> Column:
     own_tags = F.coalesce(F.lit(more_tags).cast("array<string>"), F.array())
     return record(
         severity=or_default(severity, "MEDIUM"),
-        rule=or_default(rule, "UNKNOWN"),
+        rule=or_default(rule, UNKNOWN_RULE),
         description=or_default(description),
         ip_source=or_default(F.lit(ip)),
         user_name=or_default(F.lit(user)),
@@ -61,7 +63,7 @@ def http_error_fields(request: Column) -> Column:
     status, method = request["status"].cast("string"), or_default(request["method"])
     return _fields(
         highest_step(request["status"], {500: "HIGH"}, below="MEDIUM"),
-        F.concat(F.lit("HTTP_"), status),
+        F.concat(F.lit(HTTP_RULE_PREFIX), status),
         F.concat_ws(" ", method, or_default(request["path"]), F.lit("->"), status),
         ["web", "http"],
         more_tags=F.array(F.lower(method)),
@@ -74,7 +76,7 @@ def host_alert_fields(alert: Column) -> Column:
     rule, agent, data = alert["rule"], alert["agent"], alert["data"]
     return _fields(
         highest_step(rule["level"], HOST_SEVERITIES, below="INFO"),
-        F.concat(F.lit("WAZUH_"), or_default(rule["id"], "UNKNOWN")),
+        F.concat(F.lit(HOST_RULE_PREFIX), or_default(rule["id"], UNKNOWN_RULE)),
         rule["description"],
         ["wazuh", "hids"],
         more_tags=rule["groups"],
@@ -94,6 +96,7 @@ class Source:
     time: Callable[[Column], Column]
     fields: Callable[[Column], Column]
     is_event: Callable[[Column], Column] = F.isnotnull
+    rule_prefix: str = ""
 
 
 def _window_start(alert: Column) -> Column:
@@ -109,6 +112,7 @@ HTTP_ERRORS = Source(
     time=lambda request: log_time(request["ts"]),
     fields=http_error_fields,
     is_event=lambda request: request["status"] >= FIRST_ERROR_STATUS,
+    rule_prefix=HTTP_RULE_PREFIX,
 )
 HOST_ALERTS = Source(
     "wazuh",
@@ -116,16 +120,11 @@ HOST_ALERTS = Source(
     schemas.HOST_ALERT_PAYLOAD,
     time=lambda alert: iso_time(alert["timestamp"]),
     fields=host_alert_fields,
+    rule_prefix=HOST_RULE_PREFIX,
 )
 SOURCES = (WEB_ALERTS, DB_ALERTS, HTTP_ERRORS, HOST_ALERTS)
 
 
-def sources_of(source_types: Iterable[str]) -> tuple[Source, ...]:
-    """The sources that give events of those types. Decoding only them spares the other topics."""
-    wanted = set(source_types)
-    return tuple(source for source in SOURCES if source.source_type in wanted)
-
-
 def triage_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
     """Decode each message by its topic and add its ``outcome``: stored, skipped or failed."""
     routed = route_topics(messages, {source.topic: source.schema for source in sources})
@@ -151,6 +150,18 @@ def normalize_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCE
     return events_from_triaged(triage_messages(_of_topics(messages, sources), sources), sources)
 
 
+def normalize_candidates(messages: DataFrame, wanted: Iterable[tuple[str, Sequence[str]]]) -> DataFrame:
+    """At least the events of the wanted pairs of source type and rules, where no rules means any.
+
+    Parsing is most of the cost of a query on messages. Other topics are dropped at the scan, and so are messages whose
+    bytes cannot spell a wanted rule. The caller still has to filter the events.
+    """
+    by_type = {source.source_type: source for source in SOURCES}
+    pairs = [(by_type[source_type], rules) for source_type, rules in wanted]
+    possible = any_of((F.col("topic") == source.topic) & _may_name(source, rules) for source, rules in pairs)
+    return normalize_messages(messages.where(possible), tuple(dict(pairs)))
+
+
 def dead_letters(messages: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
     """The messages of those topics that cannot be decoded, unchanged, with the ``reason``."""
     failed = triage_messages(_of_topics(messages, sources), sources).where(F.col("fault").isNotNull())
@@ -183,6 +194,14 @@ def _of_topics(messages: DataFrame, sources: tuple[Source, ...]) -> DataFrame:
     return messages.where(F.col("topic").isin(*(source.topic for source in sources)))
 
 
+def _may_name(source: Source, rules: Sequence[str]) -> Column:
+    spelled = [rule.removeprefix(source.rule_prefix) for rule in rules]
+    if not spelled or UNKNOWN_RULE in spelled or not all(re.fullmatch(r"\w+", text) for text in spelled):
+        return F.lit(True)
+    # JSON has only one other way to write a letter or digit.
+    return any_of(F.col("msg_value").cast("string").contains(text) for text in (*spelled, r"\u"))
+
+
 def _event(source: Source, payload: Column, time: Column) -> Column:
     return record(event_time=or_arrival(time), source_type=source.source_type, fields=source.fields(payload))
 

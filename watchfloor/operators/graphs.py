@@ -1,7 +1,7 @@
 """Graph algorithms over a table of ``source, target`` edges.
 
-Every pass is stored in the shared folder, so plans stay short and a lost executor costs one pass at most. A hub's edges
-are only ever aggregated or joined, never collected, and adaptive execution splits their join.
+Progress is stored in the shared folder, so plans stay short and a lost executor costs a few passes at most. A hub's
+edges are only ever aggregated or joined, never collected, and adaptive execution splits their join.
 """
 
 from itertools import count
@@ -14,6 +14,9 @@ from watchfloor.functions.text import or_default
 from watchfloor.operators.rows import union_all
 from watchfloor.sources.workspace import materialize, materialize_measuring
 
+_RESTART = ""
+_PASSES_PER_TABLE = 5
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each link once, pointing from its greater to its smaller end. Loops are dropped."""
@@ -86,18 +89,29 @@ def earliest_arrivals(hops: DataFrame, first_hops: DataFrame) -> DataFrame:
 def personalized_rank(nodes: DataFrame, edges: DataFrame, damping: float, passes: int) -> DataFrame:
     """Add each ``node``'s PageRank ``score`` after a fixed number of passes, restarting by its ``start`` share.
 
-    Only what flows along the distinct ``edges`` is stored between passes. Scores add up to 1, so whatever did not flow,
-    the scores of dead ends included, is what goes back to the start nodes: a single number per pass.
+    Whatever restarts, the scores of dead ends included, waits at one extra node whose routes are those of all start
+    nodes together. Every pass is then the same join and sum, with no total to compute in between. Edges are distinct,
+    and no node has the empty name.
     """
-    fan_out = edges.groupBy("source").agg(F.count("*").alias("fan_out"))
-    senders = fan_out.join(nodes.selectExpr("node AS source", "start"), "source")
-    routes = materialize(edges.join(senders, "source").withColumnRenamed("source", "node"))
-
-    scored, score = routes, F.col("start")
-    result = nodes
-    for _ in range(passes):
-        flows = scored.groupBy("target").agg(F.sum(score / F.col("fan_out"))).toDF("node", "received")
-        flows, flowed = materialize_measuring(flows, total("received"))
-        score = damping * or_default("received", 0.0) + (1 - damping * flowed) * F.col("start")
-        scored, result = routes.join(flows, "node", "left"), nodes.join(flows, "node", "left")
-    return result.withColumn("score", score).drop("received")
+    fan_out = edges.groupBy(F.col("source").alias("node")).count()
+    senders = nodes.join(fan_out, "node", "left").withColumnRenamed("node", "source")
+    onward = edges.join(senders, "source").withColumn("share", damping / F.col("count"))
+    back = senders.withColumns({"target": F.lit(_RESTART), "share": F.nvl2("count", F.lit(1 - damping), F.lit(1.0))})
+    share = F.col("share")
+    twice = F.array(record(node=F.col("source"), weight=share), record(node=_RESTART, weight=share * F.col("start")))
+    routes = materialize(
+        union_all([onward, back])
+        .select("target", F.inline(twice))
+        .where("weight > 0")
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+    held = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(_RESTART), F.lit(1.0)).toDF("node", "held")
+    for remaining in reversed(range(passes)):
+        held = held.join(routes, "node").groupBy("target").agg(F.expr("sum(held * weight)")).toDF("node", "held")
+        if remaining % _PASSES_PER_TABLE == 0:
+            held = materialize(held)
+    restarting = held.where(F.col("node") == _RESTART).agg(total("held")).scalar()
+    score = or_default("held", 0.0) + restarting * F.col("start")
+    return nodes.join(held, "node", "left").withColumn("score", score).drop("held")

@@ -1,5 +1,6 @@
 """Strict decoding of JSON messages. A bad message gets a ``fault``; it never stops a job."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from watchfloor.operators.rows import with_computed
 EMPTY, NOT_OBJECT, WRONG_TYPE = "empty", "not_object", "wrong_type"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL = f"seal_{secrets.token_hex(6)}"
 
 
 def decode_records(messages: DataFrame, schema: str) -> DataFrame:
@@ -27,6 +29,17 @@ def decode_records(messages: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def unpack_records(messages: DataFrame, schema: str) -> DataFrame:
+    """The decodable messages as flat rows: their position and arrival, then the payload's fields."""
+    decoded = decode_records(messages, schema).dropna(subset="payload")
+    return decoded.select("msg_offset", "msg_partition", "received_at", "payload.*").drop(_SEAL)
+
+
+def faulty_records(messages: DataFrame, schema: str) -> DataFrame:
+    """The other messages, unchanged, with their ``fault``."""
+    return decode_records(messages, schema).dropna(subset="fault").drop("payload")
+
+
 def route_topics(messages: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
     """Decode a mix of topics in one pass, each with its own schema.
 
@@ -40,20 +53,19 @@ def route_topics(messages: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
 
 
 def _parse(schema: str) -> Column:
-    # from_json stops after the first value and overlooks whatever follows. As the first of exactly two list
-    # elements, the message has to be read to its end.
+    # from_json stops after the first value and overlooks whatever follows. As the first of two list elements, the
+    # message has to be read to its end. The second carries the seal, so a message cannot forge that ending itself.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(wrapped, f"items array<struct<{schema}>>, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(wrapped, f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, corrupt string", _STRICT)
 
 
 def _is_sound(parsed: Column) -> Column:
-    items = parsed["items"]
-    return F.get(items, 0).isNotNull() & (F.size(items) == 2) & parsed["corrupt"].isNull()
+    return F.get(parsed[_SEAL], 0).isNotNull() & F.get(parsed[_SEAL], 1)[_SEAL].isNotNull() & parsed["corrupt"].isNull()
 
 
 def _payload(parsed: Column) -> Column:
-    return F.when(_is_sound(parsed), F.get(parsed["items"], 0))
+    return F.when(_is_sound(parsed), F.get(parsed[_SEAL], 0))
 
 
 def _fault() -> Column:

@@ -87,22 +87,29 @@ def select_series(scraped: DataFrame, selectors: Iterable[Selector]) -> DataFram
 def panel_values(scraped: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """The ``value`` and ``band`` of all panels at each instant, from one scan."""
 
-    def feeds(panel: Panel) -> Column:
+    def share(panel: Panel) -> Column:
         selected = panel.selector.matches()
         return record(
             panel=panel.name if panel.zero_filled else F.when(selected, panel.name),
-            label=or_default(F.when(selected, F.col("labels")[panel.by])) if panel.by else "",
-            selected=selected.eqNullSafe(True),
+            label=or_default(F.col("labels")[panel.by]) if panel.by else "",
+            value=F.when(selected, F.col("value")).otherwise(0.0),
         )
 
-    if not any(panel.zero_filled for panel in panels):
-        scraped = scraped.where(any_of(panel.selector.matches() for panel in panels))
-    fed = usable_rows(scraped).select("*", F.inline(F.array(*map(feeds, panels)))).dropna(subset="panel")
-    # Rows that only witness a scrape lose their identity, so each instant's collapse into a single zero.
-    selected = F.col("selected")
-    identity = {name: F.when(selected, F.col(name)) for name in SERIES}
-    fed = fed.withColumns({**identity, "value": F.when(selected, F.col("value")).otherwise(0.0)})
-    sums = clean_samples(fed, "panel", "label").groupBy("panel", "label", "ts").agg(F.sum("value").alias("value"))
+    shown = any_of(panel.selector.matches() for panel in panels)
+    if any(panel.zero_filled for panel in panels):
+        # Rows that only witness a scrape lose their identity, so each instant's collapse into one.
+        scraped = scraped.withColumns({name: F.when(shown, F.col(name)) for name in SERIES})
+    else:
+        scraped = scraped.where(shown)
+    used = sorted({name for panel in panels for name in (*panel.selector.labels, panel.by) if name})
+    samples = clean_samples(scraped.withColumn("used", record(**{name: F.col("labels")[name] for name in used})), "used")
+    sums = (
+        samples.withColumn("labels", F.col("used"))
+        .select("ts", F.inline(F.array(*map(share, panels))))
+        .dropna(subset="panel")
+        .groupBy("panel", "label", "ts")
+        .agg(F.sum("value").alias("value"))
+    )
     bands = {panel.name: panel.bands.of(F.col("value")) for panel in panels}
     return sums.withColumn("band", look_up(F.col("panel"), bands))
 

@@ -31,8 +31,8 @@ def is_watched_path(rules: WebRules = WEB_RULES) -> Column:
 
 def is_scanner(rules: WebRules = WEB_RULES) -> Column:
     """Whether the user agent contains the name of a scanning tool, in any case."""
-    quoted = "|".join(rf"\Q{name}\E" for name in rules.scanner_names)
-    return any_of([F.lower("ua").rlike(quoted)] if quoted else [])
+    agent = F.lower("ua")
+    return any_of(agent.contains(name) for name in rules.scanner_names)
 
 
 def timed_requests(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchfloor.operators import access_logs, traffic
 from watchfloor.sources.log_files import read_log_folder
 from watchfloor.sources.schemas import WEB_REQUESTS_TOPIC, WEB_STATS, WEB_STATS_TOPIC
-from watchfloor.sources.tables import read_table, replace_partitions
+from watchfloor.sources.tables import read_feed, replace_partitions
 from watchfloor.sources.topics import FolderTopics, publish, replay_topic
 from watchfloor.sources.workspace import in_parallel, materialize, new_folder
 
@@ -54,4 +54,4 @@ def access_log_latest_windows(spark: SparkSession, data_dir: str, text_logs: boo
 
 
 def _log_lines(spark: SparkSession, data_dir: str, text_logs: bool) -> DataFrame:
-    return read_log_folder(spark, data_dir) if text_logs else read_table(spark, data_dir, "access_log")
+    return read_log_folder(spark, data_dir) if text_logs else read_feed(spark, data_dir, "access_log")

@@ -12,7 +12,7 @@ from watchfloor.models import baselines, scenarios
 from watchfloor.operators import column_exposure, db_hunts, db_rules, sketches, statements, tuning
 from watchfloor.settings import UNKNOWN_USER
 from watchfloor.sources.schemas import DB_ALERT, DB_ALERTS_TOPIC
-from watchfloor.sources.tables import DAY_COLUMN, follow_table, no_rows, read_table, write_days
+from watchfloor.sources.tables import DAY_COLUMN, follow_table, no_rows, read_feed, read_table, write_days
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import materialize, new_folder
 from watchfloor.streaming import audit
@@ -153,8 +153,8 @@ def db_user_baseline_anomalies(
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.timed_statements(read_table(spark, data_dir, "sql_audit"))
+    return statements.timed_statements(read_feed(spark, data_dir, "sql_audit"))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.statement_features(read_table(spark, data_dir, "sql_audit"))
+    return statements.statement_features(read_feed(spark, data_dir, "sql_audit"))

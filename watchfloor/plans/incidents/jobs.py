@@ -106,8 +106,8 @@ def incident_ip_retro_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, rules: correlation.Rules = settings.CORRELATION_RULES) -> DataFrame:
-    sources = events.sources_of(correlation.source_types(rules))
-    return events.normalize_messages(read_table(spark, data_dir, "siem_messages"), sources)
+    wanted = [(condition.source_type, condition.rules) for rule in rules for condition in rule.conditions]
+    return events.normalize_candidates(read_table(spark, data_dir, "siem_messages"), wanted)
 
 
 def _firings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators import metrics
 from watchfloor.plans.metrics import dashboards
-from watchfloor.sources.tables import follow_table, read_table
+from watchfloor.sources.tables import follow_table, read_feed
 from watchfloor.sources.workspace import new_folder
 from watchfloor.streaming.job import StreamJob, wait_for
 from watchfloor.streaming.metrics import current_gaps, start_gap_watch
@@ -57,4 +57,4 @@ def metric_gaps_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
+    return read_feed(spark, data_dir, "metric_samples")

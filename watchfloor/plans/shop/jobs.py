@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.text import listed_map
 from watchfloor.operators import clicks
 from watchfloor.sources.schemas import CLICK_STATS, CLICK_STATS_TOPIC
-from watchfloor.sources.tables import follow_table, read_table, write_days
+from watchfloor.sources.tables import follow_table, read_feed, read_table, write_days
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import materialize, new_folder
 from watchfloor.streaming import shop
@@ -15,7 +15,7 @@ from watchfloor.streaming.job import StreamJob, wait_for
 
 def shop_message_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the whole click topic into typed rows. Messages that are no clicks go to ``rejected``, bytes and all."""
-    messages = read_table(spark, data_dir, "shop_messages")
+    messages = read_feed(spark, data_dir, "shop_messages")
     write_days(clicks.rejected_clicks(messages), f"{output_dir or new_folder(spark, 'clicks')}/rejected", "received_at")
     return clicks.decode_clicks(messages)
 
@@ -37,7 +37,7 @@ def shop_window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str
 def shop_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the click statistics, then report total sales, the mix of actions and the latest windows from them."""
     tables = shop.ClickStatsTables(output_dir or new_folder(spark, "click-stats"))
-    stats = clicks.click_window_stats(clicks.decode_clicks(read_table(spark, data_dir, "shop_messages")))
+    stats = clicks.click_window_stats(clicks.decode_clicks(read_feed(spark, data_dir, "shop_messages")))
     tables.upsert(materialize(stats).withColumn("revised_at", F.col("window_end")))
     return clicks.sales_report(tables.windows.read(spark), tables.actions.read(spark))
 
@@ -51,4 +51,4 @@ def shop_dedup_stream(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def shop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's sessions that go from a view to the basket to a purchase."""
-    return clicks.purchase_funnel(clicks.decode_clicks(read_table(spark, data_dir, "shop_messages")))
+    return clicks.purchase_funnel(clicks.decode_clicks(read_feed(spark, data_dir, "shop_messages")))

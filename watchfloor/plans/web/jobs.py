@@ -7,7 +7,7 @@ from watchfloor.functions.text import listed, listed_map, listed_pairs
 from watchfloor.models import client_clusters, request_rarity
 from watchfloor.operators import requests, sketches, traffic, web_hunts, web_rules
 from watchfloor.sources import schemas
-from watchfloor.sources.tables import follow_table, read_table, write_days
+from watchfloor.sources.tables import follow_table, read_feed, read_table, write_days
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import new_folder
 from watchfloor.streaming import web
@@ -51,7 +51,7 @@ def web_sessions_stream(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def web_request_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single requests that ask for a watched path or come from a scanning tool."""
-    flagged = requests.flagged_requests(read_table(spark, data_dir, "web_requests"))
+    flagged = requests.flagged_requests(read_feed(spark, data_dir, "web_requests"))
     return flagged.withColumn("scanners", listed("scanners")).select(
         "msg_partition", "msg_offset", "event_time", "ip", "path", "status", "ua", "watched_path", "scanners"
     )
@@ -80,7 +80,8 @@ def login_guessing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one sketch of client addresses per hour, and estimate visitors per hour, day and overall from those."""
     path = f"{output_dir or new_folder(spark, 'visitors')}/hourly_sketches"
-    return sketches.roll_up_visitors(write_days(sketches.hourly_visitor_sketches(_requests(spark, data_dir)), path, "hour"))
+    hourly = sketches.hourly_visitor_sketches(_requests(spark, data_dir))
+    return sketches.roll_up_visitors(write_days(hourly, path, "hour"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +91,13 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split client addresses into four kinds of behaviour, to tell visitors from crawlers, scanners and guessers."""
-    return client_clusters.cluster_clients(client_clusters.client_behaviour(_requests(spark, data_dir)))
+    complete = read_table(spark, data_dir, "web_requests").where(requests.is_complete())
+    return client_clusters.cluster_clients(client_clusters.client_behaviour(complete))
 
 
 def web_request_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request by the rarity of its path and agent. High scores that are not ``watch_listed`` are new."""
-    feed = read_table(spark, data_dir, "web_requests")
+    feed = read_feed(spark, data_dir, "web_requests")
     described = feed.select("msg_partition", "msg_offset", "received_at", "ip", "path", "status", "ua")
     listed_already = (requests.is_watched_path() | requests.is_scanner()).eqNullSafe(True)
     scored = request_rarity.score_requests(described, request_rarity.learn_rarity(feed))
@@ -103,4 +105,4 @@ def web_request_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.timed_requests(read_table(spark, data_dir, "web_requests"))
+    return requests.timed_requests(read_feed(spark, data_dir, "web_requests"))

@@ -6,15 +6,16 @@ _CLIENT = (
     "numero_client string"
 )
 
+WEB_REQUEST = "ip string, ts string, method string, path string, status int, bytes bigint, ua string"
+AUDIT_EVENT = (
+    "user_db string, ip_source string, query_text string, query_type string, scenario string, rows_returned bigint, "
+    "duration_ms bigint, ts string"
+)
+
 TABLES = {
-    "web_requests": (
-        f"{_MESSAGE}, ip string, ts string, method string, path string, status int, bytes bigint, ua string"
-    ),
+    "web_requests": f"{_MESSAGE}, {WEB_REQUEST}",
     "shop_messages": f"{_MESSAGE}, msg_key binary, msg_value binary",
-    "sql_audit": (
-        f"{_MESSAGE}, user_db string, ip_source string, query_text string, query_type string, scenario string, "
-        "rows_returned bigint, duration_ms bigint, ts string"
-    ),
+    "sql_audit": f"{_MESSAGE}, {AUDIT_EVENT}",
     "host_alerts": (
         f"{_MESSAGE}, timestamp string, "
         "rule struct<id: string, description: string, level: int, groups: array<string>>, "

@@ -12,12 +12,30 @@ from watchfloor.sources.schemas import TABLES
 
 DAY_COLUMN = "event_date"
 
+# Spark gives a task at least 4 MiB of a file. Where every row is parsed, far less than that is worth a task.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PARSING_TASK_BYTES = 160 << 10
+_SPREAD_BY = {"access_log": "line_no", "metric_samples": "ts"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows will be parsed. Only if its scan would leave most cores idle is it spread out first."""
+    table = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= cores:
+        return table
+    size = folders.size(spark, f"{data_dir}/{name}.parquet")
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
+        return table
+    return table.repartition(tasks, _SPREAD_BY.get(name, "msg_offset"))
+
+
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: what it holds now, then each file that is added to it."""
     folders.require(spark, f"{data_dir}/{name}.parquet", f"Table {name}")
@@ -48,13 +66,21 @@ def write_days(rows: DataFrame, path: str, time: str, cluster_by: tuple[str, ...
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A stream's output, one folder per micro-batch. A batch that runs again takes the place of its first attempt."""
+    """A stream's output, one folder per micro-batch, so that a batch that runs again is stored once."""
 
     path: str
     schema: str
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of one micro-batch."""
+        """Store one micro-batch. A finished one is left as it is, since readers may already have taken its files."""
+        if folders.exists(rows.sparkSession, f"{self.path}/batch={batch}/_SUCCESS"):
+            # Computing the rows is what commits the stream's state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.replace(rows, batch)
+
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows in place of whatever the batch holds."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -2,25 +2,34 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.sources import folders
 from watchfloor.sources.tables import BatchTable
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
+_MESSAGE = "msg_key binary, msg_value binary"
+# Micro-batches count from 0, so this number is free.
+_BATCH_JOB = -1
+
 
 class Topics(Protocol):
     """Where jobs publish their messages. A message is a ``msg_key`` and a ``msg_value``, both bytes."""
 
-    def send(self, topic: str, messages: DataFrame, batch: int) -> None:
-        """Publish one numbered batch of messages."""
+    def send(self, topic: str, messages: DataFrame, batch: int | None) -> None:
+        """Publish a stream's numbered micro-batch or, without a number, the whole output of a batch job."""
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages of the topic, from its start. No read position is kept."""
 
+    def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """The topics as one stream, with the columns of the ``siem_messages`` table."""
+
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -28,16 +37,36 @@ class FolderTopics:
 
     folder: str
 
-    def send(self, topic: str, messages: DataFrame, batch: int) -> None:
-        """Publish one numbered batch of messages."""
-        self._table(topic).write(messages, batch)
+    def send(self, topic: str, messages: DataFrame, batch: int | None) -> None:
+        """Publish the messages. A batch job's output takes the place of that of its last run."""
+        if batch is None:
+            self._table(topic).replace(messages, _BATCH_JOB)
+        else:
+            self._table(topic).write(messages, batch)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages of the topic."""
         return self._table(topic).read(spark)
 
+    def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """The topics from their start. Each file counts as a partition, and its messages arrive when it is written."""
+
+        def stream(topic: str) -> DataFrame:
+            path = self._table(topic).path
+            folders.create(spark, path)
+            files = spark.readStream.schema(_MESSAGE).option("recursiveFileLookup", "true").parquet(path)
+            return files.select(
+                F.col("_metadata.row_index").alias("msg_offset"),
+                F.hash("_metadata.file_path").alias("msg_partition"),
+                F.col("_metadata.file_modification_time").alias("received_at"),
+                F.lit(topic).alias("topic"),
+                "*",
+            )
+
+        return reduce(lambda left, right: left.union(right), map(stream, topics))
+
     def _table(self, topic: str) -> BatchTable:
-        return BatchTable(f"{self.folder}/{topic}", "msg_key binary, msg_value binary")
+        return BatchTable(f"{self.folder}/{topic}", _MESSAGE)
 
 
 @dataclass(frozen=True)
@@ -45,9 +74,10 @@ class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector. A batch that is sent again is delivered again."""
 
     servers: str
+    start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, topic: str, messages: DataFrame, batch: int) -> None:
+    def send(self, topic: str, messages: DataFrame, batch: int | None) -> None:
         """Publish the messages. A ``batch`` header lets consumers recognise a batch that was sent twice."""
         header = F.struct(F.lit("batch").alias("key"), F.lit(str(batch)).cast("binary").alias("value"))
         records = messages.select("msg_key", "msg_value", F.array(header)).toDF("key", "value", "headers")
@@ -57,9 +87,9 @@ class KafkaTopics:
         """All messages that the broker still holds."""
         return from_kafka(spark.read.format("kafka").options(**self._connection(), subscribe=topic).load())
 
-    def follow(self, spark: SparkSession, *topics: str, start: str = "latest") -> DataFrame:
-        """The topics as one stream, from ``earliest`` or ``latest`` on a job's first run."""
-        subscription = {"subscribe": ",".join(topics), "startingOffsets": start}
+    def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """The topics as one stream. A job's first run begins at ``start``: ``earliest`` or ``latest``."""
+        subscription = {"subscribe": ",".join(topics), "startingOffsets": self.start}
         return from_kafka(spark.readStream.format("kafka").options(**self._connection(), **subscription).load())
 
     def _connection(self) -> dict[str, str]:
@@ -87,7 +117,7 @@ def encode_records(rows: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: int = 0) -> None:
+def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: int | None = None) -> None:
     """Publish the rows as keyed JSON."""
     topics.send(topic, encode_records(rows, key), batch)
 

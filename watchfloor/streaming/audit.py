@@ -15,7 +15,7 @@ from watchfloor.sources import folders
 from watchfloor.sources.schemas import DB_ALERTS_TOPIC
 from watchfloor.sources.tables import BatchTable
 from watchfloor.sources.topics import publish
-from watchfloor.streaming.job import CLOCK, StreamJob
+from watchfloor.streaming.job import CLOCK, StreamJob, staged
 
 _ACCOUNT_WINDOW = "window_start timestamp, user_db string, provisional boolean, statements bigint, rows_returned bigint"
 
@@ -110,7 +110,7 @@ def start_scan_then_dump(
         )
         matched_dumps_table(job).write(matched.drop("slot_end").withColumnRenamed("event_time", "dump_time"), batch)
 
-    return [job.start("matches", both.groupBy(*both.columns).count(), match)]
+    return [job.start("matches", both.groupBy(*both.columns).count(), staged(audit.sparkSession, match))]
 
 
 def matched_dumps_table(job: StreamJob) -> BatchTable:

@@ -19,11 +19,22 @@ from watchfloor.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+Handler = Callable[[DataFrame, int], None]
+Settings = Mapping[str, str]
+
 CLOCK = "clock"
 # Longer than any four-digit year lies after the epoch. As a watermark delay, it keeps data from closing windows.
 _FOREVER = 10_000 * 366 * DAY
 # Lets each task merge its own rows into sessions, so a busy key reaches the shuffle as a few rows per task.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums itself, while Spark's default way of writing
+# checkpoints starts several shell processes for each file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -89,34 +100,27 @@ class StreamJob:
         beats = union_all(marks).select(plus_seconds("instant", _FOREVER).alias(CLOCK), F.lit(True).alias("beat"))
         # The watermark starts at the epoch, and would take anything earlier for late.
         timed = rows.withColumn(CLOCK, F.greatest(due, F.timestamp_seconds(F.lit(1))))
-        watermarked = union_all([timed, beats]).withWatermark(CLOCK, f"{_FOREVER} seconds")
+        # A batch without beats is planned without the union, which would change which columns may be null and make
+        # the stored state look incompatible after a restart. A generator's output keeps its declared types.
+        merged = union_all([timed, beats]).select(F.inline_outer(F.array(F.struct("*"))))
+        watermarked = merged.withWatermark(CLOCK, f"{_FOREVER} seconds")
         # Naming the clock keeps this filter from being pushed below the watermark, which has to see the beats.
         return watermarked.where(F.isnull("beat") | F.isnull(CLOCK)).drop("beat")
 
     def start(
-        self,
-        name: str,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
+        self, name: str, stream: DataFrame, handle: Handler, mode: str = "append", settings: Settings | None = None
     ) -> StreamingQuery:
-        """Start a query that calls ``handle(rows, batch)`` for each micro-batch with output, perhaps more than once."""
-
-        def run(rows: DataFrame, batch: int) -> None:
-            rows.persist()
-            try:
-                if rows.count():
-                    handle(rows, batch)
-            finally:
-                rows.unpersist()
+        """Start a query that calls ``handle(rows, batch)`` for each micro-batch, again if it failed.
 
-        with _session_settings(stream.sparkSession, settings or {}):
-            return self._writer(name, stream).outputMode(mode).foreachBatch(run).start()
+        The handler must read all the rows exactly once. Wrap any other in ``staged``.
+        """
+        with self._configured(stream.sparkSession, settings or {}):
+            return self._writer(name, stream).outputMode(mode).foreachBatch(handle).start()
 
     def append(self, name: str, stream: DataFrame, path: str | None = None, *partition_by: str) -> StreamingQuery:
         """Start a query that appends each row exactly once to a Parquet table, by default ``<folder>/<name>``."""
-        return self._writer(name, stream).format("parquet").partitionBy(*partition_by).start(path or self.path(name))
+        with self._configured(stream.sparkSession, {}):
+            return self._writer(name, stream).partitionBy(*partition_by).start(path or self.path(name), "parquet")
 
     def path(self, name: str) -> str:
         """A folder inside the job's own."""
@@ -126,6 +130,19 @@ class StreamJob:
         mark = spark.range(1, numPartitions=1).select(instant.alias("instant"))
         mark.write.mode("append").parquet(self.path("marks"))
 
+    @contextmanager
+    def _configured(self, spark: SparkSession, settings: Settings) -> Iterator[None]:
+        """Supply the settings that the session lacks while a query starts, which is when it takes its own copy."""
+        wanted = {**(_LOCAL_CHECKPOINTS if folders.is_local(spark, self.folder) else {}), **settings}
+        lacking = [name for name in wanted if spark.conf.get(name, None) is None]
+        try:
+            for name in lacking:
+                spark.conf.set(name, wanted[name])
+            yield
+        finally:
+            for name in lacking:
+                spark.conf.unset(name)
+
     def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         if self.trigger_seconds is None:
@@ -133,6 +150,23 @@ class StreamJob:
         return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
 
 
+def staged(spark: SparkSession, handle: Handler) -> Handler:
+    """Give the handler a stored copy of each micro-batch that has rows, which it may read as often as it likes.
+
+    Caching would not do: a second branch of one plan misses the cache and runs the stateful operators again.
+    """
+    path = new_folder(spark, "micro-batch")
+
+    def stage(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(path)
+        # Unlike the stream's own session, the caller's has adaptive execution.
+        stored = spark.read.schema(rows.schema).parquet(path)
+        if not stored.isEmpty():
+            handle(stored, batch)
+
+    return stage
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> int:
     """Wait until a job's queries end, and stop the others if one fails. Returns the recent rows dropped as late."""
     try:
@@ -147,16 +181,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> int:
     if late:
         log.warning("At least %d rows came after their window had closed and were not counted", late)
     return late
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings only while a query starts, which is when it takes its own copy of the session."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -8,7 +8,7 @@ from watchfloor.functions.text import listed_map
 from watchfloor.functions.times import MINUTE
 from watchfloor.operators import metrics
 from watchfloor.sources.tables import BatchTable
-from watchfloor.streaming.job import MERGE_SESSIONS_EARLY, StreamJob
+from watchfloor.streaming.job import MERGE_SESSIONS_EARLY, StreamJob, staged
 
 
 def start_gap_watch(scraped: DataFrame, job: StreamJob, silence_seconds: int = MINUTE) -> list[StreamingQuery]:
@@ -28,7 +28,7 @@ def start_gap_watch(scraped: DataFrame, job: StreamJob, silence_seconds: int = M
     def store_gaps(known: DataFrame, batch: int) -> None:
         _gaps_table(job).write(metrics.silences(known, silence_seconds), batch)
 
-    return [job.start("gaps", stretches, store_gaps, mode="complete", settings=MERGE_SESSIONS_EARLY)]
+    return [job.start("gaps", stretches, staged(scraped.sparkSession, store_gaps), "complete", MERGE_SESSIONS_EARLY)]
 
 
 def current_gaps(spark: SparkSession, job: StreamJob) -> DataFrame:

@@ -14,7 +14,7 @@ from watchfloor.sources.schemas import CLICK_STATS_TOPIC
 from watchfloor.sources.tables import BatchTable
 from watchfloor.sources.topics import publish
 from watchfloor.sources.workspace import in_parallel
-from watchfloor.streaming.job import StreamJob
+from watchfloor.streaming.job import StreamJob, staged
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,10 @@ def start_click_stats(messages: DataFrame, job: StreamJob, window_seconds: int =
 
 def start_stats_upsert(updates: DataFrame, job: StreamJob, tables: ClickStatsTables) -> list[StreamingQuery]:
     """Keep the two tables current from a stream of window statistics. The latest ``revised_at`` wins."""
-    tables.windows.create(updates.sparkSession)
-    tables.actions.create(updates.sparkSession)
-    return [job.start("upsert", updates, lambda stats, _: tables.upsert(stats))]
+    spark = updates.sparkSession
+    tables.windows.create(spark)
+    tables.actions.create(spark)
+    return [job.start("upsert", updates, staged(spark, lambda stats, _: tables.upsert(stats)))]
 
 
 def start_click_dedup(messages: DataFrame, job: StreamJob) -> list[StreamingQuery]:

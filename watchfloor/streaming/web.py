@@ -20,28 +20,31 @@ from watchfloor.settings import WEB_RULES, WINDOW_SECONDS, WebRules
 from watchfloor.sources import schemas
 from watchfloor.sources.tables import BatchTable
 from watchfloor.sources.topics import publish
-from watchfloor.streaming.job import CLOCK, MERGE_SESSIONS_EARLY, StreamJob
+from watchfloor.sources.workspace import in_parallel
+from watchfloor.streaming.job import CLOCK, MERGE_SESSIONS_EARLY, StreamJob, staged
 
 
 def start_web_stats(feed: DataFrame, job: StreamJob, rules: WebRules = WEB_RULES) -> list[StreamingQuery]:
     """Publish each arrival window's traffic statistics once, keyed by its start. Incomplete rows go to ``rejected``."""
     tallies = _arrival_tallies(feed, job, traffic.stats_dimensions(), rules)
-    return [
-        job.start("stats", tallies, lambda closed, batch: _publish_stats(closed, batch, job, rules)),
-        job.append("rejected", rejected_requests(feed)),
-    ]
+    publish_stats = staged(feed.sparkSession, lambda closed, batch: _publish_stats(closed, batch, job, rules))
+    return [job.start("stats", tallies, publish_stats), job.append("rejected", rejected_requests(feed))]
 
 
 def start_web_monitor(feed: DataFrame, job: StreamJob, rules: WebRules = WEB_RULES) -> list[StreamingQuery]:
     """Publish the alerts of the five web rules, keyed by severity, and the traffic statistics, from one aggregation."""
+    spark = feed.sparkSession
     tallies = _arrival_tallies(feed, job, traffic.stats_dimensions() | web_rules.alert_dimensions(rules), rules)
 
     def publish_both(closed: DataFrame, batch: int) -> None:
         alerts = web_rules.web_alerts_from_tallies(closed, rules)
-        publish(job.topics, schemas.WEB_ALERTS_TOPIC, alerts, F.col("severity"), batch)
-        _publish_stats(closed, batch, job, rules)
+        in_parallel(
+            spark,
+            lambda: publish(job.topics, schemas.WEB_ALERTS_TOPIC, alerts, F.col("severity"), batch),
+            lambda: _publish_stats(closed, batch, job, rules),
+        )
 
-    return [job.start("monitor", tallies, publish_both), job.append("rejected", rejected_requests(feed))]
+    return [job.start("monitor", tallies, staged(spark, publish_both)), job.append("rejected", rejected_requests(feed))]
 
 
 def start_log_alerts(lines: DataFrame, job: StreamJob, rules: WebRules = WEB_RULES) -> list[StreamingQuery]:
