@@ -48,3 +48,14 @@ def empty_dir(spark, tmp_path_factory) -> str:
     for name in TABLES:
         deliver(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture
+def many_partitions(spark) -> Iterator[None]:
+    """Keep small data in several shuffle partitions and broadcast nothing unasked, as on a large input."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
