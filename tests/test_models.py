@@ -102,8 +102,9 @@ def test_predictions_ignore_later_labels_and_cover_empty_rows(spark, tmp_path):
     rows += [statement(None, LATER, user_db=None, rows_returned=-5, duration_ms=None, ts=None)] * 2
     deliver(tmp_path, "sql_audit", rows)
 
-    blank, *labelled = values(audit.sql_scenario_classifier(spark, str(tmp_path)), "scenario", "predicted", "confidence")
+    predictions = audit.sql_scenario_classifier(spark, str(tmp_path))
 
+    blank, *labelled = values(predictions, "scenario", "predicted", "confidence")
     assert len(labelled) == 3
     assert {row[1:] for row in labelled} == {("recon", labelled[0][2])}
     assert blank[1] in texts

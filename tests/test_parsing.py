@@ -116,7 +116,7 @@ def test_log_lines(spark):
         log_line().removesuffix('"'),
     ]
     lines = [*accepted, *rejected]
-    checked = access_logs.check_lines(frame(spark, "access_log", [("a.log", *numbered) for numbered in enumerate(lines)]))
+    checked = access_logs.check_lines(frame(spark, "access_log", [("a.log", *line) for line in enumerate(lines)]))
 
     parsed = values(access_logs.accepted_requests(checked), "line_no", "path", "bytes", "ua", "event_time")
     assert {lines[number]: tuple(fields) for number, *fields in parsed} == accepted

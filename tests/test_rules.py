@@ -28,7 +28,8 @@ def correlate(spark, rows, **options):
 
 
 def test_request_limit_is_strict_and_per_window(spark):
-    rows = [request(ip="fifty")] * 50 + [request(ip="more")] * 51 + [request(9, ip="split"), request(10, ip="split")] * 30
+    rows = [request(ip="fifty")] * 50 + [request(ip="more")] * 51
+    rows += [request(9, ip="split"), request(10, ip="split")] * 30
 
     alerts = web_rules.web_alerts(requests_of(spark, rows))
 

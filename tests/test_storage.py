@@ -74,8 +74,8 @@ def test_retention_is_repeatable_and_expired_days_stay_out(spark, tmp_path):
 
 def click_stats(spark, *revisions):
     rows = [
-        {"window_start": at(start), "revised_at": at(revised), "events_total": sum(counts.values()), "by_action": counts}
-        for start, revised, counts in revisions
+        {"window_start": at(start), "revised_at": at(revised), "events_total": sum(mix.values()), "by_action": mix}
+        for start, revised, mix in revisions
     ]
     return frame(spark, f"{schemas.CLICK_STATS}, revised_at timestamp", rows)
 

@@ -183,7 +183,8 @@ def test_pauses_run_on_across_batches_and_each_notifies_once(spark, tmp_path):
             job.close_all(spark)
         serve(spark, "suppression", job, store=tmp_path / "store")
 
-    sent = assert_matches_sql(siem.sent_notifications(spark, job), str(tmp_path), definition("alert_suppression_stream"))
+    notifications = siem.sent_notifications(spark, job)
+    sent = assert_matches_sql(notifications, str(tmp_path), definition("alert_suppression_stream"))
     assert job.topics.read(spark, schemas.NOTIFICATIONS_TOPIC).count() == sent
 
 

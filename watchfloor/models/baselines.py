@@ -10,7 +10,9 @@ MIN_SPREAD = 10.0
 MIN_OWN_WINDOWS = 10
 
 
-def learn_baselines(volumes: DataFrame, min_windows: int = MIN_OWN_WINDOWS, min_spread: float = MIN_SPREAD) -> DataFrame:
+def learn_baselines(
+    volumes: DataFrame, min_windows: int = MIN_OWN_WINDOWS, min_spread: float = MIN_SPREAD
+) -> DataFrame:
     """The median ``baseline`` of the ``volume`` per window, and the median absolute deviation as its ``spread``.
 
     Medians keep past attacks from raising the baseline. There is a row for each account with enough windows, and one

@@ -20,7 +20,7 @@ Point = tuple[float, ...]
 
 @dataclass(frozen=True)
 class _Cluster:
-    """The rows nearest to one centre. ``cost`` and ``scatter`` sum their squared distances from it and from the mean."""
+    """The rows nearest to one centre. ``cost`` and ``scatter`` sum squared distances from it and from the mean."""
 
     centre_index: int
     mean: Point

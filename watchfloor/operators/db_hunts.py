@@ -1,17 +1,18 @@
-"""Data theft that the window rules miss or cannot size: paging, slow reads, and whose records were taken."""
+"""What the window rules miss or cannot size: paging, slow reads, borrowed accounts, and whose records were taken."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import total
-from watchfloor.functions.times import MICROS, MINUTE, period_number, period_start, ticks_seeing
+from watchfloor.functions.times import MICROS, MINUTE, period_number, period_start, ticks_seeing, utc_date
 from watchfloor.operators.coverage import range_coverage
 from watchfloor.operators.db_rules import HIGH_QUERY_VOLUME, HIGH_ROWS_RETURNED, activity_tests
-from watchfloor.operators.rows import union_all, with_computed
+from watchfloor.operators.rows import join_salted, union_all, with_computed
 from watchfloor.operators.runs import find_runs
 from watchfloor.operators.statements import account_volumes
 from watchfloor.operators.time_ranges import TimeRange
 from watchfloor.settings import DATABASE_RULES, DatabaseRules
+from watchfloor.sources.workspace import materialize
 
 _PAGING = r" limit ([0-9]{1,9}) offset ([0-9]{1,9})\z"
 _CLIENT_RANGE = r"numero_client BETWEEN '([^']*+)' AND '([^']*+)'"
@@ -68,6 +69,24 @@ def slow_exfiltration(
     )
 
 
+def new_addresses(statements: DataFrame) -> DataFrame:
+    """Each first use of an address by an account that had come from others on an earlier day, and that day's reads."""
+    days = (
+        statements.where("ip_source <> ''")
+        .groupBy("user_db", "ip_source", utc_date("event_time"))
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.count("*").alias("statements"),
+            F.sum("rows_returned").alias("rows_returned"),
+        )
+    )
+    first_day = F.min(F.struct("first_seen", "statements", "rows_returned")).alias("day")
+    firsts = materialize(days.groupBy("user_db", "ip_source").agg(first_day).select("user_db", "ip_source", "day.*"))
+    accounts = firsts.groupBy("user_db").agg(F.min("first_seen").alias("account_since"))
+    dated = join_salted(firsts, accounts, ["user_db"], spread_by=["ip_source"])
+    return dated.where(utc_date("first_seen") > utc_date("account_since"))
+
+
 def suspect_ranges(statements: DataFrame, rules: DatabaseRules = DATABASE_RULES) -> DataFrame:
     """The ranges of client numbers that each account read in windows in which it tripped a volume rule."""
     tests = activity_tests(rules)

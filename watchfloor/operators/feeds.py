@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import record, total
 from watchfloor.functions.text import or_default
-from watchfloor.functions.times import MINUTE, log_time, or_arrival, period_start
+from watchfloor.functions.times import HOUR, MICROS, MINUTE, period_start
 from watchfloor.operators.events import FAILED, SKIPPED, STORED
 from watchfloor.operators.requests import is_http_error
 from watchfloor.operators.rows import union_all
 from watchfloor.settings import UNKNOWN_USER
 
+WAITS_SECONDS = (10, MINUTE, 5 * MINUTE, 30 * MINUTE, 2 * HOUR, 12 * HOUR)
+
 # Offsets are packed 32 to a word, and about a million of them form a block that one task sorts.
 _WORD_BITS = 5
 _BLOCK_BITS = 20
@@ -68,18 +70,26 @@ def ingest_counts(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     return outcomes.groupBy(*by).agg(*counts, F.count("*").alias("total"))
 
 
+def lateness_profile(messages: DataFrame, waits: Sequence[int] = WAITS_SECONDS) -> DataFrame:
+    """Per ``feed`` and wait: the messages whose ``received_at`` is more than that long after their ``event_time``."""
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+    trials = [record(wait_seconds=wait, late=F.count_if(delay > wait * MICROS)) for wait in waits]
+    counted = messages.groupBy("feed").agg(F.array(*trials).alias("trials"), F.count("*").alias("messages"))
+    return counted.select("feed", F.inline("trials"), "messages").withColumn("late_share", F.expr("late / messages"))
+
+
 def hot_partitions(messages: DataFrame, factor: float = 2) -> DataFrame:
     """Each minute in which a partition got more than ``factor`` times the mean of its feed's others.
 
     ``messages`` has ``feed``, ``msg_partition``, ``received_at`` and ``key``. The busiest key is named.
     """
     minute = period_start("received_at", MINUTE).alias("minute_start")
-    busiest = F.min(record(rank=-F.col("count"), key=F.col("key")))
+    top_key = F.min_by("key", F.struct(-F.col("count"), "key")).alias("top_key")
     partitions = (
         messages.groupBy("feed", minute, "msg_partition", or_default("key", UNKNOWN_USER).alias("key"))
         .count()
         .groupBy("feed", "minute_start", "msg_partition")
-        .agg(F.sum("count").alias("messages"), busiest["key"].alias("top_key"), F.max("count").alias("top_key_messages"))
+        .agg(F.sum("count").alias("messages"), top_key, F.max("count").alias("top_key_messages"))
     )
     feed_minute = Window.partitionBy("feed", "minute_start")
     others = F.try_divide(F.sum("messages").over(feed_minute) - F.col("messages"), F.count("*").over(feed_minute) - 1)
@@ -90,12 +100,10 @@ def hot_partitions(messages: DataFrame, factor: float = 2) -> DataFrame:
     )
 
 
-def address_profiles(web_feed: DataFrame, statements: DataFrame, host_alerts: DataFrame) -> DataFrame:
+def address_profiles(web_rows: DataFrame, statements: DataFrame, host_alerts: DataFrame) -> DataFrame:
     """Per source address: what it did on the web, in the database and on the hosts, and when it was seen."""
     sightings = {
-        "web": web_feed.select(
-            "ip", or_arrival(log_time(F.col("ts"))).alias("event_time"), is_http_error().cast("bigint").alias("amount")
-        ),
+        "web": web_rows.select("ip", "event_time", is_http_error().cast("bigint").alias("amount")),
         "db": statements.selectExpr("ip_source AS ip", "event_time", "rows_returned AS amount", "user_db AS target"),
         "host": host_alerts.selectExpr("ip", "event_time", "host AS target"),
     }

@@ -10,6 +10,7 @@ from watchfloor.functions.text import blank_to_null
 from watchfloor.functions.times import MINUTE, period_number, period_start
 from watchfloor.operators import db_rules
 from watchfloor.operators.correlation import INCIDENT_KEY
+from watchfloor.operators.requests import is_served
 from watchfloor.operators.rows import narrow_to
 from watchfloor.settings import MULTI_SOURCE_CRITICAL, RECON_TO_EXFIL, SUSTAINED_ATTACK
 from watchfloor.sources.workspace import materialize
@@ -87,7 +88,7 @@ def retro_hunt(firings: DataFrame, requests: DataFrame) -> DataFrame:
     """Per address named in an incident: all that it requested, what it was served, and what came before the alarm."""
     named = firings.where("ip <> ''").groupBy("ip").agg(F.min("tick").alias("first_incident"))
     suspects = materialize(named)
-    served = F.col("status").between(200, 299)
+    served = is_served()
     # Ticks are whole minutes, so counts per minute compare exactly, and a busy address joins as few rows.
     minutes = (
         narrow_to(requests, suspects, "ip")

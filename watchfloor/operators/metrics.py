@@ -102,9 +102,10 @@ def panel_values(scraped: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     else:
         scraped = scraped.where(shown)
     used = sorted({name for panel in panels for name in (*panel.selector.labels, panel.by) if name})
-    samples = clean_samples(scraped.withColumn("used", record(**{name: F.col("labels")[name] for name in used})), "used")
+    used_labels = record(**{name: F.col("labels")[name] for name in used})
     sums = (
-        samples.withColumn("labels", F.col("used"))
+        clean_samples(scraped.withColumn("used_labels", used_labels), "used_labels")
+        .withColumn("labels", F.col("used_labels"))
         .select("ts", F.inline(F.array(*map(share, panels))))
         .dropna(subset="panel")
         .groupBy("panel", "label", "ts")
@@ -124,7 +125,8 @@ def latest_gauges(scraped: DataFrame, gauges: Sequence[Gauge]) -> DataFrame:
         .agg(F.max(F.struct("ts", "value")).alias("sample"))
         .select(*SERIES, "sample.ts", (F.col("sample.value") * look_up(metric, scales)).alias("value"))
     )
-    return latest.withColumn("band", look_up(metric, {gauge.metric: gauge.bands.of(F.col("value")) for gauge in gauges}))
+    bands = {gauge.metric: gauge.bands.of(F.col("value")) for gauge in gauges}
+    return latest.withColumn("band", look_up(metric, bands))
 
 
 def counter_rate(samples: DataFrame, seconds: int = MINUTE) -> DataFrame:

@@ -24,6 +24,11 @@ def is_http_error() -> Column:
     return F.col("status") >= FIRST_ERROR_STATUS
 
 
+def is_served() -> Column:
+    """Whether the request was answered with content."""
+    return F.col("status").between(200, 299)
+
+
 def is_watched_path(rules: WebRules = WEB_RULES) -> Column:
     """Whether the whole path is on the watch list."""
     return F.col("path").isin(*rules.watched_paths)
@@ -35,9 +40,14 @@ def is_scanner(rules: WebRules = WEB_RULES) -> Column:
     return any_of(agent.contains(name) for name in rules.scanner_names)
 
 
+def with_request_time(feed: DataFrame) -> DataFrame:
+    """Add the ``event_time`` of each row of the request feed."""
+    return with_computed(feed, event_time=or_arrival(log_time(F.col("ts"))))
+
+
 def timed_requests(feed: DataFrame) -> DataFrame:
     """The complete rows of the request feed, with their ``event_time``."""
-    return with_computed(feed.where(is_complete()), event_time=or_arrival(log_time(F.col("ts"))))
+    return with_request_time(feed.where(is_complete()))
 
 
 def rejected_requests(feed: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Notifying once and then holding back repeats for a fixed pause.
 
 Each notification depends on the one before it, so a group's events seem to need a single sequential pass. To spread a
-noisy group over many tasks, time is cut into chunks. Each chunk works out, for every event at which it could be entered,
-where its last notification would fall. Only those few *routes* are walked per group, which tells every chunk the pause
-that it inherits.
+noisy group over many tasks, time is cut into chunks. Each chunk works out, for every event at which it could be
+entered, where its last notification would fall. Only those few *routes* are walked per group, which tells every chunk
+the pause that it inherits.
 """
 
 from collections.abc import Sequence
@@ -53,7 +53,8 @@ def _walk(steps: Column, entry: str, exit_: str, pause: int) -> Column:
 
 def _inherited(chunked: DataFrame, group: Sequence[str], pause: int) -> DataFrame:
     """The last notification of each chunk, addressed to the next ``chunk``."""
-    up_to_pause_end = Window.partitionBy(*group, "chunk").orderBy("at").rangeBetween(Window.unboundedPreceding, pause - 1)
+    in_chunk = Window.partitionBy(*group, "chunk").orderBy("at")
+    up_to_pause_end = in_chunk.rangeBetween(Window.unboundedPreceding, pause - 1)
     linked = chunked.withColumn("next", F.count("*").over(up_to_pause_end).cast("int"))
     chunks = linked.groupBy(*group, "chunk").agg(sorted_list(F.struct("at", "next")).alias("instants"))
 
@@ -64,7 +65,8 @@ def _inherited(chunked: DataFrame, group: Sequence[str], pause: int) -> DataFram
 
     # An inherited pause ends before the pause of the chunk's first instant would, which limits the possible entries.
     entries = F.expr("slice(instants, 1, instants[0].next + 1)")
-    last_of_its_exit = F.filter("routes", lambda way, index: ~way["exit"].eqNullSafe(F.get("routes", index + 1)["exit"]))
+    # Neighbouring entries mostly lead to the same exit, and the last of them can stand for all.
+    last_of_its_exit = F.expr("filter(routes, (route, index) -> NOT route.exit <=> get(routes, index + 1).exit)")
     routes = (
         with_computed(chunks, routes=F.transform(entries, route))
         .select(*group, F.explode(last_of_its_exit).alias("route"))

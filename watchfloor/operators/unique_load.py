@@ -6,7 +6,6 @@ row's fate can hang on a chain of earlier rows, and neither an anti-join nor "fi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -73,7 +72,9 @@ def admit_rows(
 
 
 def _without_clashes(rows: DataFrame, taken: DataFrame, unique: Sequence[str]) -> DataFrame:
-    return reduce(lambda left, name: left.join(taken.select(name), name, "left_anti"), unique, rows).select(rows.columns)
+    for name in unique:
+        rows = rows.join(taken.select(name), name, "left_anti")
+    return rows
 
 
 def _claims(rows: DataFrame, unique: Sequence[str]) -> DataFrame:

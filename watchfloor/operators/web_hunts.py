@@ -1,11 +1,13 @@
-"""Web attacks that span many windows: coordinated floods and password guessing."""
+"""Web attacks that span many windows: probes that got through, coordinated floods and password guessing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import DAY, MINUTE, period_number, plus_seconds
+from watchfloor.functions.logic import total
+from watchfloor.functions.times import DAY, MINUTE, period_number, plus_seconds, utc_date
+from watchfloor.operators.requests import is_served, is_watched_path
 from watchfloor.operators.runs import find_runs
 from watchfloor.operators.traffic import requests_per_window
 from watchfloor.settings import WEB_RULES, WebRules
@@ -15,6 +17,22 @@ SIGN_IN_PATHS = ("/login", "/admin/", "/wp-login.php")
 REFUSED_STATUSES = (401, 403)
 
 
+def watched_paths_served(requests: DataFrame, rules: WebRules = WEB_RULES) -> DataFrame:
+    """Per day and watched path: all its probes, and the number, addresses, bytes and first time of those served."""
+
+    def if_served(column: str) -> Column:
+        return F.when(is_served(), F.col(column))
+
+    probes = requests.where(is_watched_path(rules))
+    return probes.groupBy(utc_date("event_time").alias("event_date"), "path").agg(
+        F.count("*").alias("probes"),
+        F.count_if(is_served()).alias("served"),
+        F.count_distinct(if_served("ip")).alias("served_ips"),
+        total(if_served("bytes")).alias("served_bytes"),
+        F.min(if_served("event_time")).alias("first_served"),
+    )
+
+
 def coordinated_floods(requests: DataFrame, rules: WebRules = WEB_RULES, min_addresses: int = 3) -> DataFrame:
     """One row per unbroken stretch of windows in each of which several addresses were over the request limit."""
     seconds = rules.window_seconds

@@ -38,6 +38,11 @@ def access_log_ingest(
     return requests.drop("ts")
 
 
+def access_log_unusable_lines(spark: SparkSession, data_dir: str, text_logs: bool = False) -> DataFrame:
+    """List the lines that are missing from all traffic figures, with their file, number and the reason."""
+    return access_logs.unusable_lines(access_logs.check_lines(_log_lines(spark, data_dir, text_logs)))
+
+
 def access_log_traffic_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_logs: bool = False
 ) -> DataFrame:

@@ -30,6 +30,8 @@ BUSINESS_TABLES = {
     "paiements": "paiements",
 }
 
+_PREDICTION = "msg_partition int, msg_offset bigint, scenario string, predicted string, confidence double"
+
 
 def sql_statement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the kind, named tables and risk flags of every audited statement."""
@@ -104,6 +106,11 @@ def slow_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
     return db_hunts.slow_exfiltration(_statements(spark, data_dir))
 
 
+def db_account_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find known accounts that appear from an address they never used before, as stolen credentials do."""
+    return db_hunts.new_addresses(_statements(spark, data_dir))
+
+
 def exposed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scope a breach: the clients whose records lay in ranges read during alerted bulk reads, and what they hold."""
     tables = [read_table(spark, data_dir, name) for name in ("client_accounts", "paiements", "contrats")]
@@ -123,7 +130,7 @@ def sql_scenario_classifier(
     history = _statements(spark, data_dir)
     model = scenarios.ScenarioModel.train(history.where(F.col("received_at") < training_end))
     if model is None:
-        return no_rows(spark, "msg_partition int, msg_offset bigint, scenario string, predicted string, confidence double")
+        return no_rows(spark, _PREDICTION)
     path = f"{output_dir or new_folder(spark, 'classifier')}/model-{uuid.uuid4().hex}"
     model.save(spark, path)
     log.info("Saved the model to %s", path)

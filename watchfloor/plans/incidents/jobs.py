@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchfloor import settings
 from watchfloor.functions.text import listed

@@ -62,11 +62,21 @@ def web_alerts_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_rules.flat_web_alerts(web_rules.attributed_web_alerts(_requests(spark, data_dir)))
 
 
+def web_top_paths_per_window(spark: SparkSession, data_dir: str, count: int = traffic.PATHS_PER_WINDOW) -> DataFrame:
+    """Rank the five most requested paths of every ten-second window, one row each."""
+    return traffic.top_paths_per_window(_requests(spark, data_dir), count)
+
+
 def web_top_paths_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten most requested paths, and show how far the windows' top-five lists undercount them."""
     return traffic.top_paths_per_day(_requests(spark, data_dir))
 
 
+def watched_paths_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per day and watched path, how many probes were answered with content: the ones that may have leaked."""
+    return web_hunts.watched_paths_served(_requests(spark, data_dir))
+
+
 def coordinated_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which three or more addresses were over the request limit together."""
     return web_hunts.coordinated_floods(_requests(spark, data_dir))

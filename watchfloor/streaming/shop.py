@@ -47,7 +47,9 @@ class ClickStatsTables:
         )
 
 
-def start_click_stats(messages: DataFrame, job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> list[StreamingQuery]:
+def start_click_stats(
+    messages: DataFrame, job: StreamJob, window_seconds: int = WINDOW_SECONDS
+) -> list[StreamingQuery]:
     """Publish each arrival window's click statistics once, keyed by its start. Bad messages go to ``rejected``."""
     marks = clicks.click_marks(clicks.decode_clicks(messages), "received_at", window_seconds)
     tallies = clicks.tally_clicks(job.with_clock(marks, plus_seconds("window_start", window_seconds), messages))
@@ -79,7 +81,9 @@ def start_click_dedup(messages: DataFrame, job: StreamJob) -> list[StreamingQuer
 def kept_clicks(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The clicks that ``start_click_dedup`` has kept so far."""
     kept = _kept_clicks(job).read_current(spark, "click_key")
-    return kept.select("msg_partition", "msg_offset", "click_key.event_id", "user_name", "action", "price", "event_time")
+    return kept.select(
+        "msg_partition", "msg_offset", "click_key.event_id", "user_name", "action", "price", "event_time"
+    )
 
 
 def _kept_clicks(job: StreamJob) -> BatchTable:

@@ -92,8 +92,10 @@ def start_event_time_counts(
 
 def event_time_table(job: StreamJob) -> BatchTable:
     """The output of ``start_event_time_counts``."""
-    schema = "window_start timestamp, window_end timestamp, requests_total bigint, unique_ips bigint, http_errors bigint"
-    return job.table("windows", schema)
+    return job.table(
+        "windows",
+        "window_start timestamp, window_end timestamp, requests_total bigint, unique_ips bigint, http_errors bigint",
+    )
 
 
 def start_sessions(feed: DataFrame, job: StreamJob, idle_seconds: int = 30 * MINUTE) -> list[StreamingQuery]:
