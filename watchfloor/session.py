@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and graph passes repeat the same generated code, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -23,10 +26,11 @@ def build_session(name: str = "watchfloor", settings: Mapping[str, str] | None =
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
+    """A session on this machine, with one shuffle partition per core and a heap tuned for throughput."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session(settings={**local, **(settings or {})})
