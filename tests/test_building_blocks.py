@@ -88,7 +88,8 @@ def test_median_is_exact_on_either_path(spark, many_partitions, numbers, max_in_
     assert ordering.exact_median(rows, F.col("n"), max_in_one_task) == (statistics.median(numbers) if numbers else None)
 
 
-def test_coverage_matches_pairing_every_range_with_every_row(spark, many_partitions):
+@pytest.mark.parametrize("top_level", [2, 16])
+def test_coverage_matches_pairing_every_range_with_every_row(spark, many_partitions, top_level):
     random = Random(4)
     rows = [(n, random.choice([f"{random.randrange(400):03}"] * 9 + [None])) for n in range(300)]
     lows = [(random.choice("abcd"), random.randrange(380), random.choice([-5, 0, 3, 9, 120])) for _ in range(40)]
@@ -105,6 +106,7 @@ def test_coverage_matches_pairing_every_range_with_every_row(spark, many_partiti
     covered = range_coverage(
         frame(spark, "id int, key string", rows),
         frame(spark, "owner string, low string, high string, reads bigint, first_read timestamp", ranges),
+        top_level,
     )
     assert values(covered) == expected
 
@@ -113,11 +115,25 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = Random(5).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((999, spoke) for spoke in range(500, 600)), (7, 7), (8, 9), (9, 8)]
 
-    found = dict(values(graphs.connected_components(frame(spark, "source int, target int", edges))))
+    found = dict(values(graphs.connected_components(graphs.undirected(frame(spark, "source int, target int", edges)))))
 
     assert found == {8: 8, 9: 8} | dict.fromkeys(chain, 100) | dict.fromkeys([*range(500, 600), 999], 500)
 
 
+def test_dealing_hubs_into_lanes_changes_no_rank(spark, many_partitions):
+    pairs = [("hub", str(spoke)) for spoke in range(12)] + [("0", "hub"), ("0", "1"), ("2", "3")]
+    edges = frame(spark, "source string, target string", pairs)
+    nodes = edges.selectExpr("target AS node", "double(target = 'hub') AS start").distinct()
+
+    whole, dealt = (
+        dict(values(graphs.personalized_rank(nodes, edges, 0.85, 3, routes_per_lane), "node", "score"))
+        for routes_per_lane in (100, 2)
+    )
+
+    assert dealt == pytest.approx(whole)
+    assert sum(dealt.values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("pause", [1, 7, 60])
 def test_notifications_match_a_sequential_pass(spark, pause):
     random = Random(6)

@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and failures."""
 
 import json
+import os
 from dataclasses import dataclass, field
 from decimal import Decimal
 from pathlib import Path
@@ -89,6 +90,16 @@ def test_rows_behind_a_closed_window_are_reported(spark, tmp_path):
     assert values(audit.account_windows(spark, job), "statements") == [1]
 
 
+def test_a_finished_job_refuses_to_lose_new_rows_silently(spark, tmp_path):
+    run = all_jobs()["db_monitor_stream"]
+    deliver(tmp_path, "sql_audit", [statement("DROP TABLE t")])
+    assert [run(spark, str(tmp_path), str(tmp_path / "job")).count() for _ in range(2)] == [1, 1]
+
+    deliver(tmp_path, "sql_audit", [statement("COMMIT", 100)])
+    with pytest.raises(RuntimeError, match="already closed"):
+        run(spark, str(tmp_path), str(tmp_path / "job"))
+
+
 def test_a_forged_date_closes_no_session(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"), lateness_seconds=7200)
     deliver(tmp_path, "web_requests", [request(0), request(3600), request(ip="x", ts="01/Jan/9999:00:00:00 +0000")])
@@ -166,6 +177,7 @@ def test_log_files_count_once_in_the_windows_of_their_lines(spark, tmp_path):
     (logs / "late.log").write_text("\n".join([log_line(9000), *[log_line(3)] * 30, "not a request"]))
     serve(spark, "log-alerts", job, logs)
     (logs / "edge" / "early.log").write_text("\r\n".join([*[log_line(1)] * 21, log_line(ts="soon")]))
+    os.utime(logs / "edge" / "early.log", (1, 1))
     job.close_all(spark)
     serve(spark, "log-alerts", job, logs)
 

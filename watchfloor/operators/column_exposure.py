@@ -117,7 +117,7 @@ def column_exposure(features: DataFrame, catalog: Catalog = SENSITIVE_COLUMNS) -
     def sum_if(condition: str, amount: str = "statements") -> Column:
         return total(F.when(F.expr(condition), F.col(amount)))
 
-    reads = kinds.join(resolve_columns(kinds.select("code").distinct(), catalog), "code")
+    reads = kinds.join(materialize(resolve_columns(kinds.select("code").distinct(), catalog)), "code")
     return reads.groupBy("user_db", "table_name", "column_name").agg(
         F.sum("statements").alias("statements"),
         sum_if("selected").alias("selected"),

@@ -1,6 +1,6 @@
 """Which key ranges cover which rows, computed without pairing a range with the rows in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import record
@@ -8,11 +8,13 @@ from watchfloor.operators.ordering import with_running_totals
 from watchfloor.operators.rows import union_all
 from watchfloor.sources.workspace import materialize_measuring
 
+# Rows look up blocks of at most 2^16 of them, so that no join key holds more, however wide a range is.
+TOP_LEVEL = 16
 # At equal keys a range opens before a row and closes after it, so both of its ends are included.
 _OPEN, _ROW, _CLOSE = 0, 1, 2
 
 
-def range_coverage(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+def range_coverage(rows: DataFrame, ranges: DataFrame, top_level: int = TOP_LEVEL) -> DataFrame:
     """Summarise, for each covered row, the ranges that hold its key.
 
     ``rows`` has a unique ``id`` and a ``key``. ``ranges`` has one row per ``owner``, ``low`` and ``high``, with a
@@ -39,11 +41,13 @@ def range_coverage(rows: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("owner", "low", "high", "first_read")
         .agg(F.min("rows_passed").alias("start"), F.max("rows_passed").alias("stop"))
     )
-    levels = F.explode(F.sequence(F.lit(0), F.lit((row_count or 0).bit_length()))).alias("level")
-    lookups = sweep.where(is_row).select("id", "reads", "owners", "rows_passed", levels)
+    widest = (row_count or 0).bit_length()
+    blocks = _earliest_per_block(spans.withColumn("level", _levels(widest)), top_level)
     return (
-        lookups.withColumn("block", F.expr("shiftright(rows_passed - 1, level)"))
-        .join(_earliest_per_block(spans.select("*", levels)), ["level", "block"])
+        sweep.where(is_row)
+        .select("id", "reads", "owners", "rows_passed", _levels(min(widest, top_level)).alias("level"))
+        .withColumn("block", F.expr("shiftright(rows_passed - 1, level)"))
+        .join(blocks, ["level", "block"])
         .groupBy("id", "reads", "owners")
         .agg(F.min("first_read").alias("first_read"))
     )
@@ -68,7 +72,11 @@ def _range_ends(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_per_block(spans: DataFrame) -> DataFrame:
+def _levels(highest: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(highest)))
+
+
+def _earliest_per_block(spans: DataFrame, top_level: int) -> DataFrame:
     """Tile each span of row positions ``[start, stop)`` with aligned blocks of 2^level rows, at most two per level.
 
     A minimum cannot be undone when a range closes, so it does not fit the sweep. Instead each row looks up the one
@@ -79,4 +87,8 @@ def _earliest_per_block(spans: DataFrame) -> DataFrame:
     ).where("first <= last")
     unpaired = F.expr("array(if(first % 2 = 1, first, NULL), if(last % 2 = 0, last, NULL))")
     blocks = inner.select("level", "first_read", F.explode(unpaired).alias("block")).dropna(subset="block")
-    return blocks.groupBy("level", "block").agg(F.min("first_read").alias("first_read"))
+    earliest = F.min("first_read").alias("first_read")
+    excess = f"greatest(level - {top_level}, 0)"
+    parts = F.expr(f"explode(sequence(shiftleft(block, {excess}), shiftleft(block + 1, {excess}) - 1))")
+    divided = blocks.groupBy("level", "block").agg(earliest).withColumn("block", parts)
+    return divided.groupBy(F.least("level", F.lit(top_level)).alias("level"), "block").agg(earliest)

@@ -7,7 +7,7 @@ from watchfloor.functions.logic import total
 from watchfloor.functions.times import MICROS, MINUTE, period_number, period_start, ticks_seeing, utc_date
 from watchfloor.operators.coverage import range_coverage
 from watchfloor.operators.db_rules import HIGH_QUERY_VOLUME, HIGH_ROWS_RETURNED, activity_tests
-from watchfloor.operators.rows import join_salted, union_all, with_computed
+from watchfloor.operators.rows import union_all, with_computed, with_group_value
 from watchfloor.operators.runs import find_runs
 from watchfloor.operators.statements import account_volumes
 from watchfloor.operators.time_ranges import TimeRange
@@ -82,8 +82,7 @@ def new_addresses(statements: DataFrame) -> DataFrame:
     )
     first_day = F.min(F.struct("first_seen", "statements", "rows_returned")).alias("day")
     firsts = materialize(days.groupBy("user_db", "ip_source").agg(first_day).select("user_db", "ip_source", "day.*"))
-    accounts = firsts.groupBy("user_db").agg(F.min("first_seen").alias("account_since"))
-    dated = join_salted(firsts, accounts, ["user_db"], spread_by=["ip_source"])
+    dated = with_group_value(firsts, "account_since", F.min, F.col("first_seen"), "user_db", spread_by=["ip_source"])
     return dated.where(utc_date("first_seen") > utc_date("account_since"))
 
 
@@ -128,9 +127,7 @@ def exposed_clients(ranges: DataFrame, accounts: DataFrame, payments: DataFrame,
     return clients.dropna(subset="suspect_reads")
 
 
-def dumps_after_scans(
-    dumps: DataFrame, scans: DataFrame, seconds: int, keys: tuple[str, ...] = ("ip",)
-) -> DataFrame:
+def dumps_after_scans(dumps: DataFrame, scans: DataFrame, seconds: int, keys: tuple[str, ...] = ("ip",)) -> DataFrame:
     """The dumps that follow a scan from the same address within some seconds, with those scans' number and times.
 
     Each row of ``scans`` gives the number of ``scans`` at one instant.

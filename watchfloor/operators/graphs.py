@@ -1,7 +1,7 @@
 """Graph algorithms over a table of ``source, target`` edges.
 
 Progress is stored in the shared folder, so plans stay short and a lost executor costs a few passes at most. A hub's
-edges are only ever aggregated or joined, never collected, and adaptive execution splits their join.
+edges are never collected. They are salted, or joined to a stored table, where adaptive execution can split them.
 """
 
 from itertools import count
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import record, total
 from watchfloor.functions.text import or_default
-from watchfloor.operators.rows import union_all
+from watchfloor.operators.rows import union_all, with_group_value
 from watchfloor.sources.workspace import materialize, materialize_measuring
 
+ROUTES_PER_LANE = 200_000
+
 _RESTART = ""
 _PASSES_PER_TABLE = 5
 
@@ -30,13 +32,12 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(record(source=source, target=target), record(source=target, target=source))))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``: the smallest node that it is connected to.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a stored table of ``undirected`` links, with its ``component``: the smallest node it reaches.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). Long chains halve at each pass, and the number of edges never grows.
     """
-    links = undirected(edges)
     while True:
         links = materialize(_small_star(_large_star(links)))
         if _forms_stars(links):
@@ -46,29 +47,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the smallest node in its neighbourhood."""
-    smallest = links.groupBy("source").agg(F.min("target")).toDF("target", "smallest")
-    return links.join(smallest, "target", "left").selectExpr("source", "coalesce(smallest, target) AS target")
+    greater = _with_smallest_neighbour(both_ways(links)).where("target > source")
+    return greater.selectExpr("target AS source", "least(smallest, source) AS target")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = links.groupBy("source").agg(F.min("target").alias("smallest"))
-    moved = links.join(smallest, "source")
+    moved = _with_smallest_neighbour(links)
     return moved.selectExpr("if(target = smallest, source, target) AS source", "smallest AS target").distinct()
 
 
+def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
+    return with_group_value(links, "smallest", F.min, F.col("target"), key="source", spread_by=["target"])
+
+
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     nodes = both_ways(links).groupBy("source").agg(F.expr("bool_or(target < source) AND count(*) > 1 AS unsettled"))
     return nodes.where("unsettled").isEmpty()
 
 
-def earliest_arrivals(hops: DataFrame, first_hops: DataFrame) -> DataFrame:
-    """Follow timed hops, each strictly later than the one before, onwards from ``first_hops``.
+def earliest_arrivals(hops: DataFrame, origins: DataFrame) -> DataFrame:
+    """Follow timed hops, each strictly later than the one before, from origins that no hop leads to.
 
     Returns each ``node`` reached, with ``first_reached`` and ``fewest_hops``. Pass k finds the earliest arrival within
     k hops, and only nodes whose arrival improved are expanded again.
     """
+    first_hops = hops.join(materialize(origins.toDF("source")), "source", "left_semi")
     reached = first_hops.groupBy(F.col("target").alias("node")).agg(F.min("event_time").alias("first_reached"))
     reached = reached.withColumns({"fewest_hops": F.lit(1), "improved": F.lit(True)})
     for length in count(2):
@@ -86,32 +91,43 @@ def earliest_arrivals(hops: DataFrame, first_hops: DataFrame) -> DataFrame:
     return reached.drop("improved")
 
 
-def personalized_rank(nodes: DataFrame, edges: DataFrame, damping: float, passes: int) -> DataFrame:
-    """Add each ``node``'s PageRank ``score`` after a fixed number of passes, restarting by its ``start`` share.
+def personalized_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float, passes: int, routes_per_lane: int = ROUTES_PER_LANE
+) -> DataFrame:
+    """Add each ``node``'s PageRank ``score`` after one or more passes, restarting by its ``start`` share.
 
     Whatever restarts, the scores of dead ends included, waits at one extra node whose routes are those of all start
     nodes together. Every pass is then the same join and sum, with no total to compute in between. Edges are distinct,
     and no node has the empty name.
     """
-    fan_out = edges.groupBy(F.col("source").alias("node")).count()
-    senders = nodes.join(fan_out, "node", "left").withColumnRenamed("node", "source")
-    onward = edges.join(senders, "source").withColumn("share", damping / F.col("count"))
-    back = senders.withColumns({"target": F.lit(_RESTART), "share": F.nvl2("count", F.lit(1 - damping), F.lit(1.0))})
-    share = F.col("share")
-    twice = F.array(record(node=F.col("source"), weight=share), record(node=_RESTART, weight=share * F.col("start")))
-    routes = materialize(
-        union_all([onward, back])
-        .select("target", F.inline(twice))
-        .where("weight > 0")
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-    held = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(_RESTART), F.lit(1.0)).toDF("node", "held")
+    routes = _in_lanes(_routes(nodes, edges, damping), routes_per_lane)
+    sent = routes.where(F.col("node") == _RESTART).withColumn("held", F.lit(1.0))
     for remaining in reversed(range(passes)):
-        held = held.join(routes, "node").groupBy("target").agg(F.expr("sum(held * weight)")).toDF("node", "held")
+        held = sent.groupBy("target", "lanes").agg(F.expr("sum(held * weight)")).toDF("node", "lanes", "held")
         if remaining % _PASSES_PER_TABLE == 0:
             held = materialize(held)
+        sent = held.selectExpr("node", "held", "explode(sequence(0, lanes - 1)) AS lane").join(routes, ["node", "lane"])
     restarting = held.where(F.col("node") == _RESTART).agg(total("held")).scalar()
     score = or_default("held", 0.0) + restarting * F.col("start")
-    return nodes.join(held, "node", "left").withColumn("score", score).drop("held")
+    return nodes.join(held, "node", "left").select(*nodes.columns, score.alias("score"))
+
+
+def _routes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``weight`` of a ``node``'s score that goes to each ``target`` in one pass."""
+    fan_out = edges.groupBy(F.col("source").alias("node")).count()
+    senders = materialize(nodes.join(fan_out, "node", "left").selectExpr("node AS source", "start", "count"))
+    onward = edges.join(senders, "source").withColumn("share", damping / F.col("count"))
+    back = senders.withColumns({"target": F.lit(_RESTART), "share": F.nvl2("count", F.lit(1 - damping), F.lit(1.0))})
+    share = F.col("share")
+    twice = F.array(record(node=F.col("source"), weight=share), record(node=_RESTART, weight=share * F.col("start")))
+    weighted = union_all([onward, back]).select("target", F.inline(twice)).where("weight > 0")
+    return materialize(weighted.groupBy("node", "target").agg(F.sum("weight").alias("weight")))
+
+
+def _in_lanes(routes: DataFrame, routes_per_lane: int) -> DataFrame:
+    """Deal a hub's routes into several lanes, and tell each route how many ``lanes`` its target has."""
+    sizes = routes.groupBy("node").agg(F.ceil(F.count("*") / routes_per_lane).cast("int").alias("lanes"))
+    hubs = materialize(sizes.where("lanes > 1"))
+    lane = F.pmod(F.hash("target"), or_default("lanes", 1))
+    dealt = routes.join(hubs, "node", "left").withColumn("lane", lane).drop("lanes")
+    return materialize(dealt.join(hubs.toDF("target", "lanes"), "target", "left").fillna({"lanes": 1}))

@@ -1,6 +1,6 @@
 """Small general transformations."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,11 +35,26 @@ def first_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Attach a one-row-per-key summary to rows, spreading each key over many tasks by the columns ``spread_by``."""
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+def join_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Attach a much smaller one-row-per-key summary, spreading each key's rows over many tasks by ``spread_by``."""
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return _salted(rows, spread_by).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def with_group_value(
+    rows: DataFrame, name: str, combine: Callable[[Column], Column], value: Column, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Give each row the sum, minimum or maximum of a value over all rows of its non-null key. Reads the rows twice.
+
+    A window would bring a hot key's rows to one task, and so would a join with the plain aggregate, which adaptive
+    execution cannot split. Here only one partial result per salt meets per key, and small keys are not copied at all.
+    """
+    salted = _salted(rows, spread_by)
+    partial = salted.groupBy(key, "salt").agg(combine(value).alias(name))
+    combined = partial.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
+    return salted.join(combined, [key, "salt"]).select(*rows.columns, name)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -51,3 +66,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_
     if count > max_keys:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))

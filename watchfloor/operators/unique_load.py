@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import record
-from watchfloor.operators.graphs import connected_components
+from watchfloor.operators.graphs import connected_components, undirected
 from watchfloor.operators.ordering import with_position
-from watchfloor.operators.rows import union_all
+from watchfloor.operators.rows import union_all, with_group_value
 from watchfloor.sources.workspace import materialize, materialize_counting
 
-PASSES_BETWEEN_UNTANGLING = 4
+PASSES_BETWEEN_UNTANGLING = 6
 MAX_TANGLE_ROWS = 200_000
 
 
@@ -72,6 +72,7 @@ def admit_rows(
 
 
 def _without_clashes(rows: DataFrame, taken: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """The rows that share no value with a stored table. Adaptive execution splits the rows of a frequent value."""
     for name in unique:
         rows = rows.join(taken.select(name), name, "left_anti")
     return rows
@@ -93,10 +94,10 @@ def _unopposed(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
 
 def _play_small_tangles(rows: DataFrame, unique: Sequence[str], max_rows: int) -> DataFrame:
     """The rows inserted from each connected group of clashing rows that is small enough for one task."""
-    claims = _claims(rows, unique).select("field", "value", F.col("claimant.row").alias("source"))
-    firsts = claims.groupBy("field", "value").agg(F.min("source").alias("target"))
-    tangles = connected_components(claims.join(firsts, ["field", "value"])).toDF("row", "tangle")
-    small = tangles.groupBy("tangle").count().where(F.col("count") <= max_rows)
+    claims = _claims(rows, unique).selectExpr("struct(field, value) AS claim", "claimant.row AS source")
+    clashes = with_group_value(claims, "target", F.min, F.col("source"), key="claim", spread_by=["source"])
+    tangles = connected_components(materialize(undirected(clashes))).toDF("row", "tangle")
+    sized = with_group_value(tangles, "size", F.sum, F.lit(1), key="tangle", spread_by=["row"])
     names = list(unique)
 
     def play(tangle):
@@ -108,5 +109,5 @@ def _play_small_tangles(rows: DataFrame, unique: Sequence[str], max_rows: int) -
                 taken |= values
         return ordered.filter(inserted)
 
-    members = rows.join(tangles.join(small, "tangle", "left_semi"), "row")
+    members = rows.join(sized.where(F.col("size") <= max_rows).drop("size"), "row")
     return members.groupBy("tangle").applyInArrow(play, members.schema).drop("tangle")

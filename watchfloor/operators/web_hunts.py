@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.logic import total
 from watchfloor.functions.times import DAY, MINUTE, period_number, plus_seconds, utc_date
 from watchfloor.operators.requests import is_served, is_watched_path
+from watchfloor.operators.rows import join_salted
 from watchfloor.operators.runs import find_runs
 from watchfloor.operators.traffic import requests_per_window
 from watchfloor.settings import WEB_RULES, WebRules
@@ -56,7 +57,7 @@ def coordinated_floods(requests: DataFrame, rules: WebRules = WEB_RULES, min_add
         F.expr(f"explode(sequence(first.window_start, last.window_start, INTERVAL {seconds} SECONDS)) AS window_start"),
     )
     return (
-        flood_windows.join(flooding.drop("requests"), "window_start")
+        join_salted(flooding.drop("requests"), flood_windows, ["window_start"], spread_by=["ip"])
         .groupBy("flood_start", "flood_end", "requests", "peak_requests")
         .agg(F.count_distinct("ip").alias("addresses"))
         .select("flood_start", "flood_end", "addresses", "requests", "peak_requests")

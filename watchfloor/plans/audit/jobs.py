@@ -12,11 +12,11 @@ from watchfloor.models import baselines, scenarios
 from watchfloor.operators import column_exposure, db_hunts, db_rules, sketches, statements, tuning
 from watchfloor.settings import UNKNOWN_USER
 from watchfloor.sources.schemas import DB_ALERT, DB_ALERTS_TOPIC
-from watchfloor.sources.tables import DAY_COLUMN, follow_table, no_rows, read_feed, read_table, write_days
+from watchfloor.sources.tables import DAY_COLUMN, no_rows, read_feed, read_table, replay_feed, write_days
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import materialize, new_folder
 from watchfloor.streaming import audit
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import StreamJob, run_to_end
 
 log = logging.getLogger(__name__)
 
@@ -52,15 +52,15 @@ def sql_statement_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def db_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the audit feed through the six data-loss rules, and return the alerts that were published."""
     job = StreamJob.one_off(spark, output_dir)
-    wait_for(audit.start_db_monitor(follow_table(spark, data_dir, "sql_audit"), job))
+    run_to_end(audit.start_db_monitor(replay_feed(spark, data_dir, "sql_audit"), job))
     return db_rules.flat_db_alerts(replay_topic(spark, job.topics, DB_ALERTS_TOPIC, DB_ALERT))
 
 
 def scan_then_dump_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both feeds and match each table dump with the web scans that its address made just before."""
     job = StreamJob.one_off(spark, output_dir)
-    feeds = [follow_table(spark, data_dir, name) for name in ("web_requests", "sql_audit")]
-    wait_for(audit.start_scan_then_dump(*feeds, job))
+    feeds = [replay_feed(spark, data_dir, name) for name in ("web_requests", "sql_audit")]
+    run_to_end(audit.start_scan_then_dump(*feeds, job))
     return audit.matched_dumps_table(job).read(spark)
 
 

@@ -11,11 +11,11 @@ from watchfloor.operators.access_logs import ingest_access_log
 from watchfloor.operators.rows import union_all
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.schemas import INCIDENT_HEADER, INCIDENTS_TOPIC
-from watchfloor.sources.tables import follow_table, read_table
+from watchfloor.sources.tables import read_table, replay_feed
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import materialize
 from watchfloor.streaming import siem
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import StreamJob, run_to_end
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +24,8 @@ def siem_correlate_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """Fill the event store, stream it through the five correlation rules, and return the incidents published."""
     job = StreamJob.one_off(spark, output_dir)
     store = EventStore(job.path("store"))
-    wait_for(siem.start_normalizer(follow_table(spark, data_dir, "siem_messages"), job, store))
-    wait_for(siem.start_correlator(store.follow(spark), job))
+    run_to_end(siem.start_normalizer(replay_feed(spark, data_dir, "siem_messages"), job, store))
+    run_to_end(siem.start_correlator(store.follow(spark), job))
     return replay_topic(spark, job.topics, INCIDENTS_TOPIC, INCIDENT_HEADER)
 
 
@@ -114,5 +114,8 @@ def _firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _context_of(spark: SparkSession, data_dir: str, rule: settings.CorrelationRule) -> DataFrame:
-    seen = correlation.sightings(_events(spark, data_dir, [rule]), [rule])
-    return correlation.firings_with_context(seen, [rule]).select("tick", "context.*")
+    relevant = correlation.relevant_events(_events(spark, data_dir, [rule]), [rule])
+    if any(condition.listed for condition in rule.conditions):
+        # A capped list takes a second pass, which should not parse the messages again.
+        relevant = materialize(relevant)
+    return correlation.firings_with_context(correlation.sightings(relevant, [rule]), [rule]).select("tick", "context.*")

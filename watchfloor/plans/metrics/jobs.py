@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators import metrics
 from watchfloor.plans.metrics import dashboards
-from watchfloor.sources.tables import follow_table, read_feed
+from watchfloor.sources.tables import read_feed, replay_feed
 from watchfloor.sources.workspace import new_folder
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import StreamJob, run_to_end
 from watchfloor.streaming.metrics import current_gaps, start_gap_watch
 
 
@@ -52,7 +52,7 @@ def log_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_gaps_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples and record each series that goes silent for over a minute, and when it returns."""
     job = StreamJob(output_dir or new_folder(spark, "gaps"))
-    wait_for(start_gap_watch(follow_table(spark, data_dir, "metric_samples"), job))
+    run_to_end(start_gap_watch(replay_feed(spark, data_dir, "metric_samples"), job))
     return current_gaps(spark, job)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from watchfloor.functions.text import listed_map
 from watchfloor.operators import clicks
 from watchfloor.sources.schemas import CLICK_STATS, CLICK_STATS_TOPIC
-from watchfloor.sources.tables import follow_table, read_feed, read_table, write_days
+from watchfloor.sources.tables import read_feed, read_table, replay_feed, write_days
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import materialize, new_folder
 from watchfloor.streaming import shop
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import StreamJob, run_to_end
 
 
 def shop_message_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def shop_message_sample(spark: SparkSession, data_dir: str, every: int = 50) ->
 def shop_window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the click feed into ten-second traffic and revenue statistics, and return what was published."""
     job = StreamJob.one_off(spark, output_dir)
-    wait_for(shop.start_click_stats(follow_table(spark, data_dir, "shop_messages"), job))
+    run_to_end(shop.start_click_stats(replay_feed(spark, data_dir, "shop_messages"), job))
     published = replay_topic(spark, job.topics, CLICK_STATS_TOPIC, CLICK_STATS)
     return published.withColumn("by_action", listed_map("by_action"))
 
@@ -45,7 +45,7 @@ def shop_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def shop_dedup_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the click feed and keep one copy of each click, so that revenue is counted once."""
     job = StreamJob(output_dir or new_folder(spark, "dedup"))
-    wait_for(shop.start_click_dedup(follow_table(spark, data_dir, "shop_messages"), job))
+    run_to_end(shop.start_click_dedup(replay_feed(spark, data_dir, "shop_messages"), job))
     return shop.kept_clicks(spark, job)
 
 

@@ -7,22 +7,22 @@ from watchfloor.functions.text import listed, listed_map, listed_pairs
 from watchfloor.models import client_clusters, request_rarity
 from watchfloor.operators import requests, sketches, traffic, web_hunts, web_rules
 from watchfloor.sources import schemas
-from watchfloor.sources.tables import follow_table, read_feed, read_table, write_days
+from watchfloor.sources.tables import read_feed, read_table, replay_feed, write_days
 from watchfloor.sources.topics import replay_topic
 from watchfloor.sources.workspace import new_folder
 from watchfloor.streaming import web
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import StreamJob, run_to_end
 
 
 def web_window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the request feed into exact ten-second traffic statistics, and return what was published."""
     job = StreamJob.one_off(spark, output_dir)
-    wait_for(web.start_web_stats(follow_table(spark, data_dir, "web_requests"), job))
+    run_to_end(web.start_web_stats(replay_feed(spark, data_dir, "web_requests"), job))
     return replay_topic(spark, job.topics, schemas.WEB_STATS_TOPIC, schemas.WEB_STATS).withColumns(
         {
             "status_classes": listed_map("status_classes"),
             "methods": listed_map("methods"),
-            "top_paths": listed_pairs(F.map_entries("top_paths")),
+            "top_paths": listed_pairs(F.col("top_paths").cast("array<struct<key: string, value: bigint>>")),
             "suspicious_ips": listed("suspicious_ips"),
         }
     )
@@ -31,21 +31,21 @@ def web_window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str
 def web_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the request feed through the five attack rules, publishing alerts and statistics; return the alerts."""
     job = StreamJob.one_off(spark, output_dir)
-    wait_for(web.start_web_monitor(follow_table(spark, data_dir, "web_requests"), job))
+    run_to_end(web.start_web_monitor(replay_feed(spark, data_dir, "web_requests"), job))
     return web_rules.flat_web_alerts(replay_topic(spark, job.topics, schemas.WEB_ALERTS_TOPIC, schemas.WEB_ALERT))
 
 
 def web_event_time_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream traffic counts by the sender's time, setting aside requests that arrive over two minutes off it."""
     job = StreamJob.one_off(spark, output_dir)
-    wait_for(web.start_event_time_counts(follow_table(spark, data_dir, "web_requests"), job))
+    run_to_end(web.start_event_time_counts(replay_feed(spark, data_dir, "web_requests"), job))
     return web.event_time_table(job).read(spark)
 
 
 def web_sessions_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream each address's requests into sessions that end after thirty idle minutes."""
     job = StreamJob.one_off(spark, output_dir)
-    wait_for(web.start_sessions(follow_table(spark, data_dir, "web_requests"), job))
+    run_to_end(web.start_sessions(replay_feed(spark, data_dir, "web_requests"), job))
     return web.sessions_table(job).read(spark)
 
 

@@ -34,12 +34,6 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in the file or folder."""
-    file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
-
-
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a mounted disk rather than on HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"

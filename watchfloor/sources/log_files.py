@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchfloor.sources import folders
+from watchfloor.sources.tables import ANY_FILE_AGE
 from watchfloor.sources.workspace import materialize
 
 # Only a line feed ends a line: a carriage return smuggled into a request must not start a forged one.
@@ -38,7 +39,7 @@ def follow_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     On a stream ``line_no`` is null.
     """
     folders.require(spark, folder, "Log folder")
-    text = spark.readStream.options(**_TEXT_OPTIONS).text(folder)
+    text = spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE).text(folder)
     return text.select(
         F.col("_metadata.file_path").alias("log_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),

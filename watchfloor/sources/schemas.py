@@ -72,7 +72,7 @@ CLICK_STATS = (
 )
 WEB_STATS = (
     f"{_WINDOW}, requests_total bigint, unique_ips bigint, bytes_total bigint, status_classes map<string, bigint>, "
-    "methods map<string, bigint>, top_paths map<string, bigint>, suspicious_ips array<string>"
+    "methods map<string, bigint>, top_paths array<struct<path: string, requests: bigint>>, suspicious_ips array<string>"
 )
 WEB_ALERT = f"{_ALERT}, ip string, hits bigint, rate double, matches array<string>"
 DB_ALERT = f"{_ALERT}, user_db string, tables array<string>, query_head string, statements bigint, rows_returned bigint"

@@ -11,6 +11,8 @@ from watchfloor.sources import folders
 from watchfloor.sources.schemas import TABLES
 
 DAY_COLUMN = "event_date"
+# By default a file stream silently passes over a file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # Spark gives a task at least 4 MiB of a file. Where every row is parsed, far less than that is worth a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -23,24 +25,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream: what it holds now, then each file that is added to it."""
+    folders.require(spark, f"{data_dir}/{name}.parquet", f"Table {name}")
+    reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
+    # The file source insists on a folder unless the path is a pattern, and a table may be a single file.
+    return reader.parquet(f"{folders.escape_glob(data_dir)}/{{{name}.parquet}}")
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose rows will be parsed. Only if its scan would leave most cores idle is it spread out first."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    size = folders.size(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(cores, size // _PARSING_TASK_BYTES)
-    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-        return table
-    return table.repartition(tasks, _SPREAD_BY.get(name, "msg_offset"))
+    return _spread_if_small(table, table, name)
 
 
-def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream: what it holds now, then each file that is added to it."""
-    folders.require(spark, f"{data_dir}/{name}.parquet", f"Table {name}")
-    # The file source insists on a folder unless the path is a pattern, and a table may be a single file.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{folders.escape_glob(data_dir)}/{{{name}.parquet}}")
+def replay_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same as a stream, for a table that no longer grows."""
+    return _spread_if_small(follow_table(spark, data_dir, name), read_table(spark, data_dir, name), name)
+
+
+def _spread_if_small(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSING_TASK_BYTES)
+    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
+        return rows
+    return rows.repartition(tasks, _SPREAD_BY.get(name, "msg_offset"))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

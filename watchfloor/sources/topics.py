@@ -124,5 +124,5 @@ def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: int
 
 def replay_topic(spark: SparkSession, topics: Topics, topic: str, schema: str) -> DataFrame:
     """Everything that ``publish`` has put on the topic, as typed rows."""
-    records = F.from_json(F.col("msg_value").cast("string"), schema, JSON_OPTIONS)
+    records = F.from_json(F.col("msg_value").cast("string"), schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
     return topics.read(spark, topic).select(F.inline(F.array(records)))

@@ -181,3 +181,9 @@ def wait_for(queries: Sequence[StreamingQuery]) -> int:
     if late:
         log.warning("At least %d rows came after their window had closed and were not counted", late)
     return late
+
+
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job whose result has to be whole, and fail if it dropped a row."""
+    if wait_for(queries):
+        raise RuntimeError("Rows came for windows that this job had already closed. Run it with a new output folder")
