@@ -1,7 +1,7 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/St_Johns",
+        # On such small inputs the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -51,11 +53,21 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark) -> Iterator[None]:
-    """Keep small data in several shuffle partitions and broadcast nothing unasked, as on a large input."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark) -> Iterator[Callable[[dict], None]]:
+    """Applies session settings for the length of one test."""
+    applied = []
+
+    def apply(settings: dict) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            applied.append(name)
+
+    yield apply
+    for name in applied:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
+    """Keep small data in several shuffle partitions and broadcast nothing unasked, as on a large input."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

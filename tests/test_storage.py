@@ -7,6 +7,7 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_rerunning_the_whole_chain_doubles_nothing(spark, awkward_dir, tmp_path):
     def sizes_after_a_run() -> list[int]:
         feeds_to_incidents(spark, awkward_dir, str(tmp_path))
-        outputs = ("rejected_requests", "web_alerts", "db_alerts", "store/events", "incidents")
+        outputs = ("rejected_requests", "web_alerts", "db_alerts", "store/records", "incidents")
         return [spark.read.parquet(str(tmp_path / name)).count() for name in outputs]
 
     first = sizes_after_a_run()
@@ -56,10 +57,18 @@ def test_a_write_replaces_only_its_own_days_and_a_scan_opens_only_those_it_needs
     store.write(frame(spark, schemas.EVENT, [event("db", "NEW", 5)]))
     assert values(store.scan(spark), "event_time", "rule") == [(at(-1), "OLD"), (at(5), "NEW"), (at(86400), "OLD")]
 
-    (tmp_path / "events/event_date=2025-03-02/unreadable.parquet").write_text("corrupted for the test")
+    (tmp_path / "records/outcome=stored/event_date=2025-03-02/unreadable.parquet").write_text("corrupted for the test")
     assert values(store.scan(spark, at(-1), at(86400)), "rule") == ["NEW", "OLD"]
 
 
+def test_files_of_the_store_are_sorted_for_skipping(spark, tmp_path):
+    rows = [event("web", "A", 1), event("db", "B", 2), event("db", "A", 4), event("db", "A", 3)]
+    EventStore(str(tmp_path)).write(frame(spark, schemas.EVENT, rows).coalesce(1))
+
+    [file] = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["event_time"].to_pylist() == [at(3), at(4), at(2), at(1)]
+
+
 def test_retention_is_repeatable_and_expired_days_stay_out(spark, tmp_path):
     store = EventStore(str(tmp_path))
     store.write(frame(spark, schemas.EVENT, [event("db", "A", 86400 * day) for day in range(-4, 2)]))
@@ -115,16 +124,12 @@ def test_missing_inputs_are_named(spark, tmp_path):
         access_log_ingest(spark, str(tmp_path / "absent"), text_logs=True)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
     lines = [f"line {number} é" if number % 7 else "" for number in range(1, 400)]
     (tmp_path / "big.log").write_text("\n".join(lines) + "\n", encoding="utf-8")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
-        numbered = values(read_log_folder(spark, str(tmp_path)), "line_no", "line")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
 
-    assert numbered == list(enumerate(lines, start=1))
+    assert values(read_log_folder(spark, str(tmp_path)), "line_no", "line") == list(enumerate(lines, start=1))
 
 
 def test_ingest_publishes_quarantines_and_reports(spark, tmp_path, caplog):

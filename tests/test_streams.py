@@ -18,7 +18,7 @@ from watchfloor.sources import schemas
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.topics import FolderTopics, replay_topic
 from watchfloor.streaming import audit, metrics, siem, web
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import STATE_ON_DISK, StreamJob, wait_for
 from watchfloor.streaming.services import Wiring
 
 
@@ -100,7 +100,9 @@ def test_a_finished_job_refuses_to_lose_new_rows_silently(spark, tmp_path):
         run(spark, str(tmp_path), str(tmp_path / "job"))
 
 
-def test_a_forged_date_closes_no_session(spark, tmp_path):
+@pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["memory", "disk"])
+def test_a_forged_date_closes_no_session(spark, tmp_path, configure, state_store):
+    configure(state_store)
     job = StreamJob(str(tmp_path / "job"), lateness_seconds=7200)
     deliver(tmp_path, "web_requests", [request(0), request(3600), request(ip="x", ts="01/Jan/9999:00:00:00 +0000")])
     serve(spark, "web-sessions", job, tmp_path)
@@ -155,7 +157,9 @@ def test_a_batch_that_was_written_but_not_committed_is_not_written_again(spark,
     assert set(written) < set(alerts.inputFiles())
 
 
-def test_a_stop_in_mid_window_shows_it_as_provisional_and_loses_nothing(spark, tmp_path):
+@pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["memory", "disk"])
+def test_a_stop_in_mid_window_shows_it_as_provisional_and_loses_nothing(spark, tmp_path, configure, state_store):
+    configure(state_store)
     job = StreamJob(str(tmp_path / "job"), lateness_seconds=0)
     deliver(tmp_path, "sql_audit", [statement("", -3), statement("", 1, rows_returned=7), statement("", 2)])
     serve(spark, "db-account-windows", job, tmp_path)
@@ -207,10 +211,13 @@ def test_the_normalizer_accounts_for_every_message(spark, tmp_path):
 
     queries = serve(spark, "normalizer", job, tmp_path)
 
-    assert siem.recent_outcomes(queries) == {"stored": 2, "skipped": 2, "failed": 1}
-    days = sorted(day.name for day in Path(job.path("store/events")).glob("event_date=*"))
+    assert siem.recent_outcomes(*queries) == {"stored": 2, "skipped": 2, "failed": 1}
+    store = EventStore(job.path("store"))
+    days = sorted(day.name for day in Path(store.records_path).glob("outcome=stored/*"))
     assert days == ["event_date=2025-02-28", "event_date=2025-03-01"]
-    assert values(spark.read.parquet(job.path("dead_letters")), "msg_key", "msg_value") == [(b"someone", b'{"cut')]
+    assert values(store.dead_letters(spark), "msg_key", "msg_value") == [(b"someone", b'{"cut')]
+    with pytest.raises(ValueError, match="would not see a backfill"):
+        store.write(store.scan(spark))
 
 
 def test_a_gap_is_raised_then_ended_then_filled(spark, tmp_path):

@@ -11,16 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import any_of, highest_step, look_up, record
+from watchfloor.functions.logic import any_of, first_match, highest_step, record
 from watchfloor.functions.text import or_default
 from watchfloor.functions.times import iso_time, log_time, or_arrival
 from watchfloor.operators.messages import route_topics
 from watchfloor.operators.requests import FIRST_ERROR_STATUS
 from watchfloor.operators.rows import union_all, with_computed
 from watchfloor.sources import schemas
+from watchfloor.sources.schemas import FAILED, SKIPPED, STORED
 from watchfloor.sources.topics import JSON_OPTIONS
 
-STORED, SKIPPED, FAILED = "stored", "skipped", "failed"
 # The host name given to database events, and the severity of a host alert from each level upwards.
 DATABASE_HOST = "postgres-lab"
 HOST_SEVERITIES = {4: "MEDIUM", 7: "HIGH", 10: "CRITICAL"}
@@ -133,21 +133,20 @@ def triage_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCES)
     return routed.withColumn("outcome", outcome)
 
 
-def events_from_triaged(triaged: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
-    """The common event of each message that is to be stored."""
+def with_events(triaged: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
+    """Add the columns of the common event to triaged messages. They are null unless the message is to be stored."""
 
-    def event_of(source: Source) -> Column:
-        payload = F.col(source.topic)
-        return _event(source, payload, source.time(payload))
+    def case(source: Source) -> tuple[Column, Column]:
+        payload, raw = F.col(source.topic), F.col("msg_value").cast("string")
+        return source.is_event(payload), _event(source, payload, source.time(payload), raw)
 
-    event = look_up(F.col("topic"), {source.topic: event_of(source) for source in sources})
-    stored = with_computed(triaged.where(F.col("outcome") == STORED), event=event)
-    return _flatten(stored.withColumn("raw", F.col("msg_value").cast("string")))
+    return _flatten(with_computed(triaged, event=first_match(map(case, sources))))
 
 
 def normalize_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
     """Common events from a mix of security topics, in one pass and without a shuffle."""
-    return events_from_triaged(triage_messages(_of_topics(messages, sources), sources), sources)
+    stored = triage_messages(_of_topics(messages, sources), sources).where(F.col("outcome") == STORED)
+    return with_events(stored, sources).select(*schemas.EVENT_COLUMNS)
 
 
 def normalize_candidates(messages: DataFrame, wanted: Iterable[tuple[str, Sequence[str]]]) -> DataFrame:
@@ -202,16 +201,17 @@ def _may_name(source: Source, rules: Sequence[str]) -> Column:
     return any_of(F.col("msg_value").cast("string").contains(text) for text in (*spelled, r"\u"))
 
 
-def _event(source: Source, payload: Column, time: Column) -> Column:
-    return record(event_time=or_arrival(time), source_type=source.source_type, fields=source.fields(payload))
+def _event(source: Source, payload: Column, time: Column, raw: Column) -> Column:
+    origin = record(event_time=or_arrival(time), source_type=source.source_type, raw=raw)
+    return record(origin=origin, fields=source.fields(payload))
 
 
 def _normalize_rows(rows: DataFrame, source: Source, time: Callable[[Column], Column], received_at: str) -> DataFrame:
     payload = F.col("payload")
     wrapped = rows.select(F.struct("*").alias("payload"), F.col(received_at).alias("received_at"))
-    columns = {"event": _event(source, payload, time(payload)), "raw": F.to_json(payload, JSON_OPTIONS)}
-    return _flatten(wrapped.where(source.is_event(payload)).withColumns(columns))
+    event = _event(source, payload, time(payload), raw=F.to_json(payload, JSON_OPTIONS))
+    return _flatten(wrapped.where(source.is_event(payload)).withColumn("event", event)).select(*schemas.EVENT_COLUMNS)
 
 
-def _flatten(events: DataFrame) -> DataFrame:
-    return events.select("event.event_time", "event.source_type", "event.fields.*", "raw", "received_at")
+def _flatten(rows: DataFrame) -> DataFrame:
+    return rows.select("*", "event.origin.*", "event.fields.*").drop("event")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from watchfloor.functions.logic import record, total
 from watchfloor.functions.text import or_default
 from watchfloor.functions.times import HOUR, MICROS, MINUTE, period_start
-from watchfloor.operators.events import FAILED, SKIPPED, STORED
 from watchfloor.operators.requests import is_http_error
 from watchfloor.operators.rows import union_all
 from watchfloor.settings import UNKNOWN_USER
+from watchfloor.sources.schemas import FAILED, SKIPPED, STORED
 
 WAITS_SECONDS = (10, MINUTE, 5 * MINUTE, 30 * MINUTE, 2 * HOUR, 12 * HOUR)
 

@@ -26,8 +26,8 @@ def client_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None
     The table starts as a copy of ``client_accounts`` if the output folder does not hold it yet.
     """
     path = f"{output_dir or new_folder(spark, 'load')}/clients"
-    if not folders.exists(spark, f"{path}/_SUCCESS"):
-        read_table(spark, data_dir, "client_accounts").write.parquet(path)
+    if not folders.matching(spark, f"{folders.escape_glob(path)}/*.parquet"):
+        read_table(spark, data_dir, "client_accounts").write.mode("append").parquet(path)
     intake = read_table(spark, data_dir, "client_intake").withColumn("created_at", F.localtimestamp())
     load = insert_if_absent(intake, path, TABLES["client_accounts"], UNIQUE_CLIENT_COLUMNS, order="intake_id")
     log.info("Inserted %d clients and skipped %d; the table holds %d", load.inserted, load.skipped, load.stored)

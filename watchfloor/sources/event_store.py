@@ -3,37 +3,44 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from watchfloor.functions.logic import highest_step
 from watchfloor.functions.text import or_default
+from watchfloor.functions.times import utc_date
 from watchfloor.sources import folders, schemas
-from watchfloor.sources.tables import DAY_COLUMN, replace_partitions, write_days
+from watchfloor.sources.tables import DAY_COLUMN, replace_partitions
 
 EXPIRED = "expired"
 # The age in days at which a day enters each tier. Younger days are hot.
 TIER_AGES = {1: "warm", 2: "cold", 4: EXPIRED}
 
-_STORED_EVENT = f"{schemas.EVENT}, {DAY_COLUMN} date"
+_RECORD = f"{schemas.EVENT}, dead_letter struct<{schemas.DEAD_LETTER}>, outcome string, {DAY_COLUMN} date"
 _TIER_RECORD = f"{DAY_COLUMN} date, tier string, events_before bigint, as_of date"
 
 
 @dataclass(frozen=True)
 class EventStore:
-    """Events live under ``<folder>/events`` and retention decisions under ``<folder>/tiers``.
+    """Events live in ``<folder>/records/outcome=stored``, a folder per day, and retention decisions in ``tiers``.
+
+    Undecodable messages are quarantined beside the events, in ``outcome=failed``, so that one write commits both.
 
     A store is filled either by backfills or by one stream. Spark lists a stream's files in a log of its own and then
-    reads no others, so give a backfill its own store.
+    reads no others, so a backfill needs its own store.
     """
 
+    PARTITIONS: ClassVar = ("outcome", DAY_COLUMN)
+
     folder: str
 
     @property
-    def events_path(self) -> str:
-        """The folder that holds the days."""
-        return f"{self.folder}/events"
+    def records_path(self) -> str:
+        """The folder that holds the events and the dead letters."""
+        return f"{self.folder}/records"
 
     @property
     def tiers_path(self) -> str:
@@ -42,12 +49,16 @@ class EventStore:
 
     def write(self, events: DataFrame) -> None:
         """Store the events in place of the days that they fall on."""
-        write_days(events, self.events_path, "event_time", cluster_by=("source_type", "rule"))
+        if folders.exists(events.sparkSession, f"{self.records_path}/_spark_metadata"):
+            raise ValueError(f"A stream fills the event store at {self.folder}, so readers would not see a backfill")
+        dated = events.withColumns({"outcome": F.lit(schemas.STORED), DAY_COLUMN: utc_date("event_time")})
+        # Searches and correlation filter on these columns, and can then skip most row groups.
+        clustered = dated.sortWithinPartitions(*self.PARTITIONS, "source_type", "rule", "event_time")
+        replace_partitions(clustered, self.records_path, *self.PARTITIONS)
 
     def scan(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The unexpired events from ``start`` up to, not including, ``end``. Only the days in that range are read."""
-        folders.require(spark, self.events_path, "Event store")
-        events = self._unexpired(spark.read.schema(_STORED_EVENT).parquet(self.events_path))
+        events = self._unexpired(self._events(spark, spark.read))
         if start is not None:
             events = events.where((events.event_time >= start) & (events[DAY_COLUMN] >= start.astimezone(UTC).date()))
         if end is not None:
@@ -57,8 +68,11 @@ class EventStore:
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """The unexpired events as a stream: those stored so far, then each new one."""
-        folders.require(spark, self.events_path, "Event store")
-        return self._unexpired(spark.readStream.schema(_STORED_EVENT).parquet(self.events_path))
+        return self._unexpired(self._events(spark, spark.readStream))
+
+    def dead_letters(self, spark: SparkSession) -> DataFrame:
+        """The messages that the stream could not decode, unchanged, with the ``reason``."""
+        return self._records(spark, spark.read, schemas.FAILED).select("dead_letter.*")
 
     def apply_retention(self, spark: SparkSession, as_of: date, ages: Mapping[int, str] = TIER_AGES) -> DataFrame:
         """Record each day's tier as of a date, and report its events before and after.
@@ -66,9 +80,7 @@ class EventStore:
         An expired day leaves the store at once: no reader opens it again, even if late events land in it. Its files
         are left for the storage's own lifecycle rules, so a mistaken date destroys no evidence.
         """
-        folders.require(spark, self.events_path, "Event store")
-        held = spark.read.schema(_STORED_EVENT).parquet(self.events_path)
-        days = held.groupBy(DAY_COLUMN).agg(F.count("*").alias("events_before"))
+        days = self._events(spark, spark.read).groupBy(DAY_COLUMN).agg(F.count("*").alias("events_before"))
         tier = highest_step(F.date_diff(F.lit(as_of), DAY_COLUMN), ages, below="hot")
         replace_partitions(days.withColumns({"tier": tier, "as_of": F.lit(as_of)}), self.tiers_path, "as_of")
 
@@ -78,6 +90,13 @@ class EventStore:
             DAY_COLUMN, "tier", "events_before", or_default("count", 0).alias("events_after")
         )
 
+    def _records(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, outcome: str) -> DataFrame:
+        folders.require(spark, self.records_path, "Event store")
+        return reader.schema(_RECORD).parquet(self.records_path).where(F.col("outcome") == outcome)
+
+    def _events(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._records(spark, reader, schemas.STORED).drop("dead_letter", "outcome")
+
     def _tiers(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_TIER_RECORD).parquet(self.tiers_path)
 

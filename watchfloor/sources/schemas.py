@@ -78,7 +78,11 @@ WEB_ALERT = f"{_ALERT}, ip string, hits bigint, rate double, matches array<strin
 DB_ALERT = f"{_ALERT}, user_db string, tables array<string>, query_head string, statements bigint, rows_returned bigint"
 INCIDENT_HEADER = "tick timestamp, rule string, ip string, severity string, event_count bigint"
 
+# What becomes of a security message, and the two kinds of record that the event store keeps.
+STORED, SKIPPED, FAILED = "stored", "skipped", "failed"
 EVENT = (
     "event_time timestamp, source_type string, severity string, rule string, description string, ip_source string, "
     "user_name string, host string, tags array<string>, raw string, received_at timestamp"
 )
+EVENT_COLUMNS = tuple(column.split()[0] for column in EVENT.split(", "))
+DEAD_LETTER = f"{TABLES['siem_messages']}, reason string"

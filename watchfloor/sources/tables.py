@@ -62,14 +62,13 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def write_days(rows: DataFrame, path: str, time: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+def write_days(rows: DataFrame, path: str, time: str) -> DataFrame:
     """Write one folder per UTC day of the column ``time``, replacing those days, and return the stored table.
 
-    There is no shuffle by day, so a busy day is written by many tasks. Files are sorted by ``cluster_by`` and time,
-    which lets later filters skip row groups.
+    There is no shuffle by day, so a busy day is written by many tasks. Files are sorted by time.
     """
     dated = rows.withColumn(DAY_COLUMN, utc_date(time))
-    replace_partitions(dated.sortWithinPartitions(DAY_COLUMN, *cluster_by, time), path, DAY_COLUMN)
+    replace_partitions(dated.sortWithinPartitions(DAY_COLUMN, time), path, DAY_COLUMN)
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 
 
@@ -90,7 +89,8 @@ class BatchTable:
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Store the rows in place of whatever the batch holds."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""

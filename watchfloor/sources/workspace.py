@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def on_cluster(spark: SparkSession) -> bool:
+    """Whether tasks may run on other machines."""
+    return spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without it."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if on_cluster(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="watchfloor-"))
     return context.getCheckpointDir()

@@ -15,7 +15,7 @@ from watchfloor.operators.rows import union_all
 from watchfloor.sources import folders
 from watchfloor.sources.tables import BatchTable
 from watchfloor.sources.topics import FolderTopics, Topics
-from watchfloor.sources.workspace import new_folder
+from watchfloor.sources.workspace import new_folder, on_cluster
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,13 @@ CLOCK = "clock"
 _FOREVER = 10_000 * 366 * DAY
 # Lets each task merge its own rows into sessions, so a busy key reaches the shuffle as a few rows per task.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# A cluster's state can outgrow its executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums itself, while Spark's default way of writing
 # checkpoints starts several shell processes for each file.
 _LOCAL_CHECKPOINTS = {
@@ -133,7 +140,11 @@ class StreamJob:
     @contextmanager
     def _configured(self, spark: SparkSession, settings: Settings) -> Iterator[None]:
         """Supply the settings that the session lacks while a query starts, which is when it takes its own copy."""
-        wanted = {**(_LOCAL_CHECKPOINTS if folders.is_local(spark, self.folder) else {}), **settings}
+        wanted = dict(settings)
+        if on_cluster(spark):
+            wanted |= STATE_ON_DISK
+        if folders.is_local(spark, self.folder):
+            wanted |= _LOCAL_CHECKPOINTS
         lacking = [name for name in wanted if spark.conf.get(name, None) is None]
         try:
             for name in lacking:

@@ -72,7 +72,7 @@ def start_stats_upsert(updates: DataFrame, job: StreamJob, tables: ClickStatsTab
 def start_click_dedup(messages: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Keep each click's earliest delivery, however far apart its copies come and whichever is read first.
 
-    That promise needs one small state entry per click for the life of the job, so use the RocksDB state store.
+    That promise needs one small state entry per click for the life of the job.
     """
     firsts = clicks.first_deliveries(clicks.decode_clicks(messages))
     return [job.start("dedup", firsts, _kept_clicks(job).write, mode="update")]
