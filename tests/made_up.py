@@ -81,10 +81,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 
 def deliver(folder: Path, name: str, rows: Iterable[dict]) -> None:
-    """Add the rows to an input table as one more file."""
+    """Add the rows to an input table as one more file, which a running stream sees only when it is whole."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), table / f"part-{next(_serial)}.parquet")
+    pq.write_table(_arrow(name, rows), table / ".unfinished")
+    (table / ".unfinished").rename(table / f"part-{next(_serial)}.parquet")
 
 
 def values(result: DataFrame, *columns: str) -> list:

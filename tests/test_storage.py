@@ -12,13 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
+from tests.compare import assert_matches_sql
 from tests.made_up import at, deliver, event, frame, log_line, message, values
-from watchfloor.operators import clicks, records
+from watchfloor.operators import records
 from watchfloor.operators.unique_load import admit_rows
 from watchfloor.plans.access_logs.jobs import access_log_ingest
 from watchfloor.plans.business.jobs import client_bulk_load
+from watchfloor.plans.catalog import all_jobs
+from watchfloor.plans.definitions import definition
 from watchfloor.plans.feeds.jobs import feeds_to_incidents
 from watchfloor.plans.shop.jobs import shop_message_decode
+from watchfloor.plans.siem.inputs import read_events
 from watchfloor.sources import schemas, workspace
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import read_log_folder
@@ -69,6 +73,15 @@ def test_files_of_the_store_are_sorted_for_skipping(spark, tmp_path):
     assert pq.ParquetFile(file).read()["event_time"].to_pylist() == [at(3), at(4), at(2), at(1)]
 
 
+@pytest.mark.parametrize("name", ["changed_files_from_raw", "recon_to_exfil", "incidents_missed_live"])
+def test_jobs_give_the_same_result_from_a_store(spark, awkward_dir, tmp_path, name):
+    EventStore(str(tmp_path)).write(read_events(spark, awkward_dir, store_dir=None))
+
+    result = all_jobs()[name](spark, "no tables here", store_dir=str(tmp_path))
+
+    assert assert_matches_sql(result, awkward_dir, definition(name)) > 0
+
+
 def test_retention_is_repeatable_and_expired_days_stay_out(spark, tmp_path):
     store = EventStore(str(tmp_path))
     store.write(frame(spark, schemas.EVENT, [event("db", "A", 86400 * day) for day in range(-4, 2)]))
@@ -117,9 +130,8 @@ def test_repeating_an_upsert_restores_a_day_lost_halfway_through_it(spark, tmp_p
 
 
 def test_missing_inputs_are_named(spark, tmp_path):
-    tables = ClickStatsTables(str(tmp_path))
-    with pytest.raises(FileNotFoundError, match="windows"):
-        clicks.sales_report(tables.windows.read(spark), tables.actions.read(spark))
+    with pytest.raises(FileNotFoundError, match="click_windows"):
+        ClickStatsTables(str(tmp_path)).sales_report(spark)
     with pytest.raises(FileNotFoundError, match="Log folder"):
         access_log_ingest(spark, str(tmp_path / "absent"), text_logs=True)
 

@@ -5,9 +5,11 @@ import os
 from dataclasses import dataclass, field
 from decimal import Decimal
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.compare import assert_matches_sql
@@ -79,6 +81,23 @@ def test_arrivals_close_windows_and_free_their_state(spark, tmp_path):
     assert values(job.topics.read(spark, schemas.WEB_STATS_TOPIC), "msg_key")[0] == b"1740787200"
 
 
+def test_a_running_service_takes_new_files_and_marks_until_it_is_told_to_stop(spark, tmp_path):
+    job, stop = StreamJob(str(tmp_path / "job"), trigger_seconds=0), Event()
+    deliver(tmp_path, "sql_audit", [statement("COMMIT", 1)])
+    [query] = Wiring(spark, job, str(tmp_path)).start("db-account-windows")
+    query.processAllAvailable()
+    deliver(tmp_path, "sql_audit", [statement("COMMIT", 2), statement("COMMIT", 12)])
+    query.processAllAvailable()
+    job.close_until(spark, at(10))
+    query.processAllAvailable()
+
+    stop.set()
+    wait_for([query], stop)
+
+    assert not query.isActive
+    assert values(audit.account_windows(spark, job), "window_start", "statements") == [(at(0), 2)]
+
+
 def test_rows_behind_a_closed_window_are_reported(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
     job.close_until(spark, at(10))
@@ -141,6 +160,14 @@ def test_a_failure_between_the_two_outputs_repeats_neither(spark, tmp_path):
     assert topics.read(spark, schemas.WEB_STATS_TOPIC).count() == 1
 
 
+def test_two_jobs_can_publish_to_one_topic(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path / "topics"))
+    for name in ("east", "west", "east"):
+        StreamJob(str(tmp_path / name), broker=topics).publish("shared", spark.range(1), F.lit(name), batch=0)
+
+    assert values(topics.read(spark, "shared"), "msg_key") == [b"east", b"west"]
+
+
 def test_a_batch_that_was_written_but_not_committed_is_not_written_again(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
     deliver(tmp_path, "sql_audit", [statement("DROP TABLE t", rows_returned=300)])
@@ -162,8 +189,7 @@ def test_a_stop_in_mid_window_shows_it_as_provisional_and_loses_nothing(spark, t
     configure(state_store)
     job = StreamJob(str(tmp_path / "job"), lateness_seconds=0)
     deliver(tmp_path, "sql_audit", [statement("", -3), statement("", 1, rows_returned=7), statement("", 2)])
-    serve(spark, "db-account-windows", job, tmp_path)
-    audit.emit_open_windows(spark, job)
+    Wiring(spark, job, str(tmp_path)).run("db-account-windows")
     deliver(tmp_path, "sql_audit", [statement("", 8, rows_returned=None)])
     job.close_all(spark)
     serve(spark, "db-account-windows", job, tmp_path)

@@ -1,11 +1,13 @@
-"""Run jobs, start streaming services, read topics and search the event store."""
+"""Run jobs, start streaming services, and read, search and report on what they produce."""
 
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,16 @@ from pyspark.sql import functions as F
 from watchfloor.functions.text import utf8_text
 from watchfloor.operators import search
 from watchfloor.operators.correlation import EVIDENCE_FIELDS
+from watchfloor.operators.traffic import traffic_report
 from watchfloor.plans.catalog import all_jobs
 from watchfloor.session import build_session
 from watchfloor.settings import THRESHOLDS, Thresholds
 from watchfloor.sources.event_store import EventStore
-from watchfloor.sources.topics import FolderTopics, KafkaTopics, Topics
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.sources.schemas import WEB_STATS, WEB_STATS_TOPIC
+from watchfloor.sources.topics import FolderTopics, KafkaTopics, Topics, replay_topic
+from watchfloor.streaming.job import StreamJob
 from watchfloor.streaming.services import SERVICES, Wiring
+from watchfloor.streaming.shop import ClickStatsTables
 
 _KAFKA = "kafka://"
 
@@ -59,7 +64,13 @@ def _serve(arguments: argparse.Namespace) -> None:
         job.close_all(spark)
     elif arguments.close_until:
         job.close_until(spark, arguments.close_until)
-    wait_for(Wiring(spark, job, arguments.data, arguments.store, arguments.thresholds).start(arguments.service))
+    stop = Event()
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        Wiring(spark, job, arguments.data, arguments.store, arguments.thresholds).run(arguments.service, stop)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _read(arguments: argparse.Namespace) -> None:
@@ -75,6 +86,20 @@ def _search(arguments: argparse.Namespace) -> None:
     _deliver(found.orderBy("event_time"), arguments)
 
 
+def _retain(arguments: argparse.Namespace) -> None:
+    _deliver(EventStore(arguments.store).apply_retention(build_session(), arguments.as_of), arguments)
+
+
+def _sales(arguments: argparse.Namespace) -> None:
+    report = ClickStatsTables(arguments.store).sales_report(build_session())
+    _deliver(report.orderBy("section", "place"), arguments)
+
+
+def _traffic(arguments: argparse.Namespace) -> None:
+    report = traffic_report(replay_topic(build_session(), arguments.topics, WEB_STATS_TOPIC, WEB_STATS))
+    _deliver(report.orderBy("section", F.desc("amount"), "item"), arguments)
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -120,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
-    output.add_argument("--rows", type=int, default=20, help="without --save, print this many rows")
+    output.add_argument("--rows", type=int, default=100, help="without --save, print this many rows")
 
     commands.add_parser("list", help="list the jobs and their options").set_defaults(command=_list)
 
@@ -135,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("folder", help="the service's own folder, for checkpoints and output")
     serve.add_argument("--data", help="read the feeds from this folder instead of from the topics")
     serve.add_argument("--topics", type=_topics, help=topics_help)
-    serve.add_argument("--store", help="the folder of the shared event store")
+    serve.add_argument("--store", help="the folder of the shared event store and click tables")
     serve.add_argument("--thresholds", type=_thresholds, default=THRESHOLDS, metavar="TOML")
     serve.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with one batch per interval")
     serve.add_argument("--lateness", type=int, metavar="SECONDS", help="close windows this long after their end")
@@ -155,4 +180,17 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--until", type=_instant, metavar="TIME")
     find.add_argument("--words", help="keep events whose description has any of these words")
     find.set_defaults(command=_search)
+
+    retain = commands.add_parser("retain", parents=[output], help="age an event store's days and expire the oldest")
+    retain.add_argument("store", help="the folder of the event store")
+    retain.add_argument("as_of", type=date.fromisoformat, help="the day from which ages count")
+    retain.set_defaults(command=_retain)
+
+    sales = commands.add_parser("sales", parents=[output], help="report sales from stored click statistics")
+    sales.add_argument("store", help="the folder that the click-tables service keeps current")
+    sales.set_defaults(command=_sales)
+
+    traffic = commands.add_parser("traffic", parents=[output], help="report traffic from published statistics")
+    traffic.add_argument("topics", type=_topics, help=topics_help)
+    traffic.set_defaults(command=_traffic)
     return parser

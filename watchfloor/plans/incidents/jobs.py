@@ -1,4 +1,7 @@
-"""Jobs that correlate the events of ``siem_messages`` into incidents and follow them up."""
+"""Jobs that correlate the events of ``siem_messages`` into incidents and follow them up.
+
+Given a ``store_dir``, the batch jobs read that event store instead of the messages.
+"""
 
 import logging
 
@@ -6,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor import settings
 from watchfloor.functions.text import listed
-from watchfloor.operators import correlation, events, incidents
+from watchfloor.operators import correlation, incidents
 from watchfloor.operators.access_logs import ingest_access_log
 from watchfloor.operators.rows import union_all
+from watchfloor.plans.siem.inputs import read_events
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.schemas import INCIDENT_HEADER, INCIDENTS_TOPIC
 from watchfloor.sources.tables import read_table, replay_feed
@@ -29,55 +33,55 @@ def siem_correlate_stream(spark: SparkSession, data_dir: str, output_dir: str |
     return replay_topic(spark, job.topics, INCIDENTS_TOPIC, INCIDENT_HEADER)
 
 
-def recon_to_exfil(spark: SparkSession, data_dir: str) -> DataFrame:
+def recon_to_exfil(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the minutes at which a web scan and a table dump both lay within the last five minutes."""
-    return _context_of(spark, data_dir, settings.RECON_TO_EXFIL).select(
+    return _context_of(spark, data_dir, store_dir, settings.RECON_TO_EXFIL).select(
         "tick", listed("recon_ips").alias("recon_ips"), "recon_count", "db_dump_count"
     )
 
 
-def multi_source_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_source_critical(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the minutes at which web and database detectors had both just raised critical alerts, and which."""
     lists = [listed(name).alias(name) for name in ("security_rules", "db_rules")]
-    return _context_of(spark, data_dir, settings.MULTI_SOURCE_CRITICAL).select(
+    return _context_of(spark, data_dir, store_dir, settings.MULTI_SOURCE_CRITICAL).select(
         "tick", *lists, "security_count", "db_count"
     )
 
 
-def sustained_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_attack(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find addresses that trip three or more serious web rules within three minutes."""
-    return _context_of(spark, data_dir, settings.SUSTAINED_ATTACK).select(
+    return _context_of(spark, data_dir, store_dir, settings.SUSTAINED_ATTACK).select(
         "tick", "ip", listed("rules").alias("rules"), "event_count"
     )
 
 
-def lateral_move(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateral_move(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find addresses that sign in after failures on two or more hosts within five minutes."""
-    return _context_of(spark, data_dir, settings.LATERAL_MOVE).select(
+    return _context_of(spark, data_dir, store_dir, settings.LATERAL_MOVE).select(
         "tick", "ip", listed("hosts").alias("hosts"), "host_count"
     )
 
 
-def file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_integrity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List, minute by minute, the hosts with serious file changes or deletions in the last five minutes."""
-    return _context_of(spark, data_dir, settings.FILE_INTEGRITY).select(
+    return _context_of(spark, data_dir, store_dir, settings.FILE_INTEGRITY).select(
         "tick", listed("hosts").alias("hosts"), "event_count"
     )
 
 
-def incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_evidence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the first events behind each incident, and log how many incidents there are of each severity."""
-    relevant = materialize(correlation.relevant_events(_events(spark, data_dir)))
+    relevant = materialize(_relevant(spark, data_dir, store_dir))
     found = materialize(correlation.correlate(relevant))
     log.info("Incidents: %s", incidents.severity_counts(found, settings.INCIDENT_SEVERITIES).first().asDict())
     return incidents.evidence_chain(found)
 
 
-def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add a plain-language explanation to every database alert and incident, with a fallback for unknown rules."""
-    db_events = events.normalize_messages(read_table(spark, data_dir, "siem_messages"), (events.DB_ALERTS,))
+    db_events = read_events(spark, data_dir, store_dir, [("db", ())]).where("source_type = 'db'")
     alerts = db_events.selectExpr("'db' AS origin", "event_time", "rule", "severity", "user_name AS actor")
-    fired = _firings(spark, data_dir).selectExpr(
+    fired = _firings(spark, data_dir, store_dir).selectExpr(
         "'incident' AS origin", "tick AS event_time", "rule", "severity", "ip AS actor"
     )
     return union_all(
@@ -88,33 +92,35 @@ def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_episodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fold incidents that repeat minute after minute into one episode each."""
-    return incidents.episodes(_firings(spark, data_dir))
+    return incidents.episodes(_firings(spark, data_dir, store_dir))
 
 
-def incidents_missed_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_missed_live(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the incidents that a correlator would miss if it did not wait for late events."""
-    return correlation.missed_live(correlation.sightings(_events(spark, data_dir)))
+    return correlation.missed_live(correlation.sightings(_relevant(spark, data_dir, store_dir)))
 
 
-def incident_ip_retro_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_ip_retro_hunt(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Search the archived logs for all that the addresses named in incidents did, successful requests included."""
     requests = ingest_access_log(read_table(spark, data_dir, "access_log"))
-    return incidents.retro_hunt(_firings(spark, data_dir), requests)
+    return incidents.retro_hunt(_firings(spark, data_dir, store_dir), requests)
 
 
-def _events(spark: SparkSession, data_dir: str, rules: correlation.Rules = settings.CORRELATION_RULES) -> DataFrame:
+def _relevant(
+    spark: SparkSession, data_dir: str, store_dir: str | None, rules: correlation.Rules = settings.CORRELATION_RULES
+) -> DataFrame:
     wanted = [(condition.source_type, condition.rules) for rule in rules for condition in rule.conditions]
-    return events.normalize_candidates(read_table(spark, data_dir, "siem_messages"), wanted)
+    return correlation.relevant_events(read_events(spark, data_dir, store_dir, wanted), rules)
 
 
-def _firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.firings(correlation.sightings(_events(spark, data_dir)))
+def _firings(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    return correlation.firings(correlation.sightings(_relevant(spark, data_dir, store_dir)))
 
 
-def _context_of(spark: SparkSession, data_dir: str, rule: settings.CorrelationRule) -> DataFrame:
-    relevant = correlation.relevant_events(_events(spark, data_dir, [rule]), [rule])
+def _context_of(spark: SparkSession, data_dir: str, store_dir: str | None, rule: settings.CorrelationRule) -> DataFrame:
+    relevant = _relevant(spark, data_dir, store_dir, [rule])
     if any(condition.listed for condition in rule.conditions):
         # A capped list takes a second pass, which should not parse the messages again.
         relevant = materialize(relevant)

@@ -39,7 +39,7 @@ def shop_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = shop.ClickStatsTables(output_dir or new_folder(spark, "click-stats"))
     stats = clicks.click_window_stats(clicks.decode_clicks(read_feed(spark, data_dir, "shop_messages")))
     tables.upsert(materialize(stats).withColumn("revised_at", F.col("window_end")))
-    return clicks.sales_report(tables.windows.read(spark), tables.actions.read(spark))
+    return tables.sales_report(spark)
 
 
 def shop_dedup_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

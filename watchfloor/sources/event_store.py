@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from watchfloor.functions.logic import highest_step
 from watchfloor.functions.text import or_default
-from watchfloor.functions.times import utc_date
 from watchfloor.sources import folders, schemas
-from watchfloor.sources.tables import DAY_COLUMN, replace_partitions
+from watchfloor.sources.tables import DAY_COLUMN, replace_partitions, write_days
 
 EXPIRED = "expired"
 # The age in days at which a day enters each tier. Younger days are hot.
@@ -51,10 +50,8 @@ class EventStore:
         """Store the events in place of the days that they fall on."""
         if folders.exists(events.sparkSession, f"{self.records_path}/_spark_metadata"):
             raise ValueError(f"A stream fills the event store at {self.folder}, so readers would not see a backfill")
-        dated = events.withColumns({"outcome": F.lit(schemas.STORED), DAY_COLUMN: utc_date("event_time")})
-        # Searches and correlation filter on these columns, and can then skip most row groups.
-        clustered = dated.sortWithinPartitions(*self.PARTITIONS, "source_type", "rule", "event_time")
-        replace_partitions(clustered, self.records_path, *self.PARTITIONS)
+        path = f"{self.records_path}/outcome={schemas.STORED}"
+        write_days(events, path, "event_time", cluster_by=("source_type", "rule"))
 
     def scan(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The unexpired events from ``start`` up to, not including, ``end``. Only the days in that range are read."""

@@ -62,16 +62,26 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def write_days(rows: DataFrame, path: str, time: str) -> DataFrame:
+def write_days(rows: DataFrame, path: str, time: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Write one folder per UTC day of the column ``time``, replacing those days, and return the stored table.
 
-    There is no shuffle by day, so a busy day is written by many tasks. Files are sorted by time.
+    There is no shuffle by day, so a busy day is written by many tasks. Files are sorted by ``cluster_by`` and time,
+    which lets later filters skip row groups.
     """
     dated = rows.withColumn(DAY_COLUMN, utc_date(time))
-    replace_partitions(dated.sortWithinPartitions(DAY_COLUMN, time), path, DAY_COLUMN)
+    replace_partitions(dated.sortWithinPartitions(DAY_COLUMN, *cluster_by, time), path, DAY_COLUMN)
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Store a micro-batch in its own folder, in place of a broken attempt. A finished one is left as it is."""
+    if folders.exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        # Computing the rows is what commits the stream's state.
+        rows.write.format("noop").mode("append").save()
+    else:
+        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A stream's output, one folder per micro-batch, so that a batch that runs again is stored once."""
@@ -80,17 +90,8 @@ class BatchTable:
     schema: str
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store one micro-batch. A finished one is left as it is, since readers may already have taken its files."""
-        if folders.exists(rows.sparkSession, f"{self.path}/batch={batch}/_SUCCESS"):
-            # Computing the rows is what commits the stream's state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.replace(rows, batch)
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows in place of whatever the batch holds."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        """Store one micro-batch."""
+        write_once(rows, f"{self.path}/batch={batch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""

@@ -9,20 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.sources import folders
-from watchfloor.sources.tables import BatchTable
+from watchfloor.sources.tables import no_rows, replace_partitions, write_once
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
 _MESSAGE = "msg_key binary, msg_value binary"
-# Micro-batches count from 0, so this number is free.
-_BATCH_JOB = -1
 
 
 class Topics(Protocol):
     """Where jobs publish their messages. A message is a ``msg_key`` and a ``msg_value``, both bytes."""
 
-    def send(self, topic: str, messages: DataFrame, batch: int | None) -> None:
-        """Publish a stream's numbered micro-batch or, without a number, the whole output of a batch job."""
+    def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
+        """Publish a stream's micro-batch under a unique name or, without one, the whole output of a batch job."""
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages of the topic, from its start. No read position is kept."""
@@ -33,28 +31,31 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """One Parquet table per topic, each with a single publisher. A batch that is sent again is stored once."""
+    """One Parquet table per topic. A micro-batch that is sent again is stored once."""
 
     folder: str
 
-    def send(self, topic: str, messages: DataFrame, batch: int | None) -> None:
+    def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
         """Publish the messages. A batch job's output takes the place of that of its last run."""
         if batch is None:
-            self._table(topic).replace(messages, _BATCH_JOB)
+            replace_partitions(messages.withColumn("batch", F.lit("whole")), f"{self.folder}/{topic}", "batch")
         else:
-            self._table(topic).write(messages, batch)
+            write_once(messages, f"{self.folder}/{topic}/batch={batch}")
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages of the topic."""
-        return self._table(topic).read(spark)
+        path = f"{self.folder}/{topic}"
+        if not folders.exists(spark, path):
+            return no_rows(spark, _MESSAGE)
+        return spark.read.schema(_MESSAGE).parquet(path, recursiveFileLookup=True)
 
     def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
         """The topics from their start. Each file counts as a partition, and its messages arrive when it is written."""
 
         def stream(topic: str) -> DataFrame:
-            path = self._table(topic).path
+            path = f"{self.folder}/{topic}"
             folders.create(spark, path)
-            files = spark.readStream.schema(_MESSAGE).option("recursiveFileLookup", "true").parquet(path)
+            files = spark.readStream.schema(_MESSAGE).parquet(path, recursiveFileLookup=True)
             return files.select(
                 F.col("_metadata.row_index").alias("msg_offset"),
                 F.hash("_metadata.file_path").alias("msg_partition"),
@@ -65,9 +66,6 @@ class FolderTopics:
 
         return reduce(lambda left, right: left.union(right), map(stream, topics))
 
-    def _table(self, topic: str) -> BatchTable:
-        return BatchTable(f"{self.folder}/{topic}", _MESSAGE)
-
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -77,9 +75,9 @@ class KafkaTopics:
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, topic: str, messages: DataFrame, batch: int | None) -> None:
+    def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
         """Publish the messages. A ``batch`` header lets consumers recognise a batch that was sent twice."""
-        header = F.struct(F.lit("batch").alias("key"), F.lit(str(batch)).cast("binary").alias("value"))
+        header = F.struct(F.lit("batch").alias("key"), F.lit(batch or "").cast("binary").alias("value"))
         records = messages.select("msg_key", "msg_value", F.array(header)).toDF("key", "value", "headers")
         records.write.format("kafka").options(**self._connection(), topic=topic).save()
 
@@ -117,7 +115,7 @@ def encode_records(rows: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: int | None = None) -> None:
+def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: str | None = None) -> None:
     """Publish the rows as keyed JSON."""
     topics.send(topic, encode_records(rows, key), batch)
 

@@ -14,7 +14,6 @@ from watchfloor.settings import DATABASE_RULES, THRESHOLDS, WINDOW_SECONDS, Data
 from watchfloor.sources import folders
 from watchfloor.sources.schemas import DB_ALERTS_TOPIC
 from watchfloor.sources.tables import BatchTable
-from watchfloor.sources.topics import publish
 from watchfloor.streaming.job import CLOCK, StreamJob, staged
 
 _ACCOUNT_WINDOW = "window_start timestamp, user_db string, provisional boolean, statements bigint, rows_returned bigint"
@@ -31,7 +30,7 @@ def start_db_monitor(audit: DataFrame, job: StreamJob, rules: DatabaseRules = DA
     alerts = db_rules.db_alerts_from(windowed, db_rules.account_activity(clocked, rules, also_by=(CLOCK,)), rules)
 
     def publish_alerts(raised: DataFrame, batch: int) -> None:
-        publish(job.topics, DB_ALERTS_TOPIC, raised, F.col("severity"), batch)
+        job.publish(DB_ALERTS_TOPIC, raised, F.col("severity"), batch)
 
     return [job.start("monitor", alerts, publish_alerts)]
 
@@ -62,15 +61,16 @@ def emit_open_windows(spark: SparkSession, job: StreamJob) -> None:
     if not commits:
         return
     batch = max(int(commit.rpartition("/")[2]) for commit in commits)
-    state = spark.read.format("statestore").option("batchId", batch).load(checkpoint)
-    still_open = state.selectExpr(
-        "key.window_start",
-        "key.user_db",
-        "true AS provisional",
-        "value.count AS statements",
-        "value.sum AS rows_returned",
-    )
-    job.table("provisional", _ACCOUNT_WINDOW).write(still_open, batch)
+    with job.configured(spark):
+        state = spark.read.format("statestore").option("batchId", batch).load(checkpoint)
+        still_open = state.selectExpr(
+            "key.window_start",
+            "key.user_db",
+            "true AS provisional",
+            "value.count AS statements",
+            "value.sum AS rows_returned",
+        )
+        job.table("provisional", _ACCOUNT_WINDOW).write(still_open, batch)
 
 
 def account_windows(spark: SparkSession, job: StreamJob) -> DataFrame:

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a home folder, a way to close windows, and restartable sinks."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from watchfloor.functions.times import DAY, plus_seconds
 from watchfloor.operators.rows import union_all
 from watchfloor.sources import folders
 from watchfloor.sources.tables import BatchTable
-from watchfloor.sources.topics import FolderTopics, Topics
+from watchfloor.sources.topics import FolderTopics, Topics, publish
 from watchfloor.sources.workspace import new_folder, on_cluster
 
 log = logging.getLogger(__name__)
@@ -82,6 +84,10 @@ class StreamJob:
         """One of the job's output tables."""
         return BatchTable(self.path(name), schema)
 
+    def publish(self, topic: str, rows: DataFrame, key: Column, batch: int) -> None:
+        """Publish a micro-batch as keyed JSON, under a name that sets it apart from other jobs' on the same topic."""
+        publish(self.topics, topic, rows, key, f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder.rstrip('/'))}-{batch}")
+
     def close_until(self, spark: SparkSession, instant: datetime) -> None:
         """Declare the feed complete up to an instant, whether the job is running or not.
 
@@ -97,7 +103,8 @@ class StreamJob:
     def with_clock(self, rows: DataFrame, due: Column, feed: DataFrame, slack_seconds: int = 0) -> DataFrame:
         """Add the watermarked ``clock`` column. Grouped by it, rows are emitted once the feed is complete to ``due``.
 
-        ``slack_seconds`` waits that much longer than the job's lateness.
+        The watermark's delay is so long that no row can move it. Only *beats* do, which are dated that far ahead: one
+        for each closing mark and, given a lateness, for each arrival. ``slack_seconds`` adds to that lateness.
         """
         folders.create(rows.sparkSession, self.path("marks"))
         marks = [rows.sparkSession.readStream.schema("instant timestamp").parquet(self.path("marks"))]
@@ -121,28 +128,25 @@ class StreamJob:
 
         The handler must read all the rows exactly once. Wrap any other in ``staged``.
         """
-        with self._configured(stream.sparkSession, settings or {}):
+        with self.configured(stream.sparkSession, settings):
             return self._writer(name, stream).outputMode(mode).foreachBatch(handle).start()
 
     def append(self, name: str, stream: DataFrame, path: str | None = None, *partition_by: str) -> StreamingQuery:
         """Start a query that appends each row exactly once to a Parquet table, by default ``<folder>/<name>``."""
-        with self._configured(stream.sparkSession, {}):
+        with self.configured(stream.sparkSession):
             return self._writer(name, stream).partitionBy(*partition_by).start(path or self.path(name), "parquet")
 
     def path(self, name: str) -> str:
         """A folder inside the job's own."""
         return f"{self.folder}/{name}"
 
-    def _mark(self, spark: SparkSession, instant: Column) -> None:
-        mark = spark.range(1, numPartitions=1).select(instant.alias("instant"))
-        mark.write.mode("append").parquet(self.path("marks"))
-
     @contextmanager
-    def _configured(self, spark: SparkSession, settings: Settings) -> Iterator[None]:
-        """Supply the settings that the session lacks while a query starts, which is when it takes its own copy."""
-        wanted = dict(settings)
-        if on_cluster(spark):
-            wanted |= STATE_ON_DISK
+    def configured(self, spark: SparkSession, settings: Settings | None = None) -> Iterator[None]:
+        """Temporarily supply the settings that the session lacks. A query keeps those that it started with."""
+        wanted = dict(settings or {})
+        # Each shuffle partition has a state store of its own, and Spark's default of 200 is too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        wanted |= STATE_ON_DISK if on_cluster(spark) else one_per_core
         if folders.is_local(spark, self.folder):
             wanted |= _LOCAL_CHECKPOINTS
         lacking = [name for name in wanted if spark.conf.get(name, None) is None]
@@ -154,6 +158,10 @@ class StreamJob:
             for name in lacking:
                 spark.conf.unset(name)
 
+    def _mark(self, spark: SparkSession, instant: Column) -> None:
+        mark = spark.range(1, numPartitions=1).select(instant.alias("instant"))
+        mark.write.mode("append").parquet(self.path("marks"))
+
     def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         if self.trigger_seconds is None:
@@ -178,11 +186,11 @@ def staged(spark: SparkSession, handle: Handler) -> Handler:
     return stage
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> int:
-    """Wait until a job's queries end, and stop the others if one fails. Returns the recent rows dropped as late."""
+def wait_for(queries: Sequence[StreamingQuery], stop: Event | None = None) -> int:
+    """Run a job's queries until all end, one fails or ``stop`` is set. Returns the recent rows dropped as late."""
     try:
         waiting = list(queries)
-        while waiting:
+        while waiting and not (stop and stop.is_set()):
             waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in queries:

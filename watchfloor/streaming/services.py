@@ -5,6 +5,7 @@ On shared topics the services chain: the monitors' alerts reach the normaliser,
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,7 @@ from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import follow_log_folder
 from watchfloor.sources.tables import follow_table
 from watchfloor.streaming import audit, metrics, shop, siem, web
-from watchfloor.streaming.job import StreamJob
+from watchfloor.streaming.job import StreamJob, wait_for
 
 
 @dataclass
@@ -38,6 +39,12 @@ class Wiring:
         """Start the service's queries."""
         return SERVICES[service](self) + self._quarantines
 
+    def run(self, service: str, stop: Event | None = None) -> None:
+        """Run the service until it ends or ``stop`` is set, then let it emit what it has to show at a stop."""
+        wait_for(self.start(service), stop)
+        if service in _AFTER_STOP:
+            _AFTER_STOP[service](self.spark, self.job)
+
     def clicks(self) -> DataFrame:
         """The click messages."""
         return self._table("shop_messages") if self.data_dir else self._topics(schemas.CLICKS_TOPIC)
@@ -77,7 +84,7 @@ class Wiring:
 
     def click_tables(self) -> shop.ClickStatsTables:
         """The shared tables of click statistics."""
-        return shop.ClickStatsTables(f"{self.event_store().folder}/click_stats")
+        return shop.ClickStatsTables(self.event_store().folder)
 
     def _required_data_dir(self) -> str:
         if not self.data_dir:
@@ -116,3 +123,4 @@ SERVICES: dict[str, Callable[[Wiring], list[StreamingQuery]]] = {
     "severity-tally": lambda to: siem.start_severity_tally(to.security_messages(), to.job),
     "metric-gaps": lambda to: metrics.start_gap_watch(to.metric_samples(), to.job),
 }
+_AFTER_STOP = {"db-account-windows": audit.emit_open_windows}

@@ -12,7 +12,6 @@ from watchfloor.settings import WINDOW_SECONDS
 from watchfloor.sources.keyed import KeyedTable
 from watchfloor.sources.schemas import CLICK_STATS_TOPIC
 from watchfloor.sources.tables import BatchTable
-from watchfloor.sources.topics import publish
 from watchfloor.sources.workspace import in_parallel
 from watchfloor.streaming.job import StreamJob, staged
 
@@ -30,13 +29,13 @@ class ClickStatsTables:
             "window_start timestamp, window_end timestamp, events_total bigint, unique_users bigint, "
             "revenue decimal(18,2), revised_at timestamp"
         )
-        return KeyedTable(f"{self.folder}/windows", schema, keys=("window_start",), version="revised_at")
+        return KeyedTable(f"{self.folder}/click_windows", schema, keys=("window_start",), version="revised_at")
 
     @property
     def actions(self) -> KeyedTable:
         """The clicks of each window and action."""
         schema = "window_start timestamp, action string, action_count bigint, revised_at timestamp"
-        return KeyedTable(f"{self.folder}/actions", schema, keys=("window_start", "action"), version="revised_at")
+        return KeyedTable(f"{self.folder}/click_actions", schema, keys=("window_start", "action"), version="revised_at")
 
     def upsert(self, stats: DataFrame) -> None:
         """Apply window statistics with a ``revised_at`` time. An action that an update does not name keeps its row."""
@@ -46,6 +45,10 @@ class ClickStatsTables:
             lambda: self.actions.upsert(clicks.action_counts(stats, "revised_at")),
         )
 
+    def sales_report(self, spark: SparkSession) -> DataFrame:
+        """The sales report from the stored tables. Fails if they are missing."""
+        return clicks.sales_report(self.windows.read(spark), self.actions.read(spark))
+
 
 def start_click_stats(
     messages: DataFrame, job: StreamJob, window_seconds: int = WINDOW_SECONDS
@@ -56,7 +59,7 @@ def start_click_stats(
 
     def publish_windows(closed: DataFrame, batch: int) -> None:
         stats = clicks.click_stats_from_tallies(closed, window_seconds)
-        publish(job.topics, CLICK_STATS_TOPIC, stats, F.unix_seconds("window_start"), batch)
+        job.publish(CLICK_STATS_TOPIC, stats, F.unix_seconds("window_start"), batch)
 
     return [job.start("stats", tallies, publish_windows), job.append("rejected", clicks.rejected_clicks(messages))]
 

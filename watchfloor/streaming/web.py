@@ -19,7 +19,6 @@ from watchfloor.operators.requests import (
 from watchfloor.settings import WEB_RULES, WINDOW_SECONDS, WebRules
 from watchfloor.sources import schemas
 from watchfloor.sources.tables import BatchTable
-from watchfloor.sources.topics import publish
 from watchfloor.sources.workspace import in_parallel
 from watchfloor.streaming.job import CLOCK, MERGE_SESSIONS_EARLY, StreamJob, staged
 
@@ -40,7 +39,7 @@ def start_web_monitor(feed: DataFrame, job: StreamJob, rules: WebRules = WEB_RUL
         alerts = web_rules.web_alerts_from_tallies(closed, rules)
         in_parallel(
             spark,
-            lambda: publish(job.topics, schemas.WEB_ALERTS_TOPIC, alerts, F.col("severity"), batch),
+            lambda: job.publish(schemas.WEB_ALERTS_TOPIC, alerts, F.col("severity"), batch),
             lambda: _publish_stats(closed, batch, job, rules),
         )
 
@@ -137,4 +136,4 @@ def _tallies(marks: DataFrame, feed: DataFrame, job: StreamJob, rules: WebRules)
 
 def _publish_stats(closed: DataFrame, batch: int, job: StreamJob, rules: WebRules) -> None:
     stats = traffic.web_stats_from_tallies(closed, rules)
-    publish(job.topics, schemas.WEB_STATS_TOPIC, stats, F.unix_seconds("window_start"), batch)
+    job.publish(schemas.WEB_STATS_TOPIC, stats, F.unix_seconds("window_start"), batch)
