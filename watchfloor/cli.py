@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 from threading import Event
@@ -60,14 +61,26 @@ def _run(arguments: argparse.Namespace) -> None:
 def _serve(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.service)
     job = StreamJob(arguments.folder, arguments.lateness, arguments.every, arguments.topics)
-    if arguments.finish:
-        job.close_all(spark)
-    elif arguments.close_until:
-        job.close_until(spark, arguments.close_until)
+    wiring = Wiring(spark, job, arguments.data, arguments.store, arguments.thresholds, arguments.files_per_batch)
+    with _stop_on_signals() as stop:
+        if arguments.files_per_batch and (arguments.finish or arguments.close_until):
+            # Windows must stay open until the last of the batches has been read.
+            wiring.run(arguments.service, stop)
+            if stop.is_set():
+                return
+        if arguments.finish:
+            job.close_all(spark)
+        elif arguments.close_until:
+            job.close_until(spark, arguments.close_until)
+        wiring.run(arguments.service, stop)
+
+
+@contextmanager
+def _stop_on_signals() -> Iterator[Event]:
     stop = Event()
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        Wiring(spark, job, arguments.data, arguments.store, arguments.thresholds).run(arguments.service, stop)
+        yield stop
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
@@ -163,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--store", help="the folder of the shared event store and click tables")
     serve.add_argument("--thresholds", type=_thresholds, default=THRESHOLDS, metavar="TOML")
     serve.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with one batch per interval")
+    serve.add_argument("--files-per-batch", type=int, metavar="N", help="work off a large folder in steps")
     serve.add_argument("--lateness", type=int, metavar="SECONDS", help="close windows this long after their end")
     serve.add_argument("--close-until", type=_instant, metavar="TIME", help="the feed is complete up to this time")
     serve.add_argument("--finish", action="store_true", help="the feed has ended for good: emit all open windows")

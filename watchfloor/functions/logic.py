@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first ``(condition, value)`` pair whose condition holds."""
-    return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), default)).otherwise(default)
+    chain = None
+    for condition, value in cases:
+        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
+    return F.lit(default) if chain is None else chain.otherwise(default)
 
 
 def look_up(key: Column, table: Mapping[object, object], default: object = None) -> Column:
@@ -35,7 +38,7 @@ def highest_step(value: Column, steps: Mapping[float, str], below: str) -> Colum
 
 def record(**fields: object) -> Column:
     """A struct of the named expressions and constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def total(value: Column | str) -> Column:

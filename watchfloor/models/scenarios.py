@@ -1,5 +1,6 @@
 """A classifier that tells normal SQL statements from kinds of attack."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -16,6 +17,7 @@ from watchfloor.settings import DATABASE_RULES, DatabaseRules
 from watchfloor.sources.workspace import materialize
 
 HASHED_FEATURES = 1 << 13
+MAX_LABELS = 1000
 # A label with fewer examples than this, perhaps a mere typo, weighs less than the others.
 FULL_WEIGHT_EXAMPLES = 30
 
@@ -37,7 +39,9 @@ class ScenarioModel:
         """
         labelled = _described(statements.dropna(subset="scenario"), rules.administrators)
         examples = materialize(labelled.groupBy("shape", "facts", "scenario").count())
-        sizes = dict(sorted(examples.groupBy("scenario").agg(F.sum("count")).collect()))
+        sizes = dict(sorted(examples.groupBy("scenario").agg(F.sum("count")).take(MAX_LABELS + 1)))
+        if len(sizes) > MAX_LABELS:
+            raise ValueError(f"The history has more than {MAX_LABELS} scenarios, which cannot all be real labels")
         if not sizes:
             return None
         scenario = F.col("scenario")
@@ -66,14 +70,19 @@ class ScenarioModel:
         labels, administrators = spark.read.schema(schema).parquet(f"{folder}/vocabulary").first()
         return cls(LogisticRegressionModel.load(f"{folder}/regression"), tuple(labels), tuple(administrators))
 
-    def predict(self, statements: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label and the model's ``confidence`` in it."""
-        scored = self.regression.transform(_with_features(_described(statements, self.administrators)))
-        return scored.select(
-            *statements.columns,
+    def predict(self, statements: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The distinct ``kept`` columns of the statements, with the ``predicted`` label and the ``confidence`` in it.
+
+        The model runs once per kind of statement, and its verdicts are joined back.
+        """
+        kind = ["shape", "facts"]
+        described = materialize(_described(statements, self.administrators).select(*kept, *kind).distinct())
+        verdicts = self.regression.transform(_with_features(described.select(kind).distinct())).select(
+            *kind,
             F.lit(list(self.labels))[F.col("prediction").cast("int")].alias("predicted"),
             F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
         )
+        return described.join(materialize(verdicts), kind).drop(*kind)
 
 
 def recall_per_label(predictions: DataFrame) -> DataFrame:

@@ -33,14 +33,17 @@ _DOTTED = f"[{WORD}.]++"
 _AFTER_TABLE = "join|inner|left|right|full|cross|natural|on|using|tablesample"
 _AFTER_FROM = "where|group by|having|window|order by|limit|offset|fetch|for"
 
-# Rewrites of lower-cased text that leave only code, with one blank around each bracket and comma.
+# Rewrites of lower-cased text that leave only code. They run on every statement, the rest on distinct ones.
 _TO_CODE = (
-    (r"""(?s)'[^']*+'|--[^\n]*+|/\*.*?(?:\*/|\z)|"([^"]*+)\"""", " $1 "),
-    (rf"(?<![{WORD}])[0-9][0-9.]*+(?![{WORD}])", "0"),
+    (r"""(?s)(?=['"/-])(?:'[^']*+'|--[^\n]*+|/\*.*?(?:\*/|\z)|"([^"]*+)")""", " $1 "),
+    (rf"[0-9](?<![{WORD}].)[0-9.]*+(?![{WORD}])", "0"),
+)
+# Rewrites that put one blank around each bracket and comma, and none around a dot.
+_TO_TOKENS = (
     (r"[(),;*]", " $0 "),
     (f"[{SPACE}]+", " "),
     (r" ?\. ?", "."),
-    (r"\( [0, ]++\)", "( 0 )"),
+    (r"\( [0, ]++\)", "[ 0 ]"),
 )
 # Rewrites that restate other ways of reading as a SELECT, and remove words that only look like one's clauses.
 _TO_SELECT = (
@@ -155,7 +158,7 @@ def _select_blocks(code: Column) -> Column:
         parts = F.regexp_replace(F.concat_ws(";", state["lifted"], state["rest"]), r"\b(union|intersect|except)\b", ";")
         return F.regexp_extract_all(parts, F.lit(r"\bselect [^;]*+"), 0)
 
-    start = record(rest=_rewritten(code, _TO_SELECT), lifted=F.array().cast("array<string>"))
+    start = record(rest=_rewritten(code, _TO_TOKENS + _TO_SELECT), lifted=F.array().cast("array<string>"))
     return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(code, F.lit(r"\("))), start, lift, cut)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.logic import record, total
 from watchfloor.functions.text import or_default
 from watchfloor.operators.rows import union_all, with_group_value
-from watchfloor.sources.workspace import materialize, materialize_measuring
+from watchfloor.sources.workspace import materialize, materialize_counting, materialize_measuring
 
 ROUTES_PER_LANE = 200_000
 
@@ -121,11 +121,14 @@ def _routes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     share = F.col("share")
     twice = F.array(record(node=F.col("source"), weight=share), record(node=_RESTART, weight=share * F.col("start")))
     weighted = union_all([onward, back]).select("target", F.inline(twice)).where("weight > 0")
-    return materialize(weighted.groupBy("node", "target").agg(F.sum("weight").alias("weight")))
+    return weighted.groupBy("node", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _in_lanes(routes: DataFrame, routes_per_lane: int) -> DataFrame:
-    """Deal a hub's routes into several lanes, and tell each route how many ``lanes`` its target has."""
+    """Store the routes with a hub's dealt into several lanes, each knowing how many ``lanes`` its target has."""
+    routes, size = materialize_counting(routes)
+    if size <= routes_per_lane:
+        return routes.withColumns({"lane": F.lit(0), "lanes": F.lit(1)})
     sizes = routes.groupBy("node").agg(F.ceil(F.count("*") / routes_per_lane).cast("int").alias("lanes"))
     hubs = materialize(sizes.where("lanes > 1"))
     lane = F.pmod(F.hash("target"), or_default("lanes", 1))

@@ -136,10 +136,7 @@ def sql_scenario_classifier(
     log.info("Saved the model to %s", path)
 
     later = history.where(F.col("received_at") >= training_end)
-    scored = scenarios.ScenarioModel.load(spark, path).predict(later)
-    predictions = materialize(
-        scored.select("msg_partition", "msg_offset", "scenario", "predicted", "confidence").distinct()
-    )
+    predictions = scenarios.ScenarioModel.load(spark, path).predict(later, ["msg_partition", "msg_offset", "scenario"])
     for label in sorted(scenarios.recall_per_label(predictions.where(F.col("scenario").isin(*model.labels))).collect()):
         log.info("Recall of %s: %.3f over %d statements", label.scenario, label.recall, label.statements)
     return predictions

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchfloor.sources import folders
-from watchfloor.sources.tables import ANY_FILE_AGE
+from watchfloor.sources.tables import file_stream
 from watchfloor.sources.workspace import materialize
 
 # Only a line feed ends a line: a carriage return smuggled into a request must not start a forged one.
@@ -33,13 +33,13 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(shifts, ["log_file", "block"]).selectExpr("log_file", "serial + shift AS line_no", "line")
 
 
-def follow_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+def follow_log_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of each finished file as it appears under the folder, ``received_at`` its modification time.
 
     On a stream ``line_no`` is null.
     """
     folders.require(spark, folder, "Log folder")
-    text = spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE).text(folder)
+    text = file_stream(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder)
     return text.select(
         F.col("_metadata.file_path").alias("log_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),

@@ -5,14 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from watchfloor.functions.times import utc_date
 from watchfloor.sources import folders
 from watchfloor.sources.schemas import TABLES
 
 DAY_COLUMN = "event_date"
-# By default a file stream silently passes over a file that is a week older than the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # Spark gives a task at least 4 MiB of a file. Where every row is parsed, far less than that is worth a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -25,10 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files, oldest first. By default Spark would skip a file that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream: what it holds now, then each file that is added to it."""
     folders.require(spark, f"{data_dir}/{name}.parquet", f"Table {name}")
-    reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
+    reader = file_stream(spark, files_per_batch).schema(TABLES[name])
     # The file source insists on a folder unless the path is a pattern, and a table may be a single file.
     return reader.parquet(f"{folders.escape_glob(data_dir)}/{{{name}.parquet}}")
 

@@ -33,10 +33,12 @@ class Wiring:
     data_dir: str | None = None
     store_dir: str | None = None
     thresholds: Thresholds = THRESHOLDS
+    files_per_batch: int | None = None
     _quarantines: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def start(self, service: str) -> list[StreamingQuery]:
         """Start the service's queries."""
+        self._quarantines = []
         return SERVICES[service](self) + self._quarantines
 
     def run(self, service: str, stop: Event | None = None) -> None:
@@ -72,7 +74,7 @@ class Wiring:
 
     def log_lines(self) -> DataFrame:
         """The lines of the text logs in ``data_dir``."""
-        return follow_log_folder(self.spark, self._required_data_dir())
+        return follow_log_folder(self.spark, self._required_data_dir(), self.files_per_batch)
 
     def metric_samples(self) -> DataFrame:
         """The scraped metrics."""
@@ -92,7 +94,7 @@ class Wiring:
         return self.data_dir
 
     def _table(self, name: str) -> DataFrame:
-        return follow_table(self.spark, self._required_data_dir(), name)
+        return follow_table(self.spark, self._required_data_dir(), name, self.files_per_batch)
 
     def _topics(self, *names: str) -> DataFrame:
         return self.job.topics.follow(self.spark, *names)
