@@ -152,13 +152,14 @@ def _select_blocks(code: Column) -> Column:
     def lift(state: Column, _: Column) -> Column:
         rest = _rewritten(state["rest"], [(_SUBQUERY, "subquery"), (_OTHER_BRACKETS, "[$1]")])
         lifted = F.concat(state["lifted"], F.regexp_extract_all(state["rest"], F.lit(_SUBQUERY), 1))
-        return F.when(state["rest"].contains("("), record(rest=rest, lifted=lifted)).otherwise(state)
+        had_brackets = state["rest"].rlike(r"\([^()]*+\)")
+        return F.when(state["going"], record(rest=rest, lifted=lifted, going=had_brackets)).otherwise(state)
 
     def cut(state: Column) -> Column:
         parts = F.regexp_replace(F.concat_ws(";", state["lifted"], state["rest"]), r"\b(union|intersect|except)\b", ";")
         return F.regexp_extract_all(parts, F.lit(r"\bselect [^;]*+"), 0)
 
-    start = record(rest=_rewritten(code, _TO_TOKENS + _TO_SELECT), lifted=F.array().cast("array<string>"))
+    start = record(rest=_rewritten(code, _TO_TOKENS + _TO_SELECT), lifted=F.array().cast("array<string>"), going=True)
     return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(code, F.lit(r"\("))), start, lift, cut)
 
 
