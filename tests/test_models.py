@@ -199,6 +199,11 @@ def test_columns_are_resolved_through_names_aliases_subqueries_and_stars(spark):
         "SELECT * FROM (SELECT max(pay) AS top FROM staff) t": "staff.pay",
         "SELECT * FROM orders WHERE id IN (SELECT id FROM people WHERE lower(mail) = '')": "[people.mail]",
         "SELECT name FROM staff WHERE EXISTS (SELECT * FROM people p WHERE p.id = staff.pay)": "staff.name [staff.pay]",
+        "SELECT t.name FROM (SELECT * FROM staff) t WHERE pay > 1": "staff.name* [staff.pay]",
+        "SELECT count(*) FROM (SELECT * FROM staff) t": "",
+        "WITH w AS (SELECT * FROM staff) SELECT to_json(w) FROM w": "staff.name* staff.pay*",
+        "SELECT 1, 2 UNION (SELECT * FROM staff)": "staff.name* staff.pay*",
+        "CREATE TABLE spool AS (SELECT * FROM (SELECT * FROM staff) t)": "staff.name* staff.pay*",
         "WITH w AS (SELECT mail FROM people) SELECT name FROM w": "people.mail",
         "SELECT name FROM people UNION ALL (SELECT pay FROM staff)": "people.name staff.pay",
         "SELECT row_to_json(p) FROM people p": "people.mail* people.name*",

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.compare import assert_matches_sql
-from tests.made_up import at, deliver, event, frame, log_line, message, values
+from tests.made_up import at, deliver, event, frame, log_line, message, request, values
 from watchfloor.operators import records
 from watchfloor.operators.unique_load import admit_rows
 from watchfloor.plans.access_logs.jobs import access_log_ingest
 from watchfloor.plans.business.jobs import client_bulk_load
 from watchfloor.plans.catalog import all_jobs
 from watchfloor.plans.definitions import definition
-from watchfloor.plans.feeds.jobs import feeds_to_incidents
+from watchfloor.plans.feeds.jobs import feeds_to_events, feeds_to_incidents
 from watchfloor.plans.shop.jobs import shop_message_decode
 from watchfloor.plans.siem.inputs import read_events
 from watchfloor.sources import schemas, workspace
@@ -55,6 +55,17 @@ def test_rerunning_the_whole_chain_doubles_nothing(spark, awkward_dir, tmp_path)
     assert {"msg_offset", "status"} <= json.loads(raw).keys()
 
 
+def test_a_backfill_of_later_days_leaves_earlier_ones_whole(spark, tmp_path):
+    for day in range(2):
+        data = tmp_path / str(day)
+        deliver(data, "web_requests", [request(86400 * day, status=404)])
+        deliver(data, "sql_audit", [])
+        deliver(data, "host_alerts", [])
+        stored = feeds_to_events(spark, str(data), str(tmp_path / "out"))
+
+    assert values(stored, "rule") == ["HIGH_4XX_RATE"] * 2 + ["HTTP_404"] * 2
+
+
 def test_a_write_replaces_only_its_own_days_and_a_scan_opens_only_those_it_needs(spark, tmp_path):
     store = EventStore(str(tmp_path))
     store.write(frame(spark, schemas.EVENT, [event("db", "OLD", seconds) for seconds in (-1, 0, 86400)]))

@@ -8,6 +8,7 @@ a block counts for all of them.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +59,10 @@ _TO_SELECT = (
 )
 _SUBQUERY = r"\(( (?:select|with) [^()]*+)\)"
 _OTHER_BRACKETS = r"\((?! (?:select|with) )([^()]*+)\)"
+# A bracketed SELECT in these places is a result of the statement, not an input to another query.
+_SUBQUERY_AS_RESULT = r"(?:\A|;|\b(?:copy|union|intersect|except|all|(?:table|view|into) [^ ]+(?: as)?))[ \[]*subquery"
 _SOURCE = rf"(?:\A|\bjoin |, )[\[ ]*+(?:only )?(?:{_NAME}\.)*+({_NAME})(?: (?:as )?(?!(?:{_AFTER_TABLE})\b)({_NAME}))?"
-_REFERENCE = (
+_COLUMN_USE = (
     rf"(?<![{WORD}.:])(?<! as )(?:({_NAME})\.)*+"
     rf"({_NAME}(?! \[)|(?<=\.)\*|(?<=select |distinct |all |, |\] )\*(?= ,| ?\z))"
 )
@@ -74,11 +77,22 @@ def resolve_columns(texts: DataFrame, catalog: Catalog = SENSITIVE_COLUMNS) -> D
     """One row per statement ``code`` and catalog column that it reads.
 
     ``selected`` is true if the column stands in a select list at any level, rather than only filtering, joining or
-    sorting. ``through_star`` is true if a ``*`` or a whole-row reference brought it in.
+    sorting. ``through_star`` is true if a ``*`` or a whole row brought it in. A subquery's star reads only the columns
+    that the statement goes on to name, unless the outer query passes everything on as well.
     """
-    parsed = with_computed(texts, blocks=F.transform(_select_blocks(F.col("code")), _clauses))
-    blocks = parsed.select("code", F.flatten("blocks.sources").alias("all_sources"), F.inline("blocks"))
-    names = blocks.select("code", "all_sources", "sources", F.inline("names"))
+
+    def selects_everything(block: Column) -> Column:
+        chosen = F.filter(block["names"], lambda name: name["selected"])["name"]
+        return F.arrays_overlap(chosen, F.array_append(block["sources"]["alias"], "*"))
+
+    blocks = with_computed(texts, blocks=_select_blocks(F.col("code"))).select(
+        "code",
+        F.flatten("blocks.sources").alias("all_sources"),
+        F.filter(F.flatten("blocks.names"), lambda name: name["name"].isin(*chain(*catalog.values()))).alias("named"),
+        F.exists("blocks", lambda block: ~block["nested"] & selects_everything(block)).alias("passes_on"),
+        F.inline("blocks"),
+    )
+    names = blocks.select("*", F.inline("names"))
 
     def called(sources: str, alias: str) -> Column:
         return F.filter(sources, lambda source: source["alias"] == F.col(alias))
@@ -92,13 +106,17 @@ def resolve_columns(texts: DataFrame, catalog: Catalog = SENSITIVE_COLUMNS) -> D
         "code",
         "name",
         "selected",
+        "named",
+        F.expr("nested AND NOT passes_on AS narrowed"),
         ((F.col("name") == "*") | is_whole_row).alias("star"),
         F.explode(sources.otherwise(F.col("sources"))["table"]).alias("table_name"),
     )
     columns = look_up(F.col("table_name"), {table: F.lit(list(columns)) for table, columns in catalog.items()})
     return (
         placed.withColumn("column_name", F.explode(columns))
-        .where("star OR name = column_name")
+        .withColumn("uses", F.expr("if(star AND narrowed, filter(named, use -> use.name = column_name), NULL)"))
+        .where("(star OR name = column_name) AND (uses IS NULL OR size(uses) > 0)")
+        .withColumn("selected", F.expr("coalesce(array_max(uses.selected), selected)"))
         .groupBy("code", "table_name", "column_name")
         .agg(F.bool_or("selected").alias("selected"), F.bool_or("star").alias("through_star"))
     )
@@ -147,7 +165,7 @@ def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
 
 
 def _select_blocks(code: Column) -> Column:
-    """Each SELECT of the statement on its own. Subqueries are lifted out from the inside and leave a placeholder."""
+    """The clauses of each SELECT. Subqueries are lifted out from the inside and leave a placeholder."""
 
     def lift(state: Column, _: Column) -> Column:
         rest = _rewritten(state["rest"], [(_SUBQUERY, "subquery"), (_OTHER_BRACKETS, "[$1]")])
@@ -155,15 +173,20 @@ def _select_blocks(code: Column) -> Column:
         had_brackets = state["rest"].rlike(r"\([^()]*+\)")
         return F.when(state["going"], record(rest=rest, lifted=lifted, going=had_brackets)).otherwise(state)
 
+    def blocks_in(text: Column, nested: Column) -> Column:
+        parts = F.regexp_replace(text, r"\b(union|intersect|except)\b", ";")
+        selects = F.regexp_extract_all(parts, F.lit(r"\bselect [^;]*+"), 0)
+        return F.transform(selects, lambda block: _clauses(block, nested))
+
     def cut(state: Column) -> Column:
-        parts = F.regexp_replace(F.concat_ws(";", state["lifted"], state["rest"]), r"\b(union|intersect|except)\b", ";")
-        return F.regexp_extract_all(parts, F.lit(r"\bselect [^;]*+"), 0)
+        lifted = blocks_in(F.array_join(state["lifted"], ";"), ~state["rest"].rlike(_SUBQUERY_AS_RESULT))
+        return F.concat(lifted, blocks_in(state["rest"], F.lit(False)))
 
     start = record(rest=_rewritten(code, _TO_TOKENS + _TO_SELECT), lifted=F.array().cast("array<string>"), going=True)
     return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(code, F.lit(r"\("))), start, lift, cut)
 
 
-def _clauses(block: Column) -> Column:
+def _clauses(block: Column, nested: Column) -> Column:
     """A block's ``sources`` (table and alias) and the ``names`` used in it."""
     select_list = F.substring_index(block, " from ", 1)
     after_list = F.substr(block, F.length(select_list) + 1)
@@ -173,12 +196,13 @@ def _clauses(block: Column) -> Column:
         return F.zip_with(*(F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2)), combine)
 
     def names(text: Column, selected: bool) -> Column:
-        return pairs(text, _REFERENCE, lambda owner, name: record(qualifier=owner, name=name, selected=selected))
+        return pairs(text, _COLUMN_USE, lambda owner, name: record(qualifier=owner, name=name, selected=selected))
 
     def source(table: Column, alias: Column) -> Column:
         return record(table=table, alias=F.when(alias == "", table).otherwise(alias))
 
     return record(
+        nested=nested,
         sources=pairs(from_clause, _SOURCE, source),
         names=F.array_union(names(select_list, True), names(after_list, False)),
     )

@@ -127,13 +127,13 @@ def _holds(rules: Rules, among: Column) -> Column:
 
 
 def _fired(values: DataFrame, rules: Rules, **measures: Column) -> DataFrame:
-    judged = values.groupBy(*INCIDENT_KEY).agg(
+    tested = values.groupBy(*INCIDENT_KEY).agg(
         _holds(rules, among=F.lit(True)).alias("fires"),
         F.sum("copies").alias("event_count"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     severity = look_up(F.col("rule"), {rule.name: rule.severity for rule in rules})
-    return judged.where("fires").withColumn("severity", severity)
+    return tested.where("fires").withColumn("severity", severity)
 
 
 def _with_listed_values(values: DataFrame, rules: Rules) -> DataFrame:

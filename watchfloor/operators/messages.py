@@ -48,8 +48,8 @@ def route_topics(messages: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
     topic = F.col("topic")
     parsed = with_computed(messages, **{name: F.when(topic == name, _parse(ddl)) for name, ddl in schemas.items()})
     sound = look_up(topic, {name: _is_sound(F.col(name)) for name in schemas}, True)
-    judged = parsed.withColumn("fault", F.when(~sound, _fault()))
-    return judged.withColumns({name: _payload(F.col(name)) for name in schemas})
+    tested = parsed.withColumn("fault", F.when(~sound, _fault()))
+    return tested.withColumns({name: _payload(F.col(name)) for name in schemas})
 
 
 def _parse(schema: str) -> Column:

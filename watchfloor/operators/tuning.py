@@ -31,7 +31,7 @@ def rule_quality(features: DataFrame, rules: DatabaseRules = DATABASE_RULES) ->
         **per_statement,
     )
     verdicts = {name: F.col(name) for name in per_statement} | db_rules.activity_tests(rules)
-    judged = cases.withColumns(verdicts).withColumn("ANY", any_of(map(F.col, verdicts)))
+    tested = cases.withColumns(verdicts).withColumn("ANY", any_of(map(F.col, verdicts)))
 
     def matrix(name: str) -> Column:
         flagged, attack = F.col(name), F.col("attack")
@@ -43,7 +43,7 @@ def rule_quality(features: DataFrame, rules: DatabaseRules = DATABASE_RULES) ->
             true_negatives=F.count_if(~flagged & ~attack),
         )
 
-    matrices = judged.agg(F.array(*map(matrix, [*verdicts, "ANY"])).alias("matrices")).select(F.inline("matrices"))
+    matrices = tested.agg(F.array(*map(matrix, [*verdicts, "ANY"])).alias("matrices")).select(F.inline("matrices"))
     return matrices.selectExpr(
         "*",
         "try_divide(true_positives, true_positives + false_positives) AS alert_precision",

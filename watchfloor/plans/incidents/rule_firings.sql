@@ -1,5 +1,5 @@
 -- uses: rule_sightings
--- Each rule is judged twice: on all events, and ("live") on those received before the tick.
+-- Each rule is tested twice: on all events, and ("live") on those received before the tick.
 SELECT live, tick, rule, ip, severity, count(*) AS event_count
 FROM rule_sightings, (VALUES (false), (true)) AS views (live)
 WHERE NOT live OR received_at < tick

@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -68,14 +68,16 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
 
 def write_days(rows: DataFrame, path: str, time: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one folder per UTC day of the column ``time``, replacing those days, and return the stored table.
+    """Write one folder per UTC day of the column ``time``, replacing those days, and read them back.
 
     There is no shuffle by day, so a busy day is written by many tasks. Files are sorted by ``cluster_by`` and time,
     which lets later filters skip row groups.
     """
     dated = rows.withColumn(DAY_COLUMN, utc_date(time))
-    replace_partitions(dated.sortWithinPartitions(DAY_COLUMN, *cluster_by, time), path, DAY_COLUMN)
-    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+    written, day_number = Observation(), F.unix_date(DAY_COLUMN)
+    observed = dated.observe(written, F.collect_set(day_number).alias("days"))
+    replace_partitions(observed.sortWithinPartitions(DAY_COLUMN, *cluster_by, time), path, DAY_COLUMN)
+    return rows.sparkSession.read.schema(dated.schema).parquet(path).where(day_number.isin(written.get["days"]))
 
 
 def write_once(rows: DataFrame, path: str) -> None:
