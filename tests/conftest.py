@@ -18,8 +18,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/St_Johns",
-        # On such small inputs the JVM's optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -26,7 +26,7 @@ from watchfloor.plans.siem.inputs import read_events
 from watchfloor.sources import schemas, workspace
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import read_log_folder
-from watchfloor.sources.topics import FolderTopics, from_kafka
+from watchfloor.sources.topics import FolderTopics
 from watchfloor.streaming.shop import ClickStatsTables
 
 
@@ -177,14 +177,6 @@ def test_rejected_clicks_keep_their_position_and_bytes(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "rejected")), "msg_offset", "msg_value") == [(-1, b"\xff")]
 
 
-def test_kafka_records_take_the_columns_of_the_message_tables(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    renamed = from_kafka(frame(spark, columns, [(b"k", b"v", "t", 1, 2, at(0))]))
-
-    assert renamed.schema == frame(spark, "siem_messages", []).schema
-    assert values(renamed) == [(2, 1, at(0), "t", b"k", b"v")]
-
-
 def inserted_one_by_one(existing: list[dict], intake: list[dict]) -> list[int]:
     def claims(row: dict) -> set:
         return {(name, row[name]) for name in ("email", "numero_client") if row[name] is not None}

@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import Decimal
 from pathlib import Path
@@ -98,6 +100,21 @@ def test_a_running_service_takes_new_files_and_marks_until_it_is_told_to_stop(sp
     assert values(audit.account_windows(spark, job), "window_start", "statements") == [(at(0), 2)]
 
 
+def test_the_wall_clock_closes_the_windows_of_a_quiet_feed(spark, tmp_path):
+    job, stop = StreamJob(str(tmp_path / "job"), lateness_seconds=30, trigger_seconds=1), Event()
+    deliver(tmp_path, "sql_audit", [statement("COMMIT"), statement("COMMIT", 500 * 365 * 86400)])
+
+    with ThreadPoolExecutor() as pool:
+        service = pool.submit(Wiring(spark, job, str(tmp_path)).run, "db-account-windows", stop, wall_clock=True)
+        deadline = time.monotonic() + 60
+        while audit.account_windows(spark, job).isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        stop.set()
+        service.result()
+
+    assert values(audit.account_windows(spark, job).where("NOT provisional"), "window_start") == [at(0)]
+
+
 def test_rows_behind_a_closed_window_are_reported(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
     job.close_until(spark, at(10))

@@ -72,7 +72,7 @@ def _serve(arguments: argparse.Namespace) -> None:
             job.close_all(spark)
         elif arguments.close_until:
             job.close_until(spark, arguments.close_until)
-        wiring.run(arguments.service, stop)
+        wiring.run(arguments.service, stop, arguments.wall_clock)
 
 
 @contextmanager
@@ -178,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with one batch per interval")
     serve.add_argument("--files-per-batch", type=int, metavar="N", help="work off a large folder in steps")
     serve.add_argument("--lateness", type=int, metavar="SECONDS", help="close windows this long after their end")
+    serve.add_argument("--wall-clock", action="store_true", help="also close windows while the feed is quiet")
     serve.add_argument("--close-until", type=_instant, metavar="TIME", help="the feed is complete up to this time")
     serve.add_argument("--finish", action="store_true", help="the feed has ended for good: emit all open windows")
     serve.set_defaults(command=_serve)

@@ -74,21 +74,22 @@ class KafkaTopics:
     servers: str
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
         """Publish the messages. A ``batch`` header lets consumers recognise a batch that was sent twice."""
         header = F.struct(F.lit("batch").alias("key"), F.lit(batch or "").cast("binary").alias("value"))
         records = messages.select("msg_key", "msg_value", F.array(header)).toDF("key", "value", "headers")
-        records.write.format("kafka").options(**self._connection(), topic=topic).save()
+        records.write.format(self.connector).options(**self._connection(), topic=topic).save(mode="append")
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages that the broker still holds."""
-        return from_kafka(spark.read.format("kafka").options(**self._connection(), subscribe=topic).load())
+        return from_kafka(spark.read.format(self.connector).options(**self._connection(), subscribe=topic).load())
 
     def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
         """The topics as one stream. A job's first run begins at ``start``: ``earliest`` or ``latest``."""
         subscription = {"subscribe": ",".join(topics), "startingOffsets": self.start}
-        return from_kafka(spark.readStream.format("kafka").options(**self._connection(), **subscription).load())
+        return from_kafka(spark.readStream.format(self.connector).options(**self._connection(), **subscription).load())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

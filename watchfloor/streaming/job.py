@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from threading import Event
+from threading import Event, RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ _LOCAL_CHECKPOINTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_SETTINGS_LOCK = RLock()
 
 
 @dataclass(frozen=True)
@@ -149,14 +150,15 @@ class StreamJob:
         wanted |= STATE_ON_DISK if on_cluster(spark) else one_per_core
         if folders.is_local(spark, self.folder):
             wanted |= _LOCAL_CHECKPOINTS
-        lacking = [name for name in wanted if spark.conf.get(name, None) is None]
-        try:
-            for name in lacking:
-                spark.conf.set(name, wanted[name])
-            yield
-        finally:
-            for name in lacking:
-                spark.conf.unset(name)
+        with _SETTINGS_LOCK:
+            lacking = [name for name in wanted if spark.conf.get(name, None) is None]
+            try:
+                for name in lacking:
+                    spark.conf.set(name, wanted[name])
+                yield
+            finally:
+                for name in lacking:
+                    spark.conf.unset(name)
 
     def _mark(self, spark: SparkSession, instant: Column) -> None:
         mark = spark.range(1, numPartitions=1).select(instant.alias("instant"))
@@ -186,12 +188,19 @@ def staged(spark: SparkSession, handle: Handler) -> Handler:
     return stage
 
 
-def wait_for(queries: Sequence[StreamingQuery], stop: Event | None = None) -> int:
-    """Run a job's queries until all end, one fails or ``stop`` is set. Returns the recent rows dropped as late."""
+def wait_for(
+    queries: Sequence[StreamingQuery], stop: Event | None = None, when_idle: Callable[[], None] | None = None
+) -> int:
+    """Run a job's queries until all end, one fails or ``stop`` is set. Returns the recent rows dropped as late.
+
+    ``when_idle`` is called whenever all of them have looked for new input and found none.
+    """
     try:
         waiting = list(queries)
         while waiting and not (stop and stop.is_set()):
             waiting = [query for query in waiting if not query.awaitTermination(1)]
+            if when_idle and waiting and all(map(_is_idle, waiting)):
+                when_idle()
     finally:
         for query in queries:
             query.stop()
@@ -206,3 +215,8 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait for a job whose result has to be whole, and fail if it dropped a row."""
     if wait_for(queries):
         raise RuntimeError("Rows came for windows that this job had already closed. Run it with a new output folder")
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

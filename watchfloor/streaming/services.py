@@ -3,8 +3,10 @@
 On shared topics the services chain: the monitors' alerts reach the normaliser, whose store feeds the correlator.
 """
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.operators import events
 from watchfloor.operators.messages import faulty_records, unpack_records
-from watchfloor.settings import THRESHOLDS, Thresholds
+from watchfloor.settings import THRESHOLDS, WINDOW_SECONDS, Thresholds
 from watchfloor.sources import schemas
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import follow_log_folder
@@ -35,15 +37,19 @@ class Wiring:
     thresholds: Thresholds = THRESHOLDS
     files_per_batch: int | None = None
     _quarantines: list[StreamingQuery] = field(default_factory=list, init=False)
+    _closed_until: float = field(default=0, init=False)
 
     def start(self, service: str) -> list[StreamingQuery]:
         """Start the service's queries."""
         self._quarantines = []
         return SERVICES[service](self) + self._quarantines
 
-    def run(self, service: str, stop: Event | None = None) -> None:
-        """Run the service until it ends or ``stop`` is set, then let it emit what it has to show at a stop."""
-        wait_for(self.start(service), stop)
+    def run(self, service: str, stop: Event | None = None, wall_clock: bool = False) -> None:
+        """Run the service until it ends or ``stop`` is set, then let it emit what it has to show at a stop.
+
+        With ``wall_clock``, time passing closes windows while the feed is quiet, as arrivals do otherwise.
+        """
+        wait_for(self.start(service), stop, self._close_by_wall_clock if wall_clock else None)
         if service in _AFTER_STOP:
             _AFTER_STOP[service](self.spark, self.job)
 
@@ -88,6 +94,12 @@ class Wiring:
         """The shared tables of click statistics."""
         return shop.ClickStatsTables(self.event_store().folder)
 
+    def _close_by_wall_clock(self) -> None:
+        complete = time.time() - (self.job.lateness_seconds or 0)
+        if complete >= self._closed_until + WINDOW_SECONDS:
+            self.job.close_until(self.spark, datetime.fromtimestamp(complete, UTC))
+            self._closed_until = complete
+
     def _required_data_dir(self) -> str:
         if not self.data_dir:
             raise ValueError("This service reads files, so it needs a data folder")
