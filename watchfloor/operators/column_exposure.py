@@ -2,8 +2,8 @@
 
 Statements are first reduced to their distinct texts without literals, so the costly part runs once per kind of
 statement. Each text is cut into its SELECT blocks, and each name in a block is looked up among that block's tables.
-This is pattern matching, not a SQL grammar: views are not expanded, and a name that could belong to several tables of
-a block counts for all of them.
+This is pattern matching, not a SQL grammar: views are not expanded, a table is known by its last name alone, and a
+column that could belong to several tables of a block counts for all of them.
 """
 
 from collections.abc import Mapping, Sequence

@@ -4,6 +4,8 @@ Each notification depends on the one before it, so a group's events seem to need
 noisy group over many tasks, time is cut into chunks. Each chunk works out, for every event at which it could be
 entered, where its last notification would fall. Only those few *routes* are walked per group, which tells every chunk
 the pause that it inherits.
+
+Events are counted per instant first, so the arrays built here are bounded by the broker's clock, not by the traffic.
 """
 
 from collections.abc import Sequence

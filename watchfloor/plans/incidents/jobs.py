@@ -72,7 +72,7 @@ def file_integrity(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def incident_evidence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the first events behind each incident, and log how many incidents there are of each severity."""
     relevant = materialize(_relevant(spark, data_dir, store_dir))
-    found = materialize(correlation.correlate(relevant))
+    found = materialize(correlation.correlate(relevant).drop("context", "description"))
     log.info("Incidents: %s", incidents.severity_counts(found, settings.INCIDENT_SEVERITIES).first().asDict())
     return incidents.evidence_chain(found)
 
