@@ -5,6 +5,7 @@ and tick that sees it. Whether a rule fires, its context and its evidence are al
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +102,7 @@ def _numbered(rules: Rules) -> Iterator[tuple[int, CorrelationRule, Condition]]:
     return ((number, rule, condition) for number, (rule, condition) in enumerate(pairs))
 
 
+@cache
 def _matches(rule: CorrelationRule, condition: Condition) -> Column:
     allowed = {"source_type": (condition.source_type,), "rule": condition.rules, "severity": condition.severities}
     filled = (*condition.filled, "ip_source") if rule.per_ip else condition.filled

@@ -7,6 +7,7 @@ event, absent text is empty rather than null.
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,12 +136,7 @@ def triage_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCES)
 
 def with_events(triaged: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
     """Add the columns of the common event to triaged messages. They are null unless the message is to be stored."""
-
-    def case(source: Source) -> tuple[Column, Column]:
-        payload, raw = F.col(source.topic), F.col("msg_value").cast("string")
-        return source.is_event(payload), _event(source, payload, source.time(payload), raw)
-
-    return _flatten(with_computed(triaged, event=first_match(map(case, sources))))
+    return _flatten(with_computed(triaged, event=first_match(map(_message_event, sources))))
 
 
 def normalize_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
@@ -201,6 +197,13 @@ def _may_name(source: Source, rules: Sequence[str]) -> Column:
     return any_of(F.col("msg_value").cast("string").contains(text) for text in (*spelled, r"\u"))
 
 
+@cache
+def _message_event(source: Source) -> tuple[Column, Column]:
+    """Whether a routed message is an event of this source, and that event."""
+    payload, raw = F.col(source.topic), F.col("msg_value").cast("string")
+    return source.is_event(payload), _event(source, payload, source.time(payload), raw)
+
+
 def _event(source: Source, payload: Column, time: Column, raw: Column) -> Column:
     origin = record(event_time=or_arrival(time), source_type=source.source_type, raw=raw)
     return record(origin=origin, fields=source.fields(payload))

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def route_topics(messages: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
     return tested.withColumns({name: _payload(F.col(name)) for name in schemas})
 
 
+@cache
 def _parse(schema: str) -> Column:
     # from_json stops after the first value and overlooks whatever follows. As the first of two list elements, the
     # message has to be read to its end. The second carries the seal, so a message cannot forge that ending itself.
@@ -68,6 +70,7 @@ def _payload(parsed: Column) -> Column:
     return F.when(_is_sound(parsed), F.get(parsed[_SEAL], 0))
 
 
+@cache
 def _fault() -> Column:
     """Why a message failed. Parsing it again without typed fields tells bad syntax from a bad type."""
     return (
