@@ -34,6 +34,13 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, located = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a mounted disk rather than on HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
