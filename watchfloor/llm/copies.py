@@ -23,6 +23,11 @@ def exact_copies(docs: DataFrame) -> tuple[DataFrame, int, int]:
     return store(documents.join(firsts, "content").drop("content")), texts, size
 
 
+def distinct_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each text among the ``exact_copies`` once, as ``doc_id, text`` under its smallest id."""
+    return keep_one_of_each(id_and_text(docs), copies).where("doc_id IS NOT NULL")
+
+
 def keep_one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document that gives its class its id. Rows without an id all stay.
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import total
 from watchfloor.llm.arrays import bounds_of, flat_lists, ranges
-from watchfloor.llm.columns import id_and_text
-from watchfloor.llm.copies import exact_copies, keep_one_of_each
+from watchfloor.llm.copies import distinct_texts, exact_copies, keep_one_of_each
 from watchfloor.llm.shingle_weights import weigh_shingles
 from watchfloor.llm.tables import store, store_counting, store_measuring
 from watchfloor.llm.weighted_minhash import band_buckets
@@ -56,7 +55,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     No rows give no classes, and other input columns are ignored.
     """
     copies, count, size = exact_copies(docs)
-    texts = keep_one_of_each(id_and_text(docs), copies)
+    texts = distinct_texts(docs, copies)
     vectors = weigh_shingles(texts, count, size, similarity.shingle_words, similarity.max_novelty)
     vectors, shingles = store_measuring(vectors, total(F.size("shingles")))
     lanes = max(math.ceil(shingles / _SHINGLES_PER_LANE), docs.sparkSession.sparkContext.defaultParallelism)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from watchfloor.llm.arrays import cut_bytes, cut_lists, flat_lists, in_slices
 from watchfloor.llm.bloom import split_by_facts
 from watchfloor.llm.chaining import Anchor, align_chain, best_chains
-from watchfloor.llm.columns import id_and_text, text_of, unused_name
-from watchfloor.llm.copies import exact_copies, keep_one_of_each
+from watchfloor.llm.columns import text_of, unused_name
+from watchfloor.llm.copies import distinct_texts, exact_copies
 from watchfloor.llm.tables import store
 from watchfloor.llm.words import Words, sliding_minimum
 
@@ -65,7 +65,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = FIFTY_WORDS) -> DataF
     stands. Rows without an id cannot be named and are left out. Other input columns are ignored.
     """
     copies = exact_copies(docs)[0]
-    texts = keep_one_of_each(id_and_text(docs), copies)
+    texts = distinct_texts(docs, copies)
     seeded = store(_short_seeds(texts, search))
     short = store(_first_occurrences(seeded, search.seed_words))
     shared = short.groupBy("doc_id").agg(F.collect_list("start").alias("places"))
