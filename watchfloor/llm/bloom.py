@@ -63,7 +63,7 @@ def split_by_facts(
     Returns the rows that a Bloom filter of the facts rules out, unchanged, and the other rows with the facts' columns.
     Those come from an exact hash join and are null for a false hit. The rows are read once for each part.
     """
-    facts, count = store_counting(facts.withColumn(key, F.col(key).cast(rows.select(key).schema[0].dataType)))
+    facts, count = store_counting(facts.withColumn(key, F.col(key).cast(rows.select(key).dtypes[0][1])))
     known = BlockedBloomFilter.of(facts, key, count, max_blocks)
     hits = known.possible_hits(rows, key)
     joined = hits.join(facts.hint("shuffle_hash"), hits[key] == facts[key], "left").drop(facts[key])
