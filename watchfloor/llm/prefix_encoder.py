@@ -19,6 +19,10 @@ _NONE = -1
 _MEMO_SLOTS = 1_048_573
 # Up to this depth, the i-th bytes of all words advance together. Few words are longer, and those go byte by byte.
 _SHARED_DEPTH = 128
+# A prefix that ends inside a special token or a contraction, or after several spaces, is split into other words than
+# the whole text. Its last two words are counted anew.
+_CONTRACTION = "(?i:'(?:re|ve|ll))"
+_AFTER_SPACES = r"(?<=[^\0][^\S\x1c-\x1f]{2})(?=[\S\x1c-\x1f])"
 
 
 class Merges:
@@ -115,11 +119,11 @@ class PrefixEncoder:
         if model["type"] != "BPE" or any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix"))):
             raise ValueError("Prefix counts need a BPE tokenizer that applies nothing but its merges")
         # Without merges the tokenizer only normalises, splits words and names their bytes.
-        self._speller = load_tokenizer(json.dumps({**settings, "model": {**model, "merges": []}, "post_processor": None}))
+        unmerged = {**settings, "model": {**model, "merges": []}, "post_processor": None}
+        self._speller = load_tokenizer(json.dumps(unmerged))
         self._merges = Merges(model, self._speller.get_vocab_size())
-        # A cut inside one of these splits words differently than the whole text does.
         specials = [re.escape(token["content"]) for token in settings["added_tokens"]]
-        self._unstable = re.compile("|".join([*specials, r"(?i:'(?:re|ve|ll))", r"(?<=[^\0]\s\s)(?=\S)"]))
+        self._unstable = re.compile("|".join([*specials, _CONTRACTION, _AFTER_SPACES]))
 
     def steps(self, segments: list[str]) -> pa.ListArray:
         """For each segment, the differences between the token counts of its prefixes, one per code point."""
@@ -135,7 +139,7 @@ class PrefixEncoder:
         inside = cuts < (starts + lengths)[owners]
         if inside.any():
             cuts, own_starts = cuts[inside], starts[owners[inside]]
-            word_ends = ends[np.flatnonzero(np.roll(opens_word, -1))]
+            word_ends = ends[np.flatnonzero(np.roll(opens_word & first_of_run(ends), -1))]
             restarts = np.maximum(word_ends[np.maximum(np.searchsorted(word_ends, cuts) - 2, 0)], own_starts)
             settled = through[np.searchsorted(ends, restarts, side="right") - 1]
             counts[cuts] = settled + self._count_whole([text[a:b] for a, b in zip(restarts, cuts, strict=True)])
