@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from watchfloor.llm.arrays import bounds_of, cut_bytes, in_slices, ranges
 from watchfloor.llm.columns import id_and_text, unused_name
 from watchfloor.llm.tables import store
-from watchfloor.llm.tokenizing import SLICE_BYTES, share_tokenizer, token_ids
+from watchfloor.llm.tokenizing import SLICE_BYTES, share_cache, token_ids
 from watchfloor.operators.ordering import with_position
 
 CAPACITY = 2048
@@ -49,12 +49,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     piece of a document can be shorter than the capacity. A null or empty text is the end id alone. Each input row is
     cut on its own, whether its id is repeated or null, and other input columns are ignored.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = share_cache(docs.sparkSession, tokenizer, token_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_ids(definition.value)
         for part in in_slices(batches, "text", SLICE_BYTES):
-            ids, bounds = encoder.apply(part["text"])
+            ids, bounds = encoder().apply(part["text"])
             totals = np.diff(bounds) + 1
             counts = -(-totals // capacity)
             owners, numbers = np.repeat(np.arange(len(part)), counts), ranges(np.zeros_like(counts), counts)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from watchfloor.llm.arrays import cut_lists, in_slices
 from watchfloor.llm.columns import text_of, unused_name
 from watchfloor.llm.prefix_encoder import PrefixEncoder
-from watchfloor.llm.tokenizing import SLICE_BYTES, SegmentCache, share_tokenizer
+from watchfloor.llm.tokenizing import SLICE_BYTES, SegmentCache, share_cache
 
 PREFIX_TOKENS = "prefix_tokens"
 
@@ -27,14 +27,13 @@ def with_prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     gives ``[0]``, and a long one is counted whole. An input column with the added name is replaced, and all others
     are kept.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = share_cache(docs.sparkSession, tokenizer, lambda file: SegmentCache(PrefixEncoder(file).steps, pa.int16()))
     kept = docs.drop(PREFIX_TOKENS)
     text = unused_name(kept, "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentCache(PrefixEncoder(definition.value).steps, pa.int16())
         for part in in_slices(batches, text, SLICE_BYTES):
-            steps, bounds = encoder.apply(part[text])
+            steps, bounds = encoder().apply(part[text])
             counts = np.cumsum(np.insert(steps, bounds[:-1], 0), dtype=np.int32)
             bounds += np.arange(len(bounds))
             counts -= np.repeat(counts[bounds[:-1]], np.diff(bounds))

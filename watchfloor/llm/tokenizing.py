@@ -1,16 +1,16 @@
-"""Running a BPE tokenizer file over a corpus, doing the work for each distinct word only once per task.
+"""Running a BPE tokenizer file over a corpus, doing the work for a frequent word only once per worker process.
 
-The tokenizers meant here never let a token run from other text into white space. Texts can therefore be cut before
-each run of white space, and the few distinct segments of a slice stand for all of them.
+The tokenizers meant here never let a token run from other text into white space, or from a letter into a full stop or
+comma. Texts can therefore be cut at those places, and the few distinct segments of a slice stand for all of them.
 """
 
+import json
 import os
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -20,7 +20,7 @@ from watchfloor.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists
 SEPARATOR = "\0 "
 SLICE_BYTES = 3 << 20
 
-_CACHED_SEGMENTS = 600_000
+_CACHED_SEGMENTS = 1_000_000
 _SEGMENTS_PER_CALL = 20_000
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -34,13 +34,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the executors, after trying on a sample that it may be run by segments."""
+def share_cache(spark: SparkSession, path: str, build: Callable[[str], "SegmentCache"]) -> Callable[[], "SegmentCache"]:
+    """Send a ``tokenizers`` JSON file to the executors, and return how a task gets the cache that is built from it.
+
+    The cache is kept with the broadcast value, so it serves all tasks that a worker process runs for the same stage.
+    A sample with all special tokens first shows whether the tokenizer may be run by segments.
+    """
     definition = Path(path).read_text(encoding="utf-8")
-    by_segments, _ = token_ids(definition).apply(pa.array([_SAMPLE]))
-    if by_segments.tolist() != load_tokenizer(definition).encode(_SAMPLE, add_special_tokens=False).ids:
+    sample = " ".join([_SAMPLE, *(token["content"] for token in json.loads(definition)["added_tokens"]), _SAMPLE])
+    by_segments, _ = token_ids(definition).apply(pa.array([sample]))
+    if by_segments.tolist() != load_tokenizer(definition).encode(sample, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer {path} does not encode the words of a text independently")
-    return spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def cache() -> SegmentCache:
+        if "cache" not in shared.value:
+            shared.value["cache"] = build(shared.value["definition"])
+        return shared.value["cache"]
+
+    return cache
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -68,10 +80,9 @@ class SegmentCache:
         segments, bounds = _segments(texts)
         known = len(self._segments)
         coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        self._segments = coded.dictionary
-        starts = range(known, len(self._segments), _SEGMENTS_PER_CALL)
-        fresh = (self._compute(self._segments.slice(start, _SEGMENTS_PER_CALL).to_pylist()) for start in starts)
-        self._numbers = pa.concat_arrays([self._numbers, *fresh])
+        starts = range(known, len(coded.dictionary), _SEGMENTS_PER_CALL)
+        fresh = (self._compute(coded.dictionary.slice(start, _SEGMENTS_PER_CALL).to_pylist()) for start in starts)
+        self._segments, self._numbers = coded.dictionary, pa.concat_arrays([self._numbers, *fresh])
         numbers, segment_bounds = flat_lists(self._numbers.take(coded.indices[known:]))
         return numbers, segment_bounds[bounds]
 
@@ -91,12 +102,14 @@ def token_ids(definition: str) -> SegmentCache:
 
 
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before ASCII white space that follows other text. Returns the segments and each text's bounds."""
+    """The segments of all texts, and each text's bounds among them. Only ASCII characters cause a cut."""
     data, text_bounds = flat_bytes(texts)
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     after_wide_space = (data[cuts - 1] > 0x7F) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    after_letter = (data[stops - 1] | 0x20) - ord("a") < 26
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts[~after_wide_space]] = is_edge[text_bounds] = True
+    is_edge[cuts[~after_wide_space]] = is_edge[stops[after_letter]] = is_edge[text_bounds] = True
     edges = np.flatnonzero(is_edge)
     return cut_bytes(data, edges, pa.string()), np.searchsorted(edges, text_bounds)
