@@ -81,11 +81,10 @@ def test_positions_and_running_totals_cross_ranges(spark, many_partitions):
     assert values(totals) == [*zip(sorted(numbers), accumulate(sorted(numbers)), strict=True)]
 
 
-@pytest.mark.parametrize("max_in_one_task", [0, 100])
 @pytest.mark.parametrize("numbers", [[], [4], [1, 2], [1, 1, 1, 9], [5, 1, 3, 3, 8, 8], [-2, 7, 7, 1, 0]])
-def test_median_is_exact_on_either_path(spark, many_partitions, numbers, max_in_one_task):
+def test_median_is_exact(spark, many_partitions, numbers):
     rows = frame(spark, "n int", [(n,) for n in [*numbers, None]])
-    assert ordering.exact_median(rows, F.col("n"), max_in_one_task) == (statistics.median(numbers) if numbers else None)
+    assert ordering.exact_median(rows, F.col("n")) == (statistics.median(numbers) if numbers else None)
 
 
 @pytest.mark.parametrize("top_level", [2, 16])

@@ -13,7 +13,7 @@ from watchfloor.sources.workspace import materialize
 
 FEATURES = ("error_share", "post_share", "path_variety")
 GRID_STEPS = 24
-MAX_PASSES = 100
+SEEDING_PASSES = 100
 
 Point = tuple[float, ...]
 
@@ -59,7 +59,7 @@ def cluster_clients(
     points = materialize(behaviour)
     centres = _seeds(points, features, count)
     clusters = _clusters_around(points, features, centres)
-    for _ in range(MAX_PASSES):
+    while True:
         divisible = [cluster for cluster in clusters if cluster.varied]
         if not divisible:
             break
@@ -91,7 +91,7 @@ def _seeds(points: DataFrame, features: Sequence[str], count: int) -> list[Point
     centres = cells[[weights.argmax()]]
     while len(centres) < min(count, len(cells)):
         centres = np.vstack([centres, cells[distances(centres).min(axis=1).argmax()]])
-    for _ in range(MAX_PASSES):
+    for _ in range(SEEDING_PASSES):
         nearest = distances(centres).argmin(axis=1)
         centres = np.array([np.average(cells, 0, weights * (nearest == index)) for index in np.unique(nearest)])
     return [tuple(centre) for centre in centres.tolist()]

@@ -4,9 +4,7 @@ Progress is stored in the shared folder, so plans stay short and a lost executor
 edges are never collected. They are salted, or joined to a stored table, where adaptive execution can split them.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import record, total
@@ -70,25 +68,44 @@ def _forms_stars(links: DataFrame) -> bool:
 def earliest_arrivals(hops: DataFrame, origins: DataFrame) -> DataFrame:
     """Follow timed hops, each strictly later than the one before, from origins that no hop leads to.
 
-    Returns each ``node`` reached, with ``first_reached`` and ``fewest_hops``. Pass k finds the earliest arrival within
-    k hops, and only nodes whose arrival improved are expanded again.
+    Returns each ``node`` reached, with ``first_reached`` and ``fewest_hops``. A node keeps each arrival that no other
+    beats in both time and hops, and only new arrivals are followed further. Besides single hops they take shortcuts of
+    2, 4, 8, ... hops, so a long trail needs a logarithmic number of passes.
     """
+    single = hops.selectExpr("source", "event_time AS departs", "target", "event_time AS ends", "1 AS length")
+    trails = _with_shortcuts(single)
     first_hops = hops.join(materialize(origins.toDF("source")), "source", "left_semi")
-    reached = first_hops.groupBy(F.col("target").alias("node")).agg(F.min("event_time").alias("first_reached"))
-    reached = reached.withColumns({"fewest_hops": F.lit(1), "improved": F.lit(True)})
-    for length in count(2):
-        reached, improved = materialize_measuring(reached, F.count_if("improved"))
-        if not improved:
-            break
-        onward = hops.join(reached.where("improved"), F.expr("source = node AND event_time > first_reached"))
-        offers = onward.selectExpr("target AS node", "event_time AS first_reached", f"{length} AS fewest_hops")
+    reached = first_hops.groupBy(F.col("target").alias("node")).agg(F.min("event_time").alias("arrival"))
+    reached = reached.withColumns({"hops": F.lit(1), "new": F.lit(True)})
+    with_fewer_hops = Window.partitionBy("node").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        reached, new = materialize_measuring(reached, F.count_if("new"))
+        if not new:
+            best = F.min("arrival").alias("first_reached"), F.min("hops").alias("fewest_hops")
+            return reached.groupBy("node").agg(*best)
+        onward = trails.join(reached.where("new"), F.expr("source = node AND departs > arrival"))
+        offers = onward.selectExpr("target AS node", "ends AS arrival", "hops + length AS hops")
         reached = (
-            union_all([reached.withColumn("known", F.col("first_reached")), offers])
-            .groupBy("node")
-            .agg(*(F.min(name).alias(name) for name in ("first_reached", "fewest_hops", "known")))
-            .selectExpr("node", "first_reached", "fewest_hops", "NOT known <=> first_reached AS improved")
+            union_all([reached.withColumn("known", F.col("arrival")), offers])
+            .groupBy("node", "hops")
+            .agg(*(F.min(name).alias(name) for name in ("arrival", "known")))
+            .withColumn("beaten", F.col("arrival") >= F.min("arrival").over(with_fewer_hops))
+            .where("beaten IS NOT TRUE")
+            .selectExpr("node", "arrival", "hops", "NOT known <=> arrival AS new")
         )
-    return reached.drop("improved")
+
+
+def _with_shortcuts(trails: DataFrame) -> DataFrame:
+    """Add the trails of 2, 4, 8, ... hops along each node's earliest incoming hop: one per node and length at most."""
+    earliest = trails.groupBy("target").agg(F.min(F.struct("ends", "source", "departs", "length")).alias("trail"))
+    levels, level = [trails], materialize(earliest.select("target", "trail.*"))
+    while True:
+        joined = level.alias("a").join(level.alias("b"), F.expr("a.target = b.source AND a.ends < b.departs"))
+        doubled = joined.selectExpr("a.source", "a.departs", "b.target", "b.ends", "a.length + b.length AS length")
+        level, size = materialize_counting(doubled)
+        if not size:
+            return union_all(levels)
+        levels.append(level)
 
 
 def personalized_rank(
@@ -126,9 +143,7 @@ def _routes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 def _in_lanes(routes: DataFrame, routes_per_lane: int) -> DataFrame:
     """Store the routes with a hub's dealt into several lanes, each knowing how many ``lanes`` its target has."""
-    routes, size = materialize_counting(routes)
-    if size <= routes_per_lane:
-        return routes.withColumns({"lane": F.lit(0), "lanes": F.lit(1)})
+    routes = materialize(routes)
     sizes = routes.groupBy("node").agg(F.ceil(F.count("*") / routes_per_lane).cast("int").alias("lanes"))
     hubs = materialize(sizes.where("lanes > 1"))
     lane = F.pmod(F.hash("target"), or_default("lanes", 1))

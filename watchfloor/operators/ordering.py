@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from watchfloor.sources.workspace import materialize, materialize_measuring
 
-MAX_VALUES_IN_ONE_TASK = 500_000
-
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
@@ -34,13 +32,12 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
     return ranged.withColumns(totals).drop("range_id", "row_in_range")
 
 
-def exact_median(rows: DataFrame, value: Column, max_in_one_task: int = MAX_VALUES_IN_ONE_TASK) -> float | None:
+def exact_median(rows: DataFrame, value: Column) -> float | None:
     """The median of the non-null values: the mean of the middle two if their number is even, None if there are none."""
     counts = rows.groupBy(value.alias("value")).count().where(F.col("value").isNotNull())
-    counts, (distinct, size) = materialize_measuring(counts, F.array(F.count("*"), F.sum("count")))
-    if distinct <= max_in_one_task:
-        return counts.agg(F.percentile("value", 0.5, F.col("count"))).first()[0]
-
+    counts, size = materialize_measuring(counts, F.sum("count"))
+    if not size:
+        return None
     ranked = with_running_totals(counts, ["value"], {"through": F.col("count")})
     holds_middle = (ranked.through >= (size + 1) // 2) & (ranked.through - F.col("count") <= size // 2)
     return ranked.where(holds_middle).agg(F.avg("value")).first()[0]

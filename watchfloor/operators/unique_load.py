@@ -6,8 +6,8 @@ row's fate can hang on a chain of earlier rows, and neither an anti-join nor "fi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,9 @@ from watchfloor.operators.ordering import with_position
 from watchfloor.operators.rows import union_all, with_group_value
 from watchfloor.sources.workspace import materialize, materialize_counting
 
-PASSES_BETWEEN_UNTANGLING = 6
-MAX_TANGLE_ROWS = 200_000
+ROWS_PER_TURN = 500_000
+
+_PLAIN_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -46,28 +47,26 @@ def insert_if_absent(incoming: DataFrame, path: str, schema: str, unique: Sequen
 
 
 def admit_rows(
-    existing: DataFrame, incoming: DataFrame, unique: Sequence[str], order: str, max_tangle: int = MAX_TANGLE_ROWS
+    existing: DataFrame, incoming: DataFrame, unique: Sequence[str], order: str, turn: int = ROWS_PER_TURN
 ) -> DataFrame:
     """The values of the unique ``order`` column of those incoming rows that are inserted. Null clashes with nothing.
 
-    Each pass admits the rows that come first for all their values and drops the rows that those block. That settles
-    a value shared by millions at once, but a chain only two rows at a time. So every few passes the rest is split into
-    groups that share no value, and each small group is played through in a task of its own.
+    The first passes admit the rows that come first for all their values and drop the rows that those block. That
+    settles a value shared by millions at once, but a chain only two rows at a time. So the rest is split into tangles
+    that share no value, and each pass then settles the earliest ``turn`` rows of every tangle, whatever its size.
     """
     keyed = incoming.select(F.col(order).alias("row"), *unique)
     has_value = F.greatest(F.lit(False), *map(F.isnotnull, unique))
     admitted = [keyed.where(~has_value).select("row")]
-    pending = _without_clashes(keyed.where(has_value), existing, unique)
-    for passes in count(1):
-        pending, size = materialize_counting(pending)
-        if not size:
-            break
-        if passes % PASSES_BETWEEN_UNTANGLING:
+    pending, size = materialize_counting(_without_clashes(keyed.where(has_value), existing, unique))
+    while size:
+        if len(admitted) <= _PLAIN_PASSES:
             winners = materialize(_unopposed(pending, unique))
         else:
-            winners = materialize(_play_small_tangles(pending, unique, max_tangle))
+            pending = pending if "tangle" in pending.columns else materialize(_with_tangles(pending, unique))
+            winners = materialize(_play_turn(pending, unique, turn))
         admitted.append(winners.select("row"))
-        pending = _without_clashes(pending, winners, unique)
+        pending, size = materialize_counting(_without_clashes(pending, winners, unique))
     return union_all(admitted).toDF(order)
 
 
@@ -92,22 +91,34 @@ def _unopposed(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
     return wins.where(F.col("count") == values_held).drop("count")
 
 
-def _play_small_tangles(rows: DataFrame, unique: Sequence[str], max_rows: int) -> DataFrame:
-    """The rows inserted from each connected group of clashing rows that is small enough for one task."""
+def _with_tangles(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """Add each row's ``tangle``: the earliest row that a chain of clashes connects it to."""
     claims = _claims(rows, unique).selectExpr("struct(field, value) AS claim", "claimant.row AS source")
     clashes = with_group_value(claims, "target", F.min, F.col("source"), key="claim", spread_by=["source"])
     tangles = connected_components(materialize(undirected(clashes))).toDF("row", "tangle")
-    sized = with_group_value(tangles, "size", F.sum, F.lit(1), key="tangle", spread_by=["row"])
+    return rows.join(tangles, "row", "left").withColumn("tangle", F.coalesce("tangle", "row"))
+
+
+def _play_turn(rows: DataFrame, unique: Sequence[str], turn: int) -> DataFrame:
+    """The rows that are inserted among the earliest of each tangle, whose fate no later row can change.
+
+    Who wins a tangle of any shape cannot be found in parallel, so these rows are played through in order.
+    """
     names = list(unique)
 
     def play(tangle):
-        ordered, taken, inserted = tangle.sort_by("row"), set(), []
-        for row in ordered.select(names).to_pylist():
-            values = {(name, value) for name, value in row.items() if value is not None}
-            inserted.append(taken.isdisjoint(values))
+        ordered = tangle.sort_by("row")
+        # Values are numbered from 0 per column, and a null gets a number that no other row has.
+        coded = (ordered[name].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() for name in names)
+        own, taken, inserted = len(ordered) + np.arange(len(ordered)), set(), []
+        claims = [np.where(codes < 0, own, codes) * len(names) + column for column, codes in enumerate(coded)]
+        for claimed in np.transpose(claims).tolist():
+            inserted.append(taken.isdisjoint(claimed))
             if inserted[-1]:
-                taken |= values
+                taken.update(claimed)
         return ordered.filter(inserted)
 
-    members = rows.join(sized.where(F.col("size") <= max_rows).drop("size"), "row")
-    return members.groupBy("tangle").applyInArrow(play, members.schema).drop("tangle")
+    placed = with_position(rows, ["tangle", "row"])
+    placed = with_group_value(placed, "first", F.min, F.col("position"), key="tangle", spread_by=["row"])
+    earliest = placed.where(F.col("position") - F.col("first") < turn).select(rows.columns)
+    return earliest.groupBy("tangle").applyInArrow(play, earliest.schema)
