@@ -1,63 +1,87 @@
 """Scoring requests by how few clients send anything like them.
 
-A request is described by four traits: the site section and the shape of its path, and the product and the shape of its
-user agent. A trait's rarity is measured in bits, as -log2 of the share of clients that have shown it. Counting clients
-rather than requests means that a scanner cannot make itself look ordinary by sending more.
-"""
+A path shows its site section, its shape, its extension, its words and the names of its parameters; a user agent shows
+its product and its shape. A trait's rarity is measured in bits, as -log2 of the share of clients that have shown it.
+Counting clients rather than requests means that a scanner cannot make itself look ordinary by sending more.
 
-from functools import reduce
+Words are judged within their *context*, the section and shape of their path, by how many clients have asked for a word
+at least as rare there. A new product name is therefore ordinary, and a new name among a handful of assets is not.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import record
+from watchfloor.functions.logic import record, total
 from watchfloor.functions.text import or_default
+from watchfloor.operators.rows import union_all
 from watchfloor.sources.workspace import materialize
 
-# Trait values are hashed into this many buckets each, which bounds the model at about a million small rows.
-BUCKETS = 1 << 18
-TRAITS = ("path_section", "path_shape", "agent_product", "agent_shape")
+_TRAIT = ["trait", "context", "value"]
 _EVERYONE = "everyone"
 
 
-def _trait_buckets() -> dict[str, Column]:
-    path, agent = or_default("path"), or_default("ua")
-    values = (
-        F.regexp_extract(path, r"\A/*+[^/?]*+", 0),
-        F.regexp_replace(path, r"[\p{L}\p{N}]++", "a"),
-        F.regexp_extract(agent, r"\A[^/ ]*+", 0),
-        F.regexp_replace(agent, "[0-9]++", "0"),
-    )
-    return {name: F.pmod(F.hash(value), F.lit(BUCKETS)) for name, value in zip(TRAITS, values, strict=True)}
+def _trait(name: str, context: Column | str, value: Column | str = "") -> Column:
+    return record(trait=name, context=F.xxhash64(F.lit(context)), value=F.xxhash64(F.lit(value)))
+
+
+def _path_traits(path: Column) -> Column:
+    def of_page(page: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(page.place), F.lit(r"\p{L}++"), 0)
+        parameters = F.regexp_extract_all(path, F.lit(r"[?&]([^?&=]*+)"))
+        return F.concat(
+            F.array(_trait("path_section", page.section), _trait("path_shape", page.shape)),
+            F.array(_trait("path_extension", F.regexp_extract(page.place, r"\.[^./]*+\z", 0))),
+            F.transform(F.array_distinct(words), lambda word: _trait("path_name", page.kind, word)),
+            F.transform(F.array_distinct(parameters), lambda name: _trait("path_parameter", name)),
+        )
+
+    section, shape = F.regexp_extract(path, r"\A/*+[^/?]*+", 0), F.regexp_replace(path, r"[\p{L}\p{N}]++", "a")
+    page = record(place=F.substring_index(path, "?", 1), section=section, shape=shape, kind=F.xxhash64(section, shape))
+    return F.transform(F.array(page), of_page)[0]
+
+
+def _agent_traits(agent: Column) -> Column:
+    product, shape = F.regexp_extract(agent, r"\A[^/ ]*+", 0), F.regexp_replace(agent, "[0-9]++", "0")
+    return F.array(_trait("agent_product", product), _trait("agent_shape", shape))
+
+
+_DESCRIBED = {"path": _path_traits, "ua": _agent_traits}
 
 
 def learn_rarity(requests: DataFrame) -> DataFrame:
-    """The number of ``clients`` per ``trait`` and ``bucket``, and one more row with the number of all clients."""
-    buckets = {**_trait_buckets(), _EVERYONE: 0}
-    traits = F.inline(F.array(*(record(trait=name, bucket=bucket) for name, bucket in buckets.items())))
-    shown = requests.select("ip", traits)
-    return materialize(shown.groupBy("trait", "bucket").agg(F.count_distinct("ip").alias("clients")))
+    """The number of ``clients`` behind each hashed trait, and one more row with the number of all clients."""
+    shown = [requests.select("ip", F.inline(F.array(_trait(_EVERYONE, ""))))]
+    for column, traits in _DESCRIBED.items():
+        texts = requests.select("ip", or_default(column).alias("text")).distinct()
+        shown.append(texts.select("ip", F.inline(traits(F.col("text")))))
+    shown = materialize(union_all(shown).dropna(subset="ip").distinct())
+    values = materialize(shown.groupBy(_TRAIT).count())
+
+    rarest_of_client = shown.join(values, _TRAIT).groupBy("trait", "context", "ip").agg(F.min("count").alias("count"))
+    level = ["trait", "context", "count"]
+    levels = union_all([rarest_of_client, values]).groupBy(level).agg(F.count("ip").alias("clients"))
+    as_rare = Window.partitionBy("trait", "context").orderBy("count")
+    at_most = levels.withColumn("clients", F.sum("clients").over(as_rare))
+    return materialize(values.join(materialize(at_most), level).drop("count"))
 
 
 def score_requests(requests: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Add ``path_score`` and ``agent_score``, each the bits of its rarer trait, their sum, and the ``rarest_trait``.
+    """Add ``path_score`` and ``agent_score``, each the bits of its rarest trait, their sum, and the ``rarest_trait``.
 
-    The model's size is fixed by its buckets, so it is broadcast and the requests are never shuffled.
+    Each distinct text is scored once. The scores are stored, so adaptive execution splits the join on a frequent one.
     """
-
-    def with_clients(rows: DataFrame, trait: str) -> DataFrame:
-        counts = rarity.where(F.col("trait") == trait).select("bucket", "clients").toDF(f"{trait}_bucket", trait)
-        return rows.join(F.broadcast(counts), f"{trait}_bucket", "left")
-
-    everyone = or_default(rarity.where(F.col("trait") == _EVERYONE).select("clients").scalar(), 0)
-    bucketed = requests.withColumns({f"{name}_bucket": bucket for name, bucket in _trait_buckets().items()})
-    counted = reduce(with_clients, TRAITS, bucketed).withColumn(_EVERYONE, everyone)
-    bits = counted.withColumns({name: F.log2((F.col(_EVERYONE) + 1) / (or_default(name, 0) + 1)) for name in TRAITS})
-    path_score, agent_score = F.greatest("path_section", "path_shape"), F.greatest("agent_product", "agent_shape")
-    return bits.select(
+    everyone = rarity.where(F.col("trait") == _EVERYONE).agg(total("clients")).scalar()
+    finding = record(bits=F.log2((everyone + 1) / (or_default("clients", 0) + 1)), trait=F.col("trait"))
+    scored = requests
+    for column, traits in _DESCRIBED.items():
+        texts = requests.select(or_default(column).alias("text")).distinct()
+        known = texts.select("text", F.inline(traits(F.col("text")))).join(rarity, _TRAIT, "left")
+        rarest = known.withColumn("finding", finding).groupBy("text").agg(F.max("finding").alias(f"of_{column}"))
+        scored = scored.withColumn("text", or_default(column)).join(materialize(rarest), "text")
+    return scored.selectExpr(
         *requests.columns,
-        path_score.alias("path_score"),
-        agent_score.alias("agent_score"),
-        (path_score + agent_score).alias("score"),
-        F.greatest(*(record(bits=F.col(name), trait=name) for name in TRAITS))["trait"].alias("rarest_trait"),
+        "of_path.bits AS path_score",
+        "of_ua.bits AS agent_score",
+        "of_path.bits + of_ua.bits AS score",
+        "greatest(of_path, of_ua).trait AS rarest_trait",
     )

@@ -12,21 +12,26 @@ from pyspark.sql import functions as F
 from watchfloor.functions.logic import look_up
 from watchfloor.functions.sql_text import fingerprint
 from watchfloor.functions.text import WORD
-from watchfloor.operators.rows import with_computed
+from watchfloor.operators.rows import union_all, with_computed
 from watchfloor.settings import DATABASE_RULES, DatabaseRules
 from watchfloor.sources.workspace import materialize
 
 HASHED_FEATURES = 1 << 13
-MAX_LABELS = 1000
+LABELS_PER_REGRESSION = 64
 # A label with fewer examples than this, perhaps a mere typo, weighs less than the others.
 FULL_WEIGHT_EXAMPLES = 30
 
+_VERDICT = "struct<confidence: double, predicted: string>"
+
 
 @dataclass(frozen=True)
 class ScenarioModel:
-    """Multinomial logistic regression on a statement's hashed shape, words, result size and duration."""
+    """Multinomial logistic regression on a statement's hashed shape, words, result size and duration.
+
+    One regression tells a block of labels from each other and from all the rest, so none grows with their number.
+    """
 
-    regression: LogisticRegressionModel
+    regressions: tuple[LogisticRegressionModel, ...]
     labels: tuple[str, ...]
     administrators: tuple[str, ...]
 
@@ -39,26 +44,24 @@ class ScenarioModel:
         """
         labelled = _described(statements.dropna(subset="scenario"), rules.administrators)
         examples = materialize(labelled.groupBy("shape", "facts", "scenario").count())
-        sizes = dict(sorted(examples.groupBy("scenario").agg(F.sum("count")).take(MAX_LABELS + 1)))
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"The history has more than {MAX_LABELS} scenarios, which cannot all be real labels")
-        if not sizes:
-            return None
-        scenario = F.col("scenario")
-        weighted = examples.withColumns(
-            {
-                "label": look_up(scenario, {name: float(number) for number, name in enumerate(sizes)}),
-                "weight": F.col("count") / F.greatest(look_up(scenario, sizes), F.lit(FULL_WEIGHT_EXAMPLES)),
-            }
-        )
+        sizes = materialize(examples.groupBy("scenario").agg(F.sum("count").alias("size")))
+        labels = tuple(sorted(row.scenario for row in sizes.collect()))
+        weight = F.col("count") / F.greatest("size", F.lit(FULL_WEIGHT_EXAMPLES))
+        weighted = _with_features(materialize(examples.join(sizes, "scenario").withColumn("weight", weight)))
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=0.003, standardization=False, maxIter=40, tol=1e-3
         )
-        return cls(learner.fit(_with_features(weighted)), tuple(sizes), rules.administrators)
+
+        def fit(block: Sequence[str]) -> LogisticRegressionModel:
+            numbers = {name: float(number) for number, name in enumerate(block)}
+            return learner.fit(weighted.withColumn("label", look_up(F.col("scenario"), numbers, float(len(block)))))
+
+        return cls(tuple(map(fit, _blocks(labels))), labels, rules.administrators) if labels else None
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder that does not hold one yet."""
-        self.regression.save(f"{folder}/regression")
+        for number, regression in enumerate(self.regressions):
+            regression.save(f"{folder}/regression-{number}")
         lists = {"labels": self.labels, "administrators": self.administrators}
         columns = [F.lit(list(values)).cast("array<string>").alias(name) for name, values in lists.items()]
         spark.range(1, numPartitions=1).select(columns).write.parquet(f"{folder}/vocabulary")
@@ -68,7 +71,8 @@ class ScenarioModel:
         """Read a saved model."""
         schema = "labels array<string>, administrators array<string>"
         labels, administrators = spark.read.schema(schema).parquet(f"{folder}/vocabulary").first()
-        return cls(LogisticRegressionModel.load(f"{folder}/regression"), tuple(labels), tuple(administrators))
+        paths = (f"{folder}/regression-{number}" for number in range(len(_blocks(labels))))
+        return cls(tuple(map(LogisticRegressionModel.load, paths)), tuple(labels), tuple(administrators))
 
     def predict(self, statements: DataFrame, kept: Sequence[str]) -> DataFrame:
         """The distinct ``kept`` columns of the statements, with the ``predicted`` label and the ``confidence`` in it.
@@ -77,12 +81,16 @@ class ScenarioModel:
         """
         kind = ["shape", "facts"]
         described = materialize(_described(statements, self.administrators).select(*kept, *kind).distinct())
-        verdicts = self.regression.transform(_with_features(described.select(kind).distinct())).select(
-            *kind,
-            F.lit(list(self.labels))[F.col("prediction").cast("int")].alias("predicted"),
-            F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
-        )
-        return described.join(materialize(verdicts), kind).drop(*kind)
+        kinds = _with_features(materialize(described.select(kind).distinct()))
+
+        def favourites(regression: LogisticRegressionModel, block: Sequence[str]) -> DataFrame:
+            beliefs = F.slice(vector_to_array("probability"), 1, len(block))
+            named = F.zip_with(beliefs, F.lit(list(block)), lambda belief, label: F.struct(F.round(belief, 4), label))
+            return regression.transform(kinds).select(*kind, F.array_max(named).cast(_VERDICT).alias("verdict"))
+
+        offers = union_all(map(favourites, self.regressions, _blocks(self.labels)))
+        verdicts = materialize(offers.groupBy(kind).agg(F.max("verdict").alias("verdict")))
+        return described.join(verdicts, kind).select(*kept, "verdict.predicted", "verdict.confidence")
 
 
 def recall_per_label(predictions: DataFrame) -> DataFrame:
@@ -94,6 +102,10 @@ def recall_per_label(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(labels: Sequence[str]) -> list[Sequence[str]]:
+    return [labels[start : start + LABELS_PER_REGRESSION] for start in range(0, len(labels), LABELS_PER_REGRESSION)]
+
+
 def _described(statements: DataFrame, administrators: tuple[str, ...]) -> DataFrame:
     """Add each statement's ``shape`` and a few coarse ``facts``. Attacks borrow ordinary accounts, so none is named."""
 
