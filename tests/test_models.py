@@ -111,6 +111,16 @@ def test_predictions_ignore_later_labels_and_cover_empty_rows(spark, tmp_path):
     assert 0.5 <= blank[2] <= labelled[0][2] <= 1
 
 
+def test_more_labels_than_one_regression_takes_are_all_learned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scenarios, "LABELS_PER_REGRESSION", 2)
+    rows = [statement(f"VACUUM {label}", seconds, scenario=label) for label in "abc" for seconds in [0] * 30 + [LATER]]
+    deliver(tmp_path, "sql_audit", rows)
+
+    predictions = audit.sql_scenario_classifier(spark, str(tmp_path))
+
+    assert values(predictions, "scenario", "predicted") == [(label, label) for label in "abc"]
+
+
 def test_a_single_training_label_is_always_predicted(spark, tmp_path):
     deliver(tmp_path, "sql_audit", [statement("COMMIT", scenario="normal"), statement("DROP TABLE t", LATER)])
     assert values(audit.sql_scenario_classifier(spark, str(tmp_path)), "predicted", "confidence") == [("normal", 1.0)]
@@ -160,6 +170,18 @@ def test_an_unlisted_probe_outscores_all_visitors_however_often_it_is_sent(spark
     assert values(probe) == [(pytest.approx(math.log2(65 / 2)), "path_shape", False)]
 
 
+def test_probes_under_an_ordinary_section_outscore_its_usual_paths(spark, tmp_path):
+    usual = ["/assets/app.js", "/assets/site.css", "/assets/app.js?v=1"]
+    probes = ["/assets/shell.php", "/assets/backup.sql", "/assets/shell.js", "/assets/app.js?cmd=1"]
+    visits = [request(ip=f"v{n}", path=path) for n in range(60) for path in (*usual, f"/goods/{'x' * (n + 1)}")]
+    deliver(tmp_path, "web_requests", [*visits, *(request(ip="prober", path=path) for path in probes)])
+
+    scores = dict(values(web.web_request_anomaly_scores(spark, str(tmp_path)), "path", "path_score"))
+
+    assert min(map(scores.pop, probes)) > 4
+    assert max(scores.values()) < 0.1
+
+
 @pytest.mark.parametrize("outsiders", [0, 3])
 def test_risk_matches_twenty_plain_passes(spark, outsiders):
     random = Random(9)
@@ -214,6 +236,14 @@ def test_columns_are_resolved_through_names_aliases_subqueries_and_stars(spark):
         "CREATE TABLE spool AS SELECT mail FROM people; DROP TABLE staff": "people.mail",
         "UPDATE staff SET pay = 1 RETURNING name": "staff.name",
         "UPDATE staff SET pay = 1": "",
+        "UPDATE spool SET v = s.pay FROM staff s WHERE s.name = spool.k": "[staff.name] staff.pay",
+        "UPDATE staff SET pay = (SELECT max(mail) FROM people)": "people.mail",
+        "DELETE FROM spool USING people p WHERE p.mail = spool.k": "[people.mail]",
+        r"SELECT E'it\'s', mail FROM people WHERE id = ''": "people.mail",
+        "SELECT $$'$$, $x$ name $$ $x$, mail FROM people WHERE id IN ($1, '')": "people.mail",
+        "WITH people AS (SELECT 1 AS x) SELECT * FROM people": "",
+        "WITH people AS (SELECT mail FROM people) SELECT * FROM people": "people.mail",
+        "WITH staff (x) AS (SELECT 1) SELECT pay FROM public.staff": "staff.pay",
         "GRANT SELECT ON people TO name": "",
         "SELECT ((mail FROM people": "people.mail",
         f"SELECT pay FROM staff WHERE id IN ({', '.join(map(str, range(20_000)))})": "staff.pay",

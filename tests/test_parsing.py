@@ -88,7 +88,7 @@ def test_clicks_take_their_user_from_the_key_and_round_prices_half_up(spark):
 
 
 def test_prefiltering_on_bytes_keeps_every_spelling_of_a_rule(spark):
-    payloads = [b'{"rule": {"id": "5720"}}', b'{"rule": {"id": 5720}}', rb'{"rule": {"id": "5720"}}', b"{}"]
+    payloads = [b'{"rule": {"id": "5720"}}', b'{"rule": {"id": 5720}}', rb'{"rule": {"id": "572\u0030"}}', b"{}"]
     messages = frame(spark, "siem_messages", [message(payload, topic="wazuh-alerts") for payload in payloads])
 
     assert values(events.normalize_candidates(messages, [("wazuh", ["WAZUH_5720"])]), "rule") == ["WAZUH_5720"] * 3

@@ -46,6 +46,21 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def exact_total(value: Column | str) -> Column:
+    """The sum of whole numbers as a decimal, which no row that a sender forges can make overflow."""
+    return total((F.col(value) if isinstance(value, str) else value).cast("decimal(38,0)"))
+
+
+def saturating_total(value: Column | str) -> Column:
+    """That sum as a bigint; the greatest or least one if it does not fit."""
+    return saturated(exact_total(value))
+
+
+def saturated(number: Column) -> Column:
+    """The bigint nearest to a whole decimal number."""
+    return F.coalesce(number.try_cast("bigint"), F.when(number > 0, 2**63 - 1).when(number < 0, -(2**63)))
+
+
 def sorted_list(value: Column | str) -> Column:
     """A group's non-null values as a sorted array."""
     return F.sort_array(F.collect_list(value))

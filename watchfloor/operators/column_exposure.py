@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import look_up, record, total
+from watchfloor.functions.logic import look_up, record, saturating_total
 from watchfloor.functions.sql_text import mentions
 from watchfloor.functions.text import SPACE, WORD
 from watchfloor.operators.rows import union_all, with_computed
@@ -33,10 +33,13 @@ _NAME = f"[{WORD}]++"
 _DOTTED = f"[{WORD}.]++"
 _AFTER_TABLE = "join|inner|left|right|full|cross|natural|on|using|tablesample"
 _AFTER_FROM = "where|group by|having|window|order by|limit|offset|fetch|for"
+_ESCAPED_STRING = rf"e'(?<![{WORD}]..)(?:[^'\\]++|\\.|'')*+'"
+_DOLLAR_STRING = rf"(?<![{WORD}$])(\$(?![0-9])[{WORD}]*+\$).*?(?:\1|\z)"
+_STRING = f"{_ESCAPED_STRING}|{_DOLLAR_STRING}|'[^']*+'"
 
 # Rewrites of lower-cased text that leave only code. They run on every statement, the rest on distinct ones.
 _TO_CODE = (
-    (r"""(?s)(?=['"/-])(?:'[^']*+'|--[^\n]*+|/\*.*?(?:\*/|\z)|"([^"]*+)")""", " $1 "),
+    (rf"""(?s)(?=['"/$e-])(?:{_STRING}|--[^\n]*+|/\*.*?(?:\*/|\z)|"([^"]*+)")""", " $2 "),
     (rf"[0-9](?<![{WORD}].)[0-9.]*+(?![{WORD}])", "0"),
 )
 # Rewrites that put one blank around each bracket and comma, and none around a dot.
@@ -51,17 +54,26 @@ _TO_SELECT = (
     (rf"\bcopy ({_DOTTED}) \(([^()]*+)\) to\b", "select $2 from $1 where"),
     (rf"\bcopy ({_DOTTED}) to\b", "select * from $1 where"),
     (r"(\A ?|[(;] )table ", "$1select * from "),
-    (rf"\b(?:update|delete from|insert into) ({_DOTTED})([^;]*?) returning ([^;]*+)", "select $3 from $1 ; $2"),
     (r"\bexists \( select \*", "( select 0"),
     (r"\b(extract|substring|trim|overlay) \(([^()]*?)\bfrom\b", "$1 ($2,"),
     (r"\bdistinct from\b", "="),
     (" +", " "),
 )
-_SUBQUERY = r"\(( (?:select|with) [^()]*+)\)"
-_OTHER_BRACKETS = r"\((?! (?:select|with) )([^()]*+)\)"
+# The same for statements that change a table, once their subqueries are lifted out. What an UPDATE copies from other
+# tables counts as selected.
+_CHANGED = rf"(?:only )?({_DOTTED}(?: (?:as )?(?!(?:set|using|where|values|select|returning)\b){_NAME})?)"
+_CHANGES_TO_SELECT = (
+    (rf"\b(update|delete from|insert into) {_CHANGED}([^;]*?) returning ([^;]*+)", "select $4 from $2 ; $1 $2$3"),
+    (rf"\bupdate {_CHANGED} set {_NAME}([^;]*?) from ", "select 0$2 from "),
+    (rf"\bdelete from {_CHANGED} using ", "select 0 from "),
+)
+_CTE = rf"(?:\bwith(?: recursive)?|,) ({_NAME})(?: \[[^\]]*+\])? as (?:(?:not )?materialized )?subquery"
+_STATEMENT = " (?:select|with|update|delete|insert) "
+_SUBQUERY = rf"\(({_STATEMENT}[^()]*+)\)"
+_OTHER_BRACKETS = rf"\((?!{_STATEMENT})([^()]*+)\)"
 # A bracketed SELECT in these places is a result of the statement, not an input to another query.
 _SUBQUERY_AS_RESULT = r"(?:\A|;|\b(?:copy|union|intersect|except|all|(?:table|view|into) [^ ]+(?: as)?))[ \[]*subquery"
-_SOURCE = rf"(?:\A|\bjoin |, )[\[ ]*+(?:only )?(?:{_NAME}\.)*+({_NAME})(?: (?:as )?(?!(?:{_AFTER_TABLE})\b)({_NAME}))?"
+_SOURCE = rf"(?:\A|\bjoin |, )[\[ ]*+(?:only )?({_DOTTED})(?: (?:as )?(?!(?:{_AFTER_TABLE})\b)({_NAME}))?"
 _COLUMN_USE = (
     rf"(?<![{WORD}.:])(?<! as )(?:({_NAME})\.)*+"
     rf"({_NAME}(?! \[)|(?<=\.)\*|(?<=select |distinct |all |, |\] )\*(?= ,| ?\z))"
@@ -129,14 +141,14 @@ def column_exposure(features: DataFrame, catalog: Catalog = SENSITIVE_COLUMNS) -
         .groupBy("user_db", statement_code(F.col("query_text")).alias("code"), "table_names")
         .agg(
             F.count("*").alias("statements"),
-            F.sum("rows_returned").alias("rows_returned"),
+            saturating_total("rows_returned").alias("rows_returned"),
             F.min("event_time").alias("first_read"),
             F.max("event_time").alias("last_read"),
         )
     )
 
     def sum_if(condition: str, amount: str = "statements") -> Column:
-        return total(F.when(F.expr(condition), F.col(amount)))
+        return saturating_total(F.when(F.expr(condition), F.col(amount)))
 
     reads = kinds.join(materialize(resolve_columns(kinds.select("code").distinct(), catalog)), "code")
     return reads.groupBy("user_db", "table_name", "column_name").agg(
@@ -173,21 +185,22 @@ def _select_blocks(code: Column) -> Column:
         had_brackets = state["rest"].rlike(r"\([^()]*+\)")
         return F.when(state["going"], record(rest=rest, lifted=lifted, going=had_brackets)).otherwise(state)
 
-    def blocks_in(text: Column, nested: Column) -> Column:
-        parts = F.regexp_replace(text, r"\b(union|intersect|except)\b", ";")
+    def blocks_in(text: Column, nested: Column, hidden: Column) -> Column:
+        parts = _rewritten(text, [*_CHANGES_TO_SELECT, (r"\b(union|intersect|except)\b", ";")])
         selects = F.regexp_extract_all(parts, F.lit(r"\bselect [^;]*+"), 0)
-        return F.transform(selects, lambda block: _clauses(block, nested))
+        return F.transform(selects, lambda block: _clauses(block, nested, hidden))
 
     def cut(state: Column) -> Column:
-        lifted = blocks_in(F.array_join(state["lifted"], ";"), ~state["rest"].rlike(_SUBQUERY_AS_RESULT))
-        return F.concat(lifted, blocks_in(state["rest"], F.lit(False)))
+        main, nothing = state["rest"], F.array().cast("array<string>")
+        lifted = blocks_in(F.array_join(state["lifted"], ";"), ~main.rlike(_SUBQUERY_AS_RESULT), nothing)
+        return F.concat(lifted, blocks_in(main, F.lit(False), F.regexp_extract_all(main, F.lit(_CTE), 1)))
 
     start = record(rest=_rewritten(code, _TO_TOKENS + _TO_SELECT), lifted=F.array().cast("array<string>"), going=True)
     return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(code, F.lit(r"\("))), start, lift, cut)
 
 
-def _clauses(block: Column, nested: Column) -> Column:
-    """A block's ``sources`` (table and alias) and the ``names`` used in it."""
+def _clauses(block: Column, nested: Column, hidden: Column) -> Column:
+    """A block's ``sources`` (table and alias) and the ``names`` used in it. WITH may have ``hidden`` some tables."""
     select_list = F.substring_index(block, " from ", 1)
     after_list = F.substr(block, F.length(select_list) + 1)
     from_clause = F.regexp_extract(after_list, rf"\A from (.*?)(?: (?:{_AFTER_FROM})\b|\z)", 1)
@@ -198,8 +211,10 @@ def _clauses(block: Column, nested: Column) -> Column:
     def names(text: Column, selected: bool) -> Column:
         return pairs(text, _COLUMN_USE, lambda owner, name: record(qualifier=owner, name=name, selected=selected))
 
-    def source(table: Column, alias: Column) -> Column:
-        return record(table=table, alias=F.when(alias == "", table).otherwise(alias))
+    def source(name: Column, alias: Column) -> Column:
+        table = F.substring_index(name, ".", -1)
+        visible = F.when(~F.array_contains(hidden, name), table)
+        return record(table=visible, alias=F.when(alias == "", table).otherwise(alias))
 
     return record(
         nested=nested,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import total
+from watchfloor.functions.logic import saturating_total, total
 from watchfloor.functions.times import MICROS, MINUTE, period_number, period_start, ticks_seeing, utc_date
 from watchfloor.operators.coverage import range_coverage
 from watchfloor.operators.db_rules import HIGH_QUERY_VOLUME, HIGH_ROWS_RETURNED, activity_tests
@@ -61,7 +61,7 @@ def slow_exfiltration(
         .withColumn("tick", ticks_seeing("window_start", minutes))
         .groupBy("tick", "user_db")
         .agg(
-            F.sum("rows_returned").alias("rows_returned"),
+            saturating_total("rows_returned").alias("rows_returned"),
             F.sum("statements").alias("statements"),
             F.max("rows_returned").alias("peak_window_rows"),
         )
@@ -77,7 +77,7 @@ def new_addresses(statements: DataFrame) -> DataFrame:
         .agg(
             F.min("event_time").alias("first_seen"),
             F.count("*").alias("statements"),
-            F.sum("rows_returned").alias("rows_returned"),
+            saturating_total("rows_returned").alias("rows_returned"),
         )
     )
     first_day = F.min(F.struct("first_seen", "statements", "rows_returned")).alias("day")

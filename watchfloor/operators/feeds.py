@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import record, total
+from watchfloor.functions.logic import record, saturating_total, total
 from watchfloor.functions.text import or_default
 from watchfloor.functions.times import HOUR, MICROS, MINUTE, period_start
 from watchfloor.operators.requests import is_http_error
@@ -127,7 +127,7 @@ def address_profiles(web_rows: DataFrame, statements: DataFrame, host_alerts: Da
         total(in_feed("web", "amount")).alias("http_errors"),
         total(in_feed("db", "rows")).alias("statements"),
         F.count(in_feed("db", "target")).alias("db_accounts"),
-        total(in_feed("db", "amount")).alias("rows_returned"),
+        saturating_total(in_feed("db", "amount")).alias("rows_returned"),
         total(in_feed("host", "rows")).alias("host_alert_count"),
         F.count(in_feed("host", "target")).alias("hosts"),
         sum(F.max((F.col("feed") == name).cast("int")) for name in sightings).alias("feeds"),

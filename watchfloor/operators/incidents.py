@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import look_up, total
+from watchfloor.functions.logic import look_up, saturating_total, total
 from watchfloor.functions.text import blank_to_null
 from watchfloor.functions.times import MINUTE, period_number, period_start
 from watchfloor.operators import db_rules
@@ -96,7 +96,7 @@ def retro_hunt(firings: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             F.count_if(served).alias("served"),
-            F.sum(F.when(served, F.col("bytes"))).alias("served_bytes"),
+            saturating_total(F.when(served, F.col("bytes"))).alias("served_bytes"),
             F.min("event_time").alias("first_request"),
         )
     )
@@ -104,7 +104,7 @@ def retro_hunt(firings: DataFrame, requests: DataFrame) -> DataFrame:
         suspects.join(minutes, "ip", "left")
         .groupBy("ip", "first_incident")
         .agg(
-            *(total(name).alias(name) for name in ("requests", "served", "served_bytes")),
+            *(saturating_total(name).alias(name) for name in ("requests", "served", "served_bytes")),
             total(F.when(F.col("minute") < F.col("first_incident"), F.col("requests"))).alias("earlier_requests"),
             F.min("first_request").alias("first_request"),
         )

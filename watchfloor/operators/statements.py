@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions import sql_text
+from watchfloor.functions.logic import saturating_total
 from watchfloor.functions.text import or_default
 from watchfloor.functions.times import iso_time, or_arrival, period_start
 from watchfloor.operators.rows import with_computed
@@ -40,7 +41,7 @@ def statement_features(audit: DataFrame, rules: DatabaseRules = DATABASE_RULES)
 def account_volumes(statements: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The ``statements`` and ``rows_returned`` per window of event time and account."""
     return statements.groupBy(period_start("event_time", window_seconds).alias("window_start"), "user_db").agg(
-        F.count("*").alias("statements"), F.sum("rows_returned").alias("rows_returned")
+        F.count("*").alias("statements"), saturating_total("rows_returned").alias("rows_returned")
     )
 
 
@@ -49,7 +50,7 @@ def fingerprint_stats(statements: DataFrame) -> DataFrame:
     return statements.groupBy(sql_text.fingerprint(F.lower("query_text")).alias("fingerprint")).agg(
         F.count("*").alias("statements"),
         F.count_distinct("user_db").alias("accounts"),
-        F.sum("rows_returned").alias("rows_returned"),
+        saturating_total("rows_returned").alias("rows_returned"),
         F.max("duration_ms").alias("max_duration_ms"),
         F.min("event_time").alias("first_seen"),
     )
