@@ -2,22 +2,20 @@
 
 Each notification depends on the one before it, so a group's events seem to need a single sequential pass. To spread a
 noisy group over many tasks, time is cut into chunks. Each chunk works out, for every event at which it could be
-entered, where its last notification would fall. Only those few *routes* are walked per group, which tells every chunk
-the pause that it inherits.
+entered, where its last notification would fall. Only those *routes* are walked per group, which tells every chunk the
+pause that it inherits.
 
-Events are counted per instant first, so the arrays built here are bounded by the broker's clock, not by the traffic.
+Chunks are handled by running window aggregates over one sort, and routes are streamed, so nothing is collected.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import sorted_list
 from watchfloor.functions.times import MICROS
-from watchfloor.operators.rows import with_computed
 
-PAUSES_PER_CHUNK = 12
+PAUSES_PER_CHUNK = 8
 
 
 def notifications(instants: DataFrame, group: Sequence[str], pause_seconds: int) -> DataFrame:
@@ -30,50 +28,44 @@ def notifications(instants: DataFrame, group: Sequence[str], pause_seconds: int)
     at = F.unix_micros("received_at")
     chunked = instants.select(*group, at.alias("at"), F.floor(at / (pause * PAUSES_PER_CHUNK)).alias("chunk"), "events")
 
-    # The inherited notification joins its chunk as an instant without events, and so leads that chunk's walk.
-    primed = chunked.unionByName(_inherited(chunked, group, pause).withColumn("events", F.lit(0)))
-    chunks = primed.groupBy(*group, "chunk").agg(sorted_list(F.struct("at", "events")).alias("instants"))
-
-    def pause_from(start: Column) -> Column:
-        held = F.filter("instants", lambda instant: instant["at"].between(start, start + pause - 1))
-        events = F.aggregate(held["events"], F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
-        return F.struct(F.timestamp_micros(start).alias("notified_at"), events.alias("events"))
-
-    pauses = chunks.select(*group, F.inline(F.transform(_walk(F.col("instants"), "at", "at", pause), pause_from)))
-    return pauses.groupBy(*group, "notified_at").agg(F.sum("events").alias("events"))
-
-
-def _walk(steps: Column, entry: str, exit_: str, pause: int) -> Column:
-    """Take each sorted step whose entry is clear of the last taken step's pause, and list the exits taken."""
-
-    def take(exits: Column, step: Column) -> Column:
-        paused = step[entry] < F.try_element_at(exits, F.lit(-1)) + pause
-        return F.when(paused, exits).otherwise(F.concat(exits, F.array(step[exit_])))
-
-    return F.aggregate(steps, F.array().cast("array<bigint>"), take)
+    # The inherited notification joins its chunk as an instant without events, and so starts the first pause there.
+    inherited = _taken(_routes(chunked, group, pause), group, pause)
+    primed = chunked.unionByName(inherited.selectExpr(*group, "exit AS at", "chunk + 1 AS chunk", "0 AS events"))
+    so_far = Window.partitionBy(*group, "chunk").orderBy("at")
+    paused = primed.withColumn("start", F.min("at").over(so_far))
+    for _ in range(PAUSES_PER_CHUNK):
+        next_start = F.min(F.when(F.col("at") >= F.col("start") + pause, F.col("at"))).over(so_far)
+        paused = paused.withColumn("start", F.coalesce(next_start, "start"))
+    return paused.groupBy(*group, F.timestamp_micros("start").alias("notified_at")).agg(F.sum("events").alias("events"))
+
+
+def _routes(chunked: DataFrame, group: Sequence[str], pause: int) -> DataFrame:
+    """The instants at which a chunk can be entered, each ``entry`` with the last notification there, its ``exit``."""
+    in_chunk = Window.partitionBy(*group, "chunk")
+    backwards = in_chunk.orderBy(F.desc("at"))
+    after_pause = backwards.rangeBetween(Window.unboundedPreceding, -pause)
+    # An inherited pause ends before the pause of the chunk's first instant would, which limits the possible entries.
+    out_of_reach = F.lead("at").over(backwards) >= F.min("at").over(in_chunk) + pause
+    walked = chunked.withColumns({"exit": F.col("at"), "out_of_reach": out_of_reach})
+    for _ in range(PAUSES_PER_CHUNK - 1):
+        walked = walked.withColumn("exit", F.coalesce(F.last("exit").over(after_pause), "at"))
+    # Neighbouring entries mostly lead to the same exit, and the last of them can stand for all.
+    entries = walked.where("out_of_reach IS NOT TRUE").withColumn("next_exit", F.lag("exit").over(backwards))
+    return entries.where("NOT exit <=> next_exit").selectExpr(*group, "chunk", "at AS entry", "exit")
 
 
-def _inherited(chunked: DataFrame, group: Sequence[str], pause: int) -> DataFrame:
-    """The last notification of each chunk, addressed to the next ``chunk``."""
-    in_chunk = Window.partitionBy(*group, "chunk").orderBy("at")
-    up_to_pause_end = in_chunk.rangeBetween(Window.unboundedPreceding, pause - 1)
-    linked = chunked.withColumn("next", F.count("*").over(up_to_pause_end).cast("int"))
-    chunks = linked.groupBy(*group, "chunk").agg(sorted_list(F.struct("at", "next")).alias("instants"))
+def _taken(routes: DataFrame, group: Sequence[str], pause: int) -> DataFrame:
+    """The routes whose entry is clear of the pause that the group's last taken route left running."""
+    fields = ["entry", "exit", *group]
 
-    def route(entry: Column) -> Column:
-        hops = F.sequence(F.lit(1), F.lit(PAUSES_PER_CHUNK))
-        last = F.aggregate(hops, entry, lambda instant, _: F.coalesce(F.get("instants", instant["next"]), instant))
-        return F.struct(entry["at"].alias("entry"), last["at"].alias("exit"))
+    def walk(batches):
+        current, free_at = None, 0
+        for batch in batches:
+            taken = []
+            for entry, exit_, *own in zip(*(batch[name].to_pylist() for name in fields), strict=True):
+                taken.append(own != current or entry >= free_at)
+                if taken[-1]:
+                    current, free_at = own, exit_ + pause
+            yield batch.filter(taken)
 
-    # An inherited pause ends before the pause of the chunk's first instant would, which limits the possible entries.
-    entries = F.expr("slice(instants, 1, instants[0].next + 1)")
-    # Neighbouring entries mostly lead to the same exit, and the last of them can stand for all.
-    last_of_its_exit = F.expr("filter(routes, (route, index) -> NOT route.exit <=> get(routes, index + 1).exit)")
-    routes = (
-        with_computed(chunks, routes=F.transform(entries, route))
-        .select(*group, F.explode(last_of_its_exit).alias("route"))
-        .groupBy(*group)
-        .agg(sorted_list("route").alias("routes"))
-    )
-    taken = routes.select(*group, F.explode(_walk(F.col("routes"), "entry", "exit", pause)).alias("at"))
-    return taken.withColumn("chunk", F.floor(F.col("at") / (pause * PAUSES_PER_CHUNK)) + 1)
+    return routes.repartition(*group).sortWithinPartitions(*group, "entry").mapInArrow(walk, routes.schema)
