@@ -51,6 +51,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "paiements": [draw.record(n, "statut", ["validé", "validé", "Validé"], "montant") for n in range(230)],
         "contrats": [draw.record(n, "type_contrat", ["auto", "Auto"], "valeur") for n in range(40)],
         "employes": [draw.record(n, "departement", ["Ventes", ""], "salaire") for n in range(200)],
+        "sign_in_alerts": draw.feed([draw.timed(draw.sign_in) for _ in range(500)]),
     }
 
 
@@ -160,6 +161,10 @@ class _Draw(Random):
             offset += size
         return rows
 
+    def sign_in(self, seconds: float) -> dict:
+        data = {"srcip": self.choice(ADDRESSES), "dstuser": self.choice([*USERS, *map(str, range(40))])}
+        return self.host_alert(seconds) | {"rule": {"id": self.choice(["5710"] * 6 + ["90105", "90101"])}, "data": data}
+
     def host_alert(self, seconds: float) -> dict:
         inside = [f"10.0.0.{self.randrange(60)}" for _ in range(2)]
         rule = {

@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from watchfloor.sources.schemas import TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of the SQL, with each table in the folder as a view."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -5,9 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.streaming import DataStreamReader
 
-from tests.made_up import at, frame, values
+from tests.made_up import at, deliver, frame, log_line, values
+from watchfloor.plans.access_logs.jobs import access_log_ingest
 from watchfloor.sources.topics import KafkaTopics, publish, replay_topic
+from watchfloor.streaming.job import StreamJob
 
 TOPICS = KafkaTopics("broker.example:9092", connector="stand_in")
 
@@ -65,3 +68,20 @@ def test_a_subscription_is_a_stream_with_the_columns_of_the_message_table(spark,
 
     assert stream.isStreaming
     assert stream.schema == frame(spark, "siem_messages", []).schema
+
+
+def test_a_subscription_passes_on_its_start_and_its_limit(spark, journal, monkeypatch):
+    given, options = {}, DataStreamReader.options
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **own: given.update(own) or options(reader, **own))
+
+    StreamJob("unused", broker=TOPICS).follow(spark, "a", start="latest", limit=500)
+
+    assert (given["startingOffsets"], given["maxOffsetsPerTrigger"]) == ("latest", 500)
+
+
+def test_logs_are_ingested_to_the_broker(spark, journal, tmp_path):
+    deliver(tmp_path, "access_log", [("a.log", 1, log_line(ip="192.0.2.7"))])
+
+    access_log_ingest(spark, str(tmp_path), topics=TOPICS)
+
+    assert json.loads(journal.read_text()).items() >= {"topic": "web-logs", "key": "192.0.2.7"}.items()

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.made_up import deliver, request
 from watchfloor.plans.catalog import all_jobs
 from watchfloor.sources.tables import follow_table
-from watchfloor.streaming.job import MERGE_SESSIONS_EARLY, StreamJob, wait_for
-from watchfloor.streaming.web import start_sessions
+from watchfloor.streaming.job import MERGE_SESSIONS_EARLY, StreamJob, run_to_end
+from watchfloor.streaming.web import sessions
 
 
 @pytest.fixture
@@ -45,6 +46,25 @@ def test_sequences_are_matched_without_pairing_rows(final_plan, name):
     assert not re.search("Join|Cartesian|Python|SinglePartition", final_plan(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "step"),
+    [
+        ("web_alerts_by_ip", "web_requests.parquet"),
+        ("db_alerts_backfill", "sql_audit.parquet"),
+        ("shop_message_decode", "shop_messages.parquet"),
+        ("access_log_traffic_report", "topics/log-stats"),
+    ],
+)
+def test_a_costly_input_is_scanned_once_in_all(spark, awkward_dir, configure, monkeypatch, capsys, name, step):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+
+    all_jobs()[name](spark, awkward_dir).explain()
+
+    assert capsys.readouterr().out.count(step) == 1
+
+
 def test_top_lists_are_pruned_before_their_shuffle(final_plan):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan("web_top_paths_per_window"))
 
@@ -59,8 +79,8 @@ def test_filters_and_columns_reach_the_scan(final_plan):
 
 def test_sessions_are_merged_before_the_shuffle_and_the_session_is_left_as_it_was(spark, tmp_path, capsys):
     deliver(tmp_path, "web_requests", [request()])
-    [query] = start_sessions(follow_table(spark, str(tmp_path), "web_requests"), StreamJob(str(tmp_path / "job")))
-    wait_for([query])
+    _, query = sessions(StreamJob(str(tmp_path / "job"))).start(follow_table(spark, str(tmp_path), "web_requests"))
+    run_to_end([query])
 
     query.explain()
     assert "MergingSessions" in capsys.readouterr().out.partition("Exchange")[2]

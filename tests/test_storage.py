@@ -15,6 +15,8 @@ from tests import awkward
 from tests.compare import assert_matches_sql
 from tests.made_up import at, deliver, event, frame, log_line, message, request, values
 from watchfloor.operators import records
+from watchfloor.operators.events import store_records
+from watchfloor.operators.incident_table import IncidentTable
 from watchfloor.operators.unique_load import admit_rows
 from watchfloor.plans.access_logs.jobs import access_log_ingest
 from watchfloor.plans.business.jobs import client_bulk_load
@@ -23,7 +25,8 @@ from watchfloor.plans.definitions import definition
 from watchfloor.plans.feeds.jobs import feeds_to_events, feeds_to_incidents
 from watchfloor.plans.shop.jobs import shop_message_decode
 from watchfloor.plans.siem.inputs import read_events
-from watchfloor.sources import schemas, workspace
+from watchfloor.settings import SUSTAINED_ATTACK
+from watchfloor.sources import folders, schemas, workspace
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import read_log_folder
 from watchfloor.sources.topics import FolderTopics
@@ -55,30 +58,74 @@ def test_rerunning_the_whole_chain_doubles_nothing(spark, awkward_dir, tmp_path)
     assert {"msg_offset", "status"} <= json.loads(raw).keys()
 
 
-def test_a_backfill_of_later_days_leaves_earlier_ones_whole(spark, tmp_path):
-    for day in range(2):
+def test_a_backfill_with_a_late_row_leaves_the_earlier_day_whole(spark, tmp_path):
+    for day, seconds in enumerate(([0] * 100, [86398, 86400])):
         data = tmp_path / str(day)
-        deliver(data, "web_requests", [request(86400 * day, status=404)])
+        deliver(data, "web_requests", [request(second, status=404) for second in seconds])
         deliver(data, "sql_audit", [])
         deliver(data, "host_alerts", [])
         stored = feeds_to_events(spark, str(data), str(tmp_path / "out"))
 
-    assert values(stored, "rule") == ["HIGH_4XX_RATE"] * 2 + ["HTTP_404"] * 2
+    assert values(stored.where("source_type = 'web'").groupBy("event_date").count()) == [
+        (date(2025, 3, 1), 101),
+        (date(2025, 3, 2), 1),
+    ]
 
 
-def test_a_write_replaces_only_its_own_days_and_a_scan_opens_only_those_it_needs(spark, tmp_path):
+def test_incidents_follow_the_store_and_only_changed_days_are_correlated(spark, tmp_path):
     store = EventStore(str(tmp_path))
-    store.write(frame(spark, schemas.EVENT, [event("db", "OLD", seconds) for seconds in (-1, 0, 86400)]))
-    store.write(frame(spark, schemas.EVENT, [event("db", "NEW", 5)]))
+    table = IncidentTable(str(tmp_path / "incidents"), store)
+
+    def ticks_after(load: str, *seconds: int) -> list:
+        store.write(frame(spark, schemas.EVENT, [event("wazuh", "WAZUH_550", n, host="h") for n in seconds]), load)
+        table.refresh(spark)
+        return values(spark.read.schema("tick timestamp").parquet(table.path), "tick")
+
+    around_midnight = [at(60 * minute) for minute in range(-1, 4)]
+    assert ticks_after("first", -61) == around_midnight
+    old = tmp_path / "records/outcome=stored/event_date=2025-02-28/load=first"
+    for file in old.glob("*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))  # Corrupted for the test: reading it would fail.
+    assert len(ticks_after("second", 9 * 86400)) == 10
+    assert len(ticks_after("first")) == 5
+
+    IncidentTable(table.path, store, [SUSTAINED_ATTACK]).refresh(spark)
+    assert table.read(spark).isEmpty()
+
+
+def test_an_append_that_was_cut_short_is_completed_and_never_doubled(spark, tmp_path, monkeypatch):
+    store, rename = EventStore(str(tmp_path)), folders.rename
+    events = frame(spark, schemas.EVENT, [event("db", "A", -1), event("db", "B", 0)])
+
+    def fail_on_the_second_day(spark, path: str, new_path: str) -> None:
+        if path.endswith("03-01"):
+            raise OSError("made-up outage")
+        rename(spark, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(folders, "rename", fail_on_the_second_day)
+        store.append(events, "load")
+    for _ in range(2):
+        store.append(events, "load")
+
+    assert values(store.scan(spark), "rule") == ["A", "B"]
+
+
+def test_a_write_replaces_only_its_own_load_and_a_scan_opens_only_the_days_it_needs(spark, tmp_path):
+    store = EventStore(str(tmp_path))
+    store.write(frame(spark, schemas.EVENT, [event("db", "OLD", seconds) for seconds in (-1, 86400)]), "other")
+    store.write(frame(spark, schemas.EVENT, [event("db", "MISTAKEN", seconds) for seconds in (-1, 0)]), "own")
+    store.write(frame(spark, schemas.EVENT, [event("db", "NEW", 5)]), "own")
     assert values(store.scan(spark), "event_time", "rule") == [(at(-1), "OLD"), (at(5), "NEW"), (at(86400), "OLD")]
 
-    (tmp_path / "records/outcome=stored/event_date=2025-03-02/unreadable.parquet").write_text("corrupted for the test")
+    last_day = tmp_path / "records/outcome=stored/event_date=2025-03-02"
+    (last_day / "load=other/unreadable.parquet").write_text("corrupted for the test")
     assert values(store.scan(spark, at(-1), at(86400)), "rule") == ["NEW", "OLD"]
 
 
 def test_files_of_the_store_are_sorted_for_skipping(spark, tmp_path):
     rows = [event("web", "A", 1), event("db", "B", 2), event("db", "A", 4), event("db", "A", 3)]
-    EventStore(str(tmp_path)).write(frame(spark, schemas.EVENT, rows).coalesce(1))
+    EventStore(str(tmp_path)).write(frame(spark, schemas.EVENT, rows).coalesce(1), "load")
 
     [file] = tmp_path.rglob("*.parquet")
     assert pq.ParquetFile(file).read()["event_time"].to_pylist() == [at(3), at(4), at(2), at(1)]
@@ -86,7 +133,7 @@ def test_files_of_the_store_are_sorted_for_skipping(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["changed_files_from_raw", "recon_to_exfil", "incidents_missed_live"])
 def test_jobs_give_the_same_result_from_a_store(spark, awkward_dir, tmp_path, name):
-    EventStore(str(tmp_path)).write(read_events(spark, awkward_dir, store_dir=None))
+    EventStore(str(tmp_path)).write(read_events(spark, awkward_dir, store_dir=None), "load")
 
     result = all_jobs()[name](spark, "no tables here", store_dir=str(tmp_path))
 
@@ -95,19 +142,27 @@ def test_jobs_give_the_same_result_from_a_store(spark, awkward_dir, tmp_path, na
 
 def test_retention_is_repeatable_and_expired_days_stay_out(spark, tmp_path):
     store = EventStore(str(tmp_path))
-    store.write(frame(spark, schemas.EVENT, [event("db", "A", 86400 * day) for day in range(-4, 2)]))
+    store.write(frame(spark, schemas.EVENT, [event("db", "A", 86400 * day) for day in range(-4, 2)]), "history")
 
     first = values(store.apply_retention(spark, date(2025, 3, 1)))
     assert [row[1:] for row in first] == [("expired", 1, 0), *((t, 1, 1) for t in "cold cold warm hot hot".split())]
+    assert set(values(store.apply_retention(spark, date(2052, 3, 1)), "events_after")) == {0}
+
+    oldest = tmp_path / "records/outcome=stored/event_date=2025-02-25"
+    (oldest / "load=history/unreadable.parquet").write_text("corrupted for the test")
     assert values(store.apply_retention(spark, date(2025, 3, 1))) == first
+    assert store.expired_folders(spark) == [f"file:{oldest}"]
 
-    store.write(frame(spark, schemas.EVENT, [event("db", "LATE", -9 * 86400)]))
+    store.write(frame(spark, schemas.EVENT, [event("db", "LATE", -9 * 86400)]), "late")
+    store.write(store_records(frame(spark, "siem_messages", [message(b"", -9 * 86400, topic="web-logs")])), "letters")
+    assert store.dead_letters(spark).isEmpty()
     assert values(store.scan(spark), "rule") == ["A"] * 5
 
 
 def click_stats(spark, *revisions):
     rows = [
-        {"window_start": at(start), "revised_at": at(revised), "events_total": sum(mix.values()), "by_action": mix}
+        {"window_start": at(start), "revised_at": at(revised), "events_total": sum(mix.values())}
+        | {"by_action": list(mix.items())}
         for start, revised, mix in revisions
     ]
     return frame(spark, f"{schemas.CLICK_STATS}, revised_at timestamp", rows)
@@ -206,13 +261,13 @@ def test_a_load_equals_inserting_one_by_one_and_a_second_adds_only_keyless_rows(
     assert (again.count(), values(again.where("inserted"), "intake_id")) == (len(intake), keyless)
 
 
-@pytest.mark.parametrize(("length", "max_tangle"), [(600, 1000), (14, 0)])
-def test_chains_of_clashes_alternate(spark, length, max_tangle):
+@pytest.mark.parametrize(("length", "turn"), [(600, 1000), (100, 41)])
+def test_chains_of_clashes_alternate(spark, length, turn):
     intake = [{"intake_id": n, "email": f"e{n // 2}", "numero_client": f"e{(n + 1) // 2}"} for n in range(length)]
     Random(7).shuffle(intake)
     rows = frame(spark, "client_intake", intake)
 
-    admitted = admit_rows(rows.limit(0), rows, ["email", "numero_client"], "intake_id", max_tangle)
+    admitted = admit_rows(rows.limit(0), rows, ["email", "numero_client"], "intake_id", turn)
 
     assert values(admitted) == inserted_one_by_one([], intake) == list(range(0, length, 2))
 

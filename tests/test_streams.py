@@ -1,4 +1,4 @@
-"""Streaming jobs across batches, restarts and failures."""
+"""Streaming services across batches, restarts and failures."""
 
 import json
 import os
@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 from threading import Event
 
 import pytest
@@ -15,43 +16,55 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.compare import assert_matches_sql
-from tests.made_up import at, deliver, frame, log_line, message, request, sample, statement, values
+from tests.made_up import at, deliver, event, frame, log_line, message, request, sample, statement, values
+from watchfloor.operators.metrics import silences
 from watchfloor.plans.catalog import all_jobs
 from watchfloor.plans.definitions import definition
 from watchfloor.sources import schemas
 from watchfloor.sources.event_store import EventStore
-from watchfloor.sources.topics import FolderTopics, replay_topic
+from watchfloor.sources.topics import LATEST, FolderTopics, replay_topic, unreadable_messages
 from watchfloor.streaming import audit, metrics, siem, web
-from watchfloor.streaming.job import STATE_ON_DISK, StreamJob, wait_for
+from watchfloor.streaming.job import STATE_ON_DISK, StreamJob, run_to_end
 from watchfloor.streaming.services import Wiring
+from watchfloor.streaming.windows import PROVISIONAL, REVISED, ROWS_PER_FILE_SETTING
 
 
 def serve(spark, service: str, job: StreamJob, data: Path | None = None, store: Path | None = None) -> list:
     """Run a service until it has caught up, and return its ended queries."""
     queries = Wiring(spark, job, data and str(data), store and str(store)).start(service)
-    wait_for(queries)
+    run_to_end(queries)
     return queries
 
 
+def send(spark, topics: FolderTopics, topic: str, payloads: list, batch: str = "only") -> None:
+    """Put payloads on a topic, as an outside producer would."""
+    messages = frame(spark, "shop_messages", map(message, payloads)).coalesce(1)
+    topics.send(topic, messages.select("msg_key", "msg_value"), batch)
+
+
 @pytest.mark.parametrize(
-    ("service", "name", "tables"),
+    ("service", "name", "tables", "lateness"),
     [
-        ("click-stats", "shop_window_stats_stream", ["shop_messages"]),
-        ("click-dedup", "shop_dedup_stream", ["shop_messages"]),
-        ("web-stats", "web_window_stats_stream", ["web_requests"]),
-        ("web-monitor", "web_monitor_stream", ["web_requests"]),
-        ("web-event-time", "web_event_time_stream", ["web_requests"]),
-        ("web-sessions", "web_sessions_stream", ["web_requests"]),
-        ("db-monitor", "db_monitor_stream", ["sql_audit"]),
-        ("scan-then-dump", "scan_then_dump_stream", ["web_requests", "sql_audit"]),
-        ("normalizer", "siem_normalize_stream", ["siem_messages"]),
-        ("normalizer correlator", "siem_correlate_stream", ["siem_messages"]),
-        ("severity-tally", "alert_severity_tally_stream", ["siem_messages"]),
-        ("metric-gaps", "metric_gaps_stream", ["metric_samples"]),
+        ("click-stats", "shop_window_stats_stream", ["shop_messages"], None),
+        ("click-dedup", "shop_dedup_stream", ["shop_messages"], None),
+        ("web-stats", "web_window_stats_stream", ["web_requests"], None),
+        ("web-monitor", "web_monitor_stream", ["web_requests"], None),
+        ("web-monitor", "web_monitor_stream", ["web_requests"], 30),
+        ("web-event-time", "web_event_time_stream", ["web_requests"], None),
+        ("web-sessions", "web_sessions_stream", ["web_requests"], None),
+        ("web-sessions", "web_sessions_stream", ["web_requests"], 30),
+        ("db-monitor", "db_monitor_stream", ["sql_audit"], None),
+        ("scan-then-dump", "scan_then_dump_stream", ["web_requests", "sql_audit"], None),
+        ("scan-then-dump", "scan_then_dump_stream", ["web_requests", "sql_audit"], 30),
+        ("normalizer", "siem_normalize_stream", ["siem_messages"], None),
+        ("normalizer correlator", "siem_correlate_stream", ["siem_messages"], None),
+        ("normalizer correlator", "siem_correlate_stream", ["siem_messages"], 30),
+        ("severity-tally", "alert_severity_tally_stream", ["siem_messages"], None),
+        ("metric-gaps", "metric_gaps_stream", ["metric_samples"], None),
     ],
 )
-def test_a_restart_between_two_random_halves_changes_nothing(spark, tmp_path, service, name, tables):
-    rows, job = awkward.tables(seed=2), StreamJob(str(tmp_path / "job"))
+def test_a_restart_between_two_random_halves_changes_nothing(spark, tmp_path, service, name, tables, lateness):
+    rows, job = awkward.tables(seed=2), StreamJob(str(tmp_path / "job"), lateness)
     for table in tables:
         deliver(tmp_path, table, rows[table][::2])
     for stage in service.split():
@@ -64,8 +77,8 @@ def test_a_restart_between_two_random_halves_changes_nothing(spark, tmp_path, se
     assert assert_matches_sql(resumed, str(tmp_path), definition(name)) > 0
 
 
-def test_arrivals_close_windows_and_free_their_state(spark, tmp_path):
-    job = StreamJob(str(tmp_path / "job"), lateness_seconds=30)
+def test_arrivals_close_windows_and_free_their_state_by_default(spark, tmp_path):
+    job = StreamJob(str(tmp_path / "job"))
 
     def published() -> list:
         stats = replay_topic(spark, job.topics, schemas.WEB_STATS_TOPIC, schemas.WEB_STATS)
@@ -76,64 +89,94 @@ def test_arrivals_close_windows_and_free_their_state(spark, tmp_path):
     assert published() == [(at(0), 1)]
 
     deliver(tmp_path, "web_requests", [request(16), request(500)])
-    queries = serve(spark, "web-stats", job, tmp_path)
+    _, tally = serve(spark, "web-stats", job, tmp_path)
     assert published() == [(at(0), 1), (at(10), 2), (at(40), 1)]
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 4
+    assert tally.lastProgress.stateOperators[0].numRowsTotal == 4
     assert values(spark.read.parquet(job.path("rejected")), "reason") == ["missing_field"]
     assert values(job.topics.read(spark, schemas.WEB_STATS_TOPIC), "msg_key")[0] == b"1740787200"
 
 
+def test_a_long_history_in_random_order_is_worked_off_with_little_state(spark, tmp_path, configure):
+    configure({ROWS_PER_FILE_SETTING: "100"})
+    seconds = [*range(0, 24_000, 10), *[12_001] * 600]
+    deliver(tmp_path, "sql_audit", [statement("COMMIT", second) for second in Random(1).sample(seconds, len(seconds))])
+    job = StreamJob.one_off(spark, str(tmp_path / "job"))
+    job.close_all(spark)
+
+    _, tally = serve(spark, "db-account-windows", job, tmp_path)
+
+    states = [batch.stateOperators[0] for batch in tally.recentProgress]
+    assert max(state.numRowsTotal for state in states) < 600
+    assert sum(state.numRowsDroppedByWatermark for state in states) == states[-1].numRowsTotal == 0
+    assert values(audit.account_windows(job).published(spark), "statements") == [1] * 2399 + [601]
+
+
 def test_a_running_service_takes_new_files_and_marks_until_it_is_told_to_stop(spark, tmp_path):
     job, stop = StreamJob(str(tmp_path / "job"), trigger_seconds=0), Event()
     deliver(tmp_path, "sql_audit", [statement("COMMIT", 1)])
-    [query] = Wiring(spark, job, str(tmp_path)).start("db-account-windows")
-    query.processAllAvailable()
+    intake, tally = Wiring(spark, job, str(tmp_path)).start("db-account-windows")
+    intake.processAllAvailable()
     deliver(tmp_path, "sql_audit", [statement("COMMIT", 2), statement("COMMIT", 12)])
-    query.processAllAvailable()
+    intake.processAllAvailable()
     job.close_until(spark, at(10))
-    query.processAllAvailable()
+    intake.processAllAvailable()
+    tally.processAllAvailable()
 
     stop.set()
-    wait_for([query], stop)
+    run_to_end([intake, tally], stop)
 
-    assert not query.isActive
-    assert values(audit.account_windows(spark, job), "window_start", "statements") == [(at(0), 2)]
+    assert not intake.isActive and not tally.isActive
+    assert values(audit.account_windows(job).published(spark), "window_start", "statements") == [(at(0), 2)]
 
 
 def test_the_wall_clock_closes_the_windows_of_a_quiet_feed(spark, tmp_path):
-    job, stop = StreamJob(str(tmp_path / "job"), lateness_seconds=30, trigger_seconds=1), Event()
-    deliver(tmp_path, "sql_audit", [statement("COMMIT"), statement("COMMIT", 500 * 365 * 86400)])
+    job, stop = StreamJob(str(tmp_path / "job"), trigger_seconds=1), Event()
+    deliver(tmp_path, "sql_audit", [statement("COMMIT")])
 
     with ThreadPoolExecutor() as pool:
         service = pool.submit(Wiring(spark, job, str(tmp_path)).run, "db-account-windows", stop, wall_clock=True)
         deadline = time.monotonic() + 60
-        while audit.account_windows(spark, job).isEmpty() and time.monotonic() < deadline:
+        while audit.account_windows(job).published(spark).isEmpty() and time.monotonic() < deadline:
             time.sleep(0.5)
         stop.set()
         service.result()
 
-    assert values(audit.account_windows(spark, job).where("NOT provisional"), "window_start") == [at(0)]
+    assert values(audit.account_windows(job).published(spark), "window_start") == [at(0)]
 
 
-def test_rows_behind_a_closed_window_are_reported(spark, tmp_path):
+def test_a_row_behind_a_closed_window_is_stored_and_its_window_revised(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
     job.close_until(spark, at(10))
-    for _ in range(2):
-        deliver(tmp_path, "sql_audit", [statement("COMMIT", 5)])
-        queries = serve(spark, "db-account-windows", job, tmp_path)
+    for account in ("punctual", "late"):
+        deliver(tmp_path, "sql_audit", [statement("COMMIT", 5, user_db=account)])
+        serve(spark, "db-account-windows", job, tmp_path)
 
-    assert wait_for(queries) == 1
-    assert values(audit.account_windows(spark, job), "statements") == [1]
+    service = audit.account_windows(job)
+    assert values(service.published(spark), "user_db") == ["punctual"]
+    assert values(service.late_rows(spark), "user_db") == ["late"]
+    assert values(service.published(spark, kind=REVISED), "user_db") == ["late", "punctual"]
+    assert values(service.result(spark), "user_db") == ["late", "punctual"]
 
 
-def test_a_finished_job_refuses_to_lose_new_rows_silently(spark, tmp_path):
-    run = all_jobs()["db_monitor_stream"]
+def test_running_appending_and_running_again_loses_and_repeats_nothing(spark, tmp_path):
+    run, job = all_jobs()["db_monitor_stream"], StreamJob(str(tmp_path / "job"))
     deliver(tmp_path, "sql_audit", [statement("DROP TABLE t")])
-    assert [run(spark, str(tmp_path), str(tmp_path / "job")).count() for _ in range(2)] == [1, 1]
+    assert [run(spark, str(tmp_path), job.folder).count() for _ in range(2)] == [1, 1]
 
-    deliver(tmp_path, "sql_audit", [statement("COMMIT", 100)])
-    with pytest.raises(RuntimeError, match="already closed"):
-        run(spark, str(tmp_path), str(tmp_path / "job"))
+    deliver(tmp_path, "sql_audit", [statement("DROP TABLE t", 10)])
+
+    assert values(run(spark, str(tmp_path), job.folder), "window_start") == [at(0), at(10)]
+    assert job.topics.read(spark, schemas.DB_ALERTS_TOPIC).count() == 2
+
+
+def test_a_match_waits_for_the_slower_feed(spark, tmp_path):
+    job = StreamJob(str(tmp_path / "job"))
+    deliver(tmp_path, "sql_audit", [statement("SELECT * FROM clients", 100), statement("COMMIT", 9000)])
+    for arrivals in ([request(0)], [request(50, path="/.env"), request(9000)]):
+        deliver(tmp_path, "web_requests", arrivals)
+        serve(spark, "scan-then-dump", job, tmp_path)
+
+    assert values(audit.scan_then_dump(job).published(spark), "first_scan", "dump_time") == [(at(50), at(100))]
 
 
 @pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["memory", "disk"])
@@ -145,7 +188,7 @@ def test_a_forged_date_closes_no_session(spark, tmp_path, configure, state_store
     deliver(tmp_path, "web_requests", [request(1800, received_at=at(3700)), request(20_000)])
     serve(spark, "web-sessions", job, tmp_path)
 
-    ended = web.sessions_table(job).read(spark)
+    ended = web.sessions(job).published(spark)
     assert values(ended, "session_start", "session_end", "requests") == [(at(0), at(3600), 3)]
 
 
@@ -155,7 +198,7 @@ class FailingOnce(FolderTopics):
 
     refused: list = field(default_factory=list)
 
-    def send(self, topic, messages, batch):
+    def send(self, topic, messages, batch, revisable=False):
         if topic == schemas.WEB_STATS_TOPIC and not self.refused:
             self.refused.append(batch)
             raise OSError("made-up outage")
@@ -185,20 +228,42 @@ def test_two_jobs_can_publish_to_one_topic(spark, tmp_path):
     assert values(topics.read(spark, "shared"), "msg_key") == [b"east", b"west"]
 
 
-def test_a_batch_that_was_written_but_not_committed_is_not_written_again(spark, tmp_path):
+def test_a_replay_sets_unreadable_messages_aside(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path))
+    send(spark, topics, "numbers", [{"n": 1}, {"n": "two"}, b"garbled on purpose", None])
+
+    assert values(replay_topic(spark, topics, "numbers", "n int")) == [1]
+    assert unreadable_messages(spark, topics, "numbers", "n int").count() == 3
+
+
+@pytest.mark.parametrize("earlier", [[], [b"old"]])
+def test_a_consumer_that_joins_at_the_end_keeps_that_position(spark, tmp_path, earlier):
+    job = StreamJob(str(tmp_path))
+    inbox = job.table("inbox", "msg_value binary")
+    for batch, payloads in enumerate((earlier, [b"new"], [])):
+        if payloads:
+            send(spark, job.topics, "news", payloads, str(batch))
+        run_to_end([job.start("reader", job.follow(spark, "news", start=LATEST, limit=1), inbox.write)])
+
+    assert values(inbox.read(spark)) == [b"new"]
+
+
+def test_batches_that_were_written_but_not_committed_are_not_written_again(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
-    deliver(tmp_path, "sql_audit", [statement("DROP TABLE t", rows_returned=300)])
+    deliver(tmp_path, "sql_audit", [statement("DROP TABLE t", -100), statement("COMMIT", rows_returned=300)])
     serve(spark, "db-monitor", job, tmp_path)
     written = job.topics.read(spark, schemas.DB_ALERTS_TOPIC).inputFiles()
 
-    Path(job.path("checkpoints/monitor/commits")).rename(tmp_path / "as_if_never_committed")
+    for query, batch in (("db-monitor-intake", 0), ("db-monitor", 1)):
+        for commit in Path(job.path(f"checkpoints/{query}/commits")).glob(f"*{batch}*"):
+            commit.rename(tmp_path / f"as_if_never_committed{commit.name}")
     deliver(tmp_path, "sql_audit", [statement("COMMIT", rows_returned=300)])
     job.close_all(spark)
     serve(spark, "db-monitor", job, tmp_path)
 
     alerts = replay_topic(spark, job.topics, schemas.DB_ALERTS_TOPIC, schemas.DB_ALERT)
     assert values(alerts, "rule", "rows_returned") == [("HIGH_ROWS_RETURNED", 600), ("UNAUTHORIZED_DDL", None)]
-    assert set(written) < set(alerts.inputFiles())
+    assert set() < set(written) < set(alerts.inputFiles())
 
 
 @pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["memory", "disk"])
@@ -211,15 +276,13 @@ def test_a_stop_in_mid_window_shows_it_as_provisional_and_loses_nothing(spark, t
     job.close_all(spark)
     serve(spark, "db-account-windows", job, tmp_path)
 
-    assert values(audit.account_windows(spark, job).drop("user_db")) == [
-        (at(-10), False, 1, 1),
-        (at(0), False, 3, 8),
-        (at(0), True, 2, 8),
-    ]
+    service = audit.account_windows(job)
+    assert values(service.published(spark).drop("user_db")) == [(at(-10), 1, 1), (at(0), 3, 8)]
+    assert values(service.published(spark, kind=PROVISIONAL).drop("user_db")) == [(at(0), 2, 8, True)]
 
 
 def test_log_files_count_once_in_the_windows_of_their_lines(spark, tmp_path):
-    logs, job = tmp_path / "logs", StreamJob(str(tmp_path / "job"))
+    logs, job = tmp_path / "logs", StreamJob(str(tmp_path / "job"), lateness_seconds=None)
     (logs / "edge").mkdir(parents=True)
     (logs / "late.log").write_text("\n".join([log_line(9000), *[log_line(3)] * 30, "not a request"]))
     serve(spark, "log-alerts", job, logs)
@@ -228,10 +291,22 @@ def test_log_files_count_once_in_the_windows_of_their_lines(spark, tmp_path):
     job.close_all(spark)
     serve(spark, "log-alerts", job, logs)
 
-    assert values(web.log_alerts_table(job).read(spark), "window_start", "hits") == [(at(0), 51)]
+    assert values(web.log_alerts(job).published(spark), "window_start", "hits") == [(at(0), 51)]
     assert values(spark.read.parquet(job.path("rejected")), "reason") == ["malformed", "unreadable_time"]
 
 
+def test_the_shipper_appends_each_file_once(spark, tmp_path):
+    logs, job = tmp_path / "logs", StreamJob(str(tmp_path / "job"))
+    logs.mkdir()
+    for name in ("a", "b"):
+        (logs / f"{name}.log").write_text(f"{log_line(ip=name)}\nnot a request")
+        serve(spark, "log-shipper", job, logs)
+
+    assert values(job.topics.read(spark, schemas.WEB_REQUESTS_TOPIC), "msg_key") == [b"a", b"b"]
+    assert job.counts(spark, web.SHIPPED) == {"sent": 2, "skipped": 2}
+    assert [path[-5:] for path in values(spark.read.parquet(job.path("rejected")), "log_file")] == ["a.log", "b.log"]
+
+
 def test_pauses_run_on_across_batches_and_each_notifies_once(spark, tmp_path):
     arrivals = sorted(awkward.tables(seed=2)["siem_messages"], key=lambda row: row["received_at"])
     job, normalizer = StreamJob(str(tmp_path / "job"), lateness_seconds=0), StreamJob(str(tmp_path / "normalizer"))
@@ -242,45 +317,41 @@ def test_pauses_run_on_across_batches_and_each_notifies_once(spark, tmp_path):
             job.close_all(spark)
         serve(spark, "suppression", job, store=tmp_path / "store")
 
-    notifications = siem.sent_notifications(spark, job)
+    notifications = siem.suppressed_counts(siem.suppression(job).published(spark))
     sent = assert_matches_sql(notifications, str(tmp_path), definition("alert_suppression_stream"))
     assert job.topics.read(spark, schemas.NOTIFICATIONS_TOPIC).count() == sent
 
 
-def test_the_normalizer_accounts_for_every_message(spark, tmp_path):
+def test_the_normalizer_accounts_for_every_message_and_shares_its_store(spark, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
     payloads = [{"status": 404, "ts": "28/Feb/2025:23:59:59 +0000"}, {"status": 500}, {"status": 399}, b'{"cut']
-    deliver(tmp_path, "siem_messages", [message(p, topic="web-logs") for p in payloads] + [message(b"", topic="other")])
-
-    queries = serve(spark, "normalizer", job, tmp_path)
+    for messages in ([message(payload, topic="web-logs") for payload in payloads], [message(b"", topic="other")]):
+        deliver(tmp_path, "siem_messages", messages)
+        serve(spark, "normalizer", job, tmp_path)
 
-    assert siem.recent_outcomes(*queries) == {"stored": 2, "skipped": 2, "failed": 1}
+    assert job.counts(spark, siem.OUTCOMES) == {"stored": 2, "skipped": 2, "failed": 1}
     store = EventStore(job.path("store"))
     days = sorted(day.name for day in Path(store.records_path).glob("outcome=stored/*"))
     assert days == ["event_date=2025-02-28", "event_date=2025-03-01"]
     assert values(store.dead_letters(spark), "msg_key", "msg_value") == [(b"someone", b'{"cut')]
-    with pytest.raises(ValueError, match="would not see a backfill"):
-        store.write(store.scan(spark))
+    store.write(frame(spark, schemas.EVENT, [event("db", "HISTORY")]), "backfill")
+    assert values(store.scan(spark), "rule") == ["HISTORY", "HTTP_404", "HTTP_500"]
 
 
 def test_a_gap_is_raised_then_ended_then_filled(spark, tmp_path):
-    job = StreamJob(str(tmp_path / "job"))
+    service = metrics.silence_alarms(StreamJob(str(tmp_path / "job")))
 
     def gaps_after(*rows: dict) -> list:
         deliver(tmp_path, "metric_samples", rows)
-        serve(spark, "metric-gaps", job, tmp_path)
-        return values(metrics.current_gaps(spark, job), "last_seen", "resumed_at", "silent_seconds")
+        serve(spark, "metric-gaps", service.job, tmp_path)
+        return values(silences(service.result(spark), 60), "last_seen", "resumed_at", "silent_seconds")
 
     assert gaps_after(sample(0, 1), sample(30, None), sample(90, 1, "other")) == [(at(0), None, 90)]
+    assert values(service.published(spark), "metric", "last_seen") == [("queue_depth", at(0))]
     assert gaps_after(sample(120, 1)) == [(at(0), at(120), 120)]
     assert gaps_after(sample(60, 1)) == []
 
 
-def send(spark, topics: FolderTopics, topic: str, payloads: list) -> None:
-    """Put payloads on a topic, as an outside producer would."""
-    topics.send(topic, frame(spark, "shop_messages", map(message, payloads)).select("msg_key", "msg_value"), None)
-
-
 def test_services_chain_over_shared_topics_from_feeds_to_incidents(spark, tmp_path):
     topics, store = FolderTopics(str(tmp_path / "topics")), tmp_path / "store"
     send(spark, topics, "web-logs", [{"ip": "a", "method": "GET", "path": "/", "status": 200}] * 300)
@@ -310,3 +381,15 @@ def test_services_chain_from_clicks_to_the_stored_tables(spark, tmp_path):
     tables = Wiring(spark, job, store_dir=str(store)).click_tables()
     assert values(tables.windows.read(spark), "events_total", "revenue") == [(1, Decimal("19.99"))]
     assert values(tables.actions.read(spark), "action", "action_count") == [("purchase", 1)]
+
+
+def test_of_two_updates_that_arrive_together_the_later_offset_wins(spark, tmp_path):
+    job, start = StreamJob(str(tmp_path)), at(0).isoformat()
+    updates = [{"window_start": start, "events_total": n, "by_action": [{"key": "view", "value": n}]} for n in (9, 3)]
+    send(spark, job.topics, schemas.CLICK_STATS_TOPIC, updates)
+
+    serve(spark, "click-tables", job)
+
+    tables = Wiring(spark, job).click_tables()
+    assert values(tables.windows.read(spark), "events_total") == [3]
+    assert values(tables.actions.read(spark), "action_count") == [3]
