@@ -16,7 +16,7 @@ from watchfloor.llm.weighted_minhash import ConsistentSampler
 
 def vectors(texts):
     split = {text: text.lower().split() for text in texts}
-    counts = {text: Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for text, own in split.items()}
+    counts = {t: Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for t, own in split.items()}
     holders = Counter(shingle for own in counts.values() for shingle in own)
     rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + count)) for shingle, count in holders.items()}
     return {text: Counter({s: n * rarity[s] for s, n in own.items() if s}) for text, own in counts.items()}
@@ -63,7 +63,7 @@ def test_classes_equal_brute_force(spark, many_partitions):
     chance, texts = random.Random(1), [None, "", "...", "two words", "Two  words", "two other words"]
     for group in range(6):
         original = prose(group, 150)
-        texts += [edited(original, *chance.sample(range(150), number % 5), mark=f"m{number % 7}x") for number in range(25)]
+        texts += [edited(original, *chance.sample(range(150), n % 5), mark=f"m{n % 7}x") for n in range(25)]
     drifting = prose(9, 400).split()
     texts += [" ".join(drifting[start : start + 200]) for start in range(0, 200, 12)]
     texts += [prose(10, 20_000), edited(prose(10, 20_000), 19_990), prose(10, 12_000)]

@@ -48,6 +48,7 @@ def test_the_common_subsequence_is_a_longest_one(own, other):
         ('<div class="x cookieNotice">a</div><p id=ad>b<p hidden>c<div class="has-sidebar">d</div>', ["d"]),
         ("<header><h1>a</h1></header><article><header><h1>b</h1><p>c</p></header>d</article>", ["b", "d"]),
         ('<div><a href="/">a</a> | <a href=/b/>b</a></div><p>see <a href="/">c</a></p>', ["see c"]),
+        ('<form><p>a</p><div role="main">b</div></form>', ["b"]),
         ("</div></p>a<script>never closed", ["a"]),
         pytest.param("<div>" * 50_000 + "a" + "</i>" * 50_000 + "<a " * 50_000, ["a"], id="deep and broken"),
     ],
@@ -58,15 +59,16 @@ def test_lines_that_the_markup_does_not_call_furniture(html, lines):
 
 def test_the_nearest_url_removes_a_template_that_no_markup_reveals(spark, many_partitions):
     sections = ["news", "shop", "sport"]
+    paragraphs = {n: (prose(n, 9), prose(n + 200, 8)) for n in range(1, 151)}
     rows = [
-        (n, f"http://{host}.example/{sections[n % 3]}/{n}", plain_page(host + sections[n % 3], prose(n, 9), prose(n + 200, 8)))
-        for n in range(1, 151)
+        (n, f"http://{host}.example/{sections[n % 3]}/{n}", plain_page(host + sections[n % 3], *paragraphs[n]))
+        for n in paragraphs
         for host in ["small" if n > 140 else "large"]
     ]
 
     found = extracted(spark, rows)
 
-    assert {row.page_id: row.text for row in found} == {n: f"{prose(n, 9)} {prose(n + 200, 8)}" for n in range(1, 151)}
+    assert {row.page_id: row.text for row in found} == {n: " ".join(own) for n, own in paragraphs.items()}
     assert {(row.n_lines, row.n_shared_lines) for row in found} == {(6, 4)}
 
 

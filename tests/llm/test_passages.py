@@ -11,7 +11,8 @@ from tests.llm.made_up import CLASHING, documents, edited, prose, unordered, wit
 from watchfloor.llm.chaining import Anchor, align_chain, best_chains, score_chains
 from watchfloor.llm.passages import find_passages, remove_passages
 
-ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 80), st.integers(0, 80), st.integers(3, 12)), max_size=25).map(sorted)
+PLACES = st.integers(0, 80)
+ANCHORS = st.lists(st.builds(Anchor, PLACES, PLACES, st.integers(3, 12)), max_size=25).map(sorted)
 
 
 def edit_distance(own, other):

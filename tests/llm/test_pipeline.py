@@ -25,7 +25,7 @@ def write_tables(spark, folder, rows):
 
 
 def test_each_stage_takes_effect_and_clean_documents_reach_the_end(spark, tmp_path):
-    clean = [*((number, prose(number, 200)) for number in range(10, 30)), (30, prose(30, 20_000)), (None, prose(31, 40))]
+    clean = [*((n, prose(n, 200)) for n in range(10, 30)), (30, prose(30, 20_000)), (None, prose(31, 40))]
     junk = [*((number, prose(number, 200).upper()) for number in range(10)), (40, None), (41, "")]
     copies = [clean[0], (42, prose(10, 200)), (43, edited(prose(11, 200), 100))]
     leaked, secret = (44, f"{prose(44, 200)} {ITEM}"), (45, f"{prose(45, 200)} password=made-up")

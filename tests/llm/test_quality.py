@@ -37,7 +37,8 @@ def labelled(spark, rows):
 def test_counts_and_fixed_rules_equal_brute_force(spark):
     twice = "a b c d e {} a b c d e"
     rows = [(number, " ".join(words(number, 3 * number, vocabulary=3))) for number in range(30)]
-    rows += [(30, None), (31, " \n\t"), (32, "a\nb\na\n \n \na\r\n#😀\u00a0<|>\x0bz"), (33, "x " * 6), (None, prose(1, 10))]
+    rows += [(30, None), (31, " \n\t"), (32, "a\nb\na\n \n \na\r\n#😀\xa0<|>\x0bz")]
+    rows += [(33, "x " * 6), (None, prose(1, 10))]
     rows += [(34, prose(1, 9)), (35, twice.format(prose(1, 40))), (35, twice.format(prose(1, 39))), (34, prose(1, 9))]
     rows += [(36, f"{prose(2, 60_000)}\n{prose(2, 20_000)}")]
 

@@ -28,7 +28,10 @@ SAMPLES = [
 PATTERNS = st.recursive(
     st.sampled_from(["a", "ab", "abc", "Bca", "[ab]", "[^a]", ".", "é", r"\b", "(?=a)"]),
     lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({})*{}", "({}){{2}}{}"]), inner, inner
+        str.format,
+        st.sampled_from(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({})*{}", "({}){{2}}{}"]),
+        inner,
+        inner,
     ),
     max_leaves=6,
 )
@@ -83,7 +86,8 @@ def test_the_index_returns_exactly_the_texts_with_the_trigrams(spark):
 
 def test_secrets_equal_brute_force(spark):
     chance = random.Random(1)
-    parts = [*SAMPLES, "token", "PASSWD", "=", ":", " ", " ", "\n", '"', "😀", "abcde", "f" * 23, "AKIA" + "7" * 15, "ſecret"]
+    near_misses = ["abcde", "f" * 23, "AKIA" + "7" * 15, "ſecret"]
+    parts = [*SAMPLES, "token", "PASSWD", "=", ":", " ", " ", "\n", '"', "😀", *near_misses]
     rows = [(number, "".join(chance.choices(parts, k=number % 12))) for number in range(300)]
     rows += [(300 + number, sample) for number, sample in enumerate(SAMPLES)]
     rows += [(400, None), (None, SAMPLES[0]), (300, SAMPLES[0]), (300, SAMPLES[1]), (401, "token: token : abcdefg")]

@@ -63,7 +63,8 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
         (f"http://example.net{long_path}", "example.net", long_path, None, BLOCK),
         *((url, "", "", None, ALLOW) for url in (None, "", "example.org/es/1")),
     ]
-    listed = ["http://example.net/listed"] * 2 + ["http://example.org/listed", f"ftp://example.net{long_path}", None, ""]
+    listed = ["http://example.net/listed"] * 2
+    listed += ["http://example.org/listed", f"ftp://example.net{long_path}", None, ""]
     pages = with_clashing_columns(urls(spark, [row[0] for row in expected]))
 
     judged = judge_urls(pages, urls(spark, listed), RULES)

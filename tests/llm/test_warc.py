@@ -77,7 +77,7 @@ def test_nulls_hostile_urls_and_small_payloads(spark, tmp_path):
 
 def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
     first = [record("warcinfo", "i"), record("request", "q1", "r1"), record("response", "r2", "q2", "gone")]
-    first += [record("metadata", "m3", "q3"), record("metadata", "tie", "r2", "r1"), b"deliberate junk WARC/1.0\r\nx\r\n"]
+    first += [record("metadata", "m3", "q3"), record("metadata", "tie", "r2", "r1"), b"made-up junk WARC/1.0\r\nx\r\n"]
     first += [record("metadata", "alone"), record("metadata", "m2", "q2")]
     second = [record("request", "q2"), record("response", "r1"), record("request", "q3"), record("request", "q9", "r1")]
     second += [record("response", None), record("response", "cut", block=b"deliberately cut short")[:-10]]

@@ -79,7 +79,7 @@ def _capture_ids(parts: DataFrame) -> DataFrame:
             merged = state.unionByName(offers, allowMissingColumns=True).groupBy("record_id")
             merged = merged.agg(*(F.min(name).alias(name) for name in ("record_type", "capture_id", "offer")))
             merged = merged.dropna(subset="record_type").selectExpr(
-                "record_id", "record_type", "coalesce(capture_id, offer) AS capture_id", "capture_id IS NULL AS was_open"
+                "record_id", "record_type", "nvl(capture_id, offer) AS capture_id", "capture_id IS NULL AS was_open"
             )
             progress = F.expr("array(count_if(was_open AND capture_id IS NOT NULL), count_if(capture_id IS NULL))")
             state, (reached, waiting) = store_measuring(merged, progress)

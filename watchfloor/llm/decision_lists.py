@@ -91,7 +91,7 @@ def _grow(examples: Examples, positive: np.ndarray) -> list[Condition]:
 
 
 def _best_cuts(feature: str, values: np.ndarray, positive: np.ndarray) -> list[tuple[float, float, Condition]]:
-    """The best condition in either direction, with its FOIL gain and, to break ties, the width of the gap it lies in."""
+    """The best condition in either direction, with its FOIL gain and, to break ties, the width of its gap."""
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return []

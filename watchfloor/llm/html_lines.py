@@ -16,6 +16,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by their role in the layout of text.
@@ -97,7 +98,7 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
 
 def _zone(tag: str, attributes: str, outer: int) -> int:
     """The zone inside an element that opens in the ``outer`` one."""
-    if tag == "main":
+    if tag == "main" or _MAIN_ROLE.search(attributes):
         return MAIN if outer in (FURNITURE, UNMARKED) else outer
     if outer == FURNITURE or tag in ("html", "body"):
         return outer

@@ -46,7 +46,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of every document that lie in a ten-word passage of the benchmark, and the items they are from."""
+    """Count each document's words that lie in a ten-word passage of the benchmark, and the items they are from."""
     overlaps = find_overlaps(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return overlaps.select(

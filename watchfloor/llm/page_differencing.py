@@ -27,7 +27,7 @@ MIN_OWN_SHARE = 0.05
 
 _PAGES_PER_BLOCK = 32
 _PAGES_AT_ONCE = 1000
-_OUTLINE = "hashes array<long>, sizes array<int>"
+_PARSED = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "zones": pa.binary(), "lines": pa.binary()}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -85,11 +85,10 @@ def _lengths(own: Sequence[int], other: Sequence[int]) -> np.ndarray:
 
 
 def _parse(pages: DataFrame) -> DataFrame:
-    """Replace the HTML by its compressed ``lines``, their ``zones`` and ``hashes``, and their ``sizes`` as main text."""
+    """Replace the HTML by its compressed ``lines`` with their ``zones``, ``hashes`` and ``sizes`` as main text."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)
-        kinds = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "zones": pa.binary(), "lines": pa.binary()}
         for part in in_slices(batches, "html"):
             rows = [
                 (
@@ -102,11 +101,12 @@ def _parse(pages: DataFrame) -> DataFrame:
                 for lines, zones in [text_lines(html.decode("utf-8-sig", errors="replace"))]
             ]
             part = part.drop_columns("html")
-            for (name, kind), values in zip(kinds.items(), zip(*rows, strict=True), strict=True):
+            for (name, kind), values in zip(_PARSED.items(), zip(*rows, strict=True), strict=True):
                 part = part.append_column(name, pa.array(values, kind))
             yield part
 
-    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, {_OUTLINE}, zones binary, lines binary")
+    kept = pages.drop("html").schema.toDDL()
+    return pages.mapInArrow(parse, f"{kept}, hashes array<long>, sizes array<int>, zones binary, lines binary")
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
@@ -137,7 +137,8 @@ def _difference(pages: DataFrame) -> DataFrame:
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(_PAGES_AT_ONCE):
-                paths, shared = zip(*map(subtract, part["page"].to_pylist(), part["neighbours"].to_pylist()), strict=True)
+                found = map(subtract, part["page"].to_pylist(), part["neighbours"].to_pylist())
+                paths, shared = zip(*found, strict=True)
                 keys = part.select(["host", "signature"]).append_column("neighbour_path", pa.array(paths, pa.string()))
                 yield keys.append_column("shared", pa.array(shared, pa.list_(pa.int32())))
 

@@ -149,7 +149,8 @@ def _seed_rows(texts: pa.RecordBatch, words: Words, places: np.ndarray, hashes:
 def _first_occurrences(seeded: DataFrame, length: int) -> DataFrame:
     """Each occurrence of a seed that several documents hold, beside the seed's first occurrence."""
     occurrences = seeded.select("doc_id", F.inline(F.arrays_zip("seeds", "places"))).toDF("doc_id", "seed", "start")
-    spread = occurrences.groupBy("seed").agg(F.expr("min(struct(doc_id, start)) AS first"), F.expr("max(doc_id) AS last"))
+    first, last = F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")
+    spread = occurrences.groupBy("seed").agg(first, last)
     firsts = spread.where("last > first.doc_id").select("seed", "first.*").toDF("seed", "source_doc_id", "source_start")
     return occurrences.join(store(firsts), "seed").drop("seed").withColumn("length", F.lit(length))
 

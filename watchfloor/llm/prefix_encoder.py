@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from watchfloor.llm.arrays import bounds_of, cut_lists, first_of_run, ranges
-from watchfloor.llm.tokenizing import SEPARATOR, load_tokenizer
+from watchfloor.llm.tokenizing import SEPARATOR, SegmentCache, load_tokenizer
 
 _NONE = -1
 _MEMO_SLOTS = 1_048_573
@@ -159,3 +159,8 @@ class PrefixEncoder:
         ends, _, through = self._count_bytes(SEPARATOR.join(["", *tails, ""]))
         separators = bounds_of(np.array([len(tail) + len(SEPARATOR) for tail in tails])) + len(SEPARATOR)
         return np.diff(through[np.searchsorted(ends, separators)]) - 1
+
+
+def prefix_steps(definition: str) -> SegmentCache:
+    """A cache that maps texts to the change in their token count at each code point."""
+    return SegmentCache(PrefixEncoder(definition).steps, pa.int16())

@@ -20,7 +20,7 @@ _BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_P
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
-    """Learn which documents to reject from ``labels``, whose ``quality`` is 0 for a bad ``doc_id`` and 1 for a good one.
+    """Learn what to reject from ``labels``, whose ``quality`` is 0 for a bad ``doc_id`` and 1 for a good one.
 
     At most ``max_examples`` labelled ids are used, chosen by a hash, and only their statistics leave the executors.
     Those that fail the fixed rules teach nothing, as the list never decides about such documents. Null ids and labels

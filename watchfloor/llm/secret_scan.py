@@ -113,7 +113,7 @@ def _spans(text: Column, number: int, rule: SecretRule) -> Column:
         steps = F.zip_with(gaps, matches, lambda gap, match: gap + match)
         ends = F.slice(let(steps, running_sums), 2, F.size(matches))
         sizes = lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)) if rule.group else matches
-        spans = F.zip_with(ends, sizes, lambda end, size: record(start=end - size, number=number, end=end, kind=rule.kind))
+        spans = F.zip_with(ends, sizes, lambda end, n: record(start=end - n, number=number, end=end, kind=rule.kind))
         return F.when(F.size(matches) > 0, F.filter(spans, lambda span: span.end - span.start >= rule.min_length))
 
     return F.coalesce(let(lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0)), located), F.array())

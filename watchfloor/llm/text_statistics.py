@@ -1,4 +1,4 @@
-"""Counts and ratios that tell prose from junk, with built-in functions only. A word is a run without ASCII white space."""
+"""Counts and ratios that tell prose from junk, with built-in functions only. ASCII white space separates words."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

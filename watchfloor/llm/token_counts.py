@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from watchfloor.llm.arrays import cut_lists, in_slices
 from watchfloor.llm.columns import text_of, unused_name
-from watchfloor.llm.prefix_encoder import PrefixEncoder
-from watchfloor.llm.tokenizing import SLICE_BYTES, SegmentCache, share_cache
+from watchfloor.llm.prefix_encoder import prefix_steps
+from watchfloor.llm.tokenizing import SLICE_BYTES, share_cache
 
 PREFIX_TOKENS = "prefix_tokens"
 
@@ -27,7 +27,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     gives ``[0]``, and a long one is counted whole. An input column with the added name is replaced, and all others
     are kept.
     """
-    encoder = share_cache(docs.sparkSession, tokenizer, lambda file: SegmentCache(PrefixEncoder(file).steps, pa.int16()))
+    encoder = share_cache(docs.sparkSession, tokenizer, prefix_steps)
     kept = docs.drop(PREFIX_TOKENS)
     text = unused_name(kept, "text")
 

@@ -41,7 +41,7 @@ def index_trigrams(docs: DataFrame, vocabulary: Collection[str] | None = None) -
 
 
 def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
-    """Each ``id`` that satisfies one of the queries, none of which is ``ANY_TEXT``, with their numbers in ``matches``."""
+    """Each ``id`` that satisfies any of the queries, with their numbers in ``matches``. None may be ``ANY_TEXT``."""
     trigrams = sorted(set().union(*(query.trigrams() for query in queries.values())))
     names = {trigram: f"posting_{number}" for number, trigram in enumerate(trigrams)}
     postings = (

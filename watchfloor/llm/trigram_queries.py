@@ -32,7 +32,7 @@ ANY_TEXT = Query(True, frozenset())
 
 
 def trigram_query(pattern: str) -> Query:
-    """The query for a pattern. It is ``ANY_TEXT`` if no trigram is mandatory, or if only the JVM can read the pattern."""
+    """The query for a pattern: ``ANY_TEXT`` if no trigram is mandatory, or if only the JVM can read the pattern."""
     if _OTHER_MEANING.search(pattern):
         return ANY_TEXT
     try:

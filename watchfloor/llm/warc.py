@@ -129,10 +129,11 @@ def _records(capture: dict) -> list[bytes]:
     asking = {"Content-Type": "application/http;msgtype=request"}
     about = {"WARC-Concurrent-To": response, "Content-Type": "application/warc-fields"}
     notes = (f"{name}: {value}" for name, value in capture["metadata"] or () if value is not None)
+    lines = (_LINE_BREAKS.sub(" ", note) + "\r\n" for note in notes)
     return [
         _record("request", request, where | asking, capture["request_head"].encode() + _BLANK_LINE),
         _record(kind, response, where | answer, capture["response_head"].encode() + _BLANK_LINE + payload),
-        _record("metadata", metadata, where | about, "".join(f"{_LINE_BREAKS.sub(' ', n)}\r\n" for n in notes).encode()),
+        _record("metadata", metadata, where | about, "".join(lines).encode()),
     ]
 
 
@@ -187,7 +188,8 @@ def _frames(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, dict[str
         if not fields and (header := _HEADER.match(held)):
             fields = _fields(header[1])
             length = fields.get("content-length", "")
-            fields, needed, held = (fields, int(length), held[header.end() :]) if length.isdecimal() else (None, 0, held)
+            fields, needed = (fields, int(length)) if length.isdecimal() else (None, 0)
+            del held[: header.end()]
         if fields and len(held) >= needed:
             yield file, fields, bytes(held[:needed])
             held, fields = bytearray(), None
