@@ -33,12 +33,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential and update ``n_chars``. All rows stay, and a text without one is unchanged, also if null."""
+    """Mask every credential and update ``n_chars``. All rows stay, and other texts are unchanged, also if null."""
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each input row, with its token ``ids``, ``sequence_id`` and ``offset``. Null text is empty."""
+    """One row per piece of each input row, with its ``ids``, ``sequence_id`` and ``offset``. Null text is empty."""
     return pack_pieces(cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's output is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each output is written as Parquet to the shared folder and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
