@@ -22,13 +22,11 @@ from watchfloor.session import build_session
 from watchfloor.settings import THRESHOLDS, Thresholds
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.schemas import WEB_STATS, WEB_STATS_TOPIC
-from watchfloor.sources.topics import FolderTopics, KafkaTopics, Topics, replay_topic
-from watchfloor.streaming.job import StreamJob
+from watchfloor.sources.topics import EARLIEST, LATEST, replay_topic, topics_at
+from watchfloor.streaming.job import LATENESS_SECONDS, StreamJob
 from watchfloor.streaming.services import SERVICES, Wiring
 from watchfloor.streaming.shop import ClickStatsTables
 
-_KAFKA = "kafka://"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry it out."""
@@ -61,9 +59,10 @@ def _run(arguments: argparse.Namespace) -> None:
 def _serve(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.service)
     job = StreamJob(arguments.folder, arguments.lateness, arguments.every, arguments.topics)
-    wiring = Wiring(spark, job, arguments.data, arguments.store, arguments.thresholds, arguments.files_per_batch)
+    places = arguments.data, arguments.store
+    wiring = Wiring(spark, job, *places, arguments.thresholds, arguments.batch_limit, arguments.start)
     with _stop_on_signals() as stop:
-        if arguments.files_per_batch and (arguments.finish or arguments.close_until):
+        if arguments.batch_limit and (arguments.finish or arguments.close_until):
             # Windows must stay open until the last of the batches has been read.
             wiring.run(arguments.service, stop)
             if stop.is_set():
@@ -93,6 +92,8 @@ def _read(arguments: argparse.Namespace) -> None:
 
 def _search(arguments: argparse.Namespace) -> None:
     stored = EventStore(arguments.store).scan(build_session(), arguments.since, arguments.until)
+    if arguments.tags:
+        stored = search.search_tags(stored, [search.TagSearch("", tuple(arguments.tags), not arguments.any_tag)])
     found = search.matching_terms(stored, **dict(arguments.terms)).select(*EVIDENCE_FIELDS)
     if arguments.words:
         found = search.search_descriptions(found, arguments.words)
@@ -100,7 +101,10 @@ def _search(arguments: argparse.Namespace) -> None:
 
 
 def _retain(arguments: argparse.Namespace) -> None:
-    _deliver(EventStore(arguments.store).apply_retention(build_session(), arguments.as_of), arguments)
+    spark, store = build_session(), EventStore(arguments.store)
+    _deliver(store.apply_retention(spark, arguments.as_of), arguments)
+    for folder in store.expired_folders(spark):
+        print(f"Expired: {folder}")
 
 
 def _sales(arguments: argparse.Namespace) -> None:
@@ -136,10 +140,6 @@ def _thresholds(path: str) -> Thresholds:
     return Thresholds.from_toml(Path(path).read_text(encoding="utf-8"))
 
 
-def _topics(place: str) -> Topics:
-    return KafkaTopics(place.removeprefix(_KAFKA)) if place.startswith(_KAFKA) else FolderTopics(place)
-
-
 # How the text of a job's option is read, by the type of its default.
 _OPTION_READERS = {
     bool: lambda text: text.lower() == "true",
@@ -154,7 +154,7 @@ _OPTION_READERS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="watchfloor", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    topics_help = f"a folder of topics, or {_KAFKA}HOST:PORT"
+    topics_help = "a folder of topics, or kafka://HOST:PORT"
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
@@ -172,19 +172,24 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("service", choices=SERVICES)
     serve.add_argument("folder", help="the service's own folder, for checkpoints and output")
     serve.add_argument("--data", help="read the feeds from this folder instead of from the topics")
-    serve.add_argument("--topics", type=_topics, help=topics_help)
+    serve.add_argument("--topics", type=topics_at, help=topics_help)
     serve.add_argument("--store", help="the folder of the shared event store and click tables")
     serve.add_argument("--thresholds", type=_thresholds, default=THRESHOLDS, metavar="TOML")
     serve.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with one batch per interval")
-    serve.add_argument("--files-per-batch", type=int, metavar="N", help="work off a large folder in steps")
-    serve.add_argument("--lateness", type=int, metavar="SECONDS", help="close windows this long after their end")
+    serve.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run joins topics")
+    serve.add_argument(
+        "--batch-limit", "--files-per-batch", type=int, metavar="N", help="files, or Kafka messages, per micro-batch"
+    )
+    serve.add_argument(
+        "--lateness", type=int, default=LATENESS_SECONDS, metavar="SECONDS", help="how long windows wait for late rows"
+    )
     serve.add_argument("--wall-clock", action="store_true", help="also close windows while the feed is quiet")
     serve.add_argument("--close-until", type=_instant, metavar="TIME", help="the feed is complete up to this time")
     serve.add_argument("--finish", action="store_true", help="the feed has ended for good: emit all open windows")
     serve.set_defaults(command=_serve)
 
     read = commands.add_parser("read", parents=[output], help="replay a topic from its start")
-    read.add_argument("topics", type=_topics, help=topics_help)
+    read.add_argument("topics", type=topics_at, help=topics_help)
     read.add_argument("topic")
     read.set_defaults(command=_read)
 
@@ -194,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--since", type=_instant, metavar="TIME")
     find.add_argument("--until", type=_instant, metavar="TIME")
     find.add_argument("--words", help="keep events whose description has any of these words")
+    find.add_argument("--tag", dest="tags", action="append", help="keep events with this tag; may be repeated")
+    find.add_argument("--any-tag", action="store_true", help="one of the tags is enough")
     find.set_defaults(command=_search)
 
     retain = commands.add_parser("retain", parents=[output], help="age an event store's days and expire the oldest")
@@ -206,6 +213,6 @@ def _parser() -> argparse.ArgumentParser:
     sales.set_defaults(command=_sales)
 
     traffic = commands.add_parser("traffic", parents=[output], help="report traffic from published statistics")
-    traffic.add_argument("topics", type=_topics, help=topics_help)
+    traffic.add_argument("topics", type=topics_at, help=topics_help)
     traffic.set_defaults(command=_traffic)
     return parser

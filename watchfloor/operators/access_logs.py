@@ -1,6 +1,6 @@
 """Web server log lines in the combined format."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.text import SPACE
@@ -48,10 +48,14 @@ def accepted_requests(checked: DataFrame) -> DataFrame:
     return checked.where("accepted").select("log_file", "line_no", *REQUEST_FIELDS)
 
 
+def unusable_reason() -> Column:
+    """Why a checked line gives no timed request; null if it gives one."""
+    return F.when(~F.col("accepted"), MALFORMED).when(F.col("event_time").isNull(), UNREADABLE_TIME)
+
+
 def unusable_lines(checked: DataFrame) -> DataFrame:
     """The lines that give no timed request, with their origin and the ``reason``."""
-    reason = F.when(~F.col("accepted"), MALFORMED).when(F.col("event_time").isNull(), UNREADABLE_TIME)
-    return checked.select("log_file", "line_no", "line", reason.alias("reason")).dropna(subset="reason")
+    return checked.select("log_file", "line_no", "line", unusable_reason().alias("reason")).dropna(subset="reason")
 
 
 def ingest_access_log(lines: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from watchfloor.settings import UNKNOWN_USER, WINDOW_SECONDS
 from watchfloor.sources.schemas import CLICK_PAYLOAD
 
 MONEY = "decimal(18,2)"
+CLICK_FIELDS = tuple(
+    "msg_partition msg_offset received_at user_name event_id session_id page action price event_time".split()
+)
 
 
 def with_user_from_key(messages: DataFrame) -> DataFrame:
@@ -28,27 +31,40 @@ def with_user_from_key(messages: DataFrame) -> DataFrame:
     return messages.withColumn("user_name", or_default(blank_to_null(utf8_text(F.col("msg_key"))), UNKNOWN_USER))
 
 
-def decode_clicks(messages: DataFrame) -> DataFrame:
-    """One typed row for each message that can be decoded and names an action."""
-    decoded = decode_records(messages, CLICK_PAYLOAD).where(F.col("payload.action").isNotNull())
-    return with_user_from_key(decoded).select(
-        "msg_partition",
-        "msg_offset",
-        "received_at",
+def check_clicks(messages: DataFrame) -> DataFrame:
+    """Add to each message the fields of its click, and the ``reason`` if it cannot be decoded or names no action."""
+    decoded = with_user_from_key(decode_records(messages, CLICK_PAYLOAD))
+    return decoded.select(
+        *messages.columns,
         "user_name",
-        "payload.event_id",
-        "payload.session_id",
-        "payload.page",
-        "payload.action",
-        or_default("payload.price", 0.0).try_cast(MONEY).alias("price"),
+        *(f"payload.{name}" for name in ("event_id", "session_id", "page", "action")),
+        _cents(or_default("payload.price", 0.0)).alias("price"),
         or_arrival(iso_time(F.col("payload.ts"))).alias("event_time"),
+        F.when(F.isnull("payload.action"), or_default("fault", "no_action")).alias("reason"),
     )
 
 
+def accepted_clicks(checked: DataFrame) -> DataFrame:
+    """One typed row for each checked message that is a click."""
+    return checked.where("reason IS NULL").select(*CLICK_FIELDS)
+
+
+def decode_clicks(messages: DataFrame) -> DataFrame:
+    """One typed row for each message that can be decoded and names an action."""
+    return accepted_clicks(check_clicks(messages))
+
+
 def rejected_clicks(messages: DataFrame) -> DataFrame:
     """All other messages, unchanged, with the ``reason``."""
-    rejected = decode_records(messages, CLICK_PAYLOAD).where(F.col("payload.action").isNull())
-    return rejected.select(*messages.columns, or_default("fault", "no_action").alias("reason"))
+    return check_clicks(messages).dropna(subset="reason").select(*messages.columns, "reason")
+
+
+def _cents(price: Column) -> Column:
+    """The price rounded half up; null if too large. Where a double could tip a cent, the digits are read again."""
+    size = F.abs(price)
+    safe = (size < 1e11) & (F.abs(size * 100 % 1 - 0.5) > 0.01)
+    digits = F.from_json(F.col("msg_value").cast("string"), f"price {MONEY}").price
+    return F.when(safe, price.try_cast(MONEY)).when(size <= 1e16, digits)
 
 
 def sample_messages(messages: DataFrame, every: int = 50) -> DataFrame:
@@ -56,17 +72,16 @@ def sample_messages(messages: DataFrame, every: int = 50) -> DataFrame:
     return messages.where(F.pmod("msg_offset", F.lit(every)) == every - 1)
 
 
-def click_marks(clicks: DataFrame, time: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Two rows per click, one naming its user and one its action, so that a single aggregation counts both."""
+def tally_clicks(clicks: DataFrame) -> DataFrame:
+    """Count clicks per ``user_name`` and, with their ``price``, per ``action``, within all their other columns.
+
+    One aggregation counts both. A window's users stay separate rows, so no task or state entry holds them all.
+    """
+    keys = clicks.drop("user_name", "action", "price").columns
     by_user = record(user_name=F.col("user_name"), action=None, price=None)
     by_action = record(user_name=None, action=F.col("action"), price=F.col("price"))
-    window_start = period_start(time, window_seconds).alias("window_start")
-    return clicks.select(window_start, F.inline(F.array(by_user, by_action)))
-
-
-def tally_clicks(marks: DataFrame) -> DataFrame:
-    """Count the marks. A window's users stay separate rows, so no task or state entry holds them all."""
-    return marks.groupBy(*marks.drop("price").columns).agg(F.count("*").alias("events"), F.sum("price").alias("price"))
+    marks = clicks.select(*keys, F.inline(F.array(by_user, by_action)))
+    return marks.groupBy(*keys, "user_name", "action").agg(F.count("*").alias("events"), F.sum("price").alias("price"))
 
 
 def click_stats_from_tallies(tallies: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -76,18 +91,19 @@ def click_stats_from_tallies(tallies: DataFrame, window_seconds: int = WINDOW_SE
         F.sum(F.when(of_action, F.col("events"))).alias("events_total"),
         F.count("user_name").alias("unique_users"),
         F.sum("price").try_cast(MONEY).alias("revenue"),
-        F.map_from_entries(sorted_list(F.when(of_action, F.struct("action", "events")))).alias("by_action"),
+        sorted_list(F.when(of_action, record(key=F.col("action"), value=F.col("events")))).alias("by_action"),
     )
 
 
 def click_window_stats(clicks: DataFrame, time: str = "received_at", window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The statistics of each window of the column ``time`` that holds a click."""
-    return click_stats_from_tallies(tally_clicks(click_marks(clicks, time, window_seconds)), window_seconds)
+    windowed = clicks.select(period_start(time, window_seconds).alias("window_start"), "user_name", "action", "price")
+    return click_stats_from_tallies(tally_clicks(windowed), window_seconds)
 
 
 def action_counts(stats: DataFrame, *carried: str) -> DataFrame:
-    """The ``by_action`` maps as one row per window and action."""
-    return stats.select("window_start", F.explode("by_action").alias("action", "action_count"), *carried)
+    """The ``by_action`` lists as one row per window and action."""
+    return stats.select("window_start", F.inline("by_action").alias("action", "action_count"), *carried)
 
 
 def click_summary(windows: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import all_of, any_of, first_match, look_up, record, sorted_list, total
 from watchfloor.functions.text import blank_to_null
-from watchfloor.functions.times import ticks_seeing
+from watchfloor.functions.times import MINUTE, period_start, ticks_seeing
 from watchfloor.operators.rows import first_per_group, union_all
 from watchfloor.settings import CORRELATION_RULES, Condition, CorrelationRule
+from watchfloor.sources.workspace import materialize
 
 Rules = Sequence[CorrelationRule]
 
@@ -33,24 +34,19 @@ def relevant_events(events: DataFrame, rules: Rules = CORRELATION_RULES) -> Data
 
 def sightings(events: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
     """One row per event, matching ``condition`` and ``tick``, with the ``value`` that the condition counts."""
+    return _per_tick(_matched(events, rules), "event.event_time")
 
-    def match(number: int, rule: CorrelationRule, condition: Condition) -> Column:
-        value = F.col(condition.spanning)
-        return record(
-            condition=F.when(_matches(rule, condition), number),
-            rule=rule.name,
-            minutes=rule.minutes,
-            ip=F.col("ip_source") if rule.per_ip else "",
-            value=blank_to_null(value) if condition.spanning in _OPTIONAL_FIELDS else value,
-        )
 
-    matches = F.inline(F.array(*(match(*numbered) for numbered in _numbered(rules))))
-    return (
-        events.select(F.struct(*EVIDENCE_FIELDS).alias("event"), "received_at", matches)
-        .where(F.col("condition").isNotNull())
-        .withColumns({"tick": ticks_seeing("event.event_time", F.col("minutes")), "copies": F.lit(1)})
-        .drop("minutes")
-    )
+def tick_summaries(events: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
+    """What incidents need of the sightings: rows without an ``event`` that count them, and a few events as evidence.
+
+    Both are taken per minute before they are handed to the ticks that see that minute. Reads the events twice.
+    """
+    matched = _matched(events, rules).withColumn("minute", period_start("event.event_time", MINUTE))
+    group = ["minute", "minutes", "rule", "ip", "condition"]
+    counts = matched.groupBy(*group, "value").agg(F.sum("copies").alias("copies"))
+    leading = first_per_group(matched, group, ["event"], max(condition.evidence for *_, condition in _numbered(rules)))
+    return _per_tick(union_all([counts, leading.select(*group, "event", "copies")]), "minute").drop("minute")
 
 
 def firings(seen: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
@@ -64,9 +60,10 @@ def firings_with_context(seen: DataFrame, rules: Rules = CORRELATION_RULES) -> D
     return fired.select(*INCIDENT_KEY, "severity", "event_count", "context")
 
 
-def incidents(seen: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
+def incidents(summaries: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
     """Firings as an analyst reads them: with a ``description``, the ``context`` and the earliest ``evidence``."""
-    facts = union_all([_with_listed_values(_value_counts(seen), rules), _earliest_events(seen, rules)])
+    counts, shown = summaries.where("event IS NULL"), summaries.where("event IS NOT NULL")
+    facts = union_all([_with_listed_values(_value_counts(counts), rules), _earliest_events(shown, rules)])
     evidence = F.flatten(sorted_list(F.when(F.isnotnull("events"), F.struct("condition", "events")))["events"])
     fired = _fired(facts, rules, context=_context(rules), evidence=evidence)
 
@@ -80,7 +77,7 @@ def incidents(seen: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
 
 def correlate(events: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
     """Stored events to full incidents."""
-    return incidents(sightings(relevant_events(events, rules), rules), rules)
+    return incidents(materialize(tick_summaries(relevant_events(events, rules), rules)), rules)
 
 
 def missed_live(seen: DataFrame, rules: Rules = CORRELATION_RULES) -> DataFrame:
@@ -102,6 +99,26 @@ def _numbered(rules: Rules) -> Iterator[tuple[int, CorrelationRule, Condition]]:
     return ((number, rule, condition) for number, (rule, condition) in enumerate(pairs))
 
 
+def _matched(events: DataFrame, rules: Rules) -> DataFrame:
+    def match(number: int, rule: CorrelationRule, condition: Condition) -> Column:
+        value = F.col(condition.spanning)
+        return record(
+            condition=F.when(_matches(rule, condition), number),
+            rule=rule.name,
+            minutes=rule.minutes,
+            ip=F.col("ip_source") if rule.per_ip else "",
+            value=blank_to_null(value) if condition.spanning in _OPTIONAL_FIELDS else value,
+        )
+
+    matches = F.inline(F.array(*(match(*numbered) for numbered in _numbered(rules))))
+    matched = events.select(F.struct(*EVIDENCE_FIELDS).alias("event"), "received_at", matches, F.lit(1).alias("copies"))
+    return matched.dropna(subset="condition")
+
+
+def _per_tick(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("tick", ticks_seeing(time, F.col("minutes"))).drop("minutes")
+
+
 @cache
 def _matches(rule: CorrelationRule, condition: Condition) -> Column:
     allowed = {"source_type": (condition.source_type,), "rule": condition.rules, "severity": condition.severities}

@@ -6,7 +6,7 @@ event, absent text is empty rather than null.
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -124,6 +124,7 @@ HOST_ALERTS = Source(
     rule_prefix=HOST_RULE_PREFIX,
 )
 SOURCES = (WEB_ALERTS, DB_ALERTS, HTTP_ERRORS, HOST_ALERTS)
+ATTRIBUTED_DB_ALERTS = replace(DB_ALERTS, fields=lambda alert: db_alert_fields(alert).withField("ip_source", alert.ip))
 
 
 def triage_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCES) -> DataFrame:
@@ -145,6 +146,13 @@ def normalize_messages(messages: DataFrame, sources: tuple[Source, ...] = SOURCE
     return with_events(stored, sources).select(*schemas.EVENT_COLUMNS)
 
 
+def store_records(messages: DataFrame) -> DataFrame:
+    """Each message's ``outcome``, with its event if it is to be stored or its ``dead_letter`` if it failed."""
+    letter = F.struct(*messages.columns, F.col("fault").alias("reason"))
+    dead_letter = F.when(F.col("outcome") == FAILED, letter).alias("dead_letter")
+    return with_events(triage_messages(messages)).select(*schemas.EVENT_COLUMNS, dead_letter, "outcome")
+
+
 def normalize_candidates(messages: DataFrame, wanted: Iterable[tuple[str, Sequence[str]]]) -> DataFrame:
     """At least the events of the wanted pairs of source type and rules, where no rules means any.
 

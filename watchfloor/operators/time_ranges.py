@@ -28,6 +28,7 @@ class TimeRange:
     keys: tuple[str, ...]
     start: int
     end: int
+    slot_length: int | None = None
 
     def interleave(self, probes: DataFrame, points: DataFrame) -> DataFrame:
         """Each probe in its slot, and each point in every slot from which a probe can see it."""
@@ -36,9 +37,10 @@ class TimeRange:
             [placed.withColumn("is_probe", F.lit(True)), self._spread(points).withColumn("is_probe", F.lit(False))]
         )
 
-    def around_each(self, rows: DataFrame) -> DataFrame:
-        """The same arrangement where every row is both a probe and a point."""
-        return self._spread(rows).withColumn("is_probe", F.col("slot") == self._slot(F.col("at")))
+    def around_each(self, rows: DataFrame, seen_from_afar: str = "true") -> DataFrame:
+        """The same where every row is both a probe and a point. Only some rows need be copied to other slots."""
+        spread = self._spread(rows).withColumn("is_probe", F.col("slot") == self._slot(F.col("at")))
+        return spread.where(f"is_probe OR {seen_from_afar}")
 
     def total(self, amount: Column | str) -> Column:
         """The sum of the amount over the range."""
@@ -67,7 +69,7 @@ class TimeRange:
         return points.withColumn("at", F.unix_micros("event_time")).withColumn("slot", F.explode(slots))
 
     def _slot(self, at: Column) -> Column:
-        return F.floor(at / (_RANGES_PER_SLOT * (max(self.end, 0) - min(self.start, 0) + 1)))
+        return F.floor(at / (self.slot_length or _RANGES_PER_SLOT * (max(self.end, 0) - min(self.start, 0) + 1)))
 
     def _up_to(self, offset: int) -> WindowSpec:
         return Window.partitionBy(*self.keys, "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, offset)

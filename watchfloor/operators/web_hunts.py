@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import total
+from watchfloor.functions.logic import saturating_total
 from watchfloor.functions.times import DAY, MINUTE, period_number, plus_seconds, utc_date
 from watchfloor.operators.requests import is_served, is_watched_path
 from watchfloor.operators.rows import join_salted
@@ -29,7 +29,7 @@ def watched_paths_served(requests: DataFrame, rules: WebRules = WEB_RULES) -> Da
         F.count("*").alias("probes"),
         F.count_if(is_served()).alias("served"),
         F.count_distinct(if_served("ip")).alias("served_ips"),
-        total(if_served("bytes")).alias("served_bytes"),
+        saturating_total(if_served("bytes")).alias("served_bytes"),
         F.min(if_served("event_time")).alias("first_served"),
     )
 
@@ -37,7 +37,7 @@ def watched_paths_served(requests: DataFrame, rules: WebRules = WEB_RULES) -> Da
 def coordinated_floods(requests: DataFrame, rules: WebRules = WEB_RULES, min_addresses: int = 3) -> DataFrame:
     """One row per unbroken stretch of windows in each of which several addresses were over the request limit."""
     seconds = rules.window_seconds
-    counts = requests_per_window(requests, "ip", seconds).drop("bytes")
+    counts = requests_per_window(requests, "ip", seconds)
     flooding = materialize(counts.where(F.col("requests") > rules.request_limit))
     windows = flooding.groupBy("window_start").agg(F.count("*").alias("addresses"), F.sum("requests").alias("requests"))
     floods = find_runs(

@@ -8,31 +8,39 @@ from pyspark.sql import functions as F
 from watchfloor.operators import access_logs, traffic
 from watchfloor.sources.log_files import read_log_folder
 from watchfloor.sources.schemas import WEB_REQUESTS_TOPIC, WEB_STATS, WEB_STATS_TOPIC
-from watchfloor.sources.tables import read_feed, replace_partitions
-from watchfloor.sources.topics import FolderTopics, publish, replay_topic
+from watchfloor.sources.tables import load_name, read_table, replace_load
+from watchfloor.sources.topics import FolderTopics, Topics, publish, replay_topic, topics_at
 from watchfloor.sources.workspace import in_parallel, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 
 def access_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_logs: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_logs: bool = False,
+    topics: Topics | str | None = None,
 ) -> DataFrame:
     """Parse log lines into typed requests and publish them keyed by address. Malformed lines go to ``rejected``.
 
-    With ``text_logs``, ``data_dir`` is a folder of log files instead of the folder of tables.
+    With ``text_logs``, ``data_dir`` is a folder of log files instead of the folder of tables. Requests are appended to
+    ``topics``, a folder or ``kafka://HOST:PORT``, by default in the output folder. To send only the new files of a
+    growing folder, use the ``log-shipper`` service.
     """
-    folder = output_dir or new_folder(spark, "ingest")
+    folder, load = output_dir or new_folder(spark, "ingest"), load_name(data_dir)
+    topics = topics or f"{folder}/topics"
+    topics = topics_at(topics) if isinstance(topics, str) else topics
     accepted, tally = F.col("accepted"), Observation()
     checked = access_logs.check_lines(_log_lines(spark, data_dir, text_logs))
     counted = checked.observe(tally, F.count_if(accepted).alias("sent"), F.count_if(~accepted).alias("skipped"))
     # Parsed once for all three outputs. Only a rejected line still needs its text.
     parsed = materialize(counted.withColumn("line", F.when(~accepted, F.col("line"))))
-    requests = access_logs.accepted_requests(parsed)
+    requests, rejected = access_logs.accepted_requests(parsed), access_logs.unusable_lines(parsed.where(~accepted))
     in_parallel(
         spark,
-        lambda: publish(FolderTopics(f"{folder}/topics"), WEB_REQUESTS_TOPIC, requests, F.col("ip")),
-        lambda: replace_partitions(access_logs.unusable_lines(parsed.where(~accepted)), f"{folder}/rejected", "reason"),
+        lambda: publish(topics, WEB_REQUESTS_TOPIC, requests, F.col("ip"), load, revisable=True),
+        lambda: replace_load(rejected, f"{folder}/rejected", ["reason"], load),
     )
     log.info("Sent %(sent)d requests and skipped %(skipped)d lines", tally.get)
     return requests.drop("ts")
@@ -49,7 +57,7 @@ def access_log_traffic_report(
     """Publish the logs' window statistics, then replay them into the traffic report."""
     topics = FolderTopics(f"{output_dir or new_folder(spark, 'traffic')}/topics")
     stats = traffic.web_window_stats(access_logs.timed_log_requests(_log_lines(spark, data_dir, text_logs)))
-    publish(topics, WEB_STATS_TOPIC, stats, F.unix_seconds("window_start"))
+    publish(topics, WEB_STATS_TOPIC, stats, F.unix_seconds("window_start"), load_name(data_dir), revisable=True)
     return traffic.traffic_report(replay_topic(spark, topics, WEB_STATS_TOPIC, WEB_STATS))
 
 
@@ -59,4 +67,4 @@ def access_log_latest_windows(spark: SparkSession, data_dir: str, text_logs: boo
 
 
 def _log_lines(spark: SparkSession, data_dir: str, text_logs: bool) -> DataFrame:
-    return read_log_folder(spark, data_dir) if text_logs else read_feed(spark, data_dir, "access_log")
+    return read_log_folder(spark, data_dir) if text_logs else read_table(spark, data_dir, "access_log")

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.text import listed
 from watchfloor.models import baselines, scenarios
-from watchfloor.operators import column_exposure, db_hunts, db_rules, sketches, statements, tuning
+from watchfloor.operators import column_exposure, db_hunts, db_rules, events, sketches, statements, tuning
 from watchfloor.settings import UNKNOWN_USER
-from watchfloor.sources.schemas import DB_ALERT, DB_ALERTS_TOPIC
-from watchfloor.sources.tables import DAY_COLUMN, no_rows, read_feed, read_table, replay_feed, write_days
-from watchfloor.sources.topics import replay_topic
+from watchfloor.sources.event_store import EventStore
+from watchfloor.sources.tables import DAY_COLUMN, follow_table, load_name, no_rows, read_table, write_days
 from watchfloor.sources.workspace import materialize, new_folder
 from watchfloor.streaming import audit
-from watchfloor.streaming.job import StreamJob, run_to_end
+from watchfloor.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -51,26 +50,36 @@ def sql_statement_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def db_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the audit feed through the six data-loss rules, and return the alerts that were published."""
-    job = StreamJob.one_off(spark, output_dir)
-    run_to_end(audit.start_db_monitor(replay_feed(spark, data_dir, "sql_audit"), job))
-    return db_rules.flat_db_alerts(replay_topic(spark, job.topics, DB_ALERTS_TOPIC, DB_ALERT))
+    service = audit.db_monitor(StreamJob.one_off(spark, output_dir))
+    return db_rules.flat_db_alerts(service.replay(follow_table(spark, data_dir, "sql_audit")))
 
 
 def scan_then_dump_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both feeds and match each table dump with the web scans that its address made just before."""
-    job = StreamJob.one_off(spark, output_dir)
-    feeds = [replay_feed(spark, data_dir, name) for name in ("web_requests", "sql_audit")]
-    run_to_end(audit.start_scan_then_dump(*feeds, job))
-    return audit.matched_dumps_table(job).read(spark)
+    feeds = [follow_table(spark, data_dir, name) for name in ("web_requests", "sql_audit")]
+    return audit.scan_then_dump(StreamJob.one_off(spark, output_dir)).replay(*feeds).drop("slot_end")
 
 
-def db_alerts_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Re-run the six rules at the times the statements happened, and store the alerts in place of their days."""
+def db_alerts_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str | None = None
+) -> DataFrame:
+    """Re-run the six rules at the times the statements happened, and store the alerts by day.
+
+    They replace those of the same ``load``, which is named after the input folder unless a name is given.
+    """
     path = f"{output_dir or new_folder(spark, 'backfill')}/db_alerts"
-    stored = write_days(db_rules.db_alerts(_features(spark, data_dir)), path, "window_start")
+    stored = write_days(db_rules.db_alerts(_features(spark, data_dir)), path, "window_start", load or data_dir)
     return db_rules.flat_db_alerts(stored.drop(DAY_COLUMN))
 
 
+def db_alerts_by_ip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name the client addresses behind each database alert, and store them as events that a pivot on one finds."""
+    alerts = materialize(db_rules.attributed_db_alerts(_features(spark, data_dir)))
+    store = EventStore(f"{output_dir or new_folder(spark, 'attributed')}/store")
+    store.write(events.normalize_alerts(alerts, events.ATTRIBUTED_DB_ALERTS), f"{load_name(data_dir)}-by-ip")
+    return db_rules.flat_db_alerts(alerts)
+
+
 def db_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each database rule's false alarms and misses against the labelled history."""
     return tuning.rule_quality(_features(spark, data_dir))
@@ -157,8 +166,8 @@ def db_user_baseline_anomalies(
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.timed_statements(read_feed(spark, data_dir, "sql_audit"))
+    return statements.timed_statements(read_table(spark, data_dir, "sql_audit"))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.statement_features(read_feed(spark, data_dir, "sql_audit"))
+    return statements.statement_features(read_table(spark, data_dir, "sql_audit"))

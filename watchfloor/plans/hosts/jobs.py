@@ -1,4 +1,4 @@
-"""Jobs over ``host_alerts``."""
+"""Jobs over ``host_alerts`` and ``sign_in_alerts``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,12 @@ def failures_before_sign_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.failures_before_sign_in(_alerts(spark, data_dir))
 
 
+def password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses that try many accounts a few times each across hosts, staying under every per-account count."""
+    collectors = (read_table(spark, data_dir, name) for name in ("host_alerts", "sign_in_alerts"))
+    return hosts.password_spraying([hosts.timed_host_alerts(feed) for feed in collectors])
+
+
 def host_attack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find break-ins that were followed within fifteen minutes by an escalation and then by file tampering."""
     return hosts.attack_chains(_alerts(spark, data_dir))

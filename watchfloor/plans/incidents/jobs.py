@@ -14,9 +14,7 @@ from watchfloor.operators.access_logs import ingest_access_log
 from watchfloor.operators.rows import union_all
 from watchfloor.plans.siem.inputs import read_events
 from watchfloor.sources.event_store import EventStore
-from watchfloor.sources.schemas import INCIDENT_HEADER, INCIDENTS_TOPIC
-from watchfloor.sources.tables import read_table, replay_feed
-from watchfloor.sources.topics import replay_topic
+from watchfloor.sources.tables import follow_table, read_table
 from watchfloor.sources.workspace import materialize
 from watchfloor.streaming import siem
 from watchfloor.streaming.job import StreamJob, run_to_end
@@ -28,9 +26,8 @@ def siem_correlate_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """Fill the event store, stream it through the five correlation rules, and return the incidents published."""
     job = StreamJob.one_off(spark, output_dir)
     store = EventStore(job.path("store"))
-    run_to_end(siem.start_normalizer(replay_feed(spark, data_dir, "siem_messages"), job, store))
-    run_to_end(siem.start_correlator(store.follow(spark), job))
-    return replay_topic(spark, job.topics, INCIDENTS_TOPIC, INCIDENT_HEADER)
+    run_to_end(siem.start_normalizer(follow_table(spark, data_dir, "siem_messages"), job, store))
+    return siem.correlator(job).replay(store.follow(spark))
 
 
 def recon_to_exfil(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

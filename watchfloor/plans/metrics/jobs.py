@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators import metrics
 from watchfloor.plans.metrics import dashboards
-from watchfloor.sources.tables import read_feed, replay_feed
-from watchfloor.sources.workspace import new_folder
-from watchfloor.streaming.job import StreamJob, run_to_end
-from watchfloor.streaming.metrics import current_gaps, start_gap_watch
+from watchfloor.sources.tables import follow_table, read_table
+from watchfloor.streaming.job import StreamJob
+from watchfloor.streaming.metrics import SILENCE_SECONDS, as_feed, silence_alarms
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +50,10 @@ def log_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_gaps_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples and record each series that goes silent for over a minute, and when it returns."""
-    job = StreamJob(output_dir or new_folder(spark, "gaps"))
-    run_to_end(start_gap_watch(replay_feed(spark, data_dir, "metric_samples"), job))
-    return current_gaps(spark, job)
+    service = silence_alarms(StreamJob.one_off(spark, output_dir))
+    stretches = service.replay(as_feed(follow_table(spark, data_dir, "metric_samples")))
+    return metrics.silences(stretches, SILENCE_SECONDS)
 
 
 def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, "metric_samples")
+    return read_table(spark, data_dir, "metric_samples")

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.text import listed_map
+from watchfloor.functions.text import listed_pairs
 from watchfloor.operators import clicks
-from watchfloor.sources.schemas import CLICK_STATS, CLICK_STATS_TOPIC
-from watchfloor.sources.tables import read_feed, read_table, replay_feed, write_days
-from watchfloor.sources.topics import replay_topic
+from watchfloor.sources.tables import follow_table, read_table, write_days
 from watchfloor.sources.workspace import materialize, new_folder
 from watchfloor.streaming import shop
 from watchfloor.streaming.job import StreamJob, run_to_end
@@ -15,9 +13,13 @@ from watchfloor.streaming.job import StreamJob, run_to_end
 
 def shop_message_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the whole click topic into typed rows. Messages that are no clicks go to ``rejected``, bytes and all."""
-    messages = read_feed(spark, data_dir, "shop_messages")
-    write_days(clicks.rejected_clicks(messages), f"{output_dir or new_folder(spark, 'clicks')}/rejected", "received_at")
-    return clicks.decode_clicks(messages)
+    messages = read_table(spark, data_dir, "shop_messages")
+    # Parsed once for both outputs. Only a rejected message still needs its bytes.
+    bytes_kept = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("msg_key", "msg_value")}
+    checked = materialize(clicks.check_clicks(messages).withColumns(bytes_kept))
+    rejected = checked.dropna(subset="reason").select(*messages.columns, "reason")
+    write_days(rejected, f"{output_dir or new_folder(spark, 'clicks')}/rejected", "received_at", data_dir)
+    return clicks.accepted_clicks(checked)
 
 
 def shop_message_sample(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
@@ -28,16 +30,15 @@ def shop_message_sample(spark: SparkSession, data_dir: str, every: int = 50) ->
 
 def shop_window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the click feed into ten-second traffic and revenue statistics, and return what was published."""
-    job = StreamJob.one_off(spark, output_dir)
-    run_to_end(shop.start_click_stats(replay_feed(spark, data_dir, "shop_messages"), job))
-    published = replay_topic(spark, job.topics, CLICK_STATS_TOPIC, CLICK_STATS)
-    return published.withColumn("by_action", listed_map("by_action"))
+    service = shop.click_stats(StreamJob.one_off(spark, output_dir))
+    stats = service.replay(follow_table(spark, data_dir, "shop_messages"))
+    return stats.withColumn("by_action", listed_pairs("by_action"))
 
 
 def shop_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the click statistics, then report total sales, the mix of actions and the latest windows from them."""
     tables = shop.ClickStatsTables(output_dir or new_folder(spark, "click-stats"))
-    stats = clicks.click_window_stats(clicks.decode_clicks(read_feed(spark, data_dir, "shop_messages")))
+    stats = clicks.click_window_stats(clicks.decode_clicks(read_table(spark, data_dir, "shop_messages")))
     tables.upsert(materialize(stats).withColumn("revised_at", F.col("window_end")))
     return tables.sales_report(spark)
 
@@ -45,10 +46,10 @@ def shop_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def shop_dedup_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the click feed and keep one copy of each click, so that revenue is counted once."""
     job = StreamJob(output_dir or new_folder(spark, "dedup"))
-    run_to_end(shop.start_click_dedup(replay_feed(spark, data_dir, "shop_messages"), job))
+    run_to_end(shop.start_click_dedup(follow_table(spark, data_dir, "shop_messages"), job))
     return shop.kept_clicks(spark, job)
 
 
 def shop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's sessions that go from a view to the basket to a purchase."""
-    return clicks.purchase_funnel(clicks.decode_clicks(read_feed(spark, data_dir, "shop_messages")))
+    return clicks.purchase_funnel(clicks.decode_clicks(read_table(spark, data_dir, "shop_messages")))

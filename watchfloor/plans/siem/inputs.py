@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators.events import normalize_candidates, normalize_messages
 from watchfloor.sources.event_store import EventStore
-from watchfloor.sources.tables import read_feed, read_table
+from watchfloor.sources.tables import read_table
 
 
 def read_events(
@@ -20,4 +20,4 @@ def read_events(
         return EventStore(store_dir).scan(spark)
     if wanted:
         return normalize_candidates(read_table(spark, data_dir, "siem_messages"), wanted)
-    return normalize_messages(read_feed(spark, data_dir, "siem_messages"))
+    return normalize_messages(read_table(spark, data_dir, "siem_messages"))

@@ -1,57 +1,44 @@
 """Jobs over ``web_requests``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from watchfloor.functions.text import listed, listed_map, listed_pairs
+from watchfloor.functions.text import listed, listed_pairs
 from watchfloor.models import client_clusters, request_rarity
 from watchfloor.operators import requests, sketches, traffic, web_hunts, web_rules
-from watchfloor.sources import schemas
-from watchfloor.sources.tables import read_feed, read_table, replay_feed, write_days
-from watchfloor.sources.topics import replay_topic
+from watchfloor.sources.tables import follow_table, read_table, write_days
 from watchfloor.sources.workspace import new_folder
 from watchfloor.streaming import web
-from watchfloor.streaming.job import StreamJob, run_to_end
+from watchfloor.streaming.job import StreamJob
+from watchfloor.streaming.windows import WindowedService
 
 
 def web_window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the request feed into exact ten-second traffic statistics, and return what was published."""
-    job = StreamJob.one_off(spark, output_dir)
-    run_to_end(web.start_web_stats(replay_feed(spark, data_dir, "web_requests"), job))
-    return replay_topic(spark, job.topics, schemas.WEB_STATS_TOPIC, schemas.WEB_STATS).withColumns(
-        {
-            "status_classes": listed_map("status_classes"),
-            "methods": listed_map("methods"),
-            "top_paths": listed_pairs(F.col("top_paths").cast("array<struct<key: string, value: bigint>>")),
-            "suspicious_ips": listed("suspicious_ips"),
-        }
-    )
+    stats = _replayed(spark, data_dir, output_dir, web.web_stats)
+    counts = {name: listed_pairs(name) for name in ("status_classes", "methods", "top_paths")}
+    return stats.withColumns({**counts, "suspicious_ips": listed("suspicious_ips")})
 
 
 def web_monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the request feed through the five attack rules, publishing alerts and statistics; return the alerts."""
-    job = StreamJob.one_off(spark, output_dir)
-    run_to_end(web.start_web_monitor(replay_feed(spark, data_dir, "web_requests"), job))
-    return web_rules.flat_web_alerts(replay_topic(spark, job.topics, schemas.WEB_ALERTS_TOPIC, schemas.WEB_ALERT))
+    return web_rules.flat_web_alerts(_replayed(spark, data_dir, output_dir, web.web_monitor))
 
 
 def web_event_time_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream traffic counts by the sender's time, setting aside requests that arrive over two minutes off it."""
-    job = StreamJob.one_off(spark, output_dir)
-    run_to_end(web.start_event_time_counts(replay_feed(spark, data_dir, "web_requests"), job))
-    return web.event_time_table(job).read(spark)
+    return _replayed(spark, data_dir, output_dir, web.event_time_counts)
 
 
 def web_sessions_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream each address's requests into sessions that end after thirty idle minutes."""
-    job = StreamJob.one_off(spark, output_dir)
-    run_to_end(web.start_sessions(replay_feed(spark, data_dir, "web_requests"), job))
-    return web.sessions_table(job).read(spark)
+    return _replayed(spark, data_dir, output_dir, web.sessions)
 
 
 def web_request_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single requests that ask for a watched path or come from a scanning tool."""
-    flagged = requests.flagged_requests(read_feed(spark, data_dir, "web_requests"))
+    flagged = requests.flagged_requests(read_table(spark, data_dir, "web_requests"))
     return flagged.withColumn("scanners", listed("scanners")).select(
         "msg_partition", "msg_offset", "event_time", "ip", "path", "status", "ua", "watched_path", "scanners"
     )
@@ -91,7 +78,7 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str, output_dir: str |
     """Store one sketch of client addresses per hour, and estimate visitors per hour, day and overall from those."""
     path = f"{output_dir or new_folder(spark, 'visitors')}/hourly_sketches"
     hourly = sketches.hourly_visitor_sketches(_requests(spark, data_dir))
-    return sketches.roll_up_visitors(write_days(hourly, path, "hour"))
+    return sketches.roll_up_visitors(write_days(hourly, path, "hour", data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +94,7 @@ def web_client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_request_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request by the rarity of its path and agent. High scores that are not ``watch_listed`` are new."""
-    feed = read_feed(spark, data_dir, "web_requests")
+    feed = read_table(spark, data_dir, "web_requests")
     described = feed.select("msg_partition", "msg_offset", "received_at", "ip", "path", "status", "ua")
     listed_already = (requests.is_watched_path() | requests.is_scanner()).eqNullSafe(True)
     scored = request_rarity.score_requests(described, request_rarity.learn_rarity(feed))
@@ -115,4 +102,10 @@ def web_request_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.timed_requests(read_feed(spark, data_dir, "web_requests"))
+    return requests.timed_requests(read_table(spark, data_dir, "web_requests"))
+
+
+def _replayed(
+    spark: SparkSession, data_dir: str, output_dir: str | None, service: Callable[[StreamJob], WindowedService]
+) -> DataFrame:
+    return service(StreamJob.one_off(spark, output_dir)).replay(follow_table(spark, data_dir, "web_requests"))

@@ -60,6 +60,7 @@ class HostRules:
 
     failed_sign_in: tuple[str, ...] = ("5503", "5700", "5710")
     sign_in_after_failures: tuple[str, ...] = ("5720",)
+    plain_sign_in: tuple[str, ...] = ("90105",)
     escalation: tuple[str, ...] = ("5402", "5902")
     file_tampering: tuple[str, ...] = ("550", "553")
     web_attack: tuple[str, ...] = ("31151", "31152", "31301")

@@ -3,37 +3,38 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from watchfloor.functions.logic import highest_step
 from watchfloor.functions.text import or_default
+from watchfloor.functions.times import or_arrival, utc_date
 from watchfloor.sources import folders, schemas
-from watchfloor.sources.tables import DAY_COLUMN, replace_partitions, write_days
+from watchfloor.sources.tables import DAY_COLUMN, LOAD_COLUMN, BatchTable, add_load, file_stream, replace_load
 
 EXPIRED = "expired"
 # The age in days at which a day enters each tier. Younger days are hot.
 TIER_AGES = {1: "warm", 2: "cold", 4: EXPIRED}
 
-_RECORD = f"{schemas.EVENT}, dead_letter struct<{schemas.DEAD_LETTER}>, outcome string, {DAY_COLUMN} date"
-_TIER_RECORD = f"{DAY_COLUMN} date, tier string, events_before bigint, as_of date"
+_OUTCOMES = (schemas.STORED, schemas.SKIPPED, schemas.FAILED)
+_PARTITIONS = ("outcome", DAY_COLUMN)
+_RECORD = (
+    f"{schemas.EVENT}, dead_letter struct<{schemas.DEAD_LETTER}>, "
+    f"outcome string, {DAY_COLUMN} date, {LOAD_COLUMN} string"
+)
 
 
 @dataclass(frozen=True)
 class EventStore:
     """Events live in ``<folder>/records/outcome=stored``, a folder per day, and retention decisions in ``tiers``.
 
-    Undecodable messages are quarantined beside the events, in ``outcome=failed``, so that one write commits both.
-
-    A store is filled either by backfills or by one stream. Spark lists a stream's files in a log of its own and then
-    reads no others, so a backfill needs its own store.
+    Within a day, each *load* has a folder of its own: a backfill or a stream's micro-batch. No load touches another's
+    events, so history and live events share a store, however late they come. Undecodable messages are quarantined
+    beside the events, in ``outcome=failed``.
     """
 
-    PARTITIONS: ClassVar = ("outcome", DAY_COLUMN)
-
     folder: str
 
     @property
@@ -41,21 +42,24 @@ class EventStore:
         """The folder that holds the events and the dead letters."""
         return f"{self.folder}/records"
 
-    @property
-    def tiers_path(self) -> str:
-        """The folder that holds the outcome of each retention run."""
-        return f"{self.folder}/tiers"
+    def write(self, records: DataFrame, load: str) -> None:
+        """Store events, or ``events.store_records``, in place of all that an earlier load of that name stored."""
+        replace_load(_in_file_order(_partitioned(records)), self.records_path, _PARTITIONS, load)
+
+    def append(self, records: DataFrame, load: str) -> dict[str, int]:
+        """Store them unless a load of that name has, completing it if it was cut short, and count them by outcome.
 
-    def write(self, events: DataFrame) -> None:
-        """Store the events in place of the days that they fall on."""
-        if folders.exists(events.sparkSession, f"{self.records_path}/_spark_metadata"):
-            raise ValueError(f"A stream fills the event store at {self.folder}, so readers would not see a backfill")
-        path = f"{self.records_path}/outcome={schemas.STORED}"
-        write_days(events, path, "event_time", cluster_by=("source_type", "rule"))
+        They are gathered first, so that a stream's many small loads give each day few files.
+        """
+        outcomes = Observation()
+        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
+        gathered = _partitioned(records).hint("rebalance", *_PARTITIONS, "source_type").observe(outcomes, *counts)
+        add_load(_in_file_order(gathered), self.records_path, _PARTITIONS, load)
+        return outcomes.get
 
     def scan(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The unexpired events from ``start`` up to, not including, ``end``. Only the days in that range are read."""
-        events = self._unexpired(self._events(spark, spark.read))
+        events = self._records(spark, spark.read, schemas.STORED).drop("dead_letter")
         if start is not None:
             events = events.where((events.event_time >= start) & (events[DAY_COLUMN] >= start.astimezone(UTC).date()))
         if end is not None:
@@ -64,42 +68,76 @@ class EventStore:
         return events
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        """The unexpired events as a stream: those stored so far, then each new one."""
-        return self._unexpired(self._events(spark, spark.readStream))
+        """The unexpired events as a stream: those stored so far, then each new one. A replaced load comes again."""
+        folders.create(spark, self.records_path)
+        return self._records(spark, file_stream(spark), schemas.STORED).drop("dead_letter")
 
     def dead_letters(self, spark: SparkSession) -> DataFrame:
-        """The messages that the stream could not decode, unchanged, with the ``reason``."""
+        """The unexpired messages that could not be decoded, unchanged, with the ``reason``."""
         return self._records(spark, spark.read, schemas.FAILED).select("dead_letter.*")
 
+    def day_versions(self, spark: SparkSession) -> dict[str, str]:
+        """For each unexpired day with a folder of events, a text that changes whenever a load changes that folder."""
+        expired, days = set(self.expired_folders(spark)), self._day_folders(spark, schemas.STORED)
+        return {day: folders.version_of(spark, path) for path, day in days.items() if path not in expired}
+
     def apply_retention(self, spark: SparkSession, as_of: date, ages: Mapping[int, str] = TIER_AGES) -> DataFrame:
         """Record each day's tier as of a date, and report its events before and after.
 
-        An expired day leaves the store at once: no reader opens it again, even if late events land in it. Its files
-        are left for the storage's own lifecycle rules, so a mistaken date destroys no evidence.
+        An expired day leaves the store: no reader opens it, and a later run takes its count from this one. The latest
+        run alone decides, so running again undoes a mistaken date for as long as the ``expired_folders`` exist.
         """
-        days = self._events(spark, spark.read).groupBy(DAY_COLUMN).agg(F.count("*").alias("events_before"))
         tier = highest_step(F.date_diff(F.lit(as_of), DAY_COLUMN), ages, below="hot")
-        replace_partitions(days.withColumns({"tier": tier, "as_of": F.lit(as_of)}), self.tiers_path, "as_of")
+        stays_out = (tier == EXPIRED) & ~self._is_live(spark)
+        stored = self._all_records(spark, spark.read, schemas.STORED).where(~stays_out)
+        counted = stored.groupBy(DAY_COLUMN).agg(F.count("*").alias("events_before"))
+        days = counted.unionByName(self._tiers.read_snapshot(spark).where(stays_out).drop("tier"))
+        self._tiers.write(days.withColumn("tier", tier), self._tiers.last_batch(spark) + 1)
 
         readable = self.scan(spark).groupBy(DAY_COLUMN).count()
-        recorded = self._tiers(spark).where(F.col("as_of") == as_of)
-        return recorded.join(readable, DAY_COLUMN, "left").select(
-            DAY_COLUMN, "tier", "events_before", or_default("count", 0).alias("events_after")
-        )
+        reported = self._tiers.read_snapshot(spark).join(readable, DAY_COLUMN, "left")
+        return reported.select(DAY_COLUMN, "tier", "events_before", or_default("count", 0).alias("events_after"))
 
-    def _records(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, outcome: str) -> DataFrame:
+    def expired_folders(self, spark: SparkSession) -> list[str]:
+        """The folders of events and dead letters that are no longer part of the store, for its owner to remove."""
+        if self._tiers.last_batch(spark) < 0:
+            return []
+        days = spark.createDataFrame(self._day_folders(spark, "*").items(), "path string, day string")
+        expired = days.withColumn(DAY_COLUMN, F.col("day").cast("date")).where(~self._is_live(spark))
+        return sorted(row.path for row in expired.collect())
+
+    @property
+    def _tiers(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/tiers", f"{DAY_COLUMN} date, tier string, events_before bigint")
+
+    def _day_folders(self, spark: SparkSession, outcome: str) -> dict[str, str]:
+        pattern = f"{folders.escape_glob(self.records_path)}/outcome={outcome}/{DAY_COLUMN}=*"
+        return {path: path.rpartition("=")[2] for path in folders.matching(spark, pattern)}
+
+    def _all_records(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, outcome: str) -> DataFrame:
         folders.require(spark, self.records_path, "Event store")
-        return reader.schema(_RECORD).parquet(self.records_path).where(F.col("outcome") == outcome)
+        records = reader.schema(_RECORD).parquet(self.records_path)
+        return records.where(F.col("outcome") == outcome).drop("outcome", LOAD_COLUMN)
+
+    def _records(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, outcome: str) -> DataFrame:
+        return self._all_records(spark, reader, outcome).where(self._is_live(spark))
+
+    def _is_live(self, spark: SparkSession) -> Column:
+        if self._tiers.last_batch(spark) < 0:
+            return F.lit(True)
+        expired = self._tiers.read_snapshot(spark).where(F.col("tier") == EXPIRED)
+        horizon = expired.agg(F.unix_date(F.max(DAY_COLUMN))).first()[0]
+        return F.lit(True) if horizon is None else F.unix_date(DAY_COLUMN) > horizon
+
 
-    def _events(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return self._records(spark, reader, schemas.STORED).drop("dead_letter", "outcome")
+def _partitioned(records: DataFrame) -> DataFrame:
+    if "outcome" not in records.columns:
+        # As a plain constant it would be dropped from the sort, and the writer would then sort again without the time.
+        records = records.withColumn("outcome", F.explode(F.array(F.lit(schemas.STORED))))
+    return records.withColumn(DAY_COLUMN, utc_date(or_arrival(F.col("event_time"))))
 
-    def _tiers(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_TIER_RECORD).parquet(self.tiers_path)
 
-    def _unexpired(self, events: DataFrame) -> DataFrame:
-        spark = events.sparkSession
-        if not folders.exists(spark, self.tiers_path):
-            return events
-        horizon = self._tiers(spark).where(F.col("tier") == EXPIRED).agg(F.max(DAY_COLUMN)).first()[0]
-        return events if horizon is None else events.where(F.col(DAY_COLUMN) > horizon)
+def _in_file_order(records: DataFrame) -> DataFrame:
+    """The records to keep, sorted so that searches can skip row groups."""
+    kept = records.where(F.col("outcome") != schemas.SKIPPED)
+    return kept.sortWithinPartitions(*_PARTITIONS, "source_type", "rule", "event_time")

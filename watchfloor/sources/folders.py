@@ -1,6 +1,10 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Folders and small notes on any file system that Spark can reach."""
 
+import json
 import re
+import time
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,13 +38,54 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def name_of(path: str) -> str:
+    """The last part of the path."""
+    return path.rpartition("/")[2]
+
+
+def last_numbered(spark: SparkSession, folder: str) -> int:
+    """The greatest of the numbers that name a folder's files, or -1."""
+    return max((int(name_of(path)) for path in matching(spark, f"{escape_glob(folder)}/[0-9]*")), default=-1)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is not yet taken."""
-    file_system, located = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(located, _locate(spark, new_path)[1]):
+    """Give a file or folder a name that is not yet taken, in a folder that is made if it is missing."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
         raise OSError(f"Cannot rename {path} to {new_path}")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make a file newer than any that was touched before it. File times count in milliseconds."""
+    time.sleep(0.001)
+    file_system, located = _locate(spark, path)
+    file_system.setTimes(located, time.time_ns() // 1_000_000, -1)
+
+
+def version_of(spark: SparkSession, folder: str) -> str:
+    """A text that changes when files are added to the folder or taken from it."""
+    file_system, located = _locate(spark, folder)
+    content = file_system.getContentSummary(located)
+    return f"{content.getFileCount()}-{content.getLength()}-{file_system.getFileStatus(located).getModificationTime()}"
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small new file, which readers see whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    with closing(file_system.create(located)) as stream:
+        stream.write(bytearray(json.dumps(value).encode()))
+    rename(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read such a file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a mounted disk rather than on HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"

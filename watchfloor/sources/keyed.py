@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import utc_date
 from watchfloor.sources import folders
-from watchfloor.sources.tables import DAY_COLUMN, replace_partitions
+from watchfloor.sources.tables import DAY_COLUMN, no_rows, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class KeyedTable:
     path: str
     schema: str
     keys: tuple[str, ...]
-    version: str
+    version: tuple[str, ...]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. Fails if the table was never written."""
@@ -38,7 +38,8 @@ class KeyedTable:
         Only the days that the updates touch are read and rewritten, and applying updates twice changes nothing.
         """
         spark = updates.sparkSession
-        candidates = updates.withColumns({DAY_COLUMN: utc_date(self.keys[0]), "precedence": F.lit(2)})
+        complete = no_rows(spark, self.schema).unionByName(updates, allowMissingColumns=True)
+        candidates = complete.withColumns({DAY_COLUMN: utc_date(self.keys[0]), "precedence": F.lit(2)})
         standby = f"{self.path}_standby"
         copies = [copy for copy in (self.path, standby) if self._holds_days(spark, copy)]
         if not copies:
@@ -53,8 +54,8 @@ class KeyedTable:
         replace_partitions(self._read(spark, standby).where(touched), self.path, DAY_COLUMN)
 
     def _newest(self, candidates: DataFrame) -> DataFrame:
-        others = candidates.drop(*self.keys, self.version, "precedence").columns
-        newest = F.max(F.struct(self.version, "precedence", *others)).alias("newest")
+        others = candidates.drop(*self.keys, *self.version, "precedence").columns
+        newest = F.max(F.struct(*self.version, "precedence", *others)).alias("newest")
         return candidates.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").drop("precedence")
 
     @staticmethod

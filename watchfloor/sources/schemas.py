@@ -40,6 +40,7 @@ TABLES = {
         "numero_secu string, departement string, date_embauche date, created_at timestamp_ntz"
     ),
 }
+TABLES["sign_in_alerts"] = TABLES["host_alerts"]
 
 # Names of the broker's topics.
 CLICKS_TOPIC = "events"
@@ -65,14 +66,14 @@ HOST_ALERT_PAYLOAD = (
 )
 
 # Records published by these jobs.
-_WINDOW = "window_start timestamp, window_end timestamp"
-_ALERT = f"{_WINDOW}, rule string, severity string, description string"
-CLICK_STATS = (
-    f"{_WINDOW}, events_total bigint, unique_users bigint, revenue decimal(18,2), by_action map<string, bigint>"
-)
+# Senders choose the names that are counted, and JSON limits the length of a key, so counts are lists and not objects.
+COUNTS = "array<struct<key: string, value: bigint>>"
+WINDOW = "window_start timestamp, window_end timestamp"
+_ALERT = f"{WINDOW}, rule string, severity string, description string"
+CLICK_STATS = f"{WINDOW}, events_total bigint, unique_users bigint, revenue decimal(18,2), by_action {COUNTS}"
 WEB_STATS = (
-    f"{_WINDOW}, requests_total bigint, unique_ips bigint, bytes_total bigint, status_classes map<string, bigint>, "
-    "methods map<string, bigint>, top_paths array<struct<path: string, requests: bigint>>, suspicious_ips array<string>"
+    f"{WINDOW}, requests_total bigint, unique_ips bigint, bytes_total bigint, status_classes {COUNTS}, "
+    f"methods {COUNTS}, top_paths {COUNTS}, suspicious_ips array<string>"
 )
 WEB_ALERT = f"{_ALERT}, ip string, hits bigint, rate double, matches array<string>"
 DB_ALERT = f"{_ALERT}, user_db string, tables array<string>, query_head string, statements bigint, rows_returned bigint"

@@ -1,9 +1,12 @@
 """Parquet tables: the inputs, and outputs divided by day or by micro-batch."""
 
+import hashlib
 import re
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -12,11 +15,7 @@ from watchfloor.sources import folders
 from watchfloor.sources.schemas import TABLES
 
 DAY_COLUMN = "event_date"
-
-# Spark gives a task at least 4 MiB of a file. Where every row is parsed, far less than that is worth a task.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 160 << 10
-_SPREAD_BY = {"access_log": "line_no", "metric_samples": "ts"}
+LOAD_COLUMN = "load"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,25 +37,6 @@ def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{folders.escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose rows will be parsed. Only if its scan would leave most cores idle is it spread out first."""
-    table = read_table(spark, data_dir, name)
-    return _spread_if_small(table, table, name)
-
-
-def replay_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same as a stream, for a table that no longer grows."""
-    return _spread_if_small(follow_table(spark, data_dir, name), read_table(spark, data_dir, name), name)
-
-
-def _spread_if_small(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSING_TASK_BYTES)
-    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-        return rows
-    return rows.repartition(tasks, _SPREAD_BY.get(name, "msg_offset"))
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame of that schema."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
@@ -67,26 +47,78 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def write_days(rows: DataFrame, path: str, time: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one folder per UTC day of the column ``time``, replacing those days, and read them back.
+def load_name(origin: str) -> str:
+    """The name of the load that comes from a folder, or that a user calls so."""
+    return hashlib.sha256(origin.rstrip("/").encode()).hexdigest()[:24]
 
-    There is no shuffle by day, so a busy day is written by many tasks. Files are sorted by ``cluster_by`` and time,
-    which lets later filters skip row groups.
+
+def write_days(rows: DataFrame, path: str, time: str, origin: str) -> DataFrame:
+    """Store rows in one folder per UTC day of the column ``time``, and read them back.
+
+    They take the place of those that came from the same ``origin`` before. Rows of other origins stay, also on the same
+    days. There is no shuffle by day, so a busy day is written by many tasks.
     """
-    dated = rows.withColumn(DAY_COLUMN, utc_date(time))
-    written, day_number = Observation(), F.unix_date(DAY_COLUMN)
-    observed = dated.observe(written, F.collect_set(day_number).alias("days"))
-    replace_partitions(observed.sortWithinPartitions(DAY_COLUMN, *cluster_by, time), path, DAY_COLUMN)
-    return rows.sparkSession.read.schema(dated.schema).parquet(path).where(day_number.isin(written.get["days"]))
+    dated, load = rows.withColumn(DAY_COLUMN, utc_date(time)), load_name(origin)
+    replace_load(dated.sortWithinPartitions(DAY_COLUMN, time), path, [DAY_COLUMN], load)
+    stored = rows.sparkSession.read.schema(dated.withColumn(LOAD_COLUMN, F.lit(load)).schema).parquet(path)
+    return stored.where(F.col(LOAD_COLUMN) == load).drop(LOAD_COLUMN)
+
+
+def replace_days(rows: DataFrame, path: str, time: str, days: Collection[int]) -> None:
+    """Make the rows of some days, counted from the epoch, all that the table holds for them, even if there are none."""
+    dated = rows.withColumn(DAY_COLUMN, utc_date(time)).where(F.unix_date(DAY_COLUMN).isin(*days))
+    as_text = F.transform(F.lit(sorted(days)), lambda day: F.date_from_unix_date(day).cast("string"))
+    names = rows.sparkSession.range(1).select(as_text).first()[0]
+    stale = f"{DAY_COLUMN}={{{','.join(names)}}}"
+    _swap(dated.sortWithinPartitions(DAY_COLUMN, time), path, [DAY_COLUMN], stale, "")
+
+
+def replace_load(rows: DataFrame, path: str, partitions: Sequence[str], load: str) -> None:
+    """Make the rows all that a load holds. It has a folder of its own within each partition that it has rows for."""
+    own = f"/{LOAD_COLUMN}={load}"
+    _swap(rows, path, partitions, _any_partition(partitions) + folders.escape_glob(own), own)
+
 
+def add_load(rows: DataFrame, path: str, partitions: Sequence[str], load: str) -> None:
+    """The same for a load that never changes. Repeating it finishes what is missing and stores no file twice."""
+    incoming = f"{path}/_incoming/{load}"
+    write_once(rows, incoming, *partitions)
+    _move_in(rows.sparkSession, incoming, path, partitions, f"/{LOAD_COLUMN}={load}")
 
-def write_once(rows: DataFrame, path: str) -> None:
+
+def write_once(rows: DataFrame, path: str, *partitions: str) -> None:
     """Store a micro-batch in its own folder, in place of a broken attempt. A finished one is left as it is."""
     if folders.exists(rows.sparkSession, f"{path}/_SUCCESS"):
         # Computing the rows is what commits the stream's state.
         rows.write.format("noop").mode("append").save()
     else:
-        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partitions).parquet(path)
+
+
+def _swap(rows: DataFrame, path: str, partitions: Sequence[str], stale: str, suffix: str) -> None:
+    """Write the rows out of readers' sight, then put them in the place of the folders that match ``stale``.
+
+    Those are kept under ``_replaced``, so that a mistaken rerun destroys no evidence.
+    """
+    spark, attempt = rows.sparkSession, uuid.uuid4().hex
+    rows.write.partitionBy(*partitions).parquet(f"{path}/_incoming/{attempt}")
+    for folder in folders.matching(spark, f"{folders.escape_glob(path)}/{stale}"):
+        folders.rename(spark, folder, f"{path}/_replaced/{attempt}/{_last_parts(folder, stale.count('/') + 1)}")
+    _move_in(spark, f"{path}/_incoming/{attempt}", path, partitions, suffix)
+
+
+def _move_in(spark: SparkSession, incoming: str, path: str, partitions: Sequence[str], suffix: str) -> None:
+    for folder in folders.matching(spark, f"{folders.escape_glob(incoming)}/{_any_partition(partitions)}"):
+        folders.rename(spark, folder, f"{path}/{_last_parts(folder, len(partitions))}{suffix}")
+
+
+def _any_partition(partitions: Sequence[str]) -> str:
+    return "/".join(f"{name}=*" for name in partitions)
+
+
+def _last_parts(path: str, count: int) -> str:
+    return "/".join(path.split("/")[-count:])
 
 
 @dataclass(frozen=True)
@@ -110,12 +142,15 @@ class BatchTable:
         values = F.struct(*rows.drop("batch", *keys).columns)
         return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("latest")).select(*keys, "latest.*")
 
-    def read_snapshot(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
-        """The rows of the last finished batch, or of the last one before a given batch, where each holds them all."""
+    def last_batch(self, spark: SparkSession, before: float = float("inf")) -> int:
+        """The number of the last finished batch, or of the last one before a given batch; -1 if there is none."""
         finished = folders.matching(spark, f"{folders.escape_glob(self.path)}/batch=*/_SUCCESS")
         numbers = [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in finished]
-        last = max((number for number in numbers if number < before), default=None)
-        if last is None:
+        return max((number for number in numbers if number < before), default=-1)
+
+    def read_snapshot(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
+        """The rows of that batch, where each holds them all."""
+        if (last := self.last_batch(spark, before)) < 0:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.path}/batch={last}")
 

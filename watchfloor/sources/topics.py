@@ -9,36 +9,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.sources import folders
-from watchfloor.sources.tables import no_rows, replace_partitions, write_once
+from watchfloor.sources.tables import file_stream, no_rows, replace_load, write_once
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
+EARLIEST, LATEST = "earliest", "latest"
 
 _MESSAGE = "msg_key binary, msg_value binary"
+_KAFKA = "kafka://"
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """How a consumer follows topics.
+
+    Its first run begins at the ``earliest`` message or after the ``latest``. A micro-batch takes at most ``limit``
+    messages from a broker, or files from a folder, and leaves the rest to the next. Folder topics have no offsets, so
+    the point at which a ``latest`` consumer joined is kept in its ``home`` folder.
+    """
+
+    start: str = EARLIEST
+    limit: int | None = None
+    home: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.start not in (EARLIEST, LATEST):
+            raise ValueError(f"A consumer starts at {EARLIEST} or {LATEST}, not at {self.start}")
+
+
+FROM_THE_START = Subscription()
 
 
 class Topics(Protocol):
     """Where jobs publish their messages. A message is a ``msg_key`` and a ``msg_value``, both bytes."""
 
-    def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
-        """Publish a stream's micro-batch under a unique name or, without one, the whole output of a batch job."""
+    def send(self, topic: str, messages: DataFrame, batch: str, revisable: bool = False) -> None:
+        """Append a batch under a unique name. If it is ``revisable``, sending it again may bring other messages."""
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages of the topic, from its start. No read position is kept."""
 
-    def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
+    def follow(self, spark: SparkSession, *topics: str, subscription: Subscription = FROM_THE_START) -> DataFrame:
         """The topics as one stream, with the columns of the ``siem_messages`` table."""
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """One Parquet table per topic. A micro-batch that is sent again is stored once."""
+    """One Parquet table per topic. A batch that is sent again is stored once."""
 
     folder: str
 
-    def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
-        """Publish the messages. A batch job's output takes the place of that of its last run."""
-        if batch is None:
-            replace_partitions(messages.withColumn("batch", F.lit("whole")), f"{self.folder}/{topic}", "batch")
+    def send(self, topic: str, messages: DataFrame, batch: str, revisable: bool = False) -> None:
+        """Append the messages. A revisable batch takes the place of its own earlier version."""
+        if revisable:
+            replace_load(messages.withColumn("batch", F.lit("whole")), f"{self.folder}/{topic}", ["batch"], batch)
         else:
             write_once(messages, f"{self.folder}/{topic}/batch={batch}")
 
@@ -49,17 +72,23 @@ class FolderTopics:
             return no_rows(spark, _MESSAGE)
         return spark.read.schema(_MESSAGE).parquet(path, recursiveFileLookup=True)
 
-    def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """The topics from their start. Each file counts as a partition, and its messages arrive when it is written."""
+    def follow(self, spark: SparkSession, *topics: str, subscription: Subscription = FROM_THE_START) -> DataFrame:
+        """The topics as one stream. Each file counts as a partition, and its messages arrive when it is written."""
+        arrival = F.col("_metadata.file_modification_time")
 
         def stream(topic: str) -> DataFrame:
             path = f"{self.folder}/{topic}"
             folders.create(spark, path)
-            files = spark.readStream.schema(_MESSAGE).parquet(path, recursiveFileLookup=True)
+            files = file_stream(spark, subscription.limit).schema(_MESSAGE).parquet(path, recursiveFileLookup=True)
+            if subscription.start == LATEST:
+                if not folders.exists(spark, joined := f"{subscription.home}/{topic}"):
+                    end = self.read(spark, topic).select(F.unix_micros(arrival).alias("at")).agg(F.max("at")).first()
+                    folders.write_json(spark, joined, {"after": end[0] or 0})
+                files = files.where(F.unix_micros(arrival) > folders.read_json(spark, joined)["after"])
             return files.select(
                 F.col("_metadata.row_index").alias("msg_offset"),
                 F.hash("_metadata.file_path").alias("msg_partition"),
-                F.col("_metadata.file_modification_time").alias("received_at"),
+                arrival.alias("received_at"),
                 F.lit(topic).alias("topic"),
                 "*",
             )
@@ -72,13 +101,12 @@ class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector. A batch that is sent again is delivered again."""
 
     servers: str
-    start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def send(self, topic: str, messages: DataFrame, batch: str | None) -> None:
-        """Publish the messages. A ``batch`` header lets consumers recognise a batch that was sent twice."""
-        header = F.struct(F.lit("batch").alias("key"), F.lit(batch or "").cast("binary").alias("value"))
+    def send(self, topic: str, messages: DataFrame, batch: str, revisable: bool = False) -> None:
+        """Append the messages. A ``batch`` header lets consumers recognise a batch that was sent twice."""
+        header = F.struct(F.lit("batch").alias("key"), F.lit(batch).cast("binary").alias("value"))
         records = messages.select("msg_key", "msg_value", F.array(header)).toDF("key", "value", "headers")
         records.write.format(self.connector).options(**self._connection(), topic=topic).save(mode="append")
 
@@ -86,15 +114,22 @@ class KafkaTopics:
         """All messages that the broker still holds."""
         return from_kafka(spark.read.format(self.connector).options(**self._connection(), subscribe=topic).load())
 
-    def follow(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """The topics as one stream. A job's first run begins at ``start``: ``earliest`` or ``latest``."""
-        subscription = {"subscribe": ",".join(topics), "startingOffsets": self.start}
-        return from_kafka(spark.readStream.format(self.connector).options(**self._connection(), **subscription).load())
+    def follow(self, spark: SparkSession, *topics: str, subscription: Subscription = FROM_THE_START) -> DataFrame:
+        """The topics as one stream."""
+        options = {"subscribe": ",".join(topics), "startingOffsets": subscription.start}
+        if subscription.limit:
+            options["maxOffsetsPerTrigger"] = subscription.limit
+        return from_kafka(spark.readStream.format(self.connector).options(**self._connection(), **options).load())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def topics_at(place: str) -> Topics:
+    """The topics in a folder, or on the broker ``kafka://HOST:PORT``."""
+    return KafkaTopics(place.removeprefix(_KAFKA)) if place.startswith(_KAFKA) else FolderTopics(place)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the column names of the message tables."""
     names = {
@@ -116,12 +151,27 @@ def encode_records(rows: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: str | None = None) -> None:
+def publish(topics: Topics, topic: str, rows: DataFrame, key: Column, batch: str, revisable: bool = False) -> None:
     """Publish the rows as keyed JSON."""
-    topics.send(topic, encode_records(rows, key), batch)
+    topics.send(topic, encode_records(rows, key), batch, revisable)
 
 
 def replay_topic(spark: SparkSession, topics: Topics, topic: str, schema: str) -> DataFrame:
-    """Everything that ``publish`` has put on the topic, as typed rows."""
-    records = F.from_json(F.col("msg_value").cast("string"), schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
-    return topics.read(spark, topic).select(F.inline(F.array(records)))
+    """Everything that ``publish`` has put on the topic, as typed rows, without the ``unreadable_messages``."""
+    decoded = topics.read(spark, topic).select(F.inline(F.array(_decoded(schema))))
+    return decoded.where(~F.col("unreadable")).select("record.*").drop("corrupt")
+
+
+def unreadable_messages(spark: SparkSession, topics: Topics, topic: str, schema: str) -> DataFrame:
+    """The messages on the topic that are no records of the schema, unchanged."""
+    return topics.read(spark, topic).where(_decoded(schema).unreadable)
+
+
+def _decoded(schema: str) -> Column:
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "corrupt"}
+    record = F.from_json(F.col("msg_value").cast("string"), f"{schema}, corrupt string", options)
+
+    def judged(parsed: Column) -> Column:
+        return F.struct(parsed.alias("record"), (parsed.isNull() | parsed.corrupt.isNotNull()).alias("unreadable"))
+
+    return F.transform(F.array(record), judged)[0]

@@ -58,5 +58,5 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps[1:]]
+        return [steps[0](), *(step.result() for step in running)]

@@ -1,9 +1,9 @@
-"""Jobs on the live SQL audit feed."""
+"""Services on the live SQL audit feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from watchfloor.functions.logic import saturating_total
 from watchfloor.functions.times import MINUTE, period_start, plus_seconds
 from watchfloor.operators import db_rules
 from watchfloor.operators.db_hunts import dumps_after_scans
@@ -11,96 +11,69 @@ from watchfloor.operators.requests import is_watched_path, timed_requests
 from watchfloor.operators.rows import union_all
 from watchfloor.operators.statements import statement_features, timed_statements
 from watchfloor.settings import DATABASE_RULES, THRESHOLDS, WINDOW_SECONDS, DatabaseRules, Thresholds
-from watchfloor.sources import folders
-from watchfloor.sources.schemas import DB_ALERTS_TOPIC
-from watchfloor.sources.tables import BatchTable
-from watchfloor.streaming.job import CLOCK, StreamJob, staged
+from watchfloor.sources.schemas import DB_ALERT, DB_ALERTS_TOPIC
+from watchfloor.streaming.job import StreamJob
+from watchfloor.streaming.windows import CLOCK, DUE, Output, WindowedService, in_window
 
-_ACCOUNT_WINDOW = "window_start timestamp, user_db string, provisional boolean, statements bigint, rows_returned bigint"
+_MATCH = (
+    "msg_partition int, msg_offset bigint, dump_time timestamp, ip string, user_db string, scans bigint, "
+    "first_scan timestamp, last_scan timestamp, slot_end timestamp"
+)
 
 
-def start_db_monitor(audit: DataFrame, job: StreamJob, rules: DatabaseRules = DATABASE_RULES) -> list[StreamingQuery]:
-    """Publish the alerts of the six database rules, keyed by severity.
+def db_monitor(job: StreamJob, rules: DatabaseRules = DATABASE_RULES) -> WindowedService:
+    """Publishes the alerts of the six database rules, keyed by severity, as each arrival window closes."""
 
-    Alerts on a single statement go out with the batch that brings it; the others when their arrival window closes.
-    """
-    windowed = db_rules.windowed_statements(statement_features(audit, rules), rules, "received_at")
-    measured = windowed.select("window_start", "user_db", "rows_returned", "tables")
-    clocked = job.with_clock(measured, plus_seconds("window_start", rules.window_seconds), audit)
-    alerts = db_rules.db_alerts_from(windowed, db_rules.account_activity(clocked, rules, also_by=(CLOCK,)), rules)
+    def prepare(audit: DataFrame) -> DataFrame:
+        windowed = db_rules.windowed_statements(statement_features(audit, rules), rules, "received_at")
+        window_end = plus_seconds("window_start", rules.window_seconds)
+        return db_rules.statement_marks(windowed, rules, window_end.alias(DUE))
 
-    def publish_alerts(raised: DataFrame, batch: int) -> None:
-        job.publish(DB_ALERTS_TOPIC, raised, F.col("severity"), batch)
+    def derive(closed: DataFrame) -> DataFrame:
+        return db_rules.db_alerts_from_tallies(closed, rules)
 
-    return [job.start("monitor", alerts, publish_alerts)]
+    alerts = Output(DB_ALERTS_TOPIC, DB_ALERT, derive, F.col("severity"))
+    return WindowedService(job, "db-monitor", prepare, db_rules.tally_statements, (alerts,))
 
 
-def start_account_windows(
-    audit: DataFrame, job: StreamJob, window_seconds: int = WINDOW_SECONDS
-) -> list[StreamingQuery]:
-    """Store each account's statements and rows per arrival window, once, when the window closes."""
-    statements = timed_statements(audit).select(
-        period_start("received_at", window_seconds).alias("window_start"), "user_db", "rows_returned"
-    )
-    volumes = (
-        job.with_clock(statements, plus_seconds("window_start", window_seconds), audit)
-        .groupBy(CLOCK, "window_start", "user_db")
-        .agg(F.count("*").alias("statements"), F.sum("rows_returned").alias("rows_returned"))
-    )
-    final = volumes.drop(CLOCK).withColumn("provisional", F.lit(False))
-    return [job.start("windows", final, job.table("final", _ACCOUNT_WINDOW).write)]
+def account_windows(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> WindowedService:
+    """Stores each account's statements and rows per arrival window."""
 
+    def prepare(audit: DataFrame) -> DataFrame:
+        return timed_statements(audit).select(*in_window("received_at", window_seconds), "user_db", "rows_returned")
 
-def emit_open_windows(spark: SparkSession, job: StreamJob) -> None:
-    """After a stop, store the windows that ``start_account_windows`` left open, marked provisional.
+    def tally(statements: DataFrame) -> DataFrame:
+        volumes = F.count("*").alias("statements"), saturating_total("rows_returned").alias("rows_returned")
+        return statements.groupBy(CLOCK, "window_start", "user_db").agg(*volumes)
 
-    They are read from the checkpoint's state without changing it, so a restart goes on counting them.
-    """
-    checkpoint = job.path("checkpoints/windows")
-    commits = folders.matching(spark, f"{folders.escape_glob(checkpoint)}/commits/[0-9]*")
-    if not commits:
-        return
-    batch = max(int(commit.rpartition("/")[2]) for commit in commits)
-    with job.configured(spark):
-        state = spark.read.format("statestore").option("batchId", batch).load(checkpoint)
-        still_open = state.selectExpr(
-            "key.window_start",
-            "key.user_db",
-            "true AS provisional",
-            "value.count AS statements",
-            "value.sum AS rows_returned",
-        )
-        job.table("provisional", _ACCOUNT_WINDOW).write(still_open, batch)
+    schema = "window_start timestamp, user_db string, statements bigint, rows_returned bigint"
+    windows = Output("windows", schema, lambda closed: closed.drop(CLOCK))
+    return WindowedService(job, "accounts", prepare, tally, (windows,))
 
 
-def account_windows(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The final windows so far, and the provisional ones of every stop."""
-    return union_all(job.table(name, _ACCOUNT_WINDOW).read(spark) for name in ("final", "provisional"))
+def scan_then_dump(job: StreamJob, thresholds: Thresholds = THRESHOLDS, minutes: int = 5) -> WindowedService:
+    """Stores each table dump that follows a request for a watched path from the same address within minutes.
 
+    Reads the request feed and the audit feed. A stream-to-stream join would emit every pair of scan and dump. Instead
+    both wait in the state, counted, under the time slot whose dumps they concern, and are matched in one sorted pass
+    when the slower feed closes that slot.
+    """
+    seconds, rules = minutes * MINUTE, thresholds.database
 
-def start_scan_then_dump(
-    web_feed: DataFrame, audit: DataFrame, job: StreamJob, thresholds: Thresholds = THRESHOLDS, minutes: int = 5
-) -> list[StreamingQuery]:
-    """Store each table dump that follows a request for a watched path from the same address within minutes.
+    def prepare(web_feed: DataFrame, audit: DataFrame) -> DataFrame:
+        own_slot = plus_seconds(period_start("event_time", seconds), seconds)
+        scans = timed_requests(web_feed.where(is_watched_path(thresholds.web))).select(
+            "ip", "event_time", F.explode(F.array(own_slot, plus_seconds(own_slot, seconds))).alias("slot_end")
+        )
+        dumps = (
+            db_rules.windowed_statements(statement_features(audit.where("ip_source <> ''"), rules), rules)
+            .where(db_rules.statement_tests(rules)[db_rules.TABLE_DUMP])
+            .withColumns({"ip": F.col("ip_source"), "slot_end": own_slot})
+            .select("ip", "event_time", "slot_end", "msg_partition", "msg_offset", "user_db")
+        )
+        return union_all([scans, dumps]).withColumn(DUE, F.col("slot_end"))
 
-    A stream-to-stream join would emit every pair of scan and dump. Instead both wait in the state, counted, under the
-    time slot whose dumps they concern, and are matched in one sorted pass when the audit feed closes that slot.
-    """
-    seconds = minutes * MINUTE
-    own_slot = plus_seconds(period_start("event_time", seconds), seconds)
-    scans = timed_requests(web_feed.where(is_watched_path(thresholds.web))).select(
-        "ip", "event_time", F.explode(F.array(own_slot, plus_seconds(own_slot, seconds))).alias("slot_end")
-    )
-    rules = thresholds.database
-    dumps = (
-        db_rules.windowed_statements(statement_features(audit.where("ip_source <> ''"), rules), rules)
-        .where(db_rules.statement_tests(rules)[db_rules.TABLE_DUMP])
-        .withColumns({"ip": F.col("ip_source"), "slot_end": own_slot})
-        .select("ip", "event_time", "slot_end", "msg_partition", "msg_offset", "user_db")
-    )
-    both = job.with_clock(union_all([scans, dumps]), F.col("slot_end"), audit)
-
-    def match(closed: DataFrame, batch: int) -> None:
+    def match(closed: DataFrame) -> DataFrame:
         is_dump = F.isnotnull("msg_offset")
         matched = dumps_after_scans(
             closed.where(is_dump).drop(CLOCK, "count"),
@@ -108,15 +81,9 @@ def start_scan_then_dump(
             seconds,
             keys=("ip", "slot_end"),
         )
-        matched_dumps_table(job).write(matched.drop("slot_end").withColumnRenamed("event_time", "dump_time"), batch)
-
-    return [job.start("matches", both.groupBy(*both.columns).count(), staged(audit.sparkSession, match))]
+        return matched.withColumnRenamed("event_time", "dump_time")
 
+    def tally(both: DataFrame) -> DataFrame:
+        return both.groupBy(*both.columns).count()
 
-def matched_dumps_table(job: StreamJob) -> BatchTable:
-    """The output of ``start_scan_then_dump``."""
-    return job.table(
-        "matches",
-        "msg_partition int, msg_offset bigint, dump_time timestamp, ip string, user_db string, scans bigint, "
-        "first_scan timestamp, last_scan timestamp",
-    )
+    return WindowedService(job, "scan-then-dump", prepare, tally, (Output("matches", _MATCH, match),), ("slot_end",))

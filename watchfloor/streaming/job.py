@@ -1,6 +1,6 @@
-"""What all streaming jobs share: a home folder, a way to close windows, and restartable sinks."""
+"""What all streaming jobs share: a home folder, closing marks, notes per micro-batch and restartable sinks."""
 
-import logging
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -8,41 +8,34 @@ from dataclasses import dataclass
 from datetime import datetime
 from threading import Event, RLock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from watchfloor.functions.times import DAY, plus_seconds
-from watchfloor.operators.rows import union_all
 from watchfloor.sources import folders
-from watchfloor.sources.tables import BatchTable
-from watchfloor.sources.topics import FolderTopics, Topics, publish
+from watchfloor.sources.tables import BatchTable, file_stream, load_name
+from watchfloor.sources.topics import EARLIEST, FolderTopics, Subscription, Topics, publish
 from watchfloor.sources.workspace import new_folder, on_cluster
 
-log = logging.getLogger(__name__)
-
 Handler = Callable[[DataFrame, int], None]
 Settings = Mapping[str, str]
 
-CLOCK = "clock"
-# Longer than any four-digit year lies after the epoch. As a watermark delay, it keeps data from closing windows.
-_FOREVER = 10_000 * 366 * DAY
+LATENESS_SECONDS = 30
+END_OF_FEED = 2**62
 # Lets each task merge its own rows into sessions, so a busy key reaches the shuffle as a few rows per task.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# A cluster's state can outgrow its executors' heaps.
+# For state that can outgrow the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a mounted disk a plain rename is atomic and Hadoop keeps checksums itself, while Spark's default way of writing
-# checkpoints starts several shell processes for each file.
-_LOCAL_CHECKPOINTS = {
+# On a mounted disk a plain rename is atomic, while Spark's default way starts several shell processes for each file.
+_PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _SETTINGS_LOCK = RLock()
 
@@ -51,105 +44,112 @@ _SETTINGS_LOCK = RLock()
 class StreamJob:
     """Where a job keeps its checkpoints and output, and when it closes windows. The same folder resumes the same job.
 
-    A window closes, is emitted once and leaves the state when the feed is known to be complete up to its end:
-
-    * With ``lateness_seconds``, that is when arrivals have passed its end by so much. State stays bounded, and a row
-      that comes later still is dropped and counted in the query's progress.
-    * In any case, when ``close_until`` or ``close_all`` says so. Without ``lateness_seconds`` nothing else closes a
-      window, so files may come in any order and no row is ever late.
-
-    Senders' clocks never close a window, so one forged date cannot make all other traffic late.
+    A window closes when the arrivals of every feed have passed its end by ``lateness_seconds``, or when ``close_until``
+    or ``close_all`` says so. With a lateness of None only those two close windows. Senders' clocks never do, so one
+    forged date cannot make all other traffic late.
 
     Without ``trigger_seconds`` a job works off what is available and stops. Messages go to ``broker``, or else to
     topic folders inside the job's own.
     """
 
     folder: str
-    lateness_seconds: int | None = None
+    lateness_seconds: int | None = LATENESS_SECONDS
     trigger_seconds: int | None = None
     broker: Topics | None = None
 
     @classmethod
     def one_off(cls, spark: SparkSession, folder: str | None = None) -> "StreamJob":
-        """A job over input that is already complete: it takes all of it, emits every window and stops."""
-        job = cls(folder or new_folder(spark, "stream"))
-        job.close_all(spark)
-        return job
+        """A job over input that is complete for now, by default in a new folder."""
+        return cls(folder or new_folder(spark, "stream"), lateness_seconds=None)
 
     @property
     def topics(self) -> Topics:
         """Where the job publishes."""
         return self.broker or FolderTopics(f"{self.folder}/topics")
 
+    def path(self, name: str) -> str:
+        """A folder inside the job's own."""
+        return f"{self.folder}/{name}"
+
     def table(self, name: str, schema: str) -> BatchTable:
         """One of the job's output tables."""
         return BatchTable(self.path(name), schema)
 
+    def batch_name(self, batch: int) -> str:
+        """A name that sets a micro-batch apart from other jobs' on the same topic or in the same store."""
+        return f"{load_name(self.folder)}-{batch}"
+
     def publish(self, topic: str, rows: DataFrame, key: Column, batch: int) -> None:
-        """Publish a micro-batch as keyed JSON, under a name that sets it apart from other jobs' on the same topic."""
-        publish(self.topics, topic, rows, key, f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder.rstrip('/'))}-{batch}")
+        """Publish a micro-batch as keyed JSON."""
+        publish(self.topics, topic, rows, key, self.batch_name(batch))
+
+    def follow(self, spark: SparkSession, *topics: str, start: str = EARLIEST, limit: int | None = None) -> DataFrame:
+        """The topics as one stream, from where the job first started. See ``Subscription`` for the options."""
+        return self.topics.follow(spark, *topics, subscription=Subscription(start, limit, self.path("starts")))
 
     def close_until(self, spark: SparkSession, instant: datetime) -> None:
-        """Declare the feed complete up to an instant, whether the job is running or not.
+        """Declare the feeds complete up to an instant, whether the job is running or not.
 
-        The next micro-batch still counts all the rows that it reads. A feed that limits its batch size must therefore
-        have caught up first.
+        The rows of the micro-batch that finds the mark are still on time. A feed that limits its batch size should
+        therefore have caught up first.
         """
-        self._mark(spark, F.lit(instant))
+        self._mark(spark, math.floor(instant.timestamp()))
 
     def close_all(self, spark: SparkSession) -> None:
-        """Declare the feed finished for good, so that the windows still open are emitted."""
-        self._mark(spark, F.timestamp_seconds(F.lit(_FOREVER)))
+        """Have the next micro-batch close every window that it knows of. Later ones can still follow."""
+        self._mark(spark, END_OF_FEED)
 
-    def with_clock(self, rows: DataFrame, due: Column, feed: DataFrame, slack_seconds: int = 0) -> DataFrame:
-        """Add the watermarked ``clock`` column. Grouped by it, rows are emitted once the feed is complete to ``due``.
+    def marks(self, spark: SparkSession) -> DataFrame:
+        """The epoch ``second`` of each closing mark, as a stream."""
+        folders.create(spark, self.path("marks"))
+        return file_stream(spark).schema("second bigint").json(self.path("marks"))
 
-        The watermark's delay is so long that no row can move it. Only *beats* do, which are dated that far ahead: one
-        for each closing mark and, given a lateness, for each arrival. ``slack_seconds`` adds to that lateness.
-        """
-        folders.create(rows.sparkSession, self.path("marks"))
-        marks = [rows.sparkSession.readStream.schema("instant timestamp").parquet(self.path("marks"))]
-        if self.lateness_seconds is not None:
-            complete = plus_seconds("received_at", -self.lateness_seconds - slack_seconds)
-            marks.append(feed.select(complete.alias("instant")))
-        beats = union_all(marks).select(plus_seconds("instant", _FOREVER).alias(CLOCK), F.lit(True).alias("beat"))
-        # The watermark starts at the epoch, and would take anything earlier for late.
-        timed = rows.withColumn(CLOCK, F.greatest(due, F.timestamp_seconds(F.lit(1))))
-        # A batch without beats is planned without the union, which would change which columns may be null and make
-        # the stored state look incompatible after a restart. A generator's output keeps its declared types.
-        merged = union_all([timed, beats]).select(F.inline_outer(F.array(F.struct("*"))))
-        watermarked = merged.withWatermark(CLOCK, f"{_FOREVER} seconds")
-        # Naming the clock keeps this filter from being pushed below the watermark, which has to see the beats.
-        return watermarked.where(F.isnull("beat") | F.isnull(CLOCK)).drop("beat")
+    def write_note(self, spark: SparkSession, name: str, batch: int, facts: dict) -> None:
+        """Keep a few facts about a micro-batch, unless an earlier attempt at it did."""
+        if not folders.exists(spark, path := self.path(f"notes/{name}/{batch}")):
+            folders.write_json(spark, path, facts)
+
+    def read_note(self, spark: SparkSession, name: str, batch: int) -> dict:
+        """The facts about a micro-batch; none for the one before the first."""
+        return folders.read_json(spark, self.path(f"notes/{name}/{batch}")) if batch >= 0 else {}
+
+    def last_noted(self, spark: SparkSession, name: str) -> int:
+        """The latest micro-batch with a note, or -1."""
+        return folders.last_numbered(spark, self.path(f"notes/{name}"))
+
+    def add_counts(self, spark: SparkSession, name: str, batch: int, counts: Mapping[str, int]) -> None:
+        """Note the running totals after a micro-batch, given its own counts."""
+        before = self.read_note(spark, name, batch - 1)
+        self.write_note(spark, name, batch, {kind: before.get(kind, 0) + count for kind, count in counts.items()})
+
+    def counts(self, spark: SparkSession, name: str) -> dict[str, int]:
+        """The totals over all runs of the job."""
+        return self.read_note(spark, name, self.last_noted(spark, name))
 
     def start(
-        self, name: str, stream: DataFrame, handle: Handler, mode: str = "append", settings: Settings | None = None
+        self, name: str, stream: DataFrame, handle: Handler, settings: Settings | None = None, mode: str = "append"
     ) -> StreamingQuery:
         """Start a query that calls ``handle(rows, batch)`` for each micro-batch, again if it failed.
 
         The handler must read all the rows exactly once. Wrap any other in ``staged``.
         """
-        with self.configured(stream.sparkSession, settings):
+        with self._configured(stream.sparkSession, settings):
             return self._writer(name, stream).outputMode(mode).foreachBatch(handle).start()
 
-    def append(self, name: str, stream: DataFrame, path: str | None = None, *partition_by: str) -> StreamingQuery:
-        """Start a query that appends each row exactly once to a Parquet table, by default ``<folder>/<name>``."""
-        with self.configured(stream.sparkSession):
-            return self._writer(name, stream).partitionBy(*partition_by).start(path or self.path(name), "parquet")
-
-    def path(self, name: str) -> str:
-        """A folder inside the job's own."""
-        return f"{self.folder}/{name}"
+    def append(self, name: str, stream: DataFrame) -> StreamingQuery:
+        """Start a query that appends each row exactly once to the Parquet table ``<folder>/<name>``."""
+        with self._configured(stream.sparkSession):
+            return self._writer(name, stream).start(self.path(name), "parquet")
 
     @contextmanager
-    def configured(self, spark: SparkSession, settings: Settings | None = None) -> Iterator[None]:
+    def _configured(self, spark: SparkSession, settings: Settings | None = None) -> Iterator[None]:
         """Temporarily supply the settings that the session lacks. A query keeps those that it started with."""
         wanted = dict(settings or {})
-        # Each shuffle partition has a state store of its own, and Spark's default of 200 is too many for one machine.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        wanted |= STATE_ON_DISK if on_cluster(spark) else one_per_core
+        if not on_cluster(spark):
+            # Each shuffle partition has a state store of its own, and Spark's 200 are too many for one machine.
+            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if folders.is_local(spark, self.folder):
-            wanted |= _LOCAL_CHECKPOINTS
+            wanted |= _PLAIN_RENAMES
         with _SETTINGS_LOCK:
             lacking = [name for name in wanted if spark.conf.get(name, None) is None]
             try:
@@ -160,9 +160,8 @@ class StreamJob:
                 for name in lacking:
                     spark.conf.unset(name)
 
-    def _mark(self, spark: SparkSession, instant: Column) -> None:
-        mark = spark.range(1, numPartitions=1).select(instant.alias("instant"))
-        mark.write.mode("append").parquet(self.path("marks"))
+    def _mark(self, spark: SparkSession, second: int) -> None:
+        folders.write_json(spark, self.path(f"marks/{uuid.uuid4().hex}.json"), {"second": second})
 
     def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
@@ -171,27 +170,35 @@ class StreamJob:
         return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
 
 
+def hold(spark: SparkSession, rows: DataFrame, scratch: str, *measures: Column) -> tuple[DataFrame, tuple]:
+    """Store a micro-batch over the last one in a scratch folder of this run, and take some aggregates in that pass.
+
+    The copy is read through ``spark``, which unlike a stream's own session has adaptive execution.
+    """
+    observation = Observation()
+    rows.observe(observation, F.struct(*measures).alias("measures")).write.mode("overwrite").parquet(scratch)
+    return spark.read.schema(rows.schema).parquet(scratch), tuple(observation.get["measures"])
+
+
 def staged(spark: SparkSession, handle: Handler) -> Handler:
     """Give the handler a stored copy of each micro-batch that has rows, which it may read as often as it likes.
 
     Caching would not do: a second branch of one plan misses the cache and runs the stateful operators again.
     """
-    path = new_folder(spark, "micro-batch")
+    scratch = new_folder(spark, "micro-batch")
 
     def stage(rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(path)
-        # Unlike the stream's own session, the caller's has adaptive execution.
-        stored = spark.read.schema(rows.schema).parquet(path)
-        if not stored.isEmpty():
+        stored, (count,) = hold(spark, rows, scratch, F.count("*"))
+        if count:
             handle(stored, batch)
 
     return stage
 
 
-def wait_for(
+def run_to_end(
     queries: Sequence[StreamingQuery], stop: Event | None = None, when_idle: Callable[[], None] | None = None
-) -> int:
-    """Run a job's queries until all end, one fails or ``stop`` is set. Returns the recent rows dropped as late.
+) -> None:
+    """Run a job's queries until all end, one fails or ``stop`` is set.
 
     ``when_idle`` is called whenever all of them have looked for new input and found none.
     """
@@ -204,17 +211,6 @@ def wait_for(
     finally:
         for query in queries:
             query.stop()
-    progress = (batch for query in queries for batch in query.recentProgress)
-    late = sum(state.numRowsDroppedByWatermark for batch in progress for state in batch.stateOperators)
-    if late:
-        log.warning("At least %d rows came after their window had closed and were not counted", late)
-    return late
-
-
-def run_to_end(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job whose result has to be whole, and fail if it dropped a row."""
-    if wait_for(queries):
-        raise RuntimeError("Rows came for windows that this job had already closed. Run it with a new output folder")
 
 
 def _is_idle(query: StreamingQuery) -> bool:

@@ -1,41 +1,38 @@
-"""Jobs on the live stream of metric samples."""
+"""Services on the live stream of metric samples."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.functions.text import listed_map
 from watchfloor.functions.times import MINUTE
 from watchfloor.operators import metrics
-from watchfloor.sources.tables import BatchTable
-from watchfloor.streaming.job import MERGE_SESSIONS_EARLY, StreamJob, staged
+from watchfloor.streaming.job import StreamJob
+from watchfloor.streaming.windows import CLOCK, DUE, Output, WindowedService
 
+SILENCE_SECONDS = MINUTE
 
-def start_gap_watch(scraped: DataFrame, job: StreamJob, silence_seconds: int = MINUTE) -> list[StreamingQuery]:
-    """After every batch, store the silences of all series, both those that have ended and those that have not.
 
-    The state holds one entry per unbroken stretch of a series, not per sample. It is kept, so that a sample may fill
-    a gap however late it comes.
-    """
-    stretches = (
-        metrics.usable_rows(scraped)
-        .withColumn("labels", listed_map("labels"))
-        .groupBy(*metrics.SERIES, F.session_window("ts", f"{silence_seconds} seconds"))
-        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
-        .drop("session_window")
-    )
+def as_feed(scraped: DataFrame) -> DataFrame:
+    """Samples as a feed. The scraper dates them itself, so each counts as received at its own time."""
+    return scraped.withColumn("received_at", F.col("ts"))
 
-    def store_gaps(known: DataFrame, batch: int) -> None:
-        _gaps_table(job).write(metrics.silences(known, silence_seconds), batch)
 
-    return [job.start("gaps", stretches, staged(scraped.sparkSession, store_gaps), "complete", MERGE_SESSIONS_EARLY)]
+def silence_alarms(job: StreamJob, silence_seconds: int = SILENCE_SECONDS) -> WindowedService:
+    """Stores an alarm whenever a series falls silent: the unbroken stretch of samples that has just ended.
 
+    The state holds one entry per running stretch. ``metrics.silences`` turns the result into the gaps between them.
+    """
 
-def current_gaps(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The silences as of the latest batch of ``start_gap_watch``."""
-    return _gaps_table(job).read_snapshot(spark)
+    def prepare(scraped: DataFrame) -> DataFrame:
+        labels = listed_map("labels").alias("labels")
+        return metrics.usable_rows(scraped).select("metric", labels, "ts", F.col("ts").alias(DUE))
 
+    def tally(samples: DataFrame) -> DataFrame:
+        stretches = samples.groupBy(*metrics.SERIES, F.session_window(CLOCK, f"{silence_seconds} seconds"))
+        return stretches.agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
 
-def _gaps_table(job: StreamJob) -> BatchTable:
-    schema = "metric string, labels string, last_seen timestamp, resumed_at timestamp, silent_seconds bigint"
-    return job.table("gaps", schema)
+    schema = "metric string, labels string, first_seen timestamp, last_seen timestamp"
+    outputs = (Output("alarms", schema, lambda ended: ended.drop("session_window")),)
+    return WindowedService(
+        job, "silences", prepare, tally, outputs, metrics.SERIES, unit_is_time=False, session_seconds=silence_seconds
+    )

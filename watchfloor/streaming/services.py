@@ -5,7 +5,7 @@ On shared topics the services chain: the monitors' alerts reach the normaliser,
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from threading import Event
 
@@ -19,15 +19,19 @@ from watchfloor.sources import schemas
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import follow_log_folder
 from watchfloor.sources.tables import follow_table
+from watchfloor.sources.topics import EARLIEST
+from watchfloor.sources.workspace import in_parallel
 from watchfloor.streaming import audit, metrics, shop, siem, web
-from watchfloor.streaming.job import StreamJob, wait_for
+from watchfloor.streaming.job import StreamJob, run_to_end
+from watchfloor.streaming.windows import WindowedService
 
 
 @dataclass
 class Wiring:
     """What a service reads and writes. Feeds come from the tables in ``data_dir`` if set, else from the job's topics.
 
-    ``store_dir`` holds what several services share: the event store and the tables of click statistics.
+    ``store_dir`` holds what several services share: the event store and the tables of click statistics. A first run
+    on topics begins at ``first_position``. A micro-batch takes at most ``batch_limit`` files or Kafka messages.
     """
 
     spark: SparkSession
@@ -35,23 +39,30 @@ class Wiring:
     data_dir: str | None = None
     store_dir: str | None = None
     thresholds: Thresholds = THRESHOLDS
-    files_per_batch: int | None = None
+    batch_limit: int | None = None
+    first_position: str = EARLIEST
+    windowed: list[WindowedService] = field(default_factory=list, init=False)
     _quarantines: list[StreamingQuery] = field(default_factory=list, init=False)
     _closed_until: float = field(default=0, init=False)
 
     def start(self, service: str) -> list[StreamingQuery]:
         """Start the service's queries."""
-        self._quarantines = []
+        self._quarantines, self.windowed = [], []
         return SERVICES[service](self) + self._quarantines
 
     def run(self, service: str, stop: Event | None = None, wall_clock: bool = False) -> None:
-        """Run the service until it ends or ``stop`` is set, then let it emit what it has to show at a stop.
+        """Run the service until it ends or ``stop`` is set, then publish its open windows as provisional.
 
         With ``wall_clock``, time passing closes windows while the feed is quiet, as arrivals do otherwise.
         """
-        wait_for(self.start(service), stop, self._close_by_wall_clock if wall_clock else None)
-        if service in _AFTER_STOP:
-            _AFTER_STOP[service](self.spark, self.job)
+        run_to_end(self.start(service), stop, self._close_by_wall_clock if wall_clock else None)
+        for stopped in self.windowed:
+            stopped.emit_open(self.spark)
+
+    def connect(self, service: WindowedService, *feeds: DataFrame) -> list[StreamingQuery]:
+        """Start a windowed service on its feeds."""
+        self.windowed.append(service)
+        return service.start(*feeds)
 
     def clicks(self) -> DataFrame:
         """The click messages."""
@@ -76,20 +87,24 @@ class Wiring:
     def click_stats(self) -> DataFrame:
         """The published click statistics, each a revision as of its arrival."""
         stats = self._decoded(schemas.CLICK_STATS_TOPIC, schemas.CLICK_STATS).dropna(subset="window_start")
-        return stats.drop("msg_offset", "msg_partition").withColumnRenamed("received_at", "revised_at")
+        return stats.drop("msg_partition").withColumnRenamed("received_at", "revised_at")
 
     def log_lines(self) -> DataFrame:
         """The lines of the text logs in ``data_dir``."""
-        return follow_log_folder(self.spark, self._required_data_dir(), self.files_per_batch)
+        return follow_log_folder(self.spark, self._required_data_dir(), self.batch_limit)
 
     def metric_samples(self) -> DataFrame:
         """The scraped metrics."""
-        return self._table("metric_samples")
+        return metrics.as_feed(self._table("metric_samples"))
 
     def event_store(self) -> EventStore:
         """The shared event store."""
         return EventStore(self.store_dir or self.job.path("store"))
 
+    def stored_events(self) -> DataFrame:
+        """The events in that store."""
+        return self.event_store().follow(self.spark)
+
     def click_tables(self) -> shop.ClickStatsTables:
         """The shared tables of click statistics."""
         return shop.ClickStatsTables(self.event_store().folder)
@@ -106,10 +121,10 @@ class Wiring:
         return self.data_dir
 
     def _table(self, name: str) -> DataFrame:
-        return follow_table(self.spark, self._required_data_dir(), name, self.files_per_batch)
+        return follow_table(self.spark, self._required_data_dir(), name, self.batch_limit)
 
     def _topics(self, *names: str) -> DataFrame:
-        return self.job.topics.follow(self.spark, *names)
+        return self.job.follow(self.spark, *names, start=self.first_position, limit=self.batch_limit)
 
     def _decoded(self, topic: str, schema: str) -> DataFrame:
         messages = self._topics(topic)
@@ -117,24 +132,35 @@ class Wiring:
         return unpack_records(messages, schema)
 
 
+def _start_monitors(to: Wiring) -> list[StreamingQuery]:
+    started = in_parallel(
+        to.spark,
+        lambda: to.connect(replace(shop.click_stats(to.job), rejects="rejected_clicks"), to.clicks()),
+        lambda: SERVICES["web-monitor"](to),
+        lambda: SERVICES["db-monitor"](to),
+    )
+    return [query for queries in started for query in queries]
+
+
 SERVICES: dict[str, Callable[[Wiring], list[StreamingQuery]]] = {
-    "click-stats": lambda to: shop.start_click_stats(to.clicks(), to.job),
+    "monitors": _start_monitors,
+    "click-stats": lambda to: to.connect(shop.click_stats(to.job), to.clicks()),
     "click-tables": lambda to: shop.start_stats_upsert(to.click_stats(), to.job, to.click_tables()),
     "click-dedup": lambda to: shop.start_click_dedup(to.clicks(), to.job),
-    "web-stats": lambda to: web.start_web_stats(to.requests(), to.job, to.thresholds.web),
-    "web-monitor": lambda to: web.start_web_monitor(to.requests(), to.job, to.thresholds.web),
-    "web-event-time": lambda to: web.start_event_time_counts(to.requests(), to.job),
-    "web-sessions": lambda to: web.start_sessions(to.requests(), to.job),
-    "log-alerts": lambda to: web.start_log_alerts(to.log_lines(), to.job, to.thresholds.web),
-    "db-monitor": lambda to: audit.start_db_monitor(to.statements(), to.job, to.thresholds.database),
-    "db-account-windows": lambda to: audit.start_account_windows(to.statements(), to.job),
-    "scan-then-dump": lambda to: audit.start_scan_then_dump(to.requests(), to.statements(), to.job, to.thresholds),
-    "normalizer": lambda to: siem.start_normalizer(to.security_messages(), to.job, to.event_store()),
-    "correlator": lambda to: siem.start_correlator(
-        to.event_store().follow(to.spark), to.job, to.thresholds.correlation
+    "web-stats": lambda to: to.connect(web.web_stats(to.job, to.thresholds.web), to.requests()),
+    "web-monitor": lambda to: to.connect(web.web_monitor(to.job, to.thresholds.web), to.requests()),
+    "web-event-time": lambda to: to.connect(web.event_time_counts(to.job), to.requests()),
+    "web-sessions": lambda to: to.connect(web.sessions(to.job), to.requests()),
+    "log-alerts": lambda to: to.connect(web.log_alerts(to.job, to.thresholds.web), to.log_lines()),
+    "log-shipper": lambda to: web.start_log_shipper(to.log_lines(), to.job),
+    "db-monitor": lambda to: to.connect(audit.db_monitor(to.job, to.thresholds.database), to.statements()),
+    "db-account-windows": lambda to: to.connect(audit.account_windows(to.job), to.statements()),
+    "scan-then-dump": lambda to: to.connect(
+        audit.scan_then_dump(to.job, to.thresholds), to.requests(), to.statements()
     ),
-    "suppression": lambda to: siem.start_suppression(to.event_store().follow(to.spark), to.job),
+    "normalizer": lambda to: siem.start_normalizer(to.security_messages(), to.job, to.event_store()),
+    "correlator": lambda to: to.connect(siem.correlator(to.job, to.thresholds.correlation), to.stored_events()),
+    "suppression": lambda to: to.connect(siem.suppression(to.job), to.stored_events()),
     "severity-tally": lambda to: siem.start_severity_tally(to.security_messages(), to.job),
-    "metric-gaps": lambda to: metrics.start_gap_watch(to.metric_samples(), to.job),
+    "metric-gaps": lambda to: to.connect(metrics.silence_alarms(to.job), to.metric_samples()),
 }
-_AFTER_STOP = {"db-account-windows": audit.emit_open_windows}

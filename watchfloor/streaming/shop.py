@@ -1,4 +1,4 @@
-"""Jobs on the live click feed."""
+"""Services on the live click feed."""
 
 from dataclasses import dataclass
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchfloor.functions.times import plus_seconds
 from watchfloor.operators import clicks
 from watchfloor.settings import WINDOW_SECONDS
 from watchfloor.sources.keyed import KeyedTable
-from watchfloor.sources.schemas import CLICK_STATS_TOPIC
+from watchfloor.sources.schemas import CLICK_STATS, CLICK_STATS_TOPIC
 from watchfloor.sources.tables import BatchTable
 from watchfloor.sources.workspace import in_parallel
-from watchfloor.streaming.job import StreamJob, staged
+from watchfloor.streaming.job import STATE_ON_DISK, StreamJob, staged
+from watchfloor.streaming.windows import Output, WindowedService, in_window, rejected_for
+
+# Of two updates the later one wins, and of two equally late ones that with the greater offset.
+_VERSION = ("revised_at", "msg_offset")
 
 
 @dataclass(frozen=True)
@@ -27,22 +30,22 @@ class ClickStatsTables:
         """The totals of each window."""
         schema = (
             "window_start timestamp, window_end timestamp, events_total bigint, unique_users bigint, "
-            "revenue decimal(18,2), revised_at timestamp"
+            "revenue decimal(18,2), revised_at timestamp, msg_offset bigint"
         )
-        return KeyedTable(f"{self.folder}/click_windows", schema, keys=("window_start",), version="revised_at")
+        return KeyedTable(f"{self.folder}/click_windows", schema, keys=("window_start",), version=_VERSION)
 
     @property
     def actions(self) -> KeyedTable:
         """The clicks of each window and action."""
-        schema = "window_start timestamp, action string, action_count bigint, revised_at timestamp"
-        return KeyedTable(f"{self.folder}/click_actions", schema, keys=("window_start", "action"), version="revised_at")
+        schema = "window_start timestamp, action string, action_count bigint, revised_at timestamp, msg_offset bigint"
+        return KeyedTable(f"{self.folder}/click_actions", schema, keys=("window_start", "action"), version=_VERSION)
 
     def upsert(self, stats: DataFrame) -> None:
         """Apply window statistics with a ``revised_at`` time. An action that an update does not name keeps its row."""
         in_parallel(
             stats.sparkSession,
             lambda: self.windows.upsert(stats.drop("by_action")),
-            lambda: self.actions.upsert(clicks.action_counts(stats, "revised_at")),
+            lambda: self.actions.upsert(clicks.action_counts(stats, *set(_VERSION) & set(stats.columns))),
         )
 
     def sales_report(self, spark: SparkSession) -> DataFrame:
@@ -50,18 +53,18 @@ class ClickStatsTables:
         return clicks.sales_report(self.windows.read(spark), self.actions.read(spark))
 
 
-def start_click_stats(
-    messages: DataFrame, job: StreamJob, window_seconds: int = WINDOW_SECONDS
-) -> list[StreamingQuery]:
-    """Publish each arrival window's click statistics once, keyed by its start. Bad messages go to ``rejected``."""
-    marks = clicks.click_marks(clicks.decode_clicks(messages), "received_at", window_seconds)
-    tallies = clicks.tally_clicks(job.with_clock(marks, plus_seconds("window_start", window_seconds), messages))
+def click_stats(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> WindowedService:
+    """Publishes each arrival window's click statistics, keyed by its start. Bad messages go to ``rejected``."""
+
+    def prepare(messages: DataFrame) -> DataFrame:
+        window = in_window("received_at", window_seconds, rejected_for(F.col("reason"), *messages.columns))
+        return clicks.check_clicks(messages).select(*window, "user_name", "action", "price")
 
-    def publish_windows(closed: DataFrame, batch: int) -> None:
-        stats = clicks.click_stats_from_tallies(closed, window_seconds)
-        job.publish(CLICK_STATS_TOPIC, stats, F.unix_seconds("window_start"), batch)
+    def derive(closed: DataFrame) -> DataFrame:
+        return clicks.click_stats_from_tallies(closed, window_seconds)
 
-    return [job.start("stats", tallies, publish_windows), job.append("rejected", clicks.rejected_clicks(messages))]
+    stats = Output(CLICK_STATS_TOPIC, CLICK_STATS, derive, F.unix_seconds("window_start"))
+    return WindowedService(job, "click-stats", prepare, clicks.tally_clicks, (stats,))
 
 
 def start_stats_upsert(updates: DataFrame, job: StreamJob, tables: ClickStatsTables) -> list[StreamingQuery]:
@@ -75,10 +78,10 @@ def start_stats_upsert(updates: DataFrame, job: StreamJob, tables: ClickStatsTab
 def start_click_dedup(messages: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Keep each click's earliest delivery, however far apart its copies come and whichever is read first.
 
-    That promise needs one small state entry per click for the life of the job.
+    That promise needs one small state entry per click for the life of the job, so the state is kept on disk.
     """
     firsts = clicks.first_deliveries(clicks.decode_clicks(messages))
-    return [job.start("dedup", firsts, _kept_clicks(job).write, mode="update")]
+    return [job.start("dedup", firsts, _kept_clicks(job).write, STATE_ON_DISK, mode="update")]
 
 
 def kept_clicks(spark: SparkSession, job: StreamJob) -> DataFrame:

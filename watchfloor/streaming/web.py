@@ -1,139 +1,150 @@
-"""Jobs on the live request feed and on folders of web server logs."""
+"""Services on the live request feed and on folders of web server logs."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchfloor.functions.logic import total
-from watchfloor.functions.times import MINUTE, period_start, plus_seconds, window_bounds
+from watchfloor.functions.logic import saturating_total
+from watchfloor.functions.times import MINUTE, window_bounds
 from watchfloor.operators import access_logs, traffic, web_rules
-from watchfloor.operators.requests import (
-    check_punctuality,
-    is_complete,
-    is_http_error,
-    rejected_requests,
-    timed_requests,
-)
+from watchfloor.operators.requests import MISSING_FIELD, check_punctuality, is_complete, is_http_error, timed_requests
 from watchfloor.settings import WEB_RULES, WINDOW_SECONDS, WebRules
 from watchfloor.sources import schemas
-from watchfloor.sources.tables import BatchTable
-from watchfloor.sources.workspace import in_parallel
-from watchfloor.streaming.job import CLOCK, MERGE_SESSIONS_EARLY, StreamJob, staged
+from watchfloor.sources.tables import write_once
+from watchfloor.sources.workspace import new_folder
+from watchfloor.streaming.job import StreamJob, hold
+from watchfloor.streaming.windows import CLOCK, DUE, Output, WindowedService, in_window, rejected_for
 
+log = logging.getLogger(__name__)
 
-def start_web_stats(feed: DataFrame, job: StreamJob, rules: WebRules = WEB_RULES) -> list[StreamingQuery]:
-    """Publish each arrival window's traffic statistics once, keyed by its start. Incomplete rows go to ``rejected``."""
-    tallies = _arrival_tallies(feed, job, traffic.stats_dimensions(), rules)
-    publish_stats = staged(feed.sparkSession, lambda closed, batch: _publish_stats(closed, batch, job, rules))
-    return [job.start("stats", tallies, publish_stats), job.append("rejected", rejected_requests(feed))]
+SHIPPED = "shipped"
+# How far a sender's time usually lies from a request's arrival.
+TOLERANCE_SECONDS = 120
 
+_SESSION = (
+    "ip string, session_start timestamp, session_end timestamp, requests long, http_errors long, bytes_total long"
+)
 
-def start_web_monitor(feed: DataFrame, job: StreamJob, rules: WebRules = WEB_RULES) -> list[StreamingQuery]:
-    """Publish the alerts of the five web rules, keyed by severity, and the traffic statistics, from one aggregation."""
-    spark = feed.sparkSession
-    tallies = _arrival_tallies(feed, job, traffic.stats_dimensions() | web_rules.alert_dimensions(rules), rules)
 
-    def publish_both(closed: DataFrame, batch: int) -> None:
-        alerts = web_rules.web_alerts_from_tallies(closed, rules)
-        in_parallel(
-            spark,
-            lambda: job.publish(schemas.WEB_ALERTS_TOPIC, alerts, F.col("severity"), batch),
-            lambda: _publish_stats(closed, batch, job, rules),
-        )
+def web_stats(job: StreamJob, rules: WebRules = WEB_RULES) -> WindowedService:
+    """Publishes each arrival window's traffic statistics, keyed by its start. Incomplete rows go to ``rejected``."""
+    return _by_arrival(job, "stats", traffic.stats_dimensions(), (_stats_output(rules),), rules)
 
-    return [job.start("monitor", tallies, staged(spark, publish_both)), job.append("rejected", rejected_requests(feed))]
 
+def web_monitor(job: StreamJob, rules: WebRules = WEB_RULES) -> WindowedService:
+    """Publishes the alerts of the five web rules, keyed by severity, and the traffic statistics, from one tally."""
+    alerts = _alerts_output(schemas.WEB_ALERTS_TOPIC, rules, F.col("severity"))
+    dimensions = traffic.stats_dimensions() | web_rules.alert_dimensions(rules)
+    return _by_arrival(job, "web-monitor", dimensions, (alerts, _stats_output(rules)), rules)
 
-def start_log_alerts(lines: DataFrame, job: StreamJob, rules: WebRules = WEB_RULES) -> list[StreamingQuery]:
-    """Run the five web rules on log lines, in windows of the times in them. Unusable lines go to ``rejected``."""
-    requests = access_logs.timed_log_requests(lines)
-    marks = traffic.request_marks(requests, web_rules.alert_dimensions(rules), "event_time", rules.window_seconds)
 
-    def store_alerts(closed: DataFrame, batch: int) -> None:
-        log_alerts_table(job).write(web_rules.web_alerts_from_tallies(closed, rules), batch)
+def log_alerts(job: StreamJob, rules: WebRules = WEB_RULES) -> WindowedService:
+    """Runs the five web rules on log lines, in windows of the times in them. Unusable lines go to ``rejected``."""
+    dimensions = web_rules.alert_dimensions(rules)
 
-    return [
-        job.start("alerts", _tallies(marks, lines, job, rules), store_alerts),
-        job.append("rejected", access_logs.unusable_lines(access_logs.check_lines(lines))),
-    ]
+    def prepare(lines: DataFrame) -> DataFrame:
+        reject = rejected_for(access_logs.unusable_reason(), "log_file", "line_no", "line")
+        items = (item.alias(name) for name, item in dimensions.items())
+        return access_logs.check_lines(lines).select(*in_window("event_time", rules.window_seconds, reject), *items)
 
+    def tally(rows: DataFrame) -> DataFrame:
+        return traffic.tally_items(rows, dimensions)
 
-def log_alerts_table(job: StreamJob) -> BatchTable:
-    """The output of ``start_log_alerts``."""
-    return job.table("alerts", schemas.WEB_ALERT)
+    outputs = (_alerts_output("alerts", rules),)
+    return WindowedService(job, "log-alerts", prepare, tally, outputs, slack_seconds=TOLERANCE_SECONDS)
 
 
-def start_event_time_counts(
-    feed: DataFrame, job: StreamJob, tolerance_seconds: int = 120, window_seconds: int = WINDOW_SECONDS
-) -> list[StreamingQuery]:
-    """Count punctual requests in windows of the sender's time. All other rows go to ``set_aside``, with the reason."""
-    checked = check_punctuality(feed, tolerance_seconds)
-    punctual = checked.where(F.isnull("reason")).select(
-        period_start("event_time", window_seconds).alias("window_start"), "ip", "status"
-    )
-    clocked = job.with_clock(punctual, plus_seconds("window_start", window_seconds), feed, tolerance_seconds)
-    per_address = clocked.groupBy(CLOCK, "window_start", "ip").agg(
-        F.count("*").alias("requests"), F.count_if(is_http_error()).alias("errors")
-    )
+def event_time_counts(
+    job: StreamJob, tolerance_seconds: int = TOLERANCE_SECONDS, window_seconds: int = WINDOW_SECONDS
+) -> WindowedService:
+    """Counts punctual requests in windows of the sender's time. All other rows go to ``set_aside``, with the reason."""
+
+    def prepare(feed: DataFrame) -> DataFrame:
+        checked = check_punctuality(feed, tolerance_seconds)
+        reject = rejected_for(F.col("reason"), *feed.columns, "event_time")
+        return checked.select(*in_window("event_time", window_seconds, reject), "ip", is_http_error().alias("failed"))
+
+    def per_address(rows: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("requests"), F.count_if("failed").alias("errors")
+        return rows.groupBy(CLOCK, "window_start", "ip").agg(*counts)
 
-    def store_windows(closed: DataFrame, batch: int) -> None:
-        windows = closed.groupBy(*window_bounds(window_seconds)).agg(
+    def per_window(closed: DataFrame) -> DataFrame:
+        return closed.groupBy(*window_bounds(window_seconds)).agg(
             F.sum("requests").alias("requests_total"),
             F.count("*").alias("unique_ips"),
             F.sum("errors").alias("http_errors"),
         )
-        event_time_table(job).write(windows, batch)
 
-    return [job.start("windows", per_address, store_windows), job.append("set_aside", checked.dropna(subset="reason"))]
+    output = Output("windows", f"{schemas.WINDOW}, requests_total long, unique_ips long, http_errors long", per_window)
+    return WindowedService(
+        job, "event-time", prepare, per_address, (output,), slack_seconds=tolerance_seconds, rejects="set_aside"
+    )
 
 
-def event_time_table(job: StreamJob) -> BatchTable:
-    """The output of ``start_event_time_counts``."""
-    return job.table(
-        "windows",
-        "window_start timestamp, window_end timestamp, requests_total bigint, unique_ips bigint, http_errors bigint",
-    )
+def sessions(job: StreamJob, idle_seconds: int = 30 * MINUTE) -> WindowedService:
+    """Stores each address's sessions as they end."""
 
+    def prepare(feed: DataFrame) -> DataFrame:
+        due, failed = F.col("event_time").alias(DUE), is_http_error().alias("failed")
+        return timed_requests(feed).select("ip", "event_time", due, failed, "bytes")
 
-def start_sessions(feed: DataFrame, job: StreamJob, idle_seconds: int = 30 * MINUTE) -> list[StreamingQuery]:
-    """Store each address's sessions as they end. A late request joins, and may merge, the sessions still open."""
-    requests = timed_requests(feed).select("ip", "event_time", "status", "bytes")
-    sessions = (
-        job.with_clock(requests, F.col("event_time"), feed)
-        .groupBy("ip", F.session_window(CLOCK, f"{idle_seconds} seconds"))
-        .agg(
+    def tally(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("ip", F.session_window(CLOCK, f"{idle_seconds} seconds")).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("requests"),
-            F.count_if(is_http_error()).alias("http_errors"),
-            total("bytes").alias("bytes_total"),
+            F.count_if("failed").alias("http_errors"),
+            saturating_total("bytes").alias("bytes_total"),
         )
-        .drop("session_window")
-    )
-    return [job.start("sessions", sessions, sessions_table(job).write, settings=MERGE_SESSIONS_EARLY)]
 
+    output = Output("sessions", _SESSION, lambda ended: ended.drop("session_window"))
+    timing = {"session_seconds": idle_seconds, "slack_seconds": TOLERANCE_SECONDS}
+    return WindowedService(job, "sessions", prepare, tally, (output,), unit=("ip",), unit_is_time=False, **timing)
 
-def sessions_table(job: StreamJob) -> BatchTable:
-    """The output of ``start_sessions``."""
-    return job.table(
-        "sessions",
-        "ip string, session_start timestamp, session_end timestamp, requests bigint, http_errors bigint, "
-        "bytes_total bigint",
-    )
 
+def start_log_shipper(
+    lines: DataFrame, job: StreamJob, topic: str = schemas.WEB_REQUESTS_TOPIC
+) -> list[StreamingQuery]:
+    """Append the requests of each new log file to a topic, keyed by address. Malformed lines go to ``rejected``.
+
+    The numbers sent and skipped are logged for each batch, and their totals are the job's counts named ``shipped``.
+    """
+    spark, accepted = lines.sparkSession, F.col("accepted")
+    scratch = new_folder(spark, "shipment")
+
+    def ship(checked: DataFrame, batch: int) -> None:
+        parsed, (sent, skipped) = hold(spark, checked, scratch, F.count_if(accepted), F.count_if(~accepted))
+        job.publish(topic, access_logs.accepted_requests(parsed), F.col("ip"), batch)
+        if skipped:
+            write_once(access_logs.unusable_lines(parsed.where(~accepted)), job.path(f"rejected/batch={batch}"))
+        job.add_counts(spark, SHIPPED, batch, {"sent": sent, "skipped": skipped})
+        log.info("Sent %d requests and skipped %d lines", sent, skipped)
+
+    # Only a rejected line still needs its text.
+    checked_lines = access_logs.check_lines(lines).withColumn("line", F.when(~accepted, F.col("line")))
+    return [job.start("shipper", checked_lines, ship)]
+
+
+def _by_arrival(
+    job: StreamJob, name: str, dimensions: Mapping[str, Column], outputs: tuple[Output, ...], rules: WebRules
+) -> WindowedService:
+    def prepare(feed: DataFrame) -> DataFrame:
+        reject = rejected_for(F.when(~is_complete(), MISSING_FIELD), *feed.columns)
+        items = (item.alias(dimension) for dimension, item in dimensions.items())
+        return feed.select(*in_window("received_at", rules.window_seconds, reject), *items, "bytes")
+
+    return WindowedService(job, name, prepare, lambda rows: traffic.tally_items(rows, dimensions), outputs)
 
-def _arrival_tallies(feed: DataFrame, job: StreamJob, dimensions: Mapping[str, Column], rules: WebRules) -> DataFrame:
-    marks = traffic.request_marks(feed.where(is_complete()), dimensions, "received_at", rules.window_seconds)
-    return _tallies(marks, feed, job, rules)
 
+def _stats_output(rules: WebRules) -> Output:
+    def derive(closed: DataFrame) -> DataFrame:
+        return traffic.web_stats_from_tallies(closed, rules)
 
-def _tallies(marks: DataFrame, feed: DataFrame, job: StreamJob, rules: WebRules) -> DataFrame:
-    """All tallies of a window share their clock, so they close in one micro-batch and can be folded there."""
-    return traffic.tally_requests(job.with_clock(marks, plus_seconds("window_start", rules.window_seconds), feed))
+    return Output(schemas.WEB_STATS_TOPIC, schemas.WEB_STATS, derive, F.unix_seconds("window_start"))
 
 
-def _publish_stats(closed: DataFrame, batch: int, job: StreamJob, rules: WebRules) -> None:
-    stats = traffic.web_stats_from_tallies(closed, rules)
-    job.publish(schemas.WEB_STATS_TOPIC, stats, F.unix_seconds("window_start"), batch)
+def _alerts_output(name: str, rules: WebRules, key: Column | None = None) -> Output:
+    return Output(name, schemas.WEB_ALERT, lambda closed: web_rules.web_alerts_from_tallies(closed, rules), key)
