@@ -1,17 +1,22 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of their TF-IDF shingles.
 
 Texts that share a band of consistent weighted samples are candidates, and candidates are verified on their full
-vectors. A bucket is never expanded into all its pairs. A few pivots are compared with the members of other classes,
-classes are merged, and that is repeated only for buckets that still hold several classes. So a million variants of one
-text take about a million comparisons, and no link that would change a class is lost.
+vectors. A bucket is never expanded into all its pairs: its members are compared with one pivot, so a million variants
+of one text take a million comparisons.
+
+Where that leaves a bucket with several classes, the rest is settled exactly. Two near copies must share one of their
+rarest shingles (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007), so the texts concerned are
+regrouped by those, and ever more pivots are tried until no group could link two classes.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import total
@@ -37,11 +42,6 @@ class Similarity:
     bands: int = 25
     rows_per_band: int = 5
 
-    @property
-    def max_novelty(self) -> float:
-        """The most that the novelties of two near copies can add up to, since weight of their own cannot match."""
-        return (1 - self.threshold) / self.threshold + _ROUNDING
-
 
 NEAR_COPY = Similarity()
 
@@ -56,52 +56,89 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     """
     copies, count, size = exact_copies(docs)
     texts = distinct_texts(docs, copies)
-    vectors = weigh_shingles(texts, count, size, similarity.shingle_words, similarity.max_novelty)
+    threshold = similarity.threshold - _ROUNDING
+    vectors = weigh_shingles(texts, count, size, similarity.shingle_words, min_shared=threshold)
     vectors, shingles = store_measuring(vectors, total(F.size("shingles")))
     lanes = max(math.ceil(shingles / _SHINGLES_PER_LANE), docs.sparkSession.sparkContext.defaultParallelism)
+    merges = []
 
-    members = store(band_buckets(vectors, similarity.bands, similarity.rows_per_band))
-    members = members.withColumn("class_id", F.col("doc_id"))
-    classes, pivots_per_bucket = copies, 1
-    while (members := _in_mixed_buckets(members, similarity)) is not None:
+    def try_pivots(members: DataFrame, pivots_per_bucket: int) -> DataFrame | None:
+        """Link some members of each bucket with whom they can, and return those that could still link classes."""
+        most_shared_first = [F.col("weight") / F.col("max_partner"), "doc_id"]
         outsiders = members.where("class_id <> main_class")
-        pivots = store(first_per_group(outsiders, ["bucket"], ["novelty", "doc_id"], pivots_per_bucket))
-        pairs = _pair(members, pivots, similarity)
-        links, linked = store_counting(undirected(_verify(pairs, vectors, lanes, similarity.threshold)))
+        pivots = store(first_per_group(outsiders, ["bucket"], most_shared_first, pivots_per_bucket))
+        links, linked = store_counting(undirected(_verify(_pair(members, pivots), vectors, lanes, threshold)))
         members = members.join(pivots, ["bucket", "doc_id"], "left_anti").drop("main_class")
         if linked:
-            merged = store(connected_components(links))
-            members, classes = store(_renamed(members, merged)), _renamed(classes, merged)
+            merges.append(store(connected_components(links)))
+            members = store(_renamed(members, merges[-1]))
+        return _in_mixed_buckets(members)
+
+    banded = band_buckets(vectors, similarity.bands, similarity.rows_per_band)
+    shared_weight = F.col("weight") - F.col("own_weight")
+    members = _in_mixed_buckets(_as_members(banded.withColumn("class_id", F.col("doc_id")), shared_weight, threshold))
+    if members is not None and (members := try_pivots(members, 1)) is not None:
+        unsettled = vectors.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+        members = _in_mixed_buckets(_as_members(_rarest_shingles(unsettled, threshold), F.col("rest"), threshold))
+    pivots_per_bucket = 1
+    while members is not None:
         pivots_per_bucket = min(pivots_per_bucket * _PIVOT_GROWTH, 1 << 30)
-    return classes.select("doc_id", "n_rows", "class_id")
+        members = try_pivots(members, pivots_per_bucket)
+    return reduce(_renamed, merges, copies).select("doc_id", "n_rows", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
-    """One row, with all its columns, for the smallest id of each of the ``duplicate_classes``, and all without an id."""
+    """One row, with all its columns, for the smallest id of each of the classes, and all rows without an id."""
     return keep_one_of_each(docs, duplicate_classes(docs, similarity))
 
 
-def _in_mixed_buckets(members: DataFrame, similarity: Similarity) -> DataFrame | None:
+def _rarest_shingles(vectors: DataFrame, threshold: float) -> DataFrame:
+    """As a ``bucket``, each shingle that could be the rarest one that a text shares with a near copy.
+
+    ``rest`` is the weight of that shingle and all more frequent ones: the most that the two could have in common.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, bounds = flat_lists(batch["shingles"])
+            weights, holders = flat_lists(batch["weights"])[0], flat_lists(batch["holders"])[0]
+            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            order = np.lexsort((holders, owners))
+            rest = np.concatenate([np.cumsum(own[::-1])[::-1] for own in np.split(weights[order], bounds[1:-1])])
+            enough = rest >= threshold * batch["weight"].to_numpy()[owners]
+            texts = batch.select(["doc_id", "class_id", "weight"]).take(owners[enough])
+            texts = texts.append_column("bucket", pa.array(shingles[order][enough]))
+            yield texts.append_column("rest", pa.array(rest[enough]))
+
+    return vectors.mapInArrow(rarest, "doc_id long, class_id long, weight double, bucket long, rest double")
+
+
+def _as_members(rows: DataFrame, in_common: Column, threshold: float) -> DataFrame:
+    """Store texts in buckets, each with the most that a near copy can weigh, given the most they have in common."""
+    max_partner = in_common * (1 + 1 / threshold) - F.col("weight")
+    return store(rows.select("bucket", "doc_id", "class_id", "weight", max_partner.alias("max_partner")))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame | None:
     """The members that could still link two classes, each with its bucket's largest, the ``main_class``; or None."""
-    sizes = members.groupBy("bucket", "class_id").agg(F.count("*").alias("size"), F.min("novelty").alias("novelty"))
-    least_two = first_per_group(sizes, ["bucket"], ["novelty", "class_id"], 2)
-    mixed = least_two.groupBy("bucket").agg(
-        F.count("*").alias("classes"), F.sum("novelty").alias("both"), F.min("novelty").alias("least")
-    )
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "novelty", "class_id")).class_id.alias("main_class"))
-    mixed = mixed.where((F.col("classes") > 1) & (F.col("both") <= similarity.max_novelty)).join(largest, "bucket")
-    mixed, count = store_counting(mixed.select("bucket", "least", "main_class"))
-    if not count:
-        return None
-    joined = members.join(mixed, "bucket")
-    return store(joined.where(F.col("novelty") + F.col("least") <= similarity.max_novelty).drop("least"))
-
-
-def _pair(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
+    extremes = F.min("weight").alias("weight"), F.max("max_partner").alias("max_partner")
+    classes = members.groupBy("bucket", "class_id").agg(F.count("*").alias("size"), *extremes)
+    main_class = F.expr("max(struct(size, weight / max_partner, class_id)).class_id")
+    buckets = classes.groupBy("bucket").agg(F.count("*"), main_class, *extremes)
+    buckets = buckets.toDF("bucket", "classes", "main_class", "lightest", "most")
+    buckets, count = store_counting(buckets.where("classes > 1"))
+    if count:
+        able = members.join(buckets, "bucket").where("weight <= most AND max_partner >= lightest")
+        outsiders = F.expr("count_if(class_id <> main_class)")
+        members, count = store_measuring(able.select(*members.columns, "main_class"), outsiders)
+    return members if count else None
+
+
+def _pair(members: DataFrame, pivots: DataFrame) -> DataFrame:
     """Each ``pivot`` of class ``source`` with the members of its buckets that could link it to another class."""
-    pivots = pivots.selectExpr("bucket", "doc_id AS pivot", "class_id AS source", "novelty AS pivot_novelty")
-    could_link = F.col("novelty") + F.col("pivot_novelty") <= similarity.max_novelty
-    return members.join(pivots, "bucket").where(could_link & (F.col("class_id") != F.col("source")))
+    pivots = pivots.selectExpr("bucket", "doc_id AS pivot", "class_id AS source", "struct(weight, max_partner) AS own")
+    could_link = "class_id <> source AND weight <= own.max_partner AND own.weight <= max_partner"
+    return members.join(pivots, "bucket").where(could_link)
 
 
 def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float) -> DataFrame:
@@ -112,7 +149,7 @@ def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float)
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("doc_id")
-        ids, own_weights = held["doc_id"].to_numpy(), held["own_weight"].to_numpy()
+        ids, totals = held["doc_id"].to_numpy(), held["weight"].to_numpy()
         (shingles, bounds), (weights, _) = flat_lists(held["shingles"]), flat_lists(held["weights"])
         links = set()
         for pivot in asked.to_struct_array() if len(asked) else ():
@@ -120,10 +157,11 @@ def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float)
             rows = np.searchsorted(ids, partners)
             sizes = bounds[rows + 1] - bounds[rows]
             entries = ranges(bounds[rows], sizes)
-            scores = _weighted_jaccard(pivot, shingles[entries], weights[entries], sizes, own_weights[rows])
+            scores = _weighted_jaccard(pivot, shingles[entries], weights[entries], sizes, totals[rows])
             links.update((pivot["source"].as_py(), target) for target in targets[scores >= threshold - _ROUNDING])
         return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["source", "target"])
 
+    vectors = vectors.select("doc_id", "shingles", "weights", "weight")
     lane = F.pmod(F.hash("doc_id"), F.lit(lanes)).alias("lane")
     asked = pairs.groupBy(lane, "pivot", "source").agg(F.collect_set(F.struct("doc_id", "class_id")).alias("partners"))
     asked = asked.join(vectors.toDF("pivot", *vectors.columns[1:]), "pivot")
@@ -132,15 +170,14 @@ def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float)
 
 
 def _weighted_jaccard(
-    pivot: pa.StructScalar, shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, own_weights: np.ndarray
+    pivot: pa.StructScalar, shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, totals: np.ndarray
 ) -> np.ndarray:
     """The sum of minima over the sum of maxima, between one vector and several that lie end to end."""
     known, known_weights = pivot["shingles"].values.to_numpy().view(np.uint64), pivot["weights"].values.to_numpy()
     shingles, starts = shingles.view(np.uint64), bounds_of(sizes)[:-1]
     nearest = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
     common = np.add.reduceat(np.minimum(weights, known_weights[nearest]) * (known[nearest] == shingles), starts)
-    both = np.add.reduceat(weights, starts) + own_weights + known_weights.sum() + pivot["own_weight"].as_py()
-    return common / (both - common)
+    return common / (totals + pivot["weight"].as_py() - common)
 
 
 def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:

@@ -17,19 +17,21 @@ from watchfloor.llm.arrays import bounds_of, cut_bytes, cut_lists, first_of_run,
 from watchfloor.llm.words import Words
 
 SHARD_BYTES = 6 << 20
-VECTOR = "doc_id long, shingles array<long>, weights array<double>, own_weight double, novelty double"
+VECTOR = (
+    "doc_id long, shingles array<long>, weights array<double>, holders array<long>, own_weight double, weight double"
+)
 
 # A bucket holds about a million shingles, which six bytes of their hashes tell apart.
 _KEY_BYTES = 6
 
 
-def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, max_novelty: float = math.inf) -> DataFrame:
+def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, min_shared: float = 0) -> DataFrame:
     """The vector of each of ``count`` texts with distinct ids and ``size`` bytes in all.
 
     A shingle is a run of ``width`` words, or all words of a shorter text. It weighs its number of occurrences times
     ``1 + ln((1 + count) / (1 + texts that hold it))``. Shingles that no other text holds can match nothing, so only
-    their summed ``own_weight`` is kept beside the sorted shared ``shingles`` and their ``weights``. ``novelty`` is own
-    over shared weight. Texts that share nothing, or whose novelty exceeds ``max_novelty``, get no vector.
+    their summed ``own_weight`` is kept beside the sorted shared ``shingles`` with their ``weights`` and ``holders``.
+    Texts that share nothing, or less than ``min_shared`` of their whole ``weight``, get no vector.
     """
     shards = max(math.ceil(size / SHARD_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
 
@@ -61,8 +63,7 @@ def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, max_nove
         holders = flat_lists(answers.sort_by("bucket")["holders"])[0][np.cumsum(first_of_run(shingles)) - 1]
         weights, shared = occurrences * (1 + np.log((1 + count) / (1 + holders))), holders > 1
         own_weight, shared_weight = (np.bincount(owners, weights * side, len(shard)) for side in (~shared, shared))
-        novelty = own_weight / np.maximum(shared_weight, 1)
-        eligible = (shared_weight > 0) & (novelty <= max_novelty)
+        eligible = shared_weight > min_shared * (own_weight + shared_weight)
         kept = np.flatnonzero(shared & eligible[owners])
         kept = kept[np.argsort(owners[kept], kind="stable")]
         bounds = bounds_of(np.bincount(owners[kept], minlength=len(shard))[eligible])
@@ -71,8 +72,9 @@ def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, max_nove
                 "doc_id": shard["doc_id"].filter(eligible),
                 "shingles": cut_lists(shingles[kept].view(np.int64), bounds),
                 "weights": cut_lists(weights[kept], bounds),
+                "holders": cut_lists(holders[kept], bounds),
                 "own_weight": own_weight[eligible].astype(float),
-                "novelty": novelty[eligible],
+                "weight": (own_weight + shared_weight)[eligible].astype(float),
             }
         )
 

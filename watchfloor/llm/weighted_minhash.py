@@ -36,7 +36,8 @@ class ConsistentSampler:
             block = slice(start, start + _ELEMENTS_AT_ONCE)
             drawn = mix(self._salts ^ elements[block])
             bits = drawn.view(np.uint16).reshape(*drawn.shape, 4)
-            r, log_c, beta = self._gamma[bits[..., 0]], self._log_gamma[bits[..., 1]], bits[..., 2] / np.float32(_LEVELS)
+            r, log_c = self._gamma[bits[..., 0]], self._log_gamma[bits[..., 1]]
+            beta = bits[..., 2] / np.float32(_LEVELS)
             level = np.floor(log_weights[block] / r + beta)
             log_a = log_c - r * (level - beta + 1)
             least = each, log_a.argmin(axis=1)
@@ -47,7 +48,7 @@ class ConsistentSampler:
 
 
 def band_buckets(vectors: DataFrame, bands: int, rows: int) -> DataFrame:
-    """For each ``weigh_shingles`` vector, its ``doc_id`` and ``novelty`` with one ``bucket`` per band of samples."""
+    """For each ``weigh_shingles`` vector, ``doc_id, weight, own_weight`` with one ``bucket`` per band of samples."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = ConsistentSampler(bands * rows)
@@ -60,7 +61,7 @@ def band_buckets(vectors: DataFrame, bands: int, rows: int) -> DataFrame:
                 elements = np.append(shingles[start:stop].view(np.uint64), own[row])
                 masses = np.append(weights[start:stop], own_weight[row])
                 buckets[row] = sampler.sample(elements[masses > 0], masses[masses > 0]).reshape(bands, rows).sum(axis=1)
-            members = batch.select(["doc_id", "novelty"]).take(np.repeat(np.arange(len(batch)), bands))
+            members = batch.select(["doc_id", "weight", "own_weight"]).take(np.repeat(np.arange(len(batch)), bands))
             yield members.append_column("bucket", pa.array(buckets.view(np.int64).ravel()))
 
-    return vectors.mapInArrow(sign, "doc_id long, novelty double, bucket long")
+    return vectors.drop("holders").mapInArrow(sign, "doc_id long, weight double, own_weight double, bucket long")
