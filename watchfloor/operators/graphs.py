@@ -4,12 +4,14 @@ Progress is stored in the shared folder, so plans stay short and a lost executor
 edges are never collected. They are salted, or joined to a stored table, where adaptive execution can split them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import record, total
 from watchfloor.functions.text import or_default
-from watchfloor.operators.rows import union_all, with_group_value
+from watchfloor.operators.rows import union_all
 from watchfloor.sources.workspace import materialize, materialize_counting, materialize_measuring
 
 ROUTES_PER_LANE = 200_000
@@ -31,38 +33,35 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a stored table of ``undirected`` links, with its ``component``: the smallest node it reaches.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). Long chains halve at each pass, and the number of edges never grows.
-    """
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _forms_stars(links):
-            nodes = both_ways(links).groupBy(F.col("source").alias("node"))
-            return nodes.agg(F.min(F.least("source", "target")).alias("component"))
-
+    """Each ``node`` of a stored table of ``undirected`` links, with its ``component``: the smallest node it reaches."""
+    nodes = both_ways(links).selectExpr("source AS node", "source AS component").distinct()
+    return renamed(nodes, "component", contractions(links))
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours at the smallest node in its neighbourhood."""
-    greater = _with_smallest_neighbour(both_ways(links)).where("target > source")
-    return greater.selectExpr("target AS source", "least(smallest, source) AS target")
 
+def contractions(links: DataFrame) -> list[DataFrame]:
+    """Tables of ``merged, into`` that, applied in order, take each node of stored links to its component's smallest.
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    moved = _with_smallest_neighbour(links)
-    return moved.selectExpr("if(target = smallest, source, target) AS source", "smallest AS target").distinct()
-
-
-def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_value(links, "smallest", F.min, F.col("target"), key="source", spread_by=["target"])
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = both_ways(links).groupBy("source").agg(F.expr("bool_or(target < source) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    Each phase hooks every node to its smallest neighbour, flattens those trees by pointer doubling and contracts them.
+    A node that merges with none in one phase must in the next, so two phases at least halve the number of nodes.
+    """
+    phases, remaining = [], True
+    while remaining:
+        trees, moved = materialize(links.groupBy("source").agg(F.min("target").alias("target"))), True
+        while moved:
+            jumped = renamed(trees.withColumn("before", F.col("target")), "target", [trees.select("source", "target")])
+            trees, moved = materialize_measuring(jumped, F.expr("count_if(target <> before)"))
+        phases.append(trees.select("source", "target").toDF("merged", "into"))
+        contracted = renamed(renamed(links, "source", phases[-1:]), "target", phases[-1:])
+        links, remaining = materialize_counting(undirected(contracted))
+    return phases
+
+
+def renamed(rows: DataFrame, column: str, phases: Iterable[DataFrame]) -> DataFrame:
+    """The rows with the nodes in one column replaced as these ``contractions`` say."""
+    for merges in phases:
+        joined = rows.join(merges.toDF(column, "into"), column, "left")
+        rows = joined.withColumn(column, F.coalesce("into", column)).select(rows.columns)
+    return rows
 
 
 def earliest_arrivals(hops: DataFrame, origins: DataFrame) -> DataFrame:
