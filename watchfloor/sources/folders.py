@@ -38,6 +38,15 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def create_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new random name in the parent. That folder alone is removed when the JVM ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return path
+
+
 def name_of(path: str) -> str:
     """The last part of the path."""
     return path.rpartition("/")[2]

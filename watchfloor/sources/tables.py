@@ -87,13 +87,15 @@ def add_load(rows: DataFrame, path: str, partitions: Sequence[str], load: str) -
 
 
 def write_once(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Store a micro-batch in its own folder, in place of a broken attempt. A finished one is left as it is."""
-    if folders.exists(rows.sparkSession, f"{path}/_SUCCESS"):
+    """Store a micro-batch in its own folder. A broken attempt is hidden from readers, and a finished one stays."""
+    spark = rows.sparkSession
+    if folders.exists(spark, f"{path}/_SUCCESS"):
         # Computing the rows is what commits the stream's state.
         rows.write.format("noop").mode("append").save()
-    else:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).parquet(path)
+        return
+    if folders.exists(spark, path):
+        folders.rename(spark, path, f"{path.rpartition('/')[0]}/_broken/{uuid.uuid4().hex}")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partitions).parquet(path)
 
 
 def _swap(rows: DataFrame, path: str, partitions: Sequence[str], stale: str, suffix: str) -> None:

@@ -4,13 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def on_cluster(spark: SparkSession) -> bool:
     """Whether tasks may run on other machines."""
@@ -19,13 +24,11 @@ def on_cluster(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without it."""
-    context = spark.sparkContext
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
     if on_cluster(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchfloor-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -33,12 +36,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for a table that is of no use once this Spark application has ended, and is removed then."""
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _scratch_roots:
+        _scratch_roots[place] = folders.create_temporary(spark, shared_folder(spark))
+    return f"{_scratch_roots[place]}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table in the shared folder and read them from there.
 
     Besides cutting the lineage, this tells the optimizer their real size, which it checks before any broadcast.
     """
-    path = new_folder(rows.sparkSession, "step")
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -60,3 +71,8 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps[1:]]
         return [steps[0](), *(step.result() for step in running)]
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='watchfloor-')}"

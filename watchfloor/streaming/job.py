@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from watchfloor.sources import folders
 from watchfloor.sources.tables import BatchTable, file_stream, load_name
 from watchfloor.sources.topics import EARLIEST, FolderTopics, Subscription, Topics, publish
-from watchfloor.sources.workspace import new_folder, on_cluster
+from watchfloor.sources.workspace import new_folder, on_cluster, scratch_folder
 
 Handler = Callable[[DataFrame, int], None]
 Settings = Mapping[str, str]
@@ -185,7 +185,7 @@ def staged(spark: SparkSession, handle: Handler) -> Handler:
 
     Caching would not do: a second branch of one plan misses the cache and runs the stateful operators again.
     """
-    scratch = new_folder(spark, "micro-batch")
+    scratch = scratch_folder(spark)
 
     def stage(rows: DataFrame, batch: int) -> None:
         stored, (count,) = hold(spark, rows, scratch, F.count("*"))

@@ -14,7 +14,7 @@ from watchfloor.operators.requests import MISSING_FIELD, check_punctuality, is_c
 from watchfloor.settings import WEB_RULES, WINDOW_SECONDS, WebRules
 from watchfloor.sources import schemas
 from watchfloor.sources.tables import write_once
-from watchfloor.sources.workspace import new_folder
+from watchfloor.sources.workspace import scratch_folder
 from watchfloor.streaming.job import StreamJob, hold
 from watchfloor.streaming.windows import CLOCK, DUE, Output, WindowedService, in_window, rejected_for
 
@@ -113,7 +113,7 @@ def start_log_shipper(
     The numbers sent and skipped are logged for each batch, and their totals are the job's counts named ``shipped``.
     """
     spark, accepted = lines.sparkSession, F.col("accepted")
-    scratch = new_folder(spark, "shipment")
+    scratch = scratch_folder(spark)
 
     def ship(checked: DataFrame, batch: int) -> None:
         parsed, (sent, skipped) = hold(spark, checked, scratch, F.count_if(accepted), F.count_if(~accepted))

@@ -21,7 +21,7 @@ from watchfloor.operators.rows import union_all
 from watchfloor.sources import folders
 from watchfloor.sources.tables import file_stream, no_rows, write_once
 from watchfloor.sources.topics import replay_topic
-from watchfloor.sources.workspace import in_parallel, materialize, new_folder
+from watchfloor.sources.workspace import in_parallel, materialize, scratch_folder
 from watchfloor.streaming.job import END_OF_FEED, MERGE_SESSIONS_EARLY, Handler, StreamJob, hold, run_to_end, staged
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ class WindowedService:
             # A checkpoint fixes the number of sources, so arrivals that are not wanted are filtered and not left out.
             arrivals = feed.where(F.lit(self.job.lateness_seconds is not None))
             signals.append(arrivals.selectExpr(f"{number} AS signal", "unix_seconds(received_at) AS second"))
-        scratch = new_folder(spark, "intake")
+        scratch = scratch_folder(spark)
 
         def admit(batch_rows: DataFrame, batch: int) -> None:
             self._admit(spark, batch_rows, batch, columns, len(feeds), scratch)
