@@ -141,6 +141,20 @@ def test_spraying_needs_ten_accounts_with_at_most_three_failures_on_two_hosts(ru
     assert run("password_spraying", host_alerts=rows * 2, sign_in_alerts=others) == [(at(1800), "sprays", 10, 12, 2, 1)]
 
 
+def test_an_incident_is_tied_to_the_campaigns_of_its_sources_and_hosts(run):
+    links = [host_alert("1", host=host, host_ip=own, srcip=source) for host, own, source in ("x1a", "y2b", "y3b")]
+    changes = [("x", "b", 0), ("y", "", 0), ("y", "", 0), ("z", "", 600)]
+    rows = links + [host_alert("550", t, level=7, host=host, host_ip="", srcip=source) for host, source, t in changes]
+
+    found = run("incident_to_campaign", host_alerts=rows)
+
+    assert [(row[0], row[3], *row[5:]) for row in found if row[0] in (at(60), at(660))] == [
+        (at(60), "1", 2, 1, 1, False),
+        (at(60), "2", 3, 3, 3, True),
+        (at(660), "", 0, 0, 0, False),
+    ]
+
+
 def test_the_earliest_and_the_shortest_trail_may_differ(run):
     hops = [("out", "a", 1), ("a", "b", 2), ("out", "b", 9), ("b", "c", 5), ("c", "tied", 5), ("a", "before", 0)]
     rows = [host_alert("5720", second, srcip=source, host_ip=target) for source, target, second in hops]

@@ -70,8 +70,8 @@ def test_a_status_class_adds_up_all_its_codes_and_top_paths_keep_their_order(spa
 
     stats = traffic.web_window_stats(requests_of(spark, rows))
 
-    assert values(stats, "status_classes", "top_paths.path", "top_paths.requests") == [
-        ([("4xx", 7)], ["/z", "/b", "/c", "/d", "/e"], [2, 1, 1, 1, 1])
+    assert values(stats, "status_classes", "top_paths.key", "top_paths.value") == [
+        ([{"key": "4xx", "value": 7}], ["/z", "/b", "/c", "/d", "/e"], [2, 1, 1, 1, 1])
     ]
 
 
