@@ -3,14 +3,14 @@
 import hashlib
 import zlib
 
-import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 from tests.llm.test_secret_scan import brute_force
 from watchfloor.llm import definitions, jobs
+from watchfloor.llm.__main__ import main
 from watchfloor.llm.tables import read_corpus
 from watchfloor.llm.tokenizing import tokenizer_path
 
@@ -20,13 +20,6 @@ def texts(spark, sample_dir):
     return dict(read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect())
 
 
-def run_sql(data_dir, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return connection.sql(sql).to_arrow_table()
-
-
 def encoded(name, texts):
     encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch(list(texts.values()), add_special_tokens=False)
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encodings, strict=True)}
@@ -82,3 +75,9 @@ def test_built_in_functions_do_all_the_work(spark, sample_dir, capsys, job):
 
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD", "NestedLoop", "Cartesian"))
+
+
+def test_the_command_line_stores_a_report(spark, sample_dir, texts, tmp_path):
+    main(["token_budgets", sample_dir, f"{tmp_path}/report"])
+
+    assert spark.read.parquet(f"{tmp_path}/report").count() == len(texts)

@@ -55,7 +55,7 @@ RULES = (
     SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("bearer", r"\bBearer\x20+([A-Za-z0-9._~+/-]{20,}=*)", group=1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:-?[^-]++)++-----END [A-Z ]*PRIVATE KEY-----"),
 )
 
 

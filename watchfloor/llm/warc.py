@@ -56,7 +56,7 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
     smallest. Record ids derive from the capture, so a repeated row gives the same records again. Payloads are stored
     whole, no rows give an archive without records, and other input columns are ignored.
     """
-    when = F.convert_timezone(None, F.lit("UTC"), F.coalesce("captured_at", F.timestamp_seconds(F.lit(0))))
+    when = F.expr("timestampadd(MICROSECOND, coalesce(unix_micros(captured_at), 0), TIMESTAMP_NTZ '1970-01-01')")
     plain = captures.select(
         "capture_id",
         F.coalesce("url", F.lit("about:blank")).alias("url"),
