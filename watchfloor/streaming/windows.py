@@ -143,7 +143,7 @@ class WindowedService:
         return replay_topic(spark, self.job.topics, name, schema)
 
     def result(self, spark: SparkSession, output: int = 0) -> DataFrame:
-        """What an output of a stopped service comes to over all rows read so far, late and still open ones included."""
+        """Once the service has caught up, what an output comes to over all rows, late and still open ones included."""
         progress, published = self._progress(spark)[1], self.published(spark, output)
         if not progress.late and progress.open_until <= progress.closed_until:
             return published
@@ -211,7 +211,8 @@ class WindowedService:
         closed = F.lit(closed_until).cast("long")
         stamped = rows.withColumn("complete", F.least(F.unix_seconds(DUE) - 1, closed))
         ended = union_all([stamped, spark.range(1, numPartitions=1).select(closed.alias("complete"))])
-        write_once(ended.repartitionByRange(files, F.asc_nulls_last(DUE), F.hash(*rows.columns)), unsent)
+        # Numbering the stored rows lets a crowded window, even of equal rows, spread over several files.
+        write_once(ended.repartitionByRange(files, F.asc_nulls_last(DUE), F.monotonically_increasing_id()), unsent)
 
         # Spark's file source takes the oldest files first.
         for file in sorted(folders.matching(spark, f"{folders.escape_glob(unsent)}/part-*")):
