@@ -89,6 +89,16 @@ def test_rules_learned_from_some_labels_are_right_about_the_others(spark, sample
     assert judged.agg(F.expr("avg(int(kept = (quality = 1)))")).first()[0] > 0.97
 
 
+def test_rules_learned_on_short_documents_keep_a_long_clean_one(spark):
+    stutters = [" ".join(f"{word} {word}" for word in words(number, 15)) for number in range(20)]
+    rows = list(enumerate(stutters + [prose(number, 30) for number in range(40)]))
+
+    rules = learn_quality_rules(documents(spark, rows), labelled(spark, [(n, int(n >= 20)) for n, _ in rows]))
+
+    unseen = documents(spark, [(1, stutters[0]), (2, " ".join(words(1, 20_000, vocabulary=3000)))])
+    assert [row.doc_id for row in drop_low_quality(unseen, rules).collect()] == [2]
+
+
 def test_odd_labels_and_the_bound_on_examples(spark):
     rows = [(number, prose(number, 30).upper() if number < 20 else prose(number, 30)) for number in range(60)]
     marks = [(number, 1) for number in range(60)] + [(number, 0) for number in range(20)] + [(None, 0), (30, None)]

@@ -11,12 +11,13 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
-# Each ratio that a rule may test, as its numerator and denominator.
+# Each ratio that a rule may test, as its numerator and denominator. None drifts with the length of clean prose, as
+# the share of distinct words would: long documents are too rare among the examples to teach that.
 RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
     "sentence_ends_per_word": ("n_sentence_ends", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
@@ -43,7 +44,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, let(_windows(words), _repeated_words)).otherwise(0),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_sentence_ends": F.regexp_count(text, F.lit("[.!?]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_digits": F.regexp_count(text, F.lit("[0-9]")),
