@@ -12,7 +12,6 @@ regrouped by those, and ever more pivots are tried until no group could link two
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,12 @@ from watchfloor.llm.copies import distinct_texts, exact_copies, keep_one_of_each
 from watchfloor.llm.shingle_weights import weigh_shingles
 from watchfloor.llm.tables import store, store_counting, store_measuring
 from watchfloor.llm.weighted_minhash import band_buckets
-from watchfloor.operators.graphs import connected_components, undirected
+from watchfloor.operators.graphs import contractions, renamed, undirected
 from watchfloor.operators.rows import first_per_group
 
 _PIVOT_GROWTH = 16
 _SHINGLES_PER_LANE = 500_000
+_LANES_PER_CORE = 4
 _ROUNDING = 1e-9
 
 
@@ -59,7 +59,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     threshold = similarity.threshold - _ROUNDING
     vectors = weigh_shingles(texts, count, size, similarity.shingle_words, min_shared=threshold)
     vectors, shingles = store_measuring(vectors, total(F.size("shingles")))
-    lanes = max(math.ceil(shingles / _SHINGLES_PER_LANE), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    lanes = max(math.ceil(shingles / _SHINGLES_PER_LANE), _LANES_PER_CORE * cores)
     merges = []
 
     def try_pivots(members: DataFrame, pivots_per_bucket: int) -> DataFrame | None:
@@ -70,8 +71,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
         links, linked = store_counting(undirected(_verify(_pair(members, pivots), vectors, lanes, threshold)))
         members = members.join(pivots, ["bucket", "doc_id"], "left_anti").drop("main_class")
         if linked:
-            merges.append(store(connected_components(links)))
-            members = store(_renamed(members, merges[-1]))
+            merges.extend(phases := contractions(links))
+            members = store(renamed(members, "class_id", phases))
         return _in_mixed_buckets(members)
 
     banded = band_buckets(vectors, similarity.bands, similarity.rows_per_band)
@@ -84,7 +85,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     while members is not None:
         pivots_per_bucket = min(pivots_per_bucket * _PIVOT_GROWTH, 1 << 30)
         members = try_pivots(members, pivots_per_bucket)
-    return reduce(_renamed, merges, copies).select("doc_id", "n_rows", "class_id")
+    return renamed(copies, "class_id", merges).select("doc_id", "n_rows", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
@@ -158,7 +159,7 @@ def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float)
             sizes = bounds[rows + 1] - bounds[rows]
             entries = ranges(bounds[rows], sizes)
             scores = _weighted_jaccard(pivot, shingles[entries], weights[entries], sizes, totals[rows])
-            links.update((pivot["source"].as_py(), target) for target in targets[scores >= threshold - _ROUNDING])
+            links.update((pivot["source"].as_py(), target) for target in targets[scores >= threshold])
         return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["source", "target"])
 
     vectors = vectors.select("doc_id", "shingles", "weights", "weight")
@@ -178,9 +179,3 @@ def _weighted_jaccard(
     nearest = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
     common = np.add.reduceat(np.minimum(weights, known_weights[nearest]) * (known[nearest] == shingles), starts)
     return common / (totals + pivot["weight"].as_py() - common)
-
-
-def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """The rows with each ``class_id`` that is a ``node`` replaced by its ``component``."""
-    joined = rows.join(merged.toDF("class_id", "component"), "class_id", "left")
-    return joined.withColumn("class_id", F.coalesce("component", "class_id")).drop("component")
