@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.logic import sorted_list
 from watchfloor.llm.tables import store, store_measuring
 from watchfloor.operators.graphs import both_ways
 
@@ -45,7 +44,7 @@ def assemble_captures(records: DataFrame, keep_payloads: bool = True) -> DataFra
             leading["captured_at"].alias("captured_at"),
             F.min(F.when(kind == "request", message)).alias("request"),
             F.min(F.when(is_answer, message)).alias("response"),
-            F.array_distinct(sorted_list(note)).alias("metadata"),
+            F.sort_array(F.collect_set(note)).alias("metadata"),
         )
     )
 
@@ -68,7 +67,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def _capture_ids(parts: DataFrame) -> DataFrame:
     """Each ``record_id`` with its ``capture_id``, which spreads over the links from responses, then from requests."""
-    links = both_ways(parts.select(F.col("record_id").alias("source"), F.explode("concurrent_to").alias("target")))
+    links = both_ways(parts.selectExpr("record_id AS source", "explode(concurrent_to) AS target").distinct())
     state = parts.select("record_id", "record_type", F.lit(None).cast("string").alias("capture_id"))
     for leaders in (_ANSWERS, ("request",)):
         leads = F.when(F.col("record_type").isin(*leaders), F.col("record_id"))

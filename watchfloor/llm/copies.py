@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import total
-from watchfloor.llm.bloom import split_by_facts
+from watchfloor.llm.bloom import BlockedBloomFilter
 from watchfloor.llm.columns import id_and_text, text_of, unused_name
-from watchfloor.llm.tables import store, store_measuring
+from watchfloor.llm.tables import store, store_counting, store_measuring
 
 
 def exact_copies(docs: DataFrame) -> tuple[DataFrame, int, int]:
@@ -33,12 +33,14 @@ def keep_one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     ``classes`` holds ``doc_id, n_rows, class_id``. Only the rows of documents that go or are repeated are shuffled.
     """
-    stays, version = unused_name(docs, "stays"), unused_name(docs, "version")
-    doubtful = classes.where("doc_id <> class_id OR n_rows > 1").selectExpr("doc_id", f"doc_id = class_id AS {stays}")
-    untouched, checked = split_by_facts(docs.dropna(subset="doc_id"), doubtful, "doc_id")
-    first_version = F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest()))
-    chosen = checked.where(f"{stays} IS NOT FALSE").withColumn(version, first_version).where(F.col(version) == 1)
-    return untouched.unionByName(chosen.drop(stays, version)).unionByName(docs.where("doc_id IS NULL"))
+    doubtful = classes.where("doc_id <> class_id OR n_rows > 1")
+    doubtful, count = store_counting(doubtful.withColumn("doc_id", F.col("doc_id").cast(dict(docs.dtypes)["doc_id"])))
+    known, named = BlockedBloomFilter.of(doubtful, "doc_id", count), docs.where("doc_id IS NOT NULL")
+    version = unused_name(docs, "version")
+    by_digest = F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest()))
+    firsts = known.possible_hits(named, "doc_id").withColumn(version, by_digest).where(F.col(version) == 1)
+    chosen = firsts.drop(version).join(doubtful.where("doc_id <> class_id"), "doc_id", "left_anti")
+    return known.sure_misses(named, "doc_id").unionByName(chosen).unionByName(docs.where("doc_id IS NULL"))
 
 
 def _digest() -> Column:

@@ -120,7 +120,11 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def plan_runs(histogram: Mapping[int, int], capacity: int) -> list[Run]:
-    """Place the pieces of a histogram of lengths. How many runs that takes depends on the capacity, not the counts."""
+    """Place the pieces of a histogram of lengths.
+
+    Each length adds at most three groups of alike sequences, and a sequence holds fewer than ``sqrt(2 * capacity)``
+    distinct lengths. That bounds the runs whatever the counts are, so they can be broadcast.
+    """
     large = {length: count for length, count in histogram.items() if 3 * length > capacity}
     runs, gaps, opened = [], [], 0
     for length, partner, count in _match(large, capacity):
