@@ -30,6 +30,7 @@ from watchfloor.sources import folders, schemas, workspace
 from watchfloor.sources.event_store import EventStore
 from watchfloor.sources.log_files import read_log_folder
 from watchfloor.sources.topics import FolderTopics
+from watchfloor.streaming.job import StreamJob, run_to_end
 from watchfloor.streaming.shop import ClickStatsTables
 
 
@@ -111,6 +112,20 @@ def test_an_append_that_was_cut_short_is_completed_and_never_doubled(spark, tmp_
     assert values(store.scan(spark), "rule") == ["A", "B"]
 
 
+def test_compaction_keeps_each_event_once_for_readers_followers_and_repeated_appends(spark, tmp_path):
+    store, job = EventStore(str(tmp_path)), StreamJob(str(tmp_path / "follower"))
+    inbox = job.table("inbox", "rule string")
+
+    for rules in ("AB", "AC"):
+        for rule in rules:
+            store.append(frame(spark, schemas.EVENT, [event("db", rule)]), rule)
+        run_to_end([job.start("follow", store.follow(spark), inbox.write)])
+        store.compact(spark, date(2025, 3, 1))
+
+    assert values(store.scan(spark), "rule") == values(inbox.read(spark)) == ["A", "B", "C"]
+    assert len(store.scan(spark).inputFiles()) == 2
+
+
 def test_a_write_replaces_only_its_own_load_and_a_scan_opens_only_the_days_it_needs(spark, tmp_path):
     store = EventStore(str(tmp_path))
     store.write(frame(spark, schemas.EVENT, [event("db", "OLD", seconds) for seconds in (-1, 86400)]), "other")

@@ -107,6 +107,10 @@ def _retain(arguments: argparse.Namespace) -> None:
         print(f"Expired: {folder}")
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    EventStore(arguments.store).compact(build_session(), arguments.day)
+
+
 def _sales(arguments: argparse.Namespace) -> None:
     report = ClickStatsTables(arguments.store).sales_report(build_session())
     _deliver(report.orderBy("section", "place"), arguments)
@@ -208,6 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("as_of", type=date.fromisoformat, help="the day from which ages count")
     retain.set_defaults(command=_retain)
 
+    compact = commands.add_parser("compact", help="merge the small files that a stream has left in a past day")
+    compact.add_argument("store", help="the folder of the event store")
+    compact.add_argument("day", type=date.fromisoformat)
+    compact.set_defaults(command=_compact)
+
     sales = commands.add_parser("sales", parents=[output], help="report sales from stored click statistics")
     sales.add_argument("store", help="the folder that the click-tables service keeps current")
     sales.set_defaults(command=_sales)

@@ -37,7 +37,9 @@ class IncidentTable:
         changed = [day for day, version in versions.items() if known.get(day) != version]
         if changed:
             reach = max((rule.minutes for rule in self.rules), default=0) * MINUTE // DAY + 1
-            numbers = spark.range(1).select(F.transform(F.lit(changed).cast("array<date>"), F.unix_date)).first()[0]
+            # Spark's calendar reaches further than Python's, and so do forged dates.
+            as_numbers = F.transform(F.lit(changed).cast("array<date>"), F.unix_date)
+            numbers = spark.range(1, numPartitions=1).select(as_numbers).first()[0]
             stale = {day + later for day in numbers for later in range(reach + 1)}
             needed = {day - earlier for day in stale for earlier in range(reach + 1)}
             events = self.store.scan(spark).where(F.unix_date(DAY_COLUMN).isin(needed))

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from watchfloor.functions.logic import highest_step
 from watchfloor.functions.text import or_default
 from watchfloor.functions.times import or_arrival, utc_date
-from watchfloor.sources import folders, schemas
-from watchfloor.sources.tables import DAY_COLUMN, LOAD_COLUMN, BatchTable, add_load, file_stream, replace_load
+from watchfloor.sources import folders, schemas, tables
+from watchfloor.sources.tables import DAY_COLUMN, LOAD_COLUMN, BatchTable
 
 EXPIRED = "expired"
 # The age in days at which a day enters each tier. Younger days are hot.
@@ -20,6 +20,7 @@ TIER_AGES = {1: "warm", 2: "cold", 4: EXPIRED}
 
 _OUTCOMES = (schemas.STORED, schemas.SKIPPED, schemas.FAILED)
 _PARTITIONS = ("outcome", DAY_COLUMN)
+_FILE_ORDER = ("source_type", "rule", "event_time")
 _RECORD = (
     f"{schemas.EVENT}, dead_letter struct<{schemas.DEAD_LETTER}>, "
     f"outcome string, {DAY_COLUMN} date, {LOAD_COLUMN} string"
@@ -44,7 +45,7 @@ class EventStore:
 
     def write(self, records: DataFrame, load: str) -> None:
         """Store events, or ``events.store_records``, in place of all that an earlier load of that name stored."""
-        replace_load(_in_file_order(_partitioned(records)), self.records_path, _PARTITIONS, load)
+        tables.replace_load(_in_file_order(_partitioned(records)), self.records_path, _PARTITIONS, load)
 
     def append(self, records: DataFrame, load: str) -> dict[str, int]:
         """Store them unless a load of that name has, completing it if it was cut short, and count them by outcome.
@@ -54,12 +55,17 @@ class EventStore:
         outcomes = Observation()
         counts = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
         gathered = _partitioned(records).hint("rebalance", *_PARTITIONS, "source_type").observe(outcomes, *counts)
-        add_load(_in_file_order(gathered), self.records_path, _PARTITIONS, load)
+        tables.add_load(_in_file_order(gathered), self.records_path, _PARTITIONS, load)
         return outcomes.get
 
+    def compact(self, spark: SparkSession, day: date) -> None:
+        """Merge the many small appends of a day into few files. Only for days that all followers have read."""
+        partition = f"{self.records_path}/outcome={schemas.STORED}/{DAY_COLUMN}={day}"
+        tables.merge_added_loads(spark, partition, schemas.EVENT, _FILE_ORDER)
+
     def scan(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The unexpired events from ``start`` up to, not including, ``end``. Only the days in that range are read."""
-        events = self._records(spark, spark.read, schemas.STORED).drop("dead_letter")
+        events = self._records(spark, spark.read, schemas.STORED).drop("dead_letter", LOAD_COLUMN)
         if start is not None:
             events = events.where((events.event_time >= start) & (events[DAY_COLUMN] >= start.astimezone(UTC).date()))
         if end is not None:
@@ -68,9 +74,13 @@ class EventStore:
         return events
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        """The unexpired events as a stream: those stored so far, then each new one. A replaced load comes again."""
+        """The unexpired events as a stream: those stored so far, then each new one.
+
+        A load that is replaced comes again. Compacted days do not.
+        """
         folders.create(spark, self.records_path)
-        return self._records(spark, file_stream(spark), schemas.STORED).drop("dead_letter")
+        events = self._records(spark, tables.file_stream(spark), schemas.STORED)
+        return events.where(~events[LOAD_COLUMN].startswith(tables.MERGED_PREFIX)).drop("dead_letter", LOAD_COLUMN)
 
     def dead_letters(self, spark: SparkSession) -> DataFrame:
         """The unexpired messages that could not be decoded, unchanged, with the ``reason``."""
@@ -117,7 +127,7 @@ class EventStore:
     def _all_records(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, outcome: str) -> DataFrame:
         folders.require(spark, self.records_path, "Event store")
         records = reader.schema(_RECORD).parquet(self.records_path)
-        return records.where(F.col("outcome") == outcome).drop("outcome", LOAD_COLUMN)
+        return records.where(F.col("outcome") == outcome).drop("outcome")
 
     def _records(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, outcome: str) -> DataFrame:
         return self._all_records(spark, reader, outcome).where(self._is_live(spark))
@@ -140,4 +150,4 @@ def _partitioned(records: DataFrame) -> DataFrame:
 def _in_file_order(records: DataFrame) -> DataFrame:
     """The records to keep, sorted so that searches can skip row groups."""
     kept = records.where(F.col("outcome") != schemas.SKIPPED)
-    return kept.sortWithinPartitions(*_PARTITIONS, "source_type", "rule", "event_time")
+    return kept.sortWithinPartitions(*_PARTITIONS, *_FILE_ORDER)

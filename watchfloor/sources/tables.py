@@ -16,6 +16,7 @@ from watchfloor.sources.schemas import TABLES
 
 DAY_COLUMN = "event_date"
 LOAD_COLUMN = "load"
+ADDED_PREFIX, MERGED_PREFIX = "added-", "merged-"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,7 +69,7 @@ def replace_days(rows: DataFrame, path: str, time: str, days: Collection[int]) -
     """Make the rows of some days, counted from the epoch, all that the table holds for them, even if there are none."""
     dated = rows.withColumn(DAY_COLUMN, utc_date(time)).where(F.unix_date(DAY_COLUMN).isin(*days))
     as_text = F.transform(F.lit(sorted(days)), lambda day: F.date_from_unix_date(day).cast("string"))
-    names = rows.sparkSession.range(1).select(as_text).first()[0]
+    names = rows.sparkSession.range(1, numPartitions=1).select(as_text).first()[0]
     stale = f"{DAY_COLUMN}={{{','.join(names)}}}"
     _swap(dated.sortWithinPartitions(DAY_COLUMN, time), path, [DAY_COLUMN], stale, "")
 
@@ -83,7 +84,25 @@ def add_load(rows: DataFrame, path: str, partitions: Sequence[str], load: str) -
     """The same for a load that never changes. Repeating it finishes what is missing and stores no file twice."""
     incoming = f"{path}/_incoming/{load}"
     write_once(rows, incoming, *partitions)
-    _move_in(rows.sparkSession, incoming, path, partitions, f"/{LOAD_COLUMN}={load}")
+    _move_in(rows.sparkSession, incoming, path, partitions, f"/{LOAD_COLUMN}={ADDED_PREFIX}{load}")
+
+
+def merge_added_loads(spark: SparkSession, partition: str, schema: str, order: Sequence[str]) -> None:
+    """Rewrite the loads that were added to one partition as a single sorted one. Repeating it finishes a broken run."""
+    within = folders.escape_glob(partition)
+    if not folders.matching(spark, f"{within}/_merging/*/_parts"):
+        parts = folders.matching(spark, f"{within}/{LOAD_COLUMN}={ADDED_PREFIX}*")
+        if len(parts) > 1:
+            merged = f"{partition}/_merging/{uuid.uuid4().hex}"
+            rows = spark.read.schema(schema).parquet(*map(folders.escape_glob, parts))
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(merged)
+            folders.write_json(spark, f"{merged}/_parts", {"names": [*map(folders.name_of, parts)]})
+    for listing in folders.matching(spark, f"{within}/_merging/*/_parts"):
+        for name in folders.read_json(spark, listing)["names"]:
+            if folders.exists(spark, f"{partition}/{name}"):
+                folders.rename(spark, f"{partition}/{name}", f"{partition}/_replaced/{name}")
+        merged = listing.removesuffix("/_parts")
+        folders.rename(spark, merged, f"{partition}/{LOAD_COLUMN}={MERGED_PREFIX}{folders.name_of(merged)}")
 
 
 def write_once(rows: DataFrame, path: str, *partitions: str) -> None:
