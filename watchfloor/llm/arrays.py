@@ -17,6 +17,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_
         firsts = np.flatnonzero(first_of_run(starts // size)).tolist()
         for start, stop in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # The worker process lives on, and may be idle while later stages need the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

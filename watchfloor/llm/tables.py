@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from watchfloor.sources.workspace import materialize_measuring
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # A stored table outlives any executor, so the shuffles behind it can go at once. Spark would otherwise keep them,
+    # several times the size of the corpus in all, until its next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,18 +20,16 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Write the rows to the shared folder, and return them as read from there together with one aggregate of them.
-
-    The table outlives any executor, so Spark is told to release the shuffles behind it at once. It would otherwise
-    keep them, several times the size of the corpus in all, until its next garbage collection.
-    """
+    """Write the rows to the shared folder, and return them as read from there together with one aggregate of them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize_measuring(rows, measure)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store_counting(rows: DataFrame) -> tuple[DataFrame, int]:

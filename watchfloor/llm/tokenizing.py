@@ -20,7 +20,7 @@ from watchfloor.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists
 SEPARATOR = "\0 "
 SLICE_BYTES = 3 << 20
 
-_CACHED_SEGMENTS = 1_000_000
+_CACHED_SEGMENTS = 850_000
 _SEGMENTS_PER_CALL = 20_000
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
