@@ -9,7 +9,6 @@ rarest shingles (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Searc
 regrouped by those, and ever more pivots are tried until no group could link two classes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,14 +21,13 @@ from watchfloor.functions.logic import total
 from watchfloor.llm.arrays import bounds_of, flat_lists, ranges
 from watchfloor.llm.copies import distinct_texts, exact_copies, keep_one_of_each
 from watchfloor.llm.shingle_weights import weigh_shingles
-from watchfloor.llm.tables import store, store_counting, store_measuring
+from watchfloor.llm.tables import group_count, store, store_counting, store_measuring
 from watchfloor.llm.weighted_minhash import band_buckets
 from watchfloor.operators.graphs import contractions, renamed, undirected
 from watchfloor.operators.rows import first_per_group
 
 _PIVOT_GROWTH = 16
 _SHINGLES_PER_LANE = 500_000
-_LANES_PER_CORE = 4
 _ROUNDING = 1e-9
 
 
@@ -59,8 +57,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     threshold = similarity.threshold - _ROUNDING
     vectors = weigh_shingles(texts, count, size, similarity.shingle_words, min_shared=threshold)
     vectors, shingles = store_measuring(vectors, total(F.size("shingles")))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    lanes = max(math.ceil(shingles / _SHINGLES_PER_LANE), _LANES_PER_CORE * cores)
+    lanes = group_count(docs.sparkSession, shingles, _SHINGLES_PER_LANE)
     merges = []
 
     def try_pivots(members: DataFrame, pivots_per_bucket: int) -> DataFrame | None:

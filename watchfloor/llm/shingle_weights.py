@@ -6,14 +6,13 @@ list of its distinct shingles with their counts, and gets the totals back in the
 hold thus reaches its bucket once per shard.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import bounds_of, cut_bytes, cut_lists, first_of_run, flat_bytes, flat_lists, in_slices
+from watchfloor.llm.tables import group_count
 from watchfloor.llm.words import Words
 
 SHARD_BYTES = 6 << 20
@@ -33,7 +32,7 @@ def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, min_shar
     their summed ``own_weight`` is kept beside the sorted shared ``shingles`` with their ``weights`` and ``holders``.
     Texts that share nothing, or less than ``min_shared`` of their whole ``weight``, get no vector.
     """
-    shards = max(math.ceil(size / SHARD_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    shards = group_count(texts.sparkSession, size, SHARD_BYTES)
 
     def ask(shard: pa.Table) -> pa.Table:
         shingles = _postings(shard, width)[0]

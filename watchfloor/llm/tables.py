@@ -1,10 +1,13 @@
 """The corpus tables, and the intermediate tables that the operators leave in the shared folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.sources.workspace import materialize_measuring
 
+_GROUPS_PER_CORE = 8
 _WHILE_STORING = {
     # A stored table outlives any executor, so the shuffles behind it can go at once. Spark would otherwise keep them,
     # several times the size of the corpus in all, until its next garbage collection.
@@ -40,3 +43,8 @@ def store_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 def store(rows: DataFrame) -> DataFrame:
     """Store the rows. A join with a stored table is one whose hot keys adaptive execution can split."""
     return store_counting(rows)[0]
+
+
+def group_count(spark: SparkSession, size: int, per_group: int) -> int:
+    """Into how many groups of a bounded size to deal some work. Hashing spreads several per core more evenly."""
+    return max(math.ceil(size / per_group), _GROUPS_PER_CORE * spark.sparkContext.defaultParallelism)
