@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -41,6 +41,7 @@ def encoded(name, text):
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4))
+@example([" \xa0're", "İ're", " \xa0\x1c"])
 def test_every_prefix_count_is_the_librarys(name, texts):
     expected = [[len(encoded(name, text[:cut])) for cut in range(len(text) + 1)] for text in texts]
 

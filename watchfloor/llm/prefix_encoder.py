@@ -123,7 +123,7 @@ class PrefixEncoder:
         self._speller = load_tokenizer(json.dumps(unmerged))
         self._merges = Merges(model, self._speller.get_vocab_size())
         specials = [re.escape(token["content"]) for token in settings["added_tokens"]]
-        self._unstable = re.compile("|".join([*specials, _CONTRACTION, _AFTER_SPACES]))
+        self._unstable = re.compile("|".join([_AFTER_SPACES, *specials, _CONTRACTION]))
 
     def steps(self, segments: list[str]) -> pa.ListArray:
         """For each segment, the differences between the token counts of its prefixes, one per code point."""
