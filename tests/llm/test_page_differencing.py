@@ -50,6 +50,7 @@ def test_the_common_subsequence_is_a_longest_one(own, other):
         ('<div><a href="/">a</a> | <a href=/b/>b</a></div><p>see <a href="/">c</a></p>', ["see c"]),
         ('<form><p>a</p><div role="main">b</div></form>', ["b"]),
         ("</div></p>a<script>never closed", ["a"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"], id="huge references"),
         pytest.param("<div>" * 50_000 + "a" + "</i>" * 50_000 + "<a " * 50_000, ["a"], id="deep and broken"),
     ],
 )

@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits tell whether a reference names a character, and Python refuses to read thousands.
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,7 +67,7 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
         depths[open_tags[-1]] -= 1
         return open_tags.pop()
 
-    parts = [*_MARKUP.split(html), None, None, None, None]
+    parts = [*_MARKUP.split(_NUMERIC_REFERENCE.sub(r"&#\1", html)), None, None, None, None]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text:
             pieces.append(unescape(text))
