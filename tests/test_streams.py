@@ -338,6 +338,23 @@ def test_the_normalizer_accounts_for_every_message_and_shares_its_store(spark, t
     assert values(store.scan(spark), "rule") == ["HISTORY", "HTTP_404", "HTTP_500"]
 
 
+def test_a_correlator_started_on_an_empty_store_revises_ticks_for_a_late_event(spark, tmp_path):
+    store, service = EventStore(str(tmp_path)), siem.correlator(StreamJob(str(tmp_path / "job"), trigger_seconds=0))
+    scan, later = event("security", "SUSPICIOUS_PATH", ip_source="a"), event("db", "TABLE_DUMP", 9000)
+    late_dump, stop = event("db", "TABLE_DUMP", 240, received_at=at(9001)), Event()
+
+    queries = service.start(store.follow(spark))
+    for load, events in {"first": [scan, later], "second": [late_dump]}.items():
+        store.append(frame(spark, schemas.EVENT, events), load)
+        queries[0].processAllAvailable()
+    queries[1].processAllAvailable()
+    stop.set()
+    run_to_end(queries, stop)
+
+    assert service.published(spark).isEmpty()
+    assert values(service.published(spark, kind=REVISED), "tick", "rule") == [(at(300), "RECON_TO_EXFIL")]
+
+
 def test_a_gap_is_raised_then_ended_then_filled(spark, tmp_path):
     service = metrics.silence_alarms(StreamJob(str(tmp_path / "job")))
 
