@@ -1,7 +1,9 @@
 """Winnowing against a search for every window at every place."""
 
 import re
+from itertools import permutations
 
+import numpy as np
 import pyarrow as pa
 
 from tests.llm.made_up import CLASHING, documents, prose, unordered, with_clashing_columns, words
@@ -36,6 +38,17 @@ def test_every_window_holds_a_fingerprint_and_most_places_do_not():
     assert len(places) < 5000 / 3
 
 
+def test_words_of_any_length_hash_alike_only_if_they_are_equal():
+    unspaced = "語" * 1_000_000
+    blocks = ["".join(order) for order in permutations(["a" * 8, "b" * 8, "c" * 8])]
+    distinct = [*("a" * size for size in range(1, 40)), *blocks, unspaced, f"{unspaced}x", f"x{unspaced}"]
+
+    forwards, backwards = np.split(Words.of(pa.array([" ".join(distinct), ", ".join(distinct[::-1])])).hashes, 2)
+
+    assert forwards.tolist() == backwards[::-1].tolist()
+    assert len(set(forwards)) == len(distinct)
+
+
 def test_overlaps_equal_brute_force(spark):
     long_item = prose(1, 40)
     items = [(number, " ".join(words(100 + number, 8 + number, vocabulary=2))) for number in range(8)]

@@ -84,13 +84,16 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash byte stretches eight bytes at a time. The data must end in eight spare bytes."""
-    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = mix(eight_from[starts] & _FIRST_BYTES[np.minimum(ends - starts, 8)])
-    longer = np.flatnonzero(ends - starts > 8)
-    at = starts[longer] + 8
-    while len(longer):
-        left = ends[longer] - at
-        hashes[longer] = mix(hashes[longer] ^ (eight_from[at] & _FIRST_BYTES[np.minimum(left, 8)]))
-        longer, at = longer[left > 8], at[left > 8] + 8
+    """Hash byte stretches in blocks of eight bytes. The data must end in eight spare bytes.
+
+    Each block is mixed with its place and the results are added, so a text without spaces costs no more than prose.
+    """
+    eight_from, sizes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), ends - starts
+    hashes = mix(eight_from[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
+    longer = np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) >> 3
+    owners, skipped = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
+    blocks = eight_from[starts[owners] + skipped] & _FIRST_BYTES[np.minimum(sizes[owners] - skipped, 8)]
+    placed = mix(blocks + skipped.view(np.uint64) * _GOLDEN_RATIO)
+    hashes[longer] = mix(hashes[longer] + np.add.reduceat(placed, bounds_of(further)[:-1]))
     return hashes
