@@ -7,6 +7,7 @@ import random
 import zlib
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import unordered, with_clashing_columns
@@ -99,5 +100,22 @@ def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
     )
 
 
+def test_a_record_with_an_unreadable_length_is_skipped(spark, tmp_path):
+    forged = record("response", "forged").replace(b"\r\n 1\r\n", b" " + b"9" * 5000 + b"\r\n")
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(forged + record("response", "sound")))
+
+    assert [row.record_id for row in read_records(spark, str(tmp_path)).collect()] == ["<sound>"]
+
+
+def test_a_broken_download_is_named_unless_it_is_to_be_salvaged(spark, tmp_path):
+    members = [gzip.compress(record("response", name, block=random.Random(name).randbytes(9000))) for name in "abc"]
+    # The last member is deliberately cut short.
+    (tmp_path / "broken.warc.gz").write_bytes(b"".join(members)[:-3000])
+
+    with pytest.raises(Exception, match="broken.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+    assert [row.record_id for row in read_records(spark, str(tmp_path), salvage=True).collect()] == ["<a>", "<b>"]
+
+
 def test_no_captures_give_an_archive_without_records(spark, tmp_path):
     assert resolve_revisits(assemble_captures(archived(spark, tmp_path, []))).isEmpty()

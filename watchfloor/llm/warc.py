@@ -21,6 +21,7 @@ _GZIP = {"level": 1, "wbits": 31}
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
 _LINE_BREAKS = re.compile(r"[\r\n]+")
 _HEADER = re.compile(rb"WARC/1\.\d\r\n(.*?)\r\n\r\n", re.DOTALL)
+_LENGTH = re.compile("[0-9]{1,20}")
 _RECORD = pa.schema(
     {
         "file": pa.string(),
@@ -81,14 +82,17 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -
         folders.rename(captures.sparkSession, file, f"{file.removesuffix('.txt')}.warc.gz")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """One row per record of the ``.warc.gz`` files at the path, in the columns of ``RECORD``.
 
     An HTTP block is split into its ``http_head`` and its ``payload``; any other block is all payload. Size and base32
     SHA-1 digest are those of the bytes read. A file is streamed through one task, a record at a time. Bytes that belong
     to no record are skipped, and a record that its file cuts short is returned as far as it goes, not ``complete``.
+
+    A file whose compression is damaged, as after a broken download, is an error that names it. With ``salvage``, its
+    records before the damage are read instead, and Spark logs the file.
     """
-    pieces = spark.read.options(lineSep=_MARKER.decode(), pathGlobFilter="*.gz").text(path)
+    pieces = spark.read.options(lineSep=_MARKER.decode(), pathGlobFilter="*.gz", ignoreCorruptFiles=salvage).text(path)
     pieces = pieces.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
     return pieces.mapInArrow(_parse, RECORD).withColumn("captured_at", F.try_to_timestamp("captured_at"))
 
@@ -188,7 +192,7 @@ def _frames(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, dict[str
         if not fields and (header := _HEADER.match(held)):
             fields = _fields(header[1])
             length = fields.get("content-length", "")
-            fields, needed = (fields, int(length)) if length.isdecimal() else (None, 0)
+            fields, needed = (fields, int(length)) if _LENGTH.fullmatch(length) else (None, 0)
             del held[: header.end()]
         if fields and len(held) >= needed:
             yield file, fields, bytes(held[:needed])
