@@ -1,5 +1,9 @@
 """The blocked Bloom filter, canonical URLs and site rules. All URLs are made up."""
 
+import posixpath
+from itertools import product
+from urllib.parse import quote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +46,9 @@ def test_spellings_of_one_page_are_one_canonical_url(spark):
         "http://example.net./a/b/index.html?a=2&ref=x&z=1": "example.net/a/b?a=2&z=1",
         "http://example.net:8080/A?refund=1": "example.net:8080/A?refund=1",
         "http://example.net#a?b": "example.net",
+        "http://%65xample.net/%61%2fb%7E%zz%?%7a=%c3%a9": "example.net/a%2Fb~%zz%?z=%C3%A9",
+        "http://example.net/x/%2e%2E/../a/y/z/../../..b/%2561": "example.net/a/..b/%2561",
+        f"http://example.net/a{'/x' * 20_000}{'/..' * 20_000}": "example.net/a",
         "example.net/a": None,
         "http:///a": None,
     }
@@ -49,6 +56,15 @@ def test_spellings_of_one_page_are_one_canonical_url(spark):
     assert dict(urls(spark, spellings).select("url", canonical(F.col("url"))).collect()) == spellings
 
 
+def test_segments_and_escapes_are_normalised_as_by_the_standard_library(spark):
+    walks = ["/".join(["/top", *steps]) for steps in product(["a", "b", "..", ".", ""], repeat=4)]
+    paths = {walk: posixpath.normpath(walk).rstrip("/") for walk in walks}
+    paths |= {f"/x%{byte:02x}": f"/x{quote(bytes([byte]), safe='')}" for byte in range(256)}
+    expected = {f"http://example.net{path}": f"example.net{plain}" for path, plain in paths.items()}
+
+    assert dict(urls(spark, expected).select("url", canonical(F.col("url"))).collect()) == expected
+
+
 def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
     long_path = "/" + "x" * 200_000
     expected = [

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SUM_BLOCK = 256
+_BLOCK = 256
 
 
 def text_of(column: str = "text") -> Column:
@@ -31,13 +31,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of the first 0, 1, 2, ... numbers of an array. Works in blocks, since each append copies its array."""
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """An integer that starts as 0, after taking a ``step`` for the first 0, 1, 2, ... values of an array.
+
+    Works in blocks, since each append copies its array.
+    """
+
+    def appended(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
 
-    def continued(sums: Column, start: Column) -> Column:
-        block = F.slice(numbers, start, _SUM_BLOCK)
-        more = F.aggregate(block, F.slice(sums, -1, 1), lambda own, n: F.array_append(own, F.element_at(own, -1) + n))
-        return F.concat(sums, F.slice(more, 2, _SUM_BLOCK))
+    def continued(states: Column, start: Column) -> Column:
+        more = F.aggregate(F.slice(values, start, _BLOCK), F.slice(states, -1, 1), appended)
+        return F.concat(states, F.slice(more, 2, _BLOCK))
 
-    starts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_SUM_BLOCK))
+    starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_BLOCK))
     return F.aggregate(starts, F.array(F.lit(0)).cast("array<int>"), continued)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first 0, 1, 2, ... numbers of an array."""
+    return running(numbers, lambda total, number: total + number)

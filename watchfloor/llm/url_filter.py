@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.logic import first_match, look_up
 from watchfloor.llm.bloom import MAX_BLOCKS, with_facts
-from watchfloor.llm.columns import text_of
+from watchfloor.llm.columns import let, running, text_of
 
 ALLOW, BLOCK = "allow", "block"
 
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING = r"(?i)^(utm_\w+|fbclid|gclid|msclkid|ref)(=|\z)"
+_NEEDLESS_ESCAPE = "(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _ADDED = ("host", "path", "canonical_url", "listed", "rule", "verdict")
 
 
@@ -53,14 +54,19 @@ def path_of(url: Column) -> Column:
 def canonical(url: Column) -> Column:
     """One spelling for all URLs of the same page, or null for a text without a host.
 
-    Scheme, user, ``www.``, ports 80 and 443, fragment, tracking parameters, repeated and final slashes, ``.`` segments
-    and a final ``index.html`` are dropped, and the remaining parameters are sorted.
+    Escapes and the segments ``.`` and ``..`` are normalised as in RFC 3986, so that they cannot hide a listed page.
+    Scheme, user, ``www.``, ports 80 and 443, fragment, tracking parameters, repeated and final slashes and a final
+    ``index.html`` are dropped, and the remaining parameters are sorted.
     """
-    site = F.regexp_replace(host_of(url), r"(?s)^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
-    path = F.regexp_replace(F.regexp_replace(path_of(url), r"/\.?(?=/)", ""), r"/(index\.html?)?\z", "")
-    parameters = F.split(F.regexp_extract(url, r"://[^?#]*\??([^#]*)", 1), "&")
-    query = F.array_join(F.sort_array(F.filter(parameters, lambda one: (one != "") & ~one.rlike(_TRACKING))), "&")
-    return F.when(site != "", F.concat_ws("?", F.concat(site, path), F.nullif(query, F.lit(""))))
+
+    def spelled(plain: Column) -> Column:
+        site = F.regexp_replace(host_of(plain), r"(?s)^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
+        path = F.regexp_replace(_resolved(path_of(plain)), r"/index\.html?\z", "")
+        parameters = F.split(F.regexp_extract(plain, r"://[^?#]*\??([^#]*)", 1), "&")
+        query = F.array_join(F.sort_array(F.filter(parameters, lambda one: (one != "") & ~one.rlike(_TRACKING))), "&")
+        return F.when(site != "", F.concat_ws("?", F.concat(site, path), F.when(query != "", query)))
+
+    return let(_with_plain_escapes(url), spelled)
 
 
 def judge_urls(
@@ -88,3 +94,27 @@ def judge_urls(
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     ruled = checked.withColumns({"listed": F.col("listed").isNotNull(), "rule": rule})
     return ruled.withColumn("verdict", look_up(F.col("rule"), verdicts, by_list))
+
+
+def _with_plain_escapes(url: Column) -> Column:
+    """Letters, digits and ``-._~`` as themselves, and all other escapes in capitals."""
+
+    def plain(piece: Column) -> Column:
+        needless = F.when(piece.rlike(_NEEDLESS_ESCAPE), F.unhex(F.substring(piece, 2, 2)).cast("string"))
+        return needless.when(piece.startswith("%"), F.upper(piece)).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(url, F.lit("%[0-9A-Fa-f]{2}|%|[^%]+"), 0), plain), "")
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty and ``.`` segments, where each ``..`` has cancelled the segment before it, if any."""
+
+    def owed(count: Column, segment: Column) -> Column:
+        return F.when(segment == "..", count + 1).otherwise(F.greatest(count - 1, F.lit(0)))
+
+    def staying(backwards: Column) -> Column:
+        debts = running(backwards, owed)
+        return let(debts, lambda due: F.filter(backwards, lambda segment, at: (segment != "..") & (due[at] == 0)))
+
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    return F.concat_ws("/", F.lit(""), F.reverse(let(F.reverse(segments), staying)))
