@@ -49,6 +49,13 @@ def test_the_common_subsequence_is_a_longest_one(own, other):
         ("<header><h1>a</h1></header><article><header><h1>b</h1><p>c</p></header>d</article>", ["b", "d"]),
         ('<div><a href="/">a</a> | <a href=/b/>b</a></div><p>see <a href="/">c</a></p>', ["see c"]),
         ('<form><p>a</p><div role="main">b</div></form>', ["b"]),
+        ("Skip<form><p>a</p><article><p>The story</article><aside><article>b</aside></form>", ["Skip", "The story"]),
+        ('<div class="sidebar-right"><article><h1>a</h1><p>b<div class=sidebar>c</div></article>d</div>', ["a", "b"]),
+        ('<article>a</article><div class="sidebar"><article>A long teaser</article></div>', ["a"]),
+        ('<p>Plain and long</p><div class="sidebar"><article>Teaser</article></div>', ["Plain and long"]),
+        ('<p>a</p><div id="comments"><article>A long remark</article></div><p itemprop="comment">b', ["a"]),
+        ('<article class="post comments-open"><h2 id="related-work">a</h2><h2 class=related>b</article>', ["a"]),
+        ('<pre>x = 1 <span class="comment"># one</span><button>Copy</button></pre>', ["x = 1 # one"]),
         ("</div></p>a<script>never closed", ["a"]),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"], id="huge references"),
         pytest.param("<div>" * 50_000 + "a" + "</i>" * 50_000 + "<a " * 50_000, ["a"], id="deep and broken"),

@@ -4,8 +4,9 @@ import re
 from collections import Counter
 from html import unescape
 
-# Where a line stands. A heading group is the header of an article, of which only the headings are article text.
-FURNITURE, UNMARKED, MAIN, ARTICLE, PROSE, HEADING_GROUP = range(6)
+# Where a line stands. A heading group is the header of an article, of which only the headings are article text. A
+# wrapper looks like furniture but may enclose the whole page, as a form or a "sidebar-right" layout does.
+FURNITURE, UNMARKED, MAIN, ARTICLE, PROSE, HEADING_GROUP, WRAPPER = range(7)
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -32,14 +33,15 @@ _BLOCKS = _PROSE_BLOCKS | set(
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
-# Words in a class, id or role that mark page furniture, words that turn such a name into a remark about the
-# surroundings (as in "has-sidebar"), and words that name the article.
-_FURNITURE_WORDS = frozenset(
+# Words in a class, id or role that mark page furniture (the first kind also names whole layouts), words that turn such
+# a name into a remark about the surroundings (as in "has-sidebar"), and words that name the article.
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar widget".split())
+_FURNITURE_WORDS = _LAYOUT_WORDS | set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "contentinfo cookie cookies dialog masthead modal newsletter notice pagination popup promo related replies reply "
+    "share social sponsor sponsored subscribe toolbar".split()
 )
-_REMARK_WORDS = frozenset("category has layout no tag with without".split())
+_REMARK_WORDS = frozenset("category closed disabled enabled has layout no open tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 
@@ -47,14 +49,16 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
     """The non-empty blocks of a page in order, with references decoded and white space folded, and their zones.
 
     Takes time in proportion to the page, however its tags are nested or broken. Outside an article, a line that is
-    nothing but links is furniture.
+    nothing but links is furniture. So is an article inside a wrapper, unless it is the bulk of a page without another.
     """
-    lines, zones, pieces, unlinked = [], [], [], []
-    open_tags, open_zones, depths = [""], [UNMARKED], Counter()
+    lines, zones, wrapped, pieces, unlinked = [], [], set(), [], []
+    open_tags, open_zones, depths, zone_depths = [""], [UNMARKED], Counter(), [0] * (WRAPPER + 1)
 
     def end_line(zone: int) -> None:
         if line := " ".join("".join(pieces).split()):
             is_menu = zone in (UNMARKED, MAIN) and len(unlinked) < len(pieces) and open_tags[-1] != "h1"
+            if zone_depths[WRAPPER] and not zone_depths[MAIN]:
+                wrapped.add(len(lines))
             lines.append(line)
             zones.append(FURNITURE if is_menu and not any(map(str.isalnum, "".join(unlinked))) else zone)
         pieces.clear()
@@ -63,7 +67,7 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
     def close() -> str:
         if pieces and (open_tags[-1] in _BLOCKS or open_zones[-1] != open_zones[-2]):
             end_line(open_zones[-1])
-        open_zones.pop()
+        zone_depths[open_zones.pop()] -= 1
         depths[open_tags[-1]] -= 1
         return open_tags.pop()
 
@@ -88,26 +92,42 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
         while (tag in _BLOCKS and depths["p"]) or open_tags[-1] in _CLOSED_BY_SIBLING.get(tag, ()):
             close()
         if tag not in _VOID and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
-            zone = _zone(tag, attributes, open_zones[-1])
+            # In a listing, names such as "comment" describe the code.
+            zone = _zone(tag, "" if depths["pre"] or depths["code"] else attributes, open_zones[-1])
             if pieces and zone != open_zones[-1]:
                 end_line(open_zones[-1])
             open_tags.append(tag)
             open_zones.append(zone)
             depths[tag] += 1
+            zone_depths[zone] += 1
     end_line(open_zones[-1])
-    return lines, [FURNITURE if zone == HEADING_GROUP else zone for zone in zones]
+    return lines, _settled(lines, zones, wrapped)
+
+
+def _settled(lines: list[str], zones: list[int], wrapped: set[int]) -> list[int]:
+    """The zones without those that only matter while parsing, and with the wrapped lines judged as a whole."""
+    zones = [FURNITURE if zone in (HEADING_GROUP, WRAPPER) else zone for zone in zones]
+    inside = {at for at in wrapped if zones[at] != FURNITURE}
+    outside = [at for at, zone in enumerate(zones) if zone != FURNITURE and at not in inside]
+    is_bulk = sum(len(lines[at]) for at in inside) > sum(len(lines[at]) for at in outside)
+    if is_bulk and all(zones[at] == UNMARKED for at in outside):
+        return zones
+    return [FURNITURE if at in inside else zone for at, zone in enumerate(zones)]
 
 
 def _zone(tag: str, attributes: str, outer: int) -> int:
     """The zone inside an element that opens in the ``outer`` one."""
     if tag == "main" or _MAIN_ROLE.search(attributes):
-        return MAIN if outer in (FURNITURE, UNMARKED) else outer
+        return MAIN if outer in (FURNITURE, UNMARKED, WRAPPER) else outer
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
-    words = _naming_words(attributes) if attributes else set()
-    if tag in _FURNITURE_TAGS or "hidden" in words or words & _FURNITURE_WORDS:
-        only_header = ({tag} | words) & (_FURNITURE_TAGS | _FURNITURE_WORDS) == {"header"}
-        return HEADING_GROUP if only_header and (outer != UNMARKED or words & _ARTICLE_WORDS) else FURNITURE
+    # The id of a heading in an article is made from its words, as in "related-work".
+    naming = ("class", "role") if tag in _HEADINGS and outer != UNMARKED else ("class", "id", "role", "itemprop")
+    words = _naming_words(attributes, naming) if attributes else set()
+    if "hidden" in words:
+        return FURNITURE
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        return _furniture_zone(tag, words, outer)
     if outer == HEADING_GROUP:
         return PROSE if tag in _HEADINGS else outer
     if tag == "article":
@@ -115,14 +135,23 @@ def _zone(tag: str, attributes: str, outer: int) -> int:
     return PROSE if outer == ARTICLE and tag in _PROSE_BLOCKS else outer
 
 
-def _naming_words(attributes: str) -> set[str]:
-    """The words of an element's classes, id and role, and ``hidden`` if it is not shown."""
+def _furniture_zone(tag: str, words: set[str], outer: int) -> int:
+    """The zone inside an element whose tag or names are those of furniture."""
+    marks, in_the_open = ({tag} & _FURNITURE_TAGS) | (words & _FURNITURE_WORDS), outer in (UNMARKED, WRAPPER)
+    if marks == {"header"} and (not in_the_open or words & _ARTICLE_WORDS):
+        return HEADING_GROUP
+    may_wrap = (tag == "form" or tag not in _FURNITURE_TAGS) and marks - {"form"} <= _LAYOUT_WORDS
+    return WRAPPER if may_wrap and in_the_open else FURNITURE
+
+
+def _naming_words(attributes: str, naming: tuple[str, ...]) -> set[str]:
+    """The words of an element's ``naming`` attributes, and ``hidden`` if it is not shown."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or (name == "style" and _UNSEEN_STYLE.search(value)):
             words.add("hidden")
-        elif name in ("class", "id", "role"):
+        elif name in naming:
             for one in value.split():
                 if _REMARK_WORDS.isdisjoint(parts := set(map(str.lower, _NAME_PART.findall(one)))):
                     words |= parts if len(parts) == 1 else parts - {"hidden"}
