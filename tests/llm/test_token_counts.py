@@ -95,3 +95,19 @@ def test_budget_questions_are_answered_from_the_stored_counts(spark):
 
 def test_no_documents_give_no_counts(spark):
     assert with_prefix_tokens(documents(spark, []), tokenizer_path(TOKENIZERS[0])).isEmpty()
+
+
+def test_text_without_spaces_fills_neither_the_cache_nor_one_call():
+    calls = []
+
+    def lengths(segments):
+        calls.append(sum(map(len, segments)))
+        return pa.array([[len(segment)] for segment in segments], pa.list_(pa.int32()))
+
+    remembering, before = SegmentCache(lengths, pa.int32()), pa.total_allocated_bytes()
+    for first in range(100_000, 100_600, 20):
+        sizes = list(range(first, first + 20))
+        assert remembering.apply(pa.array(["x" * size for size in sizes]))[0].tolist() == sizes
+
+    assert sum(calls) > 60e6 and max(calls) < 1e6
+    assert pa.total_allocated_bytes() - before < 40e6

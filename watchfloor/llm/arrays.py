@@ -13,14 +13,19 @@ SLICE_BYTES = 1 << 20
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices that hold about ``size`` bytes of a non-null column. No row is ever cut."""
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        firsts = np.flatnonzero(first_of_run(starts // size)).tolist()
-        for start, stop in pairwise([*firsts, len(batch)]):
-            yield batch.slice(start, stop - start)
+        for stretch in stretches_of(batch[column], size):
+            yield batch[stretch]
     # The worker process lives on, and may be idle while later stages need the executor's memory.
     pa.default_memory_pool().release_unused()
 
 
+def stretches_of(values: pa.Array, size: int) -> list[slice]:
+    """Consecutive stretches of non-null strings or binaries, of about ``size`` bytes each."""
+    starts = bounds_of(pc.binary_length(values).to_numpy())[:-1]
+    firsts = np.flatnonzero(first_of_run(starts // size)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*firsts, len(values)])]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all non-null strings or binaries in one array, and the bounds of each value in it."""
     values = values.cast(pa.large_binary())

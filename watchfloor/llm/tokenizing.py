@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from watchfloor.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists
+from watchfloor.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists, stretches_of
 
 # Keeps segments apart when many are encoded as one text. It cannot occur inside one, since they are cut within it.
 SEPARATOR = "\0 "
 SLICE_BYTES = 3 << 20
 
 _CACHED_SEGMENTS = 850_000
-_SEGMENTS_PER_CALL = 20_000
+# In a script without spaces a segment is a whole paragraph, so a count alone would not bound memory.
+_CACHED_BYTES = 16 << 20
+_BYTES_PER_CALL = 200_000
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _SAMPLE = "It's  two words,\n\n\tand 12 more: é! "
@@ -65,7 +67,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class SegmentCache:
-    """Maps texts to numbers, segment by segment, and remembers the numbers of a bounded count of segments."""
+    """Maps texts to numbers, segment by segment, and remembers the numbers of a bounded amount of segments."""
 
     def __init__(self, compute: Callable[[list[str]], pa.ListArray], kind: pa.DataType) -> None:
         self._compute = compute
@@ -74,14 +76,14 @@ class SegmentCache:
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all the non-null texts in one array, and the bounds of each text in it."""
-        if len(self._segments) > _CACHED_SEGMENTS:
+        while len(self._segments) > _CACHED_SEGMENTS or self._segments.nbytes > _CACHED_BYTES:
             # Frequent segments are among the first that were met.
-            self._segments, self._numbers = (held[: _CACHED_SEGMENTS // 2] for held in (self._segments, self._numbers))
+            self._segments, self._numbers = (held[: len(held) // 2] for held in (self._segments, self._numbers))
         segments, bounds = _segments(texts)
         known = len(self._segments)
         coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        starts = range(known, len(coded.dictionary), _SEGMENTS_PER_CALL)
-        fresh = (self._compute(coded.dictionary.slice(start, _SEGMENTS_PER_CALL).to_pylist()) for start in starts)
+        unknown = coded.dictionary[known:]
+        fresh = (self._compute(unknown[stretch].to_pylist()) for stretch in stretches_of(unknown, _BYTES_PER_CALL))
         self._segments, self._numbers = coded.dictionary, pa.concat_arrays([self._numbers, *fresh])
         numbers, segment_bounds = flat_lists(self._numbers.take(coded.indices[known:]))
         return numbers, segment_bounds[bounds]
