@@ -2,6 +2,7 @@
 
 import json
 import logging
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -198,16 +199,43 @@ def test_the_last_update_wins_and_keeps_the_actions_it_does_not_name(spark, tmp_
     ]
 
 
-def test_repeating_an_upsert_restores_a_day_lost_halfway_through_it(spark, tmp_path):
+def test_an_upsert_that_stops_halfway_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     windows = ClickStatsTables(str(tmp_path)).windows
     update = click_stats(spark, (10, 120, {"view": 2})).drop("by_action")
     windows.upsert(click_stats(spark, (0, 60, {"view": 1})).drop("by_action"))
-    windows.upsert(update)
 
-    Path(windows.path, "event_date=2025-03-01").rename(tmp_path / "as_if_never_committed")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(folders, "write_json", lambda *_: None)
+        windows.upsert(update)
+    assert values(windows.read(spark), "events_total") == [1]
     windows.upsert(update)
 
     assert values(windows.read(spark), "events_total") == [1, 2]
+    assert len(windows.unused_folders(spark)) == 1
+
+
+def test_a_crowded_day_is_merged_without_touching_a_stored_file(spark, tmp_path):
+    windows = replace(ClickStatsTables(str(tmp_path)).windows, parts_per_day=2)
+    windows.upsert(click_stats(spark, (-10, 60, {"view": 1}), (0, 60, {"view": 9})).drop("by_action"))
+    before = windows.read(spark)
+
+    for revision in [(10, 60, {"view": 5}), (0, 60, {"view": 3})]:
+        windows.upsert(click_stats(spark, revision).drop("by_action"))
+
+    assert values(windows.read(spark), "events_total") == [1, 3, 5]
+    assert len({Path(file).parent for file in windows.read(spark).inputFiles()}) == 2
+    assert len(windows.unused_folders(spark)) == 3
+    assert values(before, "events_total") == [1, 9]
+
+
+def test_a_table_of_plain_day_folders_takes_upserts(spark, tmp_path):
+    windows = ClickStatsTables(str(tmp_path)).windows
+    stored = click_stats(spark, (0, 60, {"view": 9}), (10, 60, {"view": 1})).drop("by_action")
+    stored.write.parquet(f"{windows.path}/event_date=2025-03-01")
+
+    windows.upsert(click_stats(spark, (0, 60, {"view": 3})).drop("by_action"))
+
+    assert values(windows.read(spark), "events_total") == [1, 3]
 
 
 def test_missing_inputs_are_named(spark, tmp_path):

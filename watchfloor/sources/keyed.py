@@ -1,5 +1,7 @@
 """Upserts into a Parquet table that is divided by day."""
 
+import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,60 +9,86 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import utc_date
 from watchfloor.sources import folders
-from watchfloor.sources.tables import DAY_COLUMN, no_rows, replace_partitions
+from watchfloor.sources.tables import DAY_COLUMN, no_rows
+
+_UPSERT_NO = "upsert_no"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, for one writer at a time. The first key column is the instant that picks the day.
 
-    Replacing a day's folder is not atomic, so merged days go to a standby copy first. Wherever a run stops, one of the
-    two copies holds each day whole, and repeating the upsert mends the other.
+    No file is ever changed or removed. An upsert adds a *part* to each day that it touches, and then a manifest that
+    lists the parts in force, so readers see all of it or none. They take the newest row per key from a day's parts. A
+    day with more than ``parts_per_day`` is merged into one.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
     version: tuple[str, ...]
+    parts_per_day: int = 32
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Fails if the table was never written."""
+        """The current rows, which later upserts do not disturb. Fails if the table was never written."""
         folders.require(spark, self.path, "Keyed table")
-        return self._read(spark, self.path).drop(DAY_COLUMN)
+        alone, overlapping = _split_by_crowding(self._manifest(spark)[1], 1)
+        return self._rows(spark, alone).unionByName(self._newest(self._rows(spark, overlapping))).drop(_UPSERT_NO)
 
     def create(self, spark: SparkSession) -> None:
         """Create the table, empty, if it is absent."""
         folders.create(spark, self.path)
 
     def upsert(self, updates: DataFrame) -> None:
-        """Create the table if it is absent and apply the updates. For each key the greatest ``version`` wins.
+        """Create the table if it is absent and apply the updates. Applying them twice changes no row.
 
-        Only the days that the updates touch are read and rewritten, and applying updates twice changes nothing.
+        For each key the greatest ``version`` wins, and of equal versions that of the later upsert.
         """
         spark = updates.sparkSession
+        last, parts = self._manifest(spark)
         complete = no_rows(spark, self.schema).unionByName(updates, allowMissingColumns=True)
-        candidates = complete.withColumns({DAY_COLUMN: utc_date(self.keys[0]), "precedence": F.lit(2)})
-        standby = f"{self.path}_standby"
-        copies = [copy for copy in (self.path, standby) if self._holds_days(spark, copy)]
-        if not copies:
-            replace_partitions(self._newest(candidates), self.path, DAY_COLUMN)
-            return
-
-        touched = F.col(DAY_COLUMN).isin(candidates.agg(F.collect_set(DAY_COLUMN)).first()[0])
-        for precedence, copy in enumerate(copies):
-            stored = self._read(spark, copy).where(touched)
-            candidates = candidates.unionByName(stored.withColumn("precedence", F.lit(precedence)))
-        replace_partitions(self._newest(candidates), standby, DAY_COLUMN)
-        replace_partitions(self._read(spark, standby).where(touched), self.path, DAY_COLUMN)
+        added = self._write(complete.withColumn(_UPSERT_NO, F.lit(last + 1).cast("long")))
+        parts, crowded = _split_by_crowding(parts + added, self.parts_per_day)
+        if crowded:
+            parts += self._write(self._rows(spark, crowded))
+        folders.write_json(spark, f"{self.path}/manifests/{last + 1}", {"parts": parts})
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """The parts that were merged or never came into force, for the owner to remove while no upsert runs."""
+        in_force = set(self._manifest(spark)[1])
+        written = folders.matching(spark, f"{folders.escape_glob(self.path)}/*/{DAY_COLUMN}=*")
+        return [path for path in written if "/".join(path.split("/")[-2:]) not in in_force]
+
+    def _manifest(self, spark: SparkSession) -> tuple[int, list[str]]:
+        """The number of the last upsert and the parts in force. Before the first, those are any plain day folders."""
+        if (last := folders.last_numbered(spark, f"{self.path}/manifests")) < 0:
+            return last, _days_in(spark, self.path)
+        return last, folders.read_json(spark, f"{self.path}/manifests/{last}")["parts"]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Store the newest row per key in a new part for each day, and name those."""
+        name, dated = uuid.uuid4().hex, self._newest(rows).withColumn(DAY_COLUMN, utc_date(self.keys[0]))
+        dated.write.partitionBy(DAY_COLUMN).parquet(f"{self.path}/{name}")
+        return [f"{name}/{day}" for day in _days_in(rows.sparkSession, f"{self.path}/{name}")]
+
+    def _rows(self, spark: SparkSession, parts: list[str]) -> DataFrame:
+        schema = f"{self.schema}, {_UPSERT_NO} bigint"
+        paths = [folders.escape_glob(f"{self.path}/{part}") for part in parts]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def _newest(self, candidates: DataFrame) -> DataFrame:
-        others = candidates.drop(*self.keys, *self.version, "precedence").columns
-        newest = F.max(F.struct(*self.version, "precedence", *others)).alias("newest")
-        return candidates.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").drop("precedence")
+        others = candidates.drop(*self.keys, *self.version, _UPSERT_NO).columns
+        newest = F.max(F.struct(*self.version, _UPSERT_NO, *others)).alias("newest")
+        return candidates.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+
+
+def _days_in(spark: SparkSession, folder: str) -> list[str]:
+    return [*map(folders.name_of, folders.matching(spark, f"{folders.escape_glob(folder)}/{DAY_COLUMN}=*"))]
 
-    @staticmethod
-    def _holds_days(spark: SparkSession, path: str) -> bool:
-        return bool(folders.matching(spark, f"{folders.escape_glob(path)}/{DAY_COLUMN}=*"))
 
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, {DAY_COLUMN} date").parquet(path)
+def _split_by_crowding(parts: list[str], most: int) -> tuple[list[str], list[str]]:
+    """The parts of the days that have at most so many, and those of the other days."""
+    counts, few, many = Counter(map(folders.name_of, parts)), [], []
+    for part in parts:
+        (few if counts[folders.name_of(part)] <= most else many).append(part)
+    return few, many

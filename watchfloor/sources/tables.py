@@ -43,11 +43,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write the rows in place of the partitions that they fall in. Other partitions stay as they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
-
-
 def load_name(origin: str) -> str:
     """The name of the load that comes from a folder, or that a user calls so."""
     return hashlib.sha256(origin.rstrip("/").encode()).hexdigest()[:24]
