@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import CLASHING, documents, edited, prose, unordered, with_clashing_columns, words
 from watchfloor.llm.chaining import Anchor, align_chain, best_chains, score_chains
@@ -112,5 +113,12 @@ def test_removal_leaves_the_first_occurrence(spark):
     assert unordered(left.collect()) == unordered([(*row, *CLASHING) for row in expected])
 
 
+def test_removal_updates_the_length_of_shortened_texts_only(spark):
+    docs = documents(spark, [(1, "één two three"), (2, "whole")]).withColumn("n_chars", F.lit(99))
+    cuts = spark.createDataFrame([(1, 1, 2)], "doc_id long, start long, end long")
+
+    assert sorted(remove_passages(docs, cuts).collect()) == [(1, "één three", 9), (2, "whole", 99)]
+
+
 def test_no_documents_give_no_passages(spark):
     assert passages_in(spark, []) == []

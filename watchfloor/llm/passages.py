@@ -85,6 +85,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The same rows and columns, with each of the passages cut from the ``text`` of its ``doc_id``.
 
     A cut runs from a passage's first word to the next word that stays. The first occurrence has no source and stays.
+    A null text stays null. If there is a column ``n_chars``, it follows the shortened texts.
     """
 
     @F.arrow_udf("string")
@@ -102,6 +103,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias(spans))
     untouched, checked = split_by_facts(docs, cuts, "doc_id")
     shortened = checked.withColumn("text", F.when(F.col("text").isNotNull(), without(text_of(), spans)))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col(spans).isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+        shortened = shortened.withColumn("n_chars", n_chars)
     return untouched.unionByName(shortened.drop(spans))
 
 
