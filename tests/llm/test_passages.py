@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import CLASHING, documents, edited, prose, unordered, with_clashing_columns, words
+from watchfloor.llm import open_seeds
 from watchfloor.llm.chaining import Anchor, align_chain, best_chains, score_chains
 from watchfloor.llm.passages import find_passages, remove_passages
 
@@ -102,6 +103,29 @@ def test_every_repeated_window_is_covered_and_every_passage_is_real(spark, many_
     assert 20 < len(found) < 200
 
 
+@pytest.mark.parametrize("cell_rows", [open_seeds.CELL_ROWS, 8])
+def test_an_edited_passage_is_found_behind_earlier_fragments(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(open_seeds, "CELL_ROWS", cell_rows)
+    passage = words(1, 200)
+    reworded = edited(" ".join(passage), *range(20, 200, 40))
+    pieces = [passage[start : start + 30] for start in range(0, 200, 15)] * 14
+    rows = [(2 * number + 1, " ".join(piece + words(number + 2, 30))) for number, piece in enumerate(pieces)]
+
+    found = passages_in(spark, [*rows, (200, " ".join(passage)), (1000, reworded)])
+
+    assert found == [(1000, 0, 200, 200, 0, 200, edit_distance(reworded.split(), passage))]
+
+
+def test_holders_that_nearly_match_do_not_hide_the_source(spark):
+    passage = words(1, 80)
+    pieces = [passage[start : start + 45] for start in (0, 18, 35)] * 70
+    rows = [(number, " ".join([*piece, f"end{number}"])) for number, piece in enumerate(pieces)]
+
+    found = passages_in(spark, [*rows, (1000, prose(1, 80)), (1001, edited(prose(1, 80), 40))])
+
+    assert found == [(1001, 0, 80, 1000, 0, 80, 1)]
+
+
 def test_removal_leaves_the_first_occurrence(spark):
     passage = prose(1, 60)
     rows = [(1, f"First: {passage}."), (2, f"Déjà vu, {passage}. The end."), (3, passage), (4, None), (None, passage)]

@@ -94,6 +94,15 @@ def best_chains(anchors: Sequence[Anchor], gap_cost: float, overlap: int, max_ga
             yield chain[::-1]
 
 
+def chain_through(seed: Anchor, words: list, source: list, max_gap: int) -> list[Anchor]:
+    """The chain that leads from a seed to the nearest match of its length in either direction, and so on from there."""
+    end, source_end = seed.start + seed.length, seed.source_start + seed.length
+    back = _onward(Anchor(0, 0, seed.length), words[:end][::-1], source[:source_end][::-1], max_gap)
+    *before, own = [Anchor(end - at - size, source_end - source_at - size, size) for at, source_at, size in back][::-1]
+    rest, *after = _onward(seed, words, source, max_gap)
+    return [*before, own._replace(length=own.length + rest.length - seed.length), *after]
+
+
 def align_chain(chain: Sequence[Anchor], words: list, source: list, edit_cost: float) -> list[Alignment]:
     """Align the gaps of a chain and extend its ends, and return its best-scoring stretches, which cover every anchor.
 
@@ -122,6 +131,25 @@ def align_chain(chain: Sequence[Anchor], words: list, source: list, edit_cost: f
     return stretches
 
 
+def _onward(seed: Anchor, words: list, source: list, max_gap: int) -> Iterator[Anchor]:
+    """The seed and the matches that follow it, each grown as far as the words are equal."""
+    start, source_start, size = seed
+    while True:
+        end, source_end = start + size, source_start + size
+        while end < len(words) and source_end < len(source) and words[end] == source[source_end]:
+            end, source_end = end + 1, source_end + 1
+        yield Anchor(start, source_start, end - start)
+        ahead = {}
+        for gap in range(min(max_gap, len(source) - source_end - size) + 1):
+            ahead.setdefault(tuple(source[source_end + gap : source_end + gap + size]), []).append(gap)
+        runs = (tuple(words[end + gap : end + gap + size]) for gap in range(max_gap + 1))
+        gaps = [(gap, source_gap) for gap, run in enumerate(runs) for source_gap in ahead.get(run, ())]
+        if not gaps:
+            return
+        gap, source_gap = min(gaps, key=lambda both: 2 * max(both) - min(both))
+        start, source_start = end + gap, source_end + source_gap
+
+
 def _widened(chain: Sequence[Anchor], words: list, source: list) -> list[Alignment]:
     """The anchors, grown over equal words until they meet their neighbours."""
     parts, floor, source_floor = [], 0, 0

@@ -1,31 +1,37 @@
 """Passages that repeat an earlier document, exactly or with edits: seed, chain and align.
 
-A seed is a hashed run of words. Each occurrence is joined with the seed's first occurrence only, so a passage that a
-million documents share gives a million matches and not their pairs. Short winnowed seeds find the shared regions and
-survive edits. A short seed may first occur in some third text that holds little else of a passage, so within those
-regions every run of the minimum passage length is a seed too, and no exact passage can be missed.
+A seed is a hashed run of words. Each occurrence is first joined with the seed's first occurrence, so a passage that a
+million documents share gives a million matches and not their pairs. Short winnowed seeds survive edits, and every run
+of the minimum passage length is a seed too, so no exact passage can be missed.
+
+A short seed may first occur in some third text that holds little else of a passage. So the short seeds that are still
+uncovered then try their other holders, more and more of them, until they are covered or no holder is left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.llm.arrays import cut_bytes, cut_lists, flat_lists, in_slices
+from watchfloor.llm.arrays import cut_lists, flat_lists, in_slices
 from watchfloor.llm.bloom import split_by_facts
-from watchfloor.llm.chaining import Anchor, align_chain, best_chains
+from watchfloor.llm.chaining import Alignment, Anchor, align_chain, best_chains, chain_through
 from watchfloor.llm.columns import text_of, unused_name
 from watchfloor.llm.copies import distinct_texts, exact_copies
+from watchfloor.llm.likely_sources import NO_LINK, WindowTest
+from watchfloor.llm.open_seeds import nominate, occurrences
+from watchfloor.llm.shared_seeds import WORD_BYTES, index_texts, places_by_text, words_and_places
 from watchfloor.llm.tables import store
 from watchfloor.llm.words import Words, sliding_minimum
 
-_SEEDS = "doc_id long, n_words int, seeds array<long>, places array<int>"
+_SEEDS = "doc_id long, length int, seeds array<long>, places array<int>"
 _PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "edits")
-_WORD_BYTES = 4
+_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,11 @@ class PassageSearch:
         """The shortest chain worth aligning. The short seeds of an exact passage always span as much."""
         return min(self.min_words // 2, self.min_words - 2 * (self.seed_window - self.seed_words))
 
+    @property
+    def edit_cost(self) -> float:
+        """The cost of an edit, in words, at which an alignment of ``min_identity`` scores nothing."""
+        return round(1 / (1 - self.min_identity), 9)
+
 
 FIFTY_WORDS = PassageSearch()
 
@@ -64,17 +75,12 @@ def find_passages(docs: DataFrame, search: PassageSearch = FIFTY_WORDS) -> DataF
     that text as its source. Rows that share an id are one document, for which the text with the smallest digest
     stands. Rows without an id cannot be named and are left out. Other input columns are ignored.
     """
-    copies = exact_copies(docs)[0]
-    texts = distinct_texts(docs, copies)
-    seeded = store(_short_seeds(texts, search))
-    short = store(_first_occurrences(seeded, search.seed_words))
-    shared = short.groupBy("doc_id").agg(F.collect_list("start").alias("places"))
-    shared = store(shared.where(F.array_max("places") - F.array_min("places") + search.seed_words >= search.min_chain))
-    regions = store(_full_seeds(texts.join(shared, "doc_id"), search))
-
-    matches = short.unionByName(_first_occurrences(regions, search.min_words)).where("doc_id <> source_doc_id")
-    aligned = _align(store(_chain(matches, search)), regions.select("doc_id", "words"), search)
-    lengths = seeded.where(F.col("n_words") >= search.min_words).selectExpr("doc_id AS class_id", "n_words")
+    copies, _, size = exact_copies(docs)
+    indexed = store(index_texts(distinct_texts(docs, copies), size, search.seed_words))
+    matches = _first_occurrences(_seeds(indexed, search)).where("doc_id <> source_doc_id")
+    aligned = _complete(store(_align(store(_chain(matches, search)), indexed, search)), indexed, search)
+
+    lengths = indexed.where(F.col("n_words") >= search.min_words).selectExpr("doc_id AS class_id", "n_words")
     copied = copies.where("doc_id <> class_id").join(lengths, "class_id")
     copied = copied.selectExpr("doc_id", "0", "n_words", "class_id", "0", "n_words", "0").toDF(*_PASSAGE_COLUMNS)
     identity = F.expr("1 - edits / greatest(end - start, source_end - source_start)")
@@ -109,54 +115,44 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return untouched.unionByName(shortened.drop(spans))
 
 
-def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, "text"):
-            words = Words.of(part["text"])
-            yield _seed_rows(part, words, *words.winnow(search.seed_words, search.seed_window))
-
-    return texts.mapInArrow(winnow, _SEEDS)
-
-
-def _full_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The hashed ``words`` of each text, and as seeds the runs of ``min_words`` that could occur in another one.
-
-    Such a run has a shared short seed, at one of the given ``places``, in each of its winnowing windows.
-    """
+def _seeds(indexed: DataFrame, search: PassageSearch) -> DataFrame:
+    """The shared ones of each text's winnowed seeds, and its runs of ``min_words`` in which all seeds are shared."""
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, "text"):
-            words, (places, bounds) = Words.of(part["text"]), flat_lists(part["places"])
-            unshared = np.ones(len(words.hashes), bool)
-            unshared[places + np.repeat(words.bounds[:-1], np.diff(bounds))] = False
-            seeded_window = ~sliding_minimum(unshared, search.seed_window - search.seed_words + 1)
-            all_seeded = sliding_minimum(seeded_window, search.min_words - search.seed_window + 1)
-            starts = np.flatnonzero(all_seeded & words.begins_window(search.min_words))
-            packed = cut_bytes(words.hashes.astype("<u4").view(np.uint8), _WORD_BYTES * words.bounds, pa.binary())
-            yield _seed_rows(part, words, starts, words.grams(search.min_words)[starts]).append_column("words", packed)
+        for part in in_slices(batches, "words"):
+            words, places = words_and_places(part)
+            shared = np.zeros(len(words.hashes), bool)
+            shared[places] = True
+            short, hashes = words.winnow(search.seed_words, search.seed_window)
+            yield _seed_rows(part, words, search.seed_words, short[shared[short]], hashes[shared[short]])
+            all_shared = sliding_minimum(shared, search.min_words - search.seed_words + 1)
+            full = np.flatnonzero(all_shared & words.begins_window(search.min_words))
+            yield _seed_rows(part, words, search.min_words, full, words.grams(search.min_words)[full])
 
-    return texts.mapInArrow(seed, f"{_SEEDS}, words binary")
+    return indexed.mapInArrow(seed, _SEEDS)
 
 
-def _seed_rows(texts: pa.RecordBatch, words: Words, places: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    bounds = np.searchsorted(places, words.bounds)
+def _seed_rows(
+    texts: pa.RecordBatch, words: Words, length: int, places: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": texts["doc_id"],
-            "n_words": words.counts.astype(np.int32),
-            "seeds": cut_lists(hashes.view(np.int64), bounds),
-            "places": cut_lists((places - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32), bounds),
+            "length": np.full(len(texts), length, np.int32),
+            "seeds": cut_lists(hashes.view(np.int64), np.searchsorted(places, words.bounds)),
+            "places": places_by_text(words, places),
         }
     )
 
 
-def _first_occurrences(seeded: DataFrame, length: int) -> DataFrame:
+def _first_occurrences(seeded: DataFrame) -> DataFrame:
     """Each occurrence of a seed that several documents hold, beside the seed's first occurrence."""
-    occurrences = seeded.select("doc_id", F.inline(F.arrays_zip("seeds", "places"))).toDF("doc_id", "seed", "start")
+    each = seeded.select("doc_id", "length", F.inline(F.arrays_zip("seeds", "places")))
+    each = each.toDF("doc_id", "length", "seed", "start")
     first, last = F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")
-    spread = occurrences.groupBy("seed").agg(first, last)
+    spread = each.groupBy("seed").agg(first, last)
     firsts = spread.where("last > first.doc_id").select("seed", "first.*").toDF("seed", "source_doc_id", "source_start")
-    return occurrences.join(store(firsts), "seed").drop("seed").withColumn("length", F.lit(length))
+    return each.join(store(firsts), "seed").drop("seed")
 
 
 def _chain(matches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -209,30 +205,105 @@ def _anchors(matches: np.ndarray, min_words: int) -> list[Anchor]:
     return sorted(cover + short)
 
 
-def _align(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """Fetch each chain's words from both documents, with a margin and no more, and align them."""
-    edit_cost = round(1 / (1 - search.min_identity), 9)
-
-    def with_words(rows: DataFrame, prefix: str, field: int) -> DataFrame:
-        skipped = F.greatest(F.col("anchors")[field] - search.min_words, F.lit(0))
-        end = F.element_at("anchors", field - 3) + F.element_at("anchors", -1) + search.min_words
-        cut = F.col("all_words").substr(_WORD_BYTES * skipped + 1, _WORD_BYTES * (end - skipped))
-        joined = rows.join(words.toDF(f"{prefix}doc_id", "all_words"), f"{prefix}doc_id")
+def _align(chains: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages along each chain."""
+
+    def bounds(field: int) -> tuple[Column, Column]:
+        return F.col("anchors")[field], F.element_at("anchors", field - 3) + F.element_at("anchors", -1)
+
+    return _passages(chains, indexed, bounds(0), bounds(1), search, _along)
+
+
+def _along(chain: list[Anchor], own: list, other: list, search: PassageSearch) -> list[Alignment]:
+    stretches = align_chain(chain, own, other, search.edit_cost)
+    return [found for found in stretches if found.end - found.start >= search.min_words]
+
+
+def _complete(found: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add passages until each shared seed is covered or has tried all its earlier holders."""
+    test = WindowTest(search.min_words, search.min_identity, search.seed_words)
+    unfold = partial(occurrences, test=test, max_gap=search.max_gap, window=search.seed_window)
+    covered = F.flatten(F.collect_list(F.array("start", "end"))).alias("covered")
+    n_open, unsettled = F.count_if("open").alias("n_open"), F.collect_set("start").alias("unsettled")
+
+    texts = indexed.join(found.groupBy("doc_id").agg(covered), "doc_id", "left")
+    texts = texts.withColumn("unsettled", F.lit(None).cast("array<int>"))
+    # Where all occurrences of a seed follow the same word, the seed before them has the same holders.
+    begins = F.expr(f"min(link) < max(link) OR min(link) = {NO_LINK} AS begins_match")
+    spread = unfold(texts).groupBy("seed").agg(F.count("*").alias("n_holders"), n_open, begins)
+    spread = store(spread.where("n_open > 0"))
+    seeds, width = spread.where("begins_match"), 1
+    while (hits := nominate(unfold(texts, placed=True), seeds, test, width)) is not None:
+        more = _extend(hits.dropna(subset="source_doc_id"), indexed, search)
+        found = found.unionByName(store(_outermost(more, "doc_id")))
+        waiting = hits.where("source_doc_id IS NULL").groupBy("doc_id").agg(unsettled)
+        waiting = waiting.join(found.groupBy("doc_id").agg(covered), "doc_id", "left")
+        settled, doubtful = split_by_facts(indexed, waiting, "doc_id")
+        nothing = F.array().cast("array<int>")
+        doubtful = doubtful.withColumn("unsettled", F.coalesce("unsettled", nothing))
+        texts = doubtful.unionByName(settled.withColumn("unsettled", nothing), allowMissingColumns=True)
+        seeds = unfold(doubtful).where("open").groupBy("seed").agg(n_open).join(spread.drop("n_open"), "seed")
+        width *= _GROWTH
+    return _outermost(found, "doc_id", "source_doc_id")
+
+
+def _extend(hits: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages through single matching seeds, which may reach as far as the regions of those."""
+    back, on = ((F.col(f"region_{side}") - F.col("start")) / search.min_identity for side in ("start", "end"))
+    seed = F.array("start", "source_start", F.lit(search.seed_words))
+    pairs = hits.groupBy("doc_id", "source_doc_id", "region_start", "region_end").agg(
+        F.flatten(F.sort_array(F.collect_list(seed))).alias("anchors"),
+        F.min(F.col("source_start") + F.floor(back)).cast("int").alias("first"),
+        F.max(F.col("source_start") + F.ceil(on)).cast("int").alias("last"),
+    )
+    region, source_region = (F.col("region_start"), F.col("region_end")), (F.col("first"), F.col("last"))
+    return _passages(pairs, indexed, region, source_region, search, _through)
+
+
+def _through(seeds: list[Anchor], own: list, other: list, search: PassageSearch) -> Iterator[Alignment]:
+    covered = np.zeros(len(own), bool)
+    for seed in seeds:
+        if not covered[seed.start : seed.start + seed.length].all():
+            for found in _along(chain_through(seed, own, other, search.max_gap), own, other, search):
+                covered[found.start : found.end] = True
+                yield found
+
+
+def _outermost(passages: DataFrame, *keys: str) -> DataFrame:
+    """Without the passages that lie within another one that has the same keys."""
+    order = Window.partitionBy(*keys).orderBy("start", F.desc("end"), "edits", *_PASSAGE_COLUMNS[3:6])
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("reached IS NULL OR end > reached").drop("reached")
+
+
+def _passages(
+    pairs: DataFrame,
+    indexed: DataFrame,
+    bounds: tuple[Column, Column],
+    source_bounds: tuple[Column, Column],
+    search: PassageSearch,
+    aligner: Callable[..., Iterable[Alignment]],
+) -> DataFrame:
+    """Fetch the words within the bounds from both documents, with a margin and no more, and align the ``anchors``."""
+
+    def with_words(rows: DataFrame, prefix: str, start: Column, end: Column) -> DataFrame:
+        skipped = F.greatest(start - search.min_words, F.lit(0))
+        cut = F.col("all_words").substr(WORD_BYTES * skipped + 1, WORD_BYTES * (end + search.min_words - skipped))
+        joined = rows.join(indexed.selectExpr(f"doc_id AS {prefix}doc_id", "words AS all_words"), f"{prefix}doc_id")
         return joined.withColumns({f"{prefix}skipped": skipped, f"{prefix}words": cut}).drop("all_words")
 
     def passages_of(row: dict) -> Iterator[tuple]:
         own, other = (np.frombuffer(row[side], "<u4").tolist() for side in ("words", "source_words"))
         skipped, source_skipped = row["skipped"], row["source_skipped"]
         anchors = np.reshape(row["anchors"], (-1, 3)) - (skipped, source_skipped, 0)
-        for found in align_chain(list(map(Anchor._make, anchors.tolist())), own, other, edit_cost):
-            if found.end - found.start >= search.min_words:
-                source = row["source_doc_id"], source_skipped + found.source_start, source_skipped + found.source_end
-                yield row["doc_id"], skipped + found.start, skipped + found.end, *source, found.edits
+        for found in aligner(list(map(Anchor._make, anchors.tolist())), own, other, search):
+            source = row["source_doc_id"], source_skipped + found.source_start, source_skipped + found.source_end
+            yield row["doc_id"], skipped + found.start, skipped + found.end, *source, found.edits
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "words"):
             found = np.array([passage for row in part.to_pylist() for passage in passages_of(row)], np.int64)
             yield pa.record_batch(list(found.reshape(-1, len(_PASSAGE_COLUMNS)).T), _PASSAGE_COLUMNS)
 
-    fetched = with_words(with_words(chains, "source_", 1), "", 0)
+    fetched = with_words(with_words(pairs, "source_", *source_bounds), "", *bounds)
     return fetched.mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
