@@ -126,6 +126,27 @@ def test_holders_that_nearly_match_do_not_hide_the_source(spark):
     assert found == [(1001, 0, 80, 1000, 0, 80, 1)]
 
 
+def test_short_passages_with_many_edits_are_found(spark):
+    changes = [
+        (60, range(9, 59, 10)),
+        (60, range(7, 60, 8)),
+        (100, range(7, 100, 8)),
+        (55, range(6, 55, 7)),
+        (60, range(6, 60, 6)),
+        (60, range(25, 35)),
+        (50, [2, 47]),
+    ]
+    rows, expected = [], []
+    for number, (length, places) in enumerate(changes * 10):
+        passage = prose(number, length)
+        rows += [(number, passage), (100 + number, f"{prose(100 + number, 9)} {edited(passage, *places)} and so on")]
+        # Four equal words only just pay for the edit before them, so a passage that is long enough ends without them.
+        end = places[-1] if length - places[-1] == 5 else length
+        expected.append((100 + number, 9, 9 + end, number, 0, end, sum(place < end for place in places)))
+
+    assert passages_in(spark, rows) == expected
+
+
 def test_removal_leaves_the_first_occurrence(spark):
     passage = prose(1, 60)
     rows = [(1, f"First: {passage}."), (2, f"Déjà vu, {passage}. The end."), (3, passage), (4, None), (None, passage)]

@@ -8,9 +8,12 @@ String Matching", 1985), so its cost grows with the number of edits and not with
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 _FRUITLESS_EDITS = 5
+# At this cost an extension gains if it has more equal words than edits.
+_LENIENT_EDIT_COST = 2
 
 
 class Anchor(NamedTuple):
@@ -131,19 +134,65 @@ def align_chain(chain: Sequence[Anchor], words: list, source: list, edit_cost: f
     return stretches
 
 
+def long_alignments(
+    stretches: Sequence[Alignment], words: list, source: list, edit_cost: float, min_words: int
+) -> Iterator[Alignment]:
+    """The alignments of ``min_words`` or more, and without a negative score, that a chain's stretches make up.
+
+    The best-scoring stretch of a passage can be shorter than the passage. So a short stretch is joined with its
+    neighbours, or else extended, even if that lowers its score. No stretch pays more than ``min_words`` towards the
+    gaps, which keeps a long match from carrying unrelated text along.
+    """
+    long = [part.end - part.start >= min_words for part in stretches]
+    gaps = [_edits_between(*neighbours, words, source) for neighbours in pairwise(stretches)]
+    surplus = [max(part.score(edit_cost) - min_words, 0) for part in stretches]
+    reached = -1
+    for first, whole in enumerate(stretches):
+        best, last, withheld = whole, first, surplus[first]
+        for at in range(first + 1, len(stretches)):
+            if long[at - 1] and long[at]:
+                break
+            part, withheld = stretches[at], withheld + surplus[at]
+            edits = whole.edits + gaps[at - 1] + part.edits
+            whole = whole._replace(end=part.end, source_end=part.source_end, edits=edits)
+            if whole.score(edit_cost) >= withheld:
+                best, last = whole, at
+        if last > reached:
+            for found in _ever_longer(best, words, source, edit_cost):
+                if found.end - found.start >= min_words and found.score(edit_cost) >= 0:
+                    reached = last
+                    yield found
+                    break
+
+
+def _ever_longer(part: Alignment, words: list, source: list, edit_cost: float) -> Iterator[Alignment]:
+    """The alignment, and then its extensions by more and more edits."""
+    yield part
+    start, end, source_start, source_end, edits = part
+    sides = (words[:start][::-1], source[:source_start][::-1]), (words[end:], source[source_end:])
+    backs, ons = ([_extend(*side, cost) for cost in (edit_cost, _LENIENT_EDIT_COST)] for side in sides)
+    for back, source_back, before in backs:
+        for on, source_on, after in ons:
+            source_bounds = source_start - source_back, source_end + source_on
+            yield Alignment(start - back, end + on, *source_bounds, before + edits + after)
+
+
 def _onward(seed: Anchor, words: list, source: list, max_gap: int) -> Iterator[Anchor]:
     """The seed and the matches that follow it, each grown as far as the words are equal."""
     start, source_start, size = seed
+
+    def runs(text: list, first: int) -> Iterator[tuple[int, tuple]]:
+        return enumerate(zip(*(text[at : at + max_gap + 1] for at in range(first, first + size)), strict=False))
+
     while True:
         end, source_end = start + size, source_start + size
         while end < len(words) and source_end < len(source) and words[end] == source[source_end]:
             end, source_end = end + 1, source_end + 1
         yield Anchor(start, source_start, end - start)
         ahead = {}
-        for gap in range(min(max_gap, len(source) - source_end - size) + 1):
-            ahead.setdefault(tuple(source[source_end + gap : source_end + gap + size]), []).append(gap)
-        runs = (tuple(words[end + gap : end + gap + size]) for gap in range(max_gap + 1))
-        gaps = [(gap, source_gap) for gap, run in enumerate(runs) for source_gap in ahead.get(run, ())]
+        for gap, run in runs(source, source_end):
+            ahead.setdefault(run, []).append(gap)
+        gaps = [(gap, source_gap) for gap, run in runs(words, end) for source_gap in ahead.get(run, ())]
         if not gaps:
             return
         gap, source_gap = min(gaps, key=lambda both: 2 * max(both) - min(both))
@@ -175,6 +224,8 @@ def _edits_between(before: Alignment, after: Alignment, words: list, source: lis
 def _extend(own: list, other: list, edit_cost: float) -> tuple[int, int, int]:
     """How many words of either list the best-scoring alignment of their beginnings takes, and with how many edits."""
     best, best_score = (0, 0, 0), 0
+    if set(own[: _FRUITLESS_EDITS + 1]).isdisjoint(other[: _FRUITLESS_EDITS + 1]):
+        return best
     for edits, front in enumerate(_wavefronts(own, other)):
         if edits > best[2] + _FRUITLESS_EDITS:
             break

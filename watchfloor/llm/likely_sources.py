@@ -39,17 +39,12 @@ class Occurrences:
 
 @dataclass(frozen=True)
 class WindowTest:
-    """Whether some ``min_words`` words that include a seed align with another holder's at ``min_identity``."""
+    """Whether ``min_words`` or more around a seed align with another holder's, from one equal word to another."""
 
     min_words: int
     min_identity: float
     seed_words: int
 
-    @property
-    def most_unmatched(self) -> int:
-        """How many of the window's words may lack a partner."""
-        return int(round(self.min_words * (1 - self.min_identity), 9))
-
     @property
     def most_edits(self) -> int:
         """The edits that the window may have. Words that only the source has make it longer and so allow more."""
@@ -116,7 +111,7 @@ class WindowTest:
             table[side, np.arange(len(holders))] = 0
         for part in np.array_split(askers, min(len(askers) * len(holders) // _SIEVE_BYTES + 1, len(askers))):
             lacks_before, lacks_after = lacks[:, :, : np.searchsorted(holders, part[-1])]
-            before, after = self._own_sides(contexts[part])
+            before, after = (side[: self.min_words - self.seed_words] for side in self._own_sides(contexts[part]))
             lacking = np.zeros((len(part), lacks_before.shape[1]), lacks.dtype)
             for word in before:
                 lacking += lacks_before[word]
@@ -125,14 +120,15 @@ class WindowTest:
                 lacking -= lacks_before[leaving]
                 lacking += lacks_after[entering]
                 np.minimum(least, lacking, out=least)
-            own, other = np.divmod(np.flatnonzero(least <= self.most_unmatched), max(least.shape[1], 1))
+            own, other = np.divmod(np.flatnonzero(least <= self.most_edits), max(least.shape[1], 1))
             earlier = holders[other] < part[own]
             yield part[own[earlier]], holders[other[earlier]]
 
     def _least_edits(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
         """For each pair of contexts, the edits of the best window."""
         sides = zip(self._own_sides(own), self._sides(other), strict=True)
-        before, after = (_prefix_edits(*pair, self.most_edits) for pair in sides)
+        beside = self.min_words - self.seed_words
+        before, after = (_prefix_edits(*pair, self.most_edits)[: beside + 1] for pair in sides)
         return (before + after[::-1]).min(axis=0)
 
     def _sides(self, contexts: np.ndarray) -> list[np.ndarray]:
@@ -140,22 +136,25 @@ class WindowTest:
         return [contexts.T[: self.reach][::-1], contexts.T[self.reach + self.seed_words :]]
 
     def _own_sides(self, contexts: np.ndarray) -> list[np.ndarray]:
-        sides = (np.ascontiguousarray(side[: self.min_words - self.seed_words]) for side in self._sides(contexts))
+        sides = map(np.ascontiguousarray, self._sides(contexts))
         return [side + (side == _NO_WORD) * np.uint8(_NO_OWN_WORD) for side in sides]
 
 
 def _prefix_edits(own: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
-    """By column, the edits between the first 0, 1, 2, ... own words and any beginning of the others, up to ``most``."""
-    kind, other = np.min_scalar_type(2 * (len(own) + most)), np.pad(np.ascontiguousarray(other), ((most, 0), (0, 0)))
+    """By column, the edits that align at least 0, 1, 2, ... own words and end on an equal one. Exact up to ``most``."""
+    kind = np.min_scalar_type(2 * (len(own) + 2 * most + 1))
+    other = np.pad(np.ascontiguousarray(other), ((most, most), (0, 0)))
     band = np.repeat(np.abs(np.arange(-most, most + 1)).astype(kind)[:, None], own.shape[1], axis=1)
     least = np.zeros((len(own) + 1, own.shape[1]), kind)
     for at, word in enumerate(own):
-        dropped = band[1:] + 1
-        band += (other[at : at + len(band)] != word).view(np.uint8)
+        differs, dropped = (other[at : at + len(band)] != word).view(np.uint8), band[1:] + 1
+        (band + differs * kind.type(most + 1)).min(axis=0, out=least[at + 1])
+        band += differs
         np.minimum(band[:-1], dropped, out=band[:-1])
         for skipped in (1 << power for power in range(most.bit_length())):
             np.minimum(band[skipped:], band[:-skipped] + skipped, out=band[skipped:])
-        band.min(axis=0, out=least[at + 1])
+    for at in reversed(range(len(own))):
+        np.minimum(least[at], least[at + 1], out=least[at])
     return least
 
 

@@ -26,7 +26,7 @@ _OCCURRENCE = "seed long, link long, open boolean"
 _PLACE = "doc_id long, start int, region_start int, region_end int"
 
 
-def occurrences(indexed: DataFrame, test: WindowTest, max_gap: int, window: int, placed: bool = False) -> DataFrame:
+def occurrences(indexed: DataFrame, test: WindowTest, max_gap: int, placed: bool = False) -> DataFrame:
     """Each shared seed of the indexed texts and whether it is ``open``; if ``placed``, also its place and context.
 
     The texts come with the bounds of their ``covered`` stretches and with the places that are ``unsettled``, or null if
@@ -36,7 +36,6 @@ def occurrences(indexed: DataFrame, test: WindowTest, max_gap: int, window: int,
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "words"):
             words, places = words_and_places(part)
-            places = np.intersect1d(places, words.winnow(test.seed_words, window)[0])
             texts = words.text_of(places)
             follows = ~first_of_run(places - np.arange(len(places)), texts)
             is_open = _open(part, words, places, follows, test.seed_words) & (words.counts[texts] >= test.min_words)

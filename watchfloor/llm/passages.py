@@ -4,8 +4,10 @@ A seed is a hashed run of words. Each occurrence is first joined with the seed's
 million documents share gives a million matches and not their pairs. Short winnowed seeds survive edits, and every run
 of the minimum passage length is a seed too, so no exact passage can be missed.
 
-A short seed may first occur in some third text that holds little else of a passage. So the short seeds that are still
-uncovered then try their other holders, more and more of them, until they are covered or no holder is left.
+That settles most repeats cheaply, but a short seed may first occur in some third text that holds little else of a
+passage, and winnowing may keep none of an edited passage's seeds. So every shared short seed that is still uncovered,
+winnowed or not, then tries more and more of its holders, until it is covered or no holder is left. There a single
+matching seed is enough to be extended.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import cut_lists, flat_lists, in_slices
 from watchfloor.llm.bloom import split_by_facts
-from watchfloor.llm.chaining import Alignment, Anchor, align_chain, best_chains, chain_through
+from watchfloor.llm.chaining import Alignment, Anchor, align_chain, best_chains, chain_through, long_alignments
 from watchfloor.llm.columns import text_of, unused_name
 from watchfloor.llm.copies import distinct_texts, exact_copies
 from watchfloor.llm.likely_sources import NO_LINK, WindowTest
@@ -51,7 +53,7 @@ class PassageSearch:
 
     @property
     def min_chain(self) -> int:
-        """The shortest chain worth aligning. The short seeds of an exact passage always span as much."""
+        """The shortest chain of first occurrences worth aligning. The seeds of an exact passage span as much."""
         return min(self.min_words // 2, self.min_words - 2 * (self.seed_window - self.seed_words))
 
     @property
@@ -69,7 +71,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = FIFTY_WORDS) -> DataF
     Returns ``doc_id, start, end, source_doc_id, source_start, source_end``, as word numbers with exclusive ends, the
     word ``edits`` between the two, and the ``identity``: one less the edits per word of the longer side. Case and
     punctuation are ignored. Every word in an exact repeat of ``min_words`` lies in some passage; an edited repeat is
-    found if enough of its seeds survive. Passages from different sources may overlap.
+    aligned if one seed survives within ``min_words`` that reach ``min_identity``. Passages may overlap.
 
     Texts are searched whole, and null or empty ones hold nothing. An exact copy is one passage, with the smallest id of
     that text as its source. Rows that share an id are one document, for which the text with the smallest digest
@@ -214,15 +216,15 @@ def _align(chains: DataFrame, indexed: DataFrame, search: PassageSearch) -> Data
     return _passages(chains, indexed, bounds(0), bounds(1), search, _along)
 
 
-def _along(chain: list[Anchor], own: list, other: list, search: PassageSearch) -> list[Alignment]:
+def _along(chain: list[Anchor], own: list, other: list, search: PassageSearch) -> Iterator[Alignment]:
     stretches = align_chain(chain, own, other, search.edit_cost)
-    return [found for found in stretches if found.end - found.start >= search.min_words]
+    return long_alignments(stretches, own, other, search.edit_cost, search.min_words)
 
 
 def _complete(found: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
     """Add passages until each shared seed is covered or has tried all its earlier holders."""
     test = WindowTest(search.min_words, search.min_identity, search.seed_words)
-    unfold = partial(occurrences, test=test, max_gap=search.max_gap, window=search.seed_window)
+    unfold = partial(occurrences, test=test, max_gap=search.max_gap)
     covered = F.flatten(F.collect_list(F.array("start", "end"))).alias("covered")
     n_open, unsettled = F.count_if("open").alias("n_open"), F.collect_set("start").alias("unsettled")
 
