@@ -76,6 +76,7 @@ def test_exact_and_edited_passages_are_found_with_their_bounds(spark):
         (4, 60, 180, 1, 10, 130, 0),
         (6, 0, 50, 1, 10, 60, 0),
         (7, 0, 180, 4, 0, 180, 0),
+        (12, 60, 120, 12, 0, 60, 0),
     ]
 
 
@@ -93,12 +94,12 @@ def test_every_repeated_window_is_covered_and_every_passage_is_real(spark, many_
     covered, first_holder = defaultdict(set), {}
     for doc_id, start, end, source, source_start, source_end, edits in found:
         covered[doc_id] |= set(range(start, end))
-        assert source < doc_id and end - start >= 50
+        assert (source, source_end) <= (doc_id, start) and end - start >= 50
         assert edit_distance(texts[doc_id][start:end], texts[source][source_start:source_end]) <= edits
         assert 5 * edits <= max(end - start, source_end - source_start)
     for doc_id, own in enumerate(texts):
         for start in range(len(own) - 49):
-            if first_holder.setdefault(tuple(own[start : start + 50]), doc_id) < doc_id:
+            if first_holder.setdefault(tuple(own[start : start + 50]), (doc_id, start + 50)) <= (doc_id, start):
                 assert covered[doc_id] >= set(range(start, start + 50))
     assert 20 < len(found) < 200
 
@@ -147,6 +148,23 @@ def test_short_passages_with_many_edits_are_found(spark):
     assert passages_in(spark, rows) == expected
 
 
+def test_repeats_within_one_document_are_cut_down_to_the_first(spark):
+    twice, reworded, looping = prose(1, 60), prose(2, 70), prose(3, 60)
+    rows = [
+        (1, f"{twice} between {twice} end"),
+        (2, f"{reworded} between {edited(reworded, *range(7, 64, 8))} end"),
+        (3, f"{looping} {looping} {looping} {prose(3, 25)} end"),
+        (4, "same " * 99),
+        (5, "other " * 500),
+    ]
+    docs = documents(spark, rows)
+
+    left = sorted(remove_passages(docs, find_passages(docs)).collect())
+
+    shortened = [(1, f"{twice} between end"), (2, f"{reworded} between end"), (3, f"{looping} end")]
+    assert left == [*shortened, rows[3], (5, "other " * 50)]
+
+
 def test_removal_leaves_the_first_occurrence(spark):
     passage = prose(1, 60)
     rows = [(1, f"First: {passage}."), (2, f"Déjà vu, {passage}. The end."), (3, passage), (4, None), (None, passage)]

@@ -106,6 +106,21 @@ def chain_through(seed: Anchor, words: list, source: list, max_gap: int) -> list
     return [*before, own._replace(length=own.length + rest.length - seed.length), *after]
 
 
+def widened_chain(chain: Sequence[Anchor], words: list, source: list) -> list[Anchor]:
+    """The chain with all the equal words that adjoin its anchors."""
+    return [Anchor(part.start, part.source_start, part.end - part.start) for part in _widened(chain, words, source)]
+
+
+def clip_chain(chain: Sequence[Anchor], start: int, source_end: int) -> list[Anchor]:
+    """What lies from ``start`` on in the text, counted from there, and before ``source_end`` in the source."""
+    clipped = []
+    for anchor in chain:
+        lost = max(start - anchor.start, 0)
+        if (length := min(anchor.length, source_end - anchor.source_start) - lost) > 0:
+            clipped.append(Anchor(anchor.start + lost - start, anchor.source_start + lost, length))
+    return clipped
+
+
 def align_chain(chain: Sequence[Anchor], words: list, source: list, edit_cost: float) -> list[Alignment]:
     """Align the gaps of a chain and extend its ends, and return its best-scoring stretches, which cover every anchor.
 

@@ -21,7 +21,7 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passages of fifty words or more that repeat an earlier document, exactly or with small edits."""
+    """List the passages of fifty words or more that repeat earlier text, exactly or with small edits."""
     return find_passages(read_corpus(spark, data_dir, "documents"))
 
 

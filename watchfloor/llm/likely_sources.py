@@ -71,7 +71,7 @@ class WindowTest:
             counts = np.minimum(earlier[askers], high) - low
             for own, other in _in_batches(self._pairs(rows, askers, holders, firsts[askers] + low, counts)):
                 new = (rows.links[own] != rows.links[other]) | (rows.links[own] == NO_LINK)
-                new &= rows.docs[own] != rows.docs[other]
+                new &= (rows.docs[own] != rows.docs[other]) | (rows.starts[own] - rows.starts[other] >= self.min_words)
                 new &= passed[own] < limit
                 own, other = own[new], other[new]
                 close = self._least_edits(rows.contexts[own], rows.contexts[other]) <= self.most_edits

@@ -1,4 +1,4 @@
-"""Passages that repeat an earlier document, exactly or with edits: seed, chain and align.
+"""Passages that repeat earlier text, exactly or with edits: seed, chain and align.
 
 A seed is a hashed run of words. Each occurrence is first joined with the seed's first occurrence, so a passage that a
 million documents share gives a million matches and not their pairs. Short winnowed seeds survive edits, and every run
@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import cut_lists, flat_lists, in_slices
 from watchfloor.llm.bloom import split_by_facts
-from watchfloor.llm.chaining import Alignment, Anchor, align_chain, best_chains, chain_through, long_alignments
+from watchfloor.llm.chaining import (
+    Alignment,
+    Anchor,
+    align_chain,
+    best_chains,
+    chain_through,
+    clip_chain,
+    long_alignments,
+    widened_chain,
+)
 from watchfloor.llm.columns import text_of, unused_name
 from watchfloor.llm.copies import distinct_texts, exact_copies
 from watchfloor.llm.likely_sources import NO_LINK, WindowTest
@@ -66,12 +75,13 @@ FIFTY_WORDS = PassageSearch()
 
 
 def find_passages(docs: DataFrame, search: PassageSearch = FIFTY_WORDS) -> DataFrame:
-    """One row per passage that a document shares with one of a smaller id, its source.
+    """One row per passage that a document shares with its source: one of a smaller id, or its own earlier text.
 
     Returns ``doc_id, start, end, source_doc_id, source_start, source_end``, as word numbers with exclusive ends, the
     word ``edits`` between the two, and the ``identity``: one less the edits per word of the longer side. Case and
     punctuation are ignored. Every word in an exact repeat of ``min_words`` lies in some passage; an edited repeat is
-    aligned if one seed survives within ``min_words`` that reach ``min_identity``. Passages may overlap.
+    aligned if one seed survives within ``min_words`` that reach ``min_identity``. Passages may overlap each other,
+    but never their own source: within one document, that ends before the passage starts.
 
     Texts are searched whole, and null or empty ones hold nothing. An exact copy is one passage, with the smallest id of
     that text as its source. Rows that share an id are one document, for which the text with the smallest digest
@@ -79,7 +89,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = FIFTY_WORDS) -> DataF
     """
     copies, _, size = exact_copies(docs)
     indexed = store(index_texts(distinct_texts(docs, copies), size, search.seed_words))
-    matches = _first_occurrences(_seeds(indexed, search)).where("doc_id <> source_doc_id")
+    matches = _first_occurrences(_seeds(indexed, search))
+    matches = matches.where(f"doc_id <> source_doc_id OR start - source_start >= {search.min_words}")
     aligned = _complete(store(_align(store(_chain(matches, search)), indexed, search)), indexed, search)
 
     lengths = indexed.where(F.col("n_words") >= search.min_words).selectExpr("doc_id AS class_id", "n_words")
@@ -148,12 +159,11 @@ def _seed_rows(
 
 
 def _first_occurrences(seeded: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents hold, beside the seed's first occurrence."""
+    """Each occurrence of a seed that occurs more than once, beside the seed's first occurrence."""
     each = seeded.select("doc_id", "length", F.inline(F.arrays_zip("seeds", "places")))
     each = each.toDF("doc_id", "length", "seed", "start")
-    first, last = F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")
-    spread = each.groupBy("seed").agg(first, last)
-    firsts = spread.where("last > first.doc_id").select("seed", "first.*").toDF("seed", "source_doc_id", "source_start")
+    spread = each.groupBy("seed").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    firsts = spread.where("n > 1").select("seed", "first.*").toDF("seed", "source_doc_id", "source_start")
     return each.join(store(firsts), "seed").drop("seed")
 
 
@@ -216,9 +226,29 @@ def _align(chains: DataFrame, indexed: DataFrame, search: PassageSearch) -> Data
     return _passages(chains, indexed, bounds(0), bounds(1), search, _along)
 
 
-def _along(chain: list[Anchor], own: list, other: list, search: PassageSearch) -> Iterator[Alignment]:
-    stretches = align_chain(chain, own, other, search.edit_cost)
-    return long_alignments(stretches, own, other, search.edit_cost, search.min_words)
+def _along(chain: list[Anchor], own: list, other: list, lead: int, search: PassageSearch) -> Iterator[Alignment]:
+    """A chain's passages. The first ``lead`` of the other words come before the own ones in the corpus.
+
+    Text that repeats itself several times in a row runs into its source, and is aligned in pieces that do not.
+    """
+
+    def aligned(anchors: list[Anchor], words: list, source: list) -> Iterator[Alignment]:
+        stretches = align_chain(anchors, words, source, search.edit_cost) if anchors else []
+        return long_alignments(stretches, words, source, search.edit_cost, search.min_words)
+
+    for found in aligned(chain, own, other):
+        if found.source_end <= lead + found.start:
+            yield found
+            continue
+        matches, cut, last_cut = widened_chain(chain, own, other), found.start, found.end - search.min_words
+        while True:
+            next_cut = cut + search.seed_words
+            for piece in aligned(clip_chain(matches, cut, lead + cut), own[cut:], other[: lead + cut]):
+                yield piece._replace(start=cut + piece.start, end=cut + piece.end)
+                next_cut = max(next_cut, cut + piece.end)
+            if cut == last_cut or next_cut >= found.end:
+                break
+            cut = min(next_cut, last_cut)
 
 
 def _complete(found: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
@@ -262,11 +292,11 @@ def _extend(hits: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataF
     return _passages(pairs, indexed, region, source_region, search, _through)
 
 
-def _through(seeds: list[Anchor], own: list, other: list, search: PassageSearch) -> Iterator[Alignment]:
+def _through(seeds: list[Anchor], own: list, other: list, lead: int, search: PassageSearch) -> Iterator[Alignment]:
     covered = np.zeros(len(own), bool)
     for seed in seeds:
         if not covered[seed.start : seed.start + seed.length].all():
-            for found in _along(chain_through(seed, own, other, search.max_gap), own, other, search):
+            for found in _along(chain_through(seed, own, other, search.max_gap), own, other, lead, search):
                 covered[found.start : found.end] = True
                 yield found
 
@@ -298,7 +328,8 @@ def _passages(
         own, other = (np.frombuffer(row[side], "<u4").tolist() for side in ("words", "source_words"))
         skipped, source_skipped = row["skipped"], row["source_skipped"]
         anchors = np.reshape(row["anchors"], (-1, 3)) - (skipped, source_skipped, 0)
-        for found in aligner(list(map(Anchor._make, anchors.tolist())), own, other, search):
+        lead = skipped - source_skipped if row["doc_id"] == row["source_doc_id"] else len(other)
+        for found in aligner(list(map(Anchor._make, anchors.tolist())), own, other, lead, search):
             source = row["source_doc_id"], source_skipped + found.source_start, source_skipped + found.source_end
             yield row["doc_id"], skipped + found.start, skipped + found.end, *source, found.edits
 
