@@ -80,8 +80,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = FIFTY_WORDS) -> DataF
     Returns ``doc_id, start, end, source_doc_id, source_start, source_end``, as word numbers with exclusive ends, the
     word ``edits`` between the two, and the ``identity``: one less the edits per word of the longer side. Case and
     punctuation are ignored. Every word in an exact repeat of ``min_words`` lies in some passage; an edited repeat is
-    aligned if one seed survives within ``min_words`` that reach ``min_identity``. Passages may overlap each other,
-    but never their own source: within one document, that ends before the passage starts.
+    aligned if one seed survives within ``min_words`` that reach ``min_identity`` and have equal words at both ends.
+    Passages may overlap each other, but never their own source.
 
     Texts are searched whole, and null or empty ones hold nothing. An exact copy is one passage, with the smallest id of
     that text as its source. Rows that share an id are one document, for which the text with the smallest digest
@@ -296,11 +296,30 @@ def _through(seeds: list[Anchor], own: list, other: list, lead: int, search: Pas
     covered = np.zeros(len(own), bool)
     for seed in seeds:
         if not covered[seed.start : seed.start + seed.length].all():
-            for found in _along(chain_through(seed, own, other, search.max_gap), own, other, lead, search):
+            for found in _around(seed, own, other, lead, search):
                 covered[found.start : found.end] = True
                 yield found
 
 
+def _around(seed: Anchor, own: list, other: list, lead: int, search: PassageSearch) -> list[Alignment]:
+    """The passages at one seed. The words in view double until they hold those whole, so a miss costs little."""
+    margin = search.max_gap + search.seed_words
+    reach = search.min_words + margin
+    while True:
+        skip, source_skip = max(seed.start - reach, 0), max(seed.source_start - 2 * reach, 0)
+        words, source = own[skip : seed.start + reach], other[source_skip : seed.source_start + 2 * reach]
+        near = Anchor(seed.start - skip, seed.source_start - source_skip, seed.length)
+        chain = chain_through(near, words, source, search.max_gap)
+        found = [
+            Alignment(*np.add(one, (skip, skip, source_skip, source_skip, 0)).tolist())
+            for one in _along(chain, words, source, lead + skip - source_skip, search)
+            if one.start < near.start + near.length and near.start < one.end
+        ]
+        if all(max(seed.start - one.start, one.end - seed.start) + margin <= reach for one in found):
+            return found
+        reach *= 2
+
+
 def _outermost(passages: DataFrame, *keys: str) -> DataFrame:
     """Without the passages that lie within another one that has the same keys."""
     order = Window.partitionBy(*keys).orderBy("start", F.desc("end"), "edits", *_PASSAGE_COLUMNS[3:6])
