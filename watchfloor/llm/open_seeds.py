@@ -23,14 +23,14 @@ CELL_ROWS = 1 << 14
 
 _GROUP_ROWS, _BATCH_ROWS = 60_000, 20_000
 _OCCURRENCE = "seed long, link long, open boolean"
-_PLACE = "doc_id long, start int, region_start int, region_end int"
+_PLACE = "doc_id long, start int"
 
 
-def occurrences(indexed: DataFrame, test: WindowTest, max_gap: int, placed: bool = False) -> DataFrame:
+def occurrences(indexed: DataFrame, test: WindowTest, placed: bool = False) -> DataFrame:
     """Each shared seed of the indexed texts and whether it is ``open``; if ``placed``, also its place and context.
 
     The texts come with the bounds of their ``covered`` stretches and with the places that are ``unsettled``, or null if
-    all are. A *region* is a stretch of shared seeds without a gap of more than ``max_gap``, so no chain leaves it.
+    all are.
     """
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,14 +49,7 @@ def occurrences(indexed: DataFrame, test: WindowTest, max_gap: int, placed: bool
                 yield pa.record_batch(columns)
                 continue
             starts = (places - words.bounds[texts]).astype(np.int32)
-            opens = first_of_run(texts) | (np.diff(places, prepend=0) > max_gap + test.seed_words)
-            regions = np.cumsum(opens) - 1
-            columns |= {
-                "doc_id": part["doc_id"].take(texts),
-                "start": starts,
-                "region_start": starts[opens][regions],
-                "region_end": starts[np.roll(opens, -1)][regions] + test.seed_words,
-            }
+            columns |= {"doc_id": part["doc_id"].take(texts), "start": starts}
             rows, (contexts, own) = pa.record_batch(columns), test.contexts(words, places)
             for at in range(0, len(rows), _BATCH_ROWS):
                 some = contexts[own[at : at + _BATCH_ROWS]]
@@ -84,7 +77,7 @@ def nominate(placed: DataFrame, seeds: DataFrame, test: WindowTest, width: int)
         spare = np.arange(len(own)) - np.searchsorted(own, own) == width
         unsettled = np.union1d(own[spare], askers[column["blocks_left"][askers]])
         sources = pa.concat_arrays([pa.array(other[~spare]), pa.nulls(len(unsettled), pa.int64())])
-        hits = group.select(["doc_id", "start", "region_start", "region_end"]).take(np.append(own[~spare], unsettled))
+        hits = group.select(["doc_id", "start"]).take(np.append(own[~spare], unsettled))
         for name in ("doc_id", "start"):
             hits = hits.append_column(f"source_{name}", group[name].take(sources))
         return hits

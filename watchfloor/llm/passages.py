@@ -254,7 +254,7 @@ def _along(chain: list[Anchor], own: list, other: list, lead: int, search: Passa
 def _complete(found: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
     """Add passages until each shared seed is covered or has tried all its earlier holders."""
     test = WindowTest(search.min_words, search.min_identity, search.seed_words)
-    unfold = partial(occurrences, test=test, max_gap=search.max_gap)
+    unfold = partial(occurrences, test=test)
     covered = F.flatten(F.collect_list(F.array("start", "end"))).alias("covered")
     n_open, unsettled = F.count_if("open").alias("n_open"), F.collect_set("start").alias("unsettled")
 
@@ -280,16 +280,11 @@ def _complete(found: DataFrame, indexed: DataFrame, search: PassageSearch) -> Da
 
 
 def _extend(hits: DataFrame, indexed: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages through single matching seeds, which may reach as far as the regions of those."""
-    back, on = ((F.col(f"region_{side}") - F.col("start")) / search.min_identity for side in ("start", "end"))
-    seed = F.array("start", "source_start", F.lit(search.seed_words))
-    pairs = hits.groupBy("doc_id", "source_doc_id", "region_start", "region_end").agg(
-        F.flatten(F.sort_array(F.collect_list(seed))).alias("anchors"),
-        F.min(F.col("source_start") + F.floor(back)).cast("int").alias("first"),
-        F.max(F.col("source_start") + F.ceil(on)).cast("int").alias("last"),
-    )
-    region, source_region = (F.col("region_start"), F.col("region_end")), (F.col("first"), F.col("last"))
-    return _passages(pairs, indexed, region, source_region, search, _through)
+    """The passages through single matching seeds. Those may reach anywhere, so both texts are fetched whole."""
+    seeds = F.sort_array(F.collect_list(F.array("start", "source_start", F.lit(search.seed_words))))
+    pairs = hits.groupBy("doc_id", "source_doc_id").agg(F.flatten(seeds).alias("anchors"))
+    whole = F.lit(0), (F.length("all_words") / WORD_BYTES).cast("int")
+    return _passages(pairs, indexed, whole, whole, search, _through)
 
 
 def _through(seeds: list[Anchor], own: list, other: list, lead: int, search: PassageSearch) -> Iterator[Alignment]:
