@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_table, run_sql
+from tests.llm.made_up import documents
 from tests.llm.test_secret_scan import brute_force
 from watchfloor.llm import definitions, jobs
 from watchfloor.llm.__main__ import main
@@ -43,13 +44,28 @@ def test_secret_findings_list_every_match(spark, sample_dir, texts):
     rows = jobs.secret_findings(spark, sample_dir).collect()
 
     for row in rows:
-        found = brute_force(texts[row.doc_id])
+        found = brute_force(texts[row.doc_id], whole_kinds=["assign"])
         base = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found if kind in ("assign", "access", "hex"))
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         assert row[1:5] == (*map(base.count, ("assign", "access", "hex")), hashlib.sha256(base.encode()).hexdigest())
     assert len(rows) == len(texts) and any(row.spans for row in rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for this test.
+    rows = [(1, f"😀 Token = '{'a' * 24}'"), (2, "password = short"), (3, f"Bearer {'x' * 20}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = sorted(jobs.secret_findings(spark, str(tmp_path)).collect())
+
+    base, nothing = "assign:2:35,hex:11:35", hashlib.sha256().hexdigest()
+    assert found == [
+        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base),
+        (2, 0, 0, 0, nothing, ""),
+        (3, 0, 0, 0, nothing, "bearer:7:27"),
+    ]
+
+
 def test_token_budgets_are_the_librarys_counts(spark, sample_dir, texts):
     ids = encoded(jobs.COUNTING_TOKENIZER, texts)
 

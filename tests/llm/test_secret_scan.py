@@ -43,9 +43,9 @@ def satisfies(text, term):
     return term in text.lower()
 
 
-def brute_force(text, rules=RULES):
+def brute_force(text, rules=RULES, whole_kinds=()):
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind in whole_kinds else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length

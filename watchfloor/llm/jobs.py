@@ -1,5 +1,7 @@
 """Ready-made reports over a folder of corpus tables, one for each operator that needs no further input."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from watchfloor.llm.packing import CAPACITY, cut_pieces, pack_pieces
 from watchfloor.llm.page_differencing import extract_main_text
 from watchfloor.llm.passages import find_passages
 from watchfloor.llm.quality import judge_quality, learn_quality_rules
-from watchfloor.llm.secret_scan import BASE_RULES, with_secrets
+from watchfloor.llm.secret_scan import BASE_RULES, RULES, with_secrets
 from watchfloor.llm.tables import read_corpus
 from watchfloor.llm.text_statistics import COUNTS
 from watchfloor.llm.token_counts import characters_within, total_tokens, with_prefix_tokens
@@ -60,7 +62,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where every document holds credentials, without repeating them."""
+    """Report where every document holds credentials, without repeating them. An assignment begins at its keyword."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -69,7 +71,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return with_secrets(id_and_text(read_corpus(spark, data_dir, "documents"))).select(
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in RULES]
+    return with_secrets(id_and_text(read_corpus(spark, data_dir, "documents")), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

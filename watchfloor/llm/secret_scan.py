@@ -26,13 +26,14 @@ class SecretRule:
     """A kind of secret: one ``group`` of the leftmost non-overlapping matches of a pattern that never matches nothing.
 
     The group must end where the match does; a lookahead can ask for what follows. A match whose secret has fewer than
-    ``min_length`` code points is dropped.
+    ``min_length`` code points is dropped. With ``whole_match``, the span also takes in what leads up to the group.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -108,13 +109,18 @@ def _spans(text: Column, number: int, rule: SecretRule) -> Column:
     def lengths(parts: Column) -> Column:
         return F.transform(parts, lambda part: F.length(part))
 
+    def span(found: Column) -> Column:
+        start = found.end - (found.match if rule.whole_match else found.secret)
+        return record(start=start, number=number, end=found.end, kind=rule.kind)
+
     def located(matches: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: gap + match)
         ends = F.slice(let(steps, running_sums), 2, F.size(matches))
         sizes = lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)) if rule.group else matches
-        spans = F.zip_with(ends, sizes, lambda end, n: record(start=end - n, number=number, end=end, kind=rule.kind))
-        return F.when(F.size(matches) > 0, F.filter(spans, lambda span: span.end - span.start >= rule.min_length))
+        found = F.arrays_zip(ends.alias("end"), matches.alias("match"), sizes.alias("secret"))
+        long_enough = F.filter(found, lambda one: one.secret >= rule.min_length)
+        return F.when(F.size(matches) > 0, F.transform(long_enough, span))
 
     return F.coalesce(let(lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0)), located), F.array())
 
