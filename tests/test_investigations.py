@@ -141,6 +141,20 @@ def test_spraying_needs_ten_accounts_with_at_most_three_failures_on_two_hosts(ru
     assert run("password_spraying", host_alerts=rows * 2, sign_in_alerts=others) == [(at(1800), "sprays", 10, 12, 2, 1)]
 
 
+def test_spraying_lists_its_ticks_only_after_the_last_shuffle(spark, tmp_path, capsys):
+    rows = [host_alert("5710", 60 * n, host=f"h{n // 9}", srcip="sprays", dstuser=f"u{n}") for n in range(11)]
+    deliver(tmp_path, "host_alerts", rows)
+    deliver(tmp_path, "sign_in_alerts", [host_alert("90105", 1200, srcip="sprays", dstuser="u9")])
+
+    found = all_jobs()["password_spraying"](spark, str(tmp_path))
+    found.explain()
+
+    after_shuffles, _, before_shuffles = capsys.readouterr().out.partition("Exchange")
+    assert "sequence(" in after_shuffles and "sequence(" not in before_shuffles
+    expected = [(at(60 * n), "sprays", *[11 if 10 < n <= 20 else 10] * 2, 2, int(n > 20)) for n in range(10, 31)]
+    assert values(found) == expected
+
+
 def test_an_incident_is_tied_to_the_campaigns_of_its_sources_and_hosts(run):
     links = [host_alert("1", host=host, host_ip=own, srcip=source) for host, own, source in ("x1a", "y2b", "y3b")]
     changes = [("x", "b", 0), ("y", "", 0), ("y", "", 0), ("z", "", 600)]
