@@ -14,9 +14,13 @@ from watchfloor.llm.shingle_weights import weigh_shingles
 from watchfloor.llm.weighted_minhash import ConsistentSampler
 
 
-def vectors(texts):
+def shingle_counts(texts):
     split = {text: text.lower().split() for text in texts}
-    counts = {t: Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for t, own in split.items()}
+    return {t: Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for t, own in split.items()}
+
+
+def vectors(texts):
+    counts = shingle_counts(texts)
     holders = Counter(shingle for own in counts.values() for shingle in own)
     rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + count)) for shingle, count in holders.items()}
     return {text: Counter({s: n * rarity[s] for s, n in own.items() if s}) for text, own in counts.items()}
@@ -25,7 +29,8 @@ def vectors(texts):
 def brute_force(rows, threshold=0.8):
     weighted = vectors(text or "" for _, text in rows)
     classes = {text or "": doc_id for doc_id, text in sorted(rows, reverse=True)}
-    for (one, own), (other, theirs) in combinations(weighted.items(), 2):
+    pairs = [*combinations(weighted.items(), 2), *combinations(shingle_counts(weighted).items(), 2)]
+    for (one, own), (other, theirs) in pairs:
         if (common := (own & theirs).total()) and common / (own.total() + theirs.total() - common) >= threshold - 1e-9:
             low, high = sorted([classes[one], classes[other]])
             classes = {text: low if label == high else label for text, label in classes.items()}
@@ -83,9 +88,29 @@ def test_links_between_members_that_no_early_pivot_reaches_are_found(spark):
 
     found = classes_of(spark, rows, bands=12, rows_per_band=1)
 
+    assert found == brute_force(rows) == dict.fromkeys(range(40), 0)
+
+
+def test_pairs_that_share_a_template_are_linked_only_with_each_other(spark):
+    template = prose(1, 200)
+    texts = [f"{template} {prose(10 + pair, 30)}{ending}" for pair in range(20) for ending in ("", " more")]
+    rows = list(enumerate(texts))
+
+    found = classes_of(spark, rows, bands=12, rows_per_band=1)
+
     assert found == brute_force(rows) == {number: number - number % 2 for number in range(40)}
 
 
+def test_a_near_copy_is_one_however_many_others_there_are(spark):
+    original = prose(1, 200)
+    variants = [edited(original, 10 + n % 50, 70 + n % 47, 130 + n % 43, mark=f"m{n}x") for n in range(300)]
+    distant = edited(original, *range(10, 200, 30))
+
+    found = classes_of(spark, list(enumerate([*variants, original, distant])))
+
+    assert found == {**dict.fromkeys(range(301), 0), 301: 301}
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     rows = [(1, "a " * 8), (2, "a " * 9), (3, "a " * 7)]
 

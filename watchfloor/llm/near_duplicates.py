@@ -1,5 +1,8 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of their TF-IDF shingles.
 
+The more variants a text has, the less its own shingles weigh against their edits, until none would count as a copy.
+So every step also runs on the term frequencies alone, which no other text can shift, and either weighting can link.
+
 Texts that share a band of consistent weighted samples are candidates, and candidates are verified on their full
 vectors. A bucket is never expanded into all its pairs: its members are compared with one pivot, so a million variants
 of one text take a million comparisons.
@@ -9,7 +12,7 @@ rarest shingles (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Searc
 regrouped by those, and ever more pivots are tried until no group could link two classes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +32,7 @@ from watchfloor.operators.rows import first_per_group
 _PIVOT_GROWTH = 16
 _SHINGLES_PER_LANE = 500_000
 _ROUNDING = 1e-9
+_WEIGHTINGS = ("weights", "weight"), ("counts", "count")
 
 
 @dataclass(frozen=True)
@@ -47,10 +51,11 @@ NEAR_COPY = Similarity()
 def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
     """Each ``doc_id`` with its ``n_rows`` and ``class_id``: the smallest id that a chain of copies links it to.
 
-    Frequencies are counted over all distinct texts, and texts are compared whole. A similarity equal to the threshold
-    links. Null text is empty, and texts without words are copies only if they are equal. Rows that share an id are one
-    document, for which the text with the smallest digest stands. Rows without an id cannot be named and are left out.
-    No rows give no classes, and other input columns are ignored.
+    Frequencies are counted over all distinct texts, and texts are compared whole. Two texts are linked if their
+    similarity is at least the threshold, with the inverse document frequencies or without them. Null text is empty,
+    and texts without words are copies only if they are equal. Rows that share an id are one document, for which the
+    text with the smallest digest stands. Rows without an id cannot be named and are left out. No rows give no classes,
+    and other input columns are ignored.
     """
     copies, count, size = exact_copies(docs)
     texts = distinct_texts(docs, copies)
@@ -72,12 +77,13 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
             members = store(renamed(members, "class_id", phases))
         return _in_mixed_buckets(members)
 
-    banded = band_buckets(vectors, similarity.bands, similarity.rows_per_band)
+    banded = _by_both_weightings(vectors, lambda rows: band_buckets(rows, similarity.bands, similarity.rows_per_band))
     shared_weight = F.col("weight") - F.col("own_weight")
     members = _in_mixed_buckets(_as_members(banded.withColumn("class_id", F.col("doc_id")), shared_weight, threshold))
     if members is not None and (members := try_pivots(members, 1)) is not None:
         unsettled = vectors.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-        members = _in_mixed_buckets(_as_members(_rarest_shingles(unsettled, threshold), F.col("rest"), threshold))
+        rarest = _by_both_weightings(unsettled, lambda rows: _rarest_shingles(rows, threshold))
+        members = _in_mixed_buckets(_as_members(rarest, F.col("rest"), threshold))
     pivots_per_bucket = 1
     while members is not None:
         pivots_per_bucket = min(pivots_per_bucket * _PIVOT_GROWTH, 1 << 30)
@@ -90,6 +96,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) ->
     return keep_one_of_each(docs, duplicate_classes(docs, similarity))
 
 
+def _by_both_weightings(vectors: DataFrame, into_buckets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put the texts into buckets by their TF-IDF weights, and into other buckets with their counts as weights."""
+    counted = {"weights": F.col("counts").cast("array<double>"), "own_weight": F.col("own_count")}
+    counted = vectors.withColumns({**counted, "weight": F.col("count")})
+    by_weight, by_count = (into_buckets(rows.drop("counts")) for rows in (vectors, counted))
+    return by_weight.unionByName(by_count.withColumn("bucket", F.bitwise_not("bucket")))
+
+
 def _rarest_shingles(vectors: DataFrame, threshold: float) -> DataFrame:
     """As a ``bucket``, each shingle that could be the rarest one that a text shares with a near copy.
 
@@ -140,26 +154,30 @@ def _pair(members: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float) -> DataFrame:
-    """The ``source, target`` classes of the pairs that reach the threshold.
+    """The ``source, target`` classes of the pairs that reach the threshold in either weighting.
 
     Vectors are dealt into lanes of bounded size, and a pivot's vector travels once to each lane, not once per pair.
     """
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("doc_id")
-        ids, totals = held["doc_id"].to_numpy(), held["weight"].to_numpy()
-        (shingles, bounds), (weights, _) = flat_lists(held["shingles"]), flat_lists(held["weights"])
+        ids, (shingles, bounds) = held["doc_id"].to_numpy(), flat_lists(held["shingles"])
+        weightings = [(each, whole, flat_lists(held[each])[0], held[whole].to_numpy()) for each, whole in _WEIGHTINGS]
         links = set()
         for pivot in asked.to_struct_array() if len(asked) else ():
             partners, targets = (field.to_numpy() for field in pivot["partners"].values.flatten())
             rows = np.searchsorted(ids, partners)
             sizes = bounds[rows + 1] - bounds[rows]
             entries = ranges(bounds[rows], sizes)
-            scores = _weighted_jaccard(pivot, shingles[entries], weights[entries], sizes, totals[rows])
-            links.update((pivot["source"].as_py(), target) for target in targets[scores >= threshold])
+            places, known = _look_up(shingles[entries], pivot["shingles"].values.to_numpy())
+            for each, whole, weights, totals in weightings:
+                minima = np.minimum(weights[entries], pivot[each].values.to_numpy()[places]) * known
+                common = np.add.reduceat(minima, bounds_of(sizes)[:-1])
+                scores = common / (totals[rows] + pivot[whole].as_py() - common)
+                links.update((pivot["source"].as_py(), target) for target in targets[scores >= threshold])
         return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["source", "target"])
 
-    vectors = vectors.select("doc_id", "shingles", "weights", "weight")
+    vectors = vectors.select("doc_id", "shingles", "weights", "weight", "counts", "count")
     lane = F.pmod(F.hash("doc_id"), F.lit(lanes)).alias("lane")
     asked = pairs.groupBy(lane, "pivot", "source").agg(F.collect_set(F.struct("doc_id", "class_id")).alias("partners"))
     asked = asked.join(vectors.toDF("pivot", *vectors.columns[1:]), "pivot")
@@ -167,12 +185,7 @@ def _verify(pairs: DataFrame, vectors: DataFrame, lanes: int, threshold: float)
     return asked.groupBy("lane").cogroup(held.groupBy("lane")).applyInArrow(compare, "source long, target long")
 
 
-def _weighted_jaccard(
-    pivot: pa.StructScalar, shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
-    """The sum of minima over the sum of maxima, between one vector and several that lie end to end."""
-    known, known_weights = pivot["shingles"].values.to_numpy().view(np.uint64), pivot["weights"].values.to_numpy()
-    shingles, starts = shingles.view(np.uint64), bounds_of(sizes)[:-1]
-    nearest = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-    common = np.add.reduceat(np.minimum(weights, known_weights[nearest]) * (known[nearest] == shingles), starts)
-    return common / (totals + pivot["weight"].as_py() - common)
+def _look_up(shingles: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's place among the sorted known ones, and whether it is one of them."""
+    places = np.minimum(np.searchsorted(known.view(np.uint64), shingles.view(np.uint64)), len(known) - 1)
+    return places, known[places] == shingles

@@ -17,7 +17,8 @@ from watchfloor.llm.words import Words
 
 SHARD_BYTES = 6 << 20
 VECTOR = (
-    "doc_id long, shingles array<long>, weights array<double>, holders array<long>, own_weight double, weight double"
+    "doc_id long, shingles array<long>, weights array<double>, holders array<long>, own_weight double, weight double, "
+    "counts array<int>, own_count double, count double"
 )
 
 # A bucket holds about a million shingles, which six bytes of their hashes tell apart.
@@ -30,7 +31,8 @@ def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, min_shar
     A shingle is a run of ``width`` words, or all words of a shorter text. It weighs its number of occurrences times
     ``1 + ln((1 + count) / (1 + texts that hold it))``. Shingles that no other text holds can match nothing, so only
     their summed ``own_weight`` is kept beside the sorted shared ``shingles`` with their ``weights`` and ``holders``.
-    Texts that share nothing, or less than ``min_shared`` of their whole ``weight``, get no vector.
+    ``counts``, ``own_count`` and ``count`` say the same in numbers of occurrences. Texts that share nothing, or less
+    than ``min_shared`` of both their whole ``weight`` and their whole ``count``, get no vector.
     """
     shards = group_count(texts.sparkSession, size, SHARD_BYTES)
 
@@ -62,7 +64,9 @@ def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, min_shar
         holders = flat_lists(answers.sort_by("bucket")["holders"])[0][np.cumsum(first_of_run(shingles)) - 1]
         weights, shared = occurrences * (1 + np.log((1 + count) / (1 + holders))), holders > 1
         own_weight, shared_weight = (np.bincount(owners, weights * side, len(shard)) for side in (~shared, shared))
+        own_count, shared_count = (np.bincount(owners, occurrences * side, len(shard)) for side in (~shared, shared))
         eligible = shared_weight > min_shared * (own_weight + shared_weight)
+        eligible |= shared_count > min_shared * (own_count + shared_count)
         kept = np.flatnonzero(shared & eligible[owners])
         kept = kept[np.argsort(owners[kept], kind="stable")]
         bounds = bounds_of(np.bincount(owners[kept], minlength=len(shard))[eligible])
@@ -74,6 +78,9 @@ def weigh_shingles(texts: DataFrame, count: int, size: int, width: int, min_shar
                 "holders": cut_lists(holders[kept], bounds),
                 "own_weight": own_weight[eligible].astype(float),
                 "weight": (own_weight + shared_weight)[eligible].astype(float),
+                "counts": cut_lists(occurrences[kept].astype(np.int32), bounds),
+                "own_count": own_count[eligible].astype(float),
+                "count": (own_count + shared_count)[eligible].astype(float),
             }
         )
 
