@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import CLASHING, documents, edited, prose, unordered, with_clashing_columns, words
 from watchfloor.llm import open_seeds
-from watchfloor.llm.chaining import Anchor, align_chain, best_chains, score_chains
+from watchfloor.llm.chaining import Anchor, align_chain, best_chains, best_window, score_chains
+from watchfloor.llm.likely_sources import NO_LINK, Occurrences, WindowTest
 from watchfloor.llm.passages import find_passages, remove_passages
+from watchfloor.llm.words import Words
 
 PLACES = st.integers(0, 80)
 ANCHORS = st.lists(st.builds(Anchor, PLACES, PLACES, st.integers(3, 12)), max_size=25).map(sorted)
@@ -148,6 +152,51 @@ def test_short_passages_with_many_edits_are_found(spark):
     assert passages_in(spark, rows) == expected
 
 
+def test_a_passage_that_ends_behind_many_edits_in_a_row_is_found(spark):
+    rows = [(1, prose(1, 50)), (2, edited(prose(1, 50), *range(39, 48)))]
+    rows += [(3, "la " * 41 + "di " * 8 + "da"), (4, "la " * 41 + "do " * 8 + "da")]
+
+    assert passages_in(spark, rows) == [(2, 0, 50, 1, 0, 50, 9), (4, 0, 50, 3, 0, 50, 8)]
+
+
+def likely_pairs(texts, start, repeats):
+    """The later and the earlier text of each pair that passes, where all hold one seed at the same start."""
+    test, split, each = WindowTest(50, 0.8, 6), Words.of(pa.array(map(" ".join, texts))), np.arange(len(texts))
+    contexts = test.contexts(split, split.bounds[:-1] + start, repeats)
+    rows = Occurrences(0 * each, each, np.full_like(each, start), repeats, np.full_like(each, NO_LINK), contexts)
+    return set(zip(*test.first_passing(rows, each, each, len(texts)), strict=True))
+
+
+@pytest.mark.parametrize(("frequent", "repeats"), [(words(0, 14), 1), (["la"] * 42, 37)])
+def test_few_holders_of_a_frequent_seed_are_compared_word_by_word(monkeypatch, frequent, repeats):
+    texts = [[f"before{number}"] * 60 + frequent + [f"after{number}"] * 60 for number in range(2000)]
+    texts.append(edited(" ".join(texts[1500]), *range(60 + len(frequent), 170, 6)).split()[:-1])
+    compared, compare = [], WindowTest.passing_places
+    monkeypatch.setattr(WindowTest, "passing_places", lambda *given: compared.append(len(given[2])) or compare(*given))
+
+    assert (2000, 1500) in likely_pairs(texts, 60, np.full(len(texts), repeats))
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_no_holder_with_a_fitting_window_is_passed_over():
+    chance = random.Random(1)
+
+    def stammer(count):
+        return [word for word in chance.choices("abcd", k=count) for _ in range(chance.randrange(1, 25))][:count]
+
+    repeats = np.array([chance.choice([1, 1, 3, 12]) for _ in range(24)])
+    texts = [stammer(40) + ["la"] * (count + 5) + stammer(40) for count in repeats]
+
+    fitting = {
+        (own, other)
+        for own in range(len(texts))
+        for other in range(own)
+        for shift in range(1 - repeats[other], repeats[own])
+        if best_window(Anchor(40 + max(shift, 0), 40 - min(shift, 0), 6), texts[own], texts[other], 5, 50, 6)
+    }
+    assert len(fitting) > 5 and fitting <= likely_pairs(texts, 40, repeats)
+
+
 def test_repeats_within_one_document_are_cut_down_to_the_first(spark):
     twice, reworded, looping = prose(1, 60), prose(2, 70), prose(3, 60)
     rows = [
