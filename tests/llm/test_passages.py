@@ -131,6 +131,48 @@ def test_holders_that_nearly_match_do_not_hide_the_source(spark):
     assert found == [(1001, 0, 80, 1000, 0, 80, 1)]
 
 
+@pytest.fixture
+def fetched(monkeypatch):
+    """The number of occurrences whose contexts are cut out, for each pass over the open seeds."""
+    counts, deal = [], open_seeds._in_cells
+    monkeypatch.setattr(open_seeds, "_in_cells", lambda rows, width: counts.append(rows.count()) or deal(rows, width))
+    return counts
+
+
+def test_holders_after_the_last_open_occurrence_are_not_fetched(spark, monkeypatch, fetched):
+    monkeypatch.setattr(open_seeds, "CELL_ROWS", 1000)
+    rows = [(number, f"start{number} " + "tick tock " * 100) for number in range(60)]
+
+    found = passages_in(spark, rows)
+
+    covered = {(doc_id, place) for doc_id, start, end, *_ in found for place in range(start, end)}
+    assert covered == {(doc_id, place) for doc_id in range(60) for place in range(1 if doc_id else 51, 201)}
+    assert len(fetched) > 1 and max(fetched) <= 200
+
+
+def test_holders_that_only_continue_a_match_are_not_fetched(spark, fetched):
+    rows = [(number, f"{prose(1, 80)} end{number}") for number in range(100)]
+    rows += [(100 + place, edited(prose(1, 80), place)) for place in range(10, 20)]
+    rows += [(200, f"{prose(1, 35)} {prose(2, 30)}")]
+
+    found = passages_in(spark, rows)
+
+    assert found == [(number, 0, 80, 0, 0, 80, int(number > 100)) for number, _ in rows[1:-1]]
+    assert sum(fetched) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("doc_id", [50, 51])
+def test_a_covered_holder_of_frequent_seeds_is_still_a_source(spark, doc_id):
+    joined = words(1, 60) + words(2, 60)
+    texts = {number: [*words(2, 60), f"between{number}", *words(1, 60)] for number in range(100)}
+    texts |= {50: joined + words(3, 60), 51: words(4, 180)}
+    texts[doc_id].append(edited(" ".join(joined[30:90]), 30))
+
+    found = passages_in(spark, [(number, " ".join(own)) for number, own in texts.items()])
+
+    assert [row for row in found if row[2] > 180] == [(doc_id, 180, 240, 50, 30, 90, 1)]
+
+
 def test_short_passages_with_many_edits_are_found(spark):
     changes = [
         (60, range(9, 59, 10)),
