@@ -96,6 +96,33 @@ def test_arrivals_close_windows_and_free_their_state_by_default(spark, tmp_path)
     assert values(job.topics.read(spark, schemas.WEB_STATS_TOPIC), "msg_key")[0] == b"1740787200"
 
 
+@pytest.mark.parametrize(
+    ("service", "table", "row"),
+    [
+        ("click-stats", "shop_messages", message({"action": "view"})),
+        ("web-monitor", "web_requests", request()),
+        ("db-monitor", "sql_audit", statement("COMMIT")),
+    ],
+)
+def test_a_monitor_reads_its_feed_and_its_admitted_files_once(spark, tmp_path, service, table, row):
+    deliver(tmp_path, table, [row] * 5)
+
+    queries = serve(spark, service, StreamJob(str(tmp_path / "job")), tmp_path)
+
+    # The admitted files end with one row that only says how far all is complete.
+    assert [sum(batch.numInputRows for batch in query.recentProgress) for query in queries] == [5, 6]
+
+
+@pytest.mark.parametrize(("lateness", "expected"), [(30, [(at(0), 2)]), (None, [])])
+def test_the_arrival_of_a_rejected_row_closes_windows_like_any_other(spark, tmp_path, lateness, expected):
+    job = StreamJob(str(tmp_path / "job"), lateness)
+    for rows in ([], [request(1)] * 2, [request(40, ip=None)]):
+        deliver(tmp_path, "web_requests", rows)
+        serve(spark, "web-stats", job, tmp_path)
+
+    assert values(web.web_stats(job).published(spark), "window_start", "requests_total") == expected
+
+
 def test_a_long_history_in_random_order_is_worked_off_with_little_state(spark, tmp_path, configure):
     configure({ROWS_PER_FILE_SETTING: "100"})
     seconds = [*range(0, 24_000, 10), *[12_001] * 600]

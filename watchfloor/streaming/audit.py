@@ -13,7 +13,7 @@ from watchfloor.operators.statements import statement_features, timed_statements
 from watchfloor.settings import DATABASE_RULES, THRESHOLDS, WINDOW_SECONDS, DatabaseRules, Thresholds
 from watchfloor.sources.schemas import DB_ALERT, DB_ALERTS_TOPIC
 from watchfloor.streaming.job import StreamJob
-from watchfloor.streaming.windows import CLOCK, DUE, Output, WindowedService, in_window
+from watchfloor.streaming.windows import ARRIVAL, CLOCK, DUE, Output, WindowedService, in_window
 
 _MATCH = (
     "msg_partition int, msg_offset bigint, dump_time timestamp, ip string, user_db string, scans bigint, "
@@ -27,13 +27,13 @@ def db_monitor(job: StreamJob, rules: DatabaseRules = DATABASE_RULES) -> Windowe
     def prepare(audit: DataFrame) -> DataFrame:
         windowed = db_rules.windowed_statements(statement_features(audit, rules), rules, "received_at")
         window_end = plus_seconds("window_start", rules.window_seconds)
-        return db_rules.statement_marks(windowed, rules, window_end.alias(DUE))
+        return db_rules.statement_marks(windowed, rules, window_end.alias(DUE), F.col(ARRIVAL))
 
     def derive(closed: DataFrame) -> DataFrame:
         return db_rules.db_alerts_from_tallies(closed, rules)
 
     alerts = Output(DB_ALERTS_TOPIC, DB_ALERT, derive, F.col("severity"))
-    return WindowedService(job, "db-monitor", prepare, db_rules.tally_statements, (alerts,))
+    return WindowedService(job, "db-monitor", prepare, db_rules.tally_statements, (alerts,), keeps_arrivals=True)
 
 
 def account_windows(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> WindowedService:

@@ -13,7 +13,7 @@ from watchfloor.sources.schemas import CLICK_STATS, CLICK_STATS_TOPIC
 from watchfloor.sources.tables import BatchTable
 from watchfloor.sources.workspace import in_parallel
 from watchfloor.streaming.job import STATE_ON_DISK, StreamJob, staged
-from watchfloor.streaming.windows import Output, WindowedService, in_window, rejected_for
+from watchfloor.streaming.windows import ARRIVAL, Output, WindowedService, in_window, rejected_for
 
 # Of two updates the later one wins, and of two equally late ones that with the greater offset.
 _VERSION = ("revised_at", "msg_offset")
@@ -58,13 +58,13 @@ def click_stats(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> Windowe
 
     def prepare(messages: DataFrame) -> DataFrame:
         window = in_window("received_at", window_seconds, rejected_for(F.col("reason"), *messages.columns))
-        return clicks.check_clicks(messages).select(*window, "user_name", "action", "price")
+        return clicks.check_clicks(messages).select(*window, "user_name", "action", "price", ARRIVAL)
 
     def derive(closed: DataFrame) -> DataFrame:
         return clicks.click_stats_from_tallies(closed, window_seconds)
 
     stats = Output(CLICK_STATS_TOPIC, CLICK_STATS, derive, F.unix_seconds("window_start"))
-    return WindowedService(job, "click-stats", prepare, clicks.tally_clicks, (stats,))
+    return WindowedService(job, "click-stats", prepare, clicks.tally_clicks, (stats,), keeps_arrivals=True)
 
 
 def start_stats_upsert(updates: DataFrame, job: StreamJob, tables: ClickStatsTables) -> list[StreamingQuery]:

@@ -16,7 +16,7 @@ from watchfloor.sources import schemas
 from watchfloor.sources.tables import write_once
 from watchfloor.sources.workspace import scratch_folder
 from watchfloor.streaming.job import StreamJob, hold
-from watchfloor.streaming.windows import CLOCK, DUE, Output, WindowedService, in_window, rejected_for
+from watchfloor.streaming.windows import ARRIVAL, CLOCK, DUE, Output, WindowedService, in_window, rejected_for
 
 log = logging.getLogger(__name__)
 
@@ -134,9 +134,12 @@ def _by_arrival(
     def prepare(feed: DataFrame) -> DataFrame:
         reject = rejected_for(F.when(~is_complete(), MISSING_FIELD), *feed.columns)
         items = (item.alias(dimension) for dimension, item in dimensions.items())
-        return feed.select(*in_window("received_at", rules.window_seconds, reject), *items, "bytes")
+        return feed.select(*in_window("received_at", rules.window_seconds, reject), *items, "bytes", ARRIVAL)
 
-    return WindowedService(job, name, prepare, lambda rows: traffic.tally_items(rows, dimensions), outputs)
+    def tally(rows: DataFrame) -> DataFrame:
+        return traffic.tally_items(rows, dimensions)
+
+    return WindowedService(job, name, prepare, tally, outputs, keeps_arrivals=True)
 
 
 def _stats_output(rules: WebRules) -> Output:
