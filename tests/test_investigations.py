@@ -155,6 +155,31 @@ def test_spraying_lists_its_ticks_only_after_the_last_shuffle(spark, tmp_path, c
     assert values(found) == expected
 
 
+def test_spraying_prunes_attempts_before_their_first_shuffle(spark, awkward_dir, capsys):
+    all_jobs()["password_spraying"](spark, awkward_dir).explain()
+
+    stages = capsys.readouterr().out.split("Exchange")
+    assert len(stages) == 7
+    assert "WindowGroupLimit" in stages[-1]
+    assert stages[-2].count("Sort [") == 1
+
+
+def test_spraying_counts_copies_once_and_bears_missing_values(run):
+    def failure(account: str | None, host: str | None, offset: int, ip: str | None = "sprays") -> dict:
+        alert = host_alert("5710", host=host, srcip=ip, dstuser=account)
+        return alert | {"msg_partition": 0, "msg_offset": offset}
+
+    rows = [failure(f"u{n}", ["h0", "h1", None, ""][n % 4], n) for n in range(10)]
+    rows += [failure(None, "h2", 10), failure("", "h2", 11), failure("u0", "h2", 12, ip=None)]
+    rows += [failure("guessed", "h3", offset) for offset in range(20, 40)]
+    # The other collector's offsets are its own, so this is a second failure at the first account.
+    others = [failure("u0", "h0", 0)]
+
+    found = run("password_spraying", host_alerts=rows * 5, sign_in_alerts=others)
+
+    assert found == [(at(60 * n), "sprays", 10, 11, 2, 0) for n in range(1, 31)]
+
+
 def test_an_incident_is_tied_to_the_campaigns_of_its_sources_and_hosts(run):
     links = [host_alert("1", host=host, host_ip=own, srcip=source) for host, own, source in ("x1a", "y2b", "y3b")]
     changes = [("x", "b", 0), ("y", "", 0), ("y", "", 0), ("z", "", 600)]

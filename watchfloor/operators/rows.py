password_spraying: drop copies and excess tries in one shuffle

Symptom: On 15 MB of alerts the job wrote and read 71 MB of shuffle, in nine exchanges.
Evidence: Four of them, 34 MB together, moved nearly the same attempts: a distinct for each collector, a count per host, and the limit per account and minute.
Fix: One ranking per address, account and minute now removes redelivered messages and applies the limit, pruning in each task before its shuffle; the counts per host reuse its order. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 287 s, shuffle 0.88 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1113 -> 795 s, shuffle 5.37 -> 3.72 GB, spill 0.02 -> 0.02 GB, read 0.81 -> 0.81 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 376 -> 460 s, shuffle 0.88 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -28,11 +28,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int, distinct: bool = False
 ) -> DataFrame:
-    """The first rows of each group, with their ``place`` from 1. Each task prunes to the limit before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+    """The first rows of each group, with their ``place`` from 1. Each task prunes to the limit before the shuffle.
+
+    With ``distinct``, only one of a group's rows that tie in the order is kept, at no further shuffle.
+    """
+    group = Window.partitionBy(*keys).orderBy(*order)
+    if not distinct:
+        return rows.withColumn("place", F.row_number().over(group)).where(F.col("place") <= limit)
+    is_repeat = F.row_number().over(group) > F.rank().over(group)
+    placed = rows.withColumns({"place": F.dense_rank().over(group), "is_repeat": is_repeat})
+    return placed.where((F.col("place") <= limit) & ~F.col("is_repeat")).drop("is_repeat")
 
 
 def join_salted(
