@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import prose, unordered, with_clashing_columns
 from watchfloor.llm.html_lines import FURNITURE, text_lines
-from watchfloor.llm.page_differencing import common_subsequence, extract_main_text
+from watchfloor.llm.page_differencing import _parse, common_subsequence, extract_main_text
 from watchfloor.llm.tables import read_corpus
 
 
@@ -87,6 +87,27 @@ def test_a_paragraph_that_two_articles_share_stays(spark):
     assert {row.text for row in extracted(spark, rows)} == {f"Both say this. {prose(n, 5)}" for n in (1, 2)}
 
 
+def test_lines_that_cannot_stay_are_not_carried_to_the_join(spark):
+    page = "<nav>{0}</nav><div>{0}</div><article><p>The story</p></article><footer>{0}</footer>"
+    rows = [(1, page.format("Menu")), (2, page.format(prose(1, 500)))]
+
+    bare, crowded = _parse(spark.createDataFrame(rows, "page_id long, html string")).collect()
+
+    assert bare.lines == crowded.lines
+    assert bare.hashes != crowded.hashes
+
+
+def test_text_outside_an_article_stays_if_the_neighbour_deletes_the_whole_article(spark):
+    page = "<nav>Menu</nav><article>Teaser</article><div>{}</div>"
+    rows = [(number, f"http://a.example/{number}", page.format(prose(number, 20))) for number in (1, 2)]
+    rows += [rows[0], (3, None, "<nav>Menu</nav>"), (None, None, None)]
+
+    found = [(row.page_id, row.text, row.n_lines, row.n_shared_lines) for row in extracted(spark, rows)]
+
+    expected = [(number, prose(number, 20), 3, 2) for number in (1, 1, 2)] + [(3, "", 1, 0), (None, "", 0, 0)]
+    assert unordered(found) == unordered(expected)
+
+
 def test_copies_and_odd_rows(spark):
     first, long = prose(1, 20), [prose(number, 10) for number in range(10, 5010)]
     cases = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import in_slices
 from watchfloor.llm.columns import text_of
-from watchfloor.llm.html_lines import ARTICLE, FURNITURE, PROSE, text_lines
+from watchfloor.llm.html_lines import ARTICLE, FURNITURE, PROSE, UNMARKED, text_lines
 from watchfloor.llm.tables import store
 from watchfloor.llm.url_filter import host_of, path_of
 from watchfloor.operators.ordering import with_position
@@ -95,7 +95,7 @@ def _parse(pages: DataFrame) -> DataFrame:
                     [xxhash.xxh3_64_intdigest(line.encode()) >> 1 for line in lines],
                     [len(line) * (zone != FURNITURE) for line, zone in zip(lines, zones, strict=True)],
                     bytes(zones),
-                    compressor.compress("\n".join(lines).encode()),
+                    compressor.compress("\n".join(_lines_that_may_stay(lines, zones)).encode()),
                 )
                 for html in part["html"].cast(pa.binary()).to_pylist()
                 for lines, zones in [text_lines(html.decode("utf-8-sig", errors="replace"))]
@@ -109,6 +109,15 @@ def _parse(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(parse, f"{kept}, hashes array<long>, sizes array<int>, zones binary, lines binary")
 
 
+def _lines_that_may_stay(lines: list[str], zones: list[int]) -> list[str]:
+    """The lines, of which those that go whatever the neighbour holds are left empty, so that they are not shuffled.
+
+    Furniture always goes. So does all that lies outside an article with a paragraph, as no neighbour deletes that.
+    """
+    lowest = ARTICLE if PROSE in zones else UNMARKED
+    return [line if zone >= lowest else "" for line, zone in zip(lines, zones, strict=True)]
+
+
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Each ``page`` with its ``neighbours``: the pages just before and after it in its host's order of paths.
 
